@@ -62,7 +62,7 @@ def eval_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log_dir = scratch_folder(spark, "logs")
     evaluate.log_runs(read_table(spark, data_dir, "eval_samples"), log_dir)
     logged = (
-        eval_logs.read_samples(spark, log_dir)
+        eval_logs.read_sample_files(spark, log_dir)
         .groupBy(*RUN_KEY)
         .agg(F.count("*").alias("samples"), F.count_if(F.col("prediction").isNull()).alias("null_predictions"))
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tagscope.functions.answers import CHOICE, CHOICE_SCORE, EXACT_MATCH, main_metric_key, metric_key
 from tagscope.functions.json_values import number_value
 from tagscope.functions.paths import path_segment
+from tagscope.operators.balance import broadcast_if_small
+from tagscope.operators.samples import RUN_KEY
 from tagscope.sources import storage, tables
 from tagscope.sources.result_tree import RESULT_SUFFIX, read_result_tree
 
@@ -35,12 +37,6 @@ def write_samples(samples: DataFrame, root: str) -> None:
     )
 
 
-def read_samples(spark: SparkSession, root: str) -> DataFrame:
-    """All logged samples, shaped like the ``eval_samples`` table."""
-    folder = storage.require(spark, f"{root}/samples")
-    return spark.read.schema(tables.SAMPLES).json(folder, recursiveFileLookup=True, pathGlobFilter="part-*", mode="FAILFAST")
-
-
 def _task_metrics(task: Row) -> dict:
     metric = CHOICE_SCORE if task.task_name == CHOICE else EXACT_MATCH
     stderr = NOT_COMPUTED if task.stderr is None else task.stderr
@@ -82,3 +78,16 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
         number_value(F.try_element_at("metrics", main_metric_key())).alias("score"),
         number_value(F.try_element_at("metrics", main_metric_key("_stderr"))).alias("stderr"),
     )
+
+
+def read_sample_files(spark: SparkSession, root: str) -> DataFrame:
+    """The records of all sample logs, shaped like the ``eval_samples`` table."""
+    reader = spark.read.schema(tables.SAMPLES).options(recursiveFileLookup=True, pathGlobFilter="part-*")
+    return reader.json(storage.require(spark, f"{root}/samples"), mode="FAILFAST")
+
+
+def read_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The samples that a result document vouches for, without those of stopped or replaced attempts."""
+    documented = broadcast_if_small(read_documents(spark, root).select(*RUN_KEY))
+    samples = read_sample_files(spark, root)
+    return samples.join(documented, RUN_KEY, "left_semi")

@@ -43,12 +43,14 @@ class IncrementalTable:
         folders = self._live_folders()
         return int(folders[-1].partition("-")[0]) + 1 if folders else 0
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add a delta. With a number, such as a batch id, a delta that exists is left alone."""
+    def append(self, rows: DataFrame, number: int | None = None) -> bool:
+        """Add a delta, unless one of this number, such as a batch id, exists. Returns whether it was added."""
         next_number = self.next_number()
-        if number is None or number >= next_number:
-            self.write_delta(rows, next_number if number is None else number)
-            self.compact()
+        if number is not None and number < next_number:
+            return False
+        self.write_delta(rows, next_number if number is None else number)
+        self.compact()
+        return True
 
     def write_delta(self, rows: DataFrame, number: int) -> None:
         """Write the delta of this number, in place of an earlier attempt at it."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagscope.operators.results import RESULT_SUFFIX
 from tagscope.sources import storage
+from tagscope.sources.tables import small_table
 
 
 def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -16,5 +17,9 @@ def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     absolute_root = storage.qualified(spark, storage.require(spark, root))
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{RESULT_SUFFIX}")
+    # A scan passes over files of length 0, which a crashed run often leaves. Spark's listing has them.
+    listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
+    bodies = files.select("path", F.col("content").cast("string").alias("body")).unionByName(empty)
     file_path = F.concat(F.lit(root.rstrip("/")), F.substr("path", F.lit(len(absolute_root) + 1)))
-    return files.select(file_path.alias("file_path"), F.col("content").cast("string").alias("body"))
+    return bodies.select(file_path.alias("file_path"), "body")

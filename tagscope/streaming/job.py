@@ -1,11 +1,12 @@
 """What all streaming jobs share: file inputs, saved progress, and running or restarting."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagscope.sources.incremental import UpsertTable
+from tagscope.sources.incremental import IncrementalTable, UpsertTable
 
 # Results have to be exact however late a row arrives, so no job sets a watermark and state grows
 # with the keys seen. RocksDB keeps it off the heap and uploads only each batch's changes.
@@ -67,6 +68,13 @@ class StreamJob(ABC):
         self.start(*inboxes, files_per_batch=files_per_batch).awaitTermination()
 
 
+def store_batch(table: IncrementalTable, rows: DataFrame, batch_id: int) -> None:
+    """Write the output of a stateful query's batch once, even if the batch is run again after a stop."""
+    if not table.append(rows, batch_id):
+        # The rows are stored already, but the query's state advances only as they are computed.
+        rows.write.format("noop").mode("append").save()
+
+
 def upsert_changes(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Write the groups that each batch changed, under the batch's id so that a replay adds nothing."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(table.append)
+    """Write the groups that each batch has changed."""
+    return aggregate.writeStream.outputMode("update").foreachBatch(partial(store_batch, table))

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving ratings and tags."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,7 @@ from tagscope.operators.ratings import current_ratings
 from tagscope.operators.report import entity_totals, rating_figures
 from tagscope.sources import tables
 from tagscope.sources.incremental import IncrementalTable, UpsertTable
-from tagscope.streaming.job import StreamJob, upsert_changes
+from tagscope.streaming.job import StreamJob, store_batch, upsert_changes
 
 
 class RatingsReportStream(StreamJob):
@@ -29,7 +31,7 @@ class RatingsReportStream(StreamJob):
         return entity_totals(ratings).writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, changed_totals: DataFrame, batch_id: int) -> None:
-        self.totals.append(changed_totals, batch_id)
+        store_batch(self.totals, changed_totals, batch_id)
         self.figures.replace(rating_figures(self.totals.read()))
 
     def result(self) -> DataFrame:
@@ -85,7 +87,7 @@ class TagLagStream(StreamJob):
         self.pairs = IncrementalTable(spark, f"{folder}/pairs", schema)
 
     def sink(self, ratings: DataFrame, tags: DataFrame) -> DataStreamWriter:
-        return rating_tag_pairs(ratings, tags).writeStream.foreachBatch(self.pairs.append)
+        return rating_tag_pairs(ratings, tags).writeStream.foreachBatch(partial(store_batch, self.pairs))
 
     def result(self) -> DataFrame:
         """Per user: the pairs, those in which the tag came first, and their mean signed lag."""

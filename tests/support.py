@@ -1,7 +1,9 @@
 """Comparing query results with expected rows."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -65,3 +67,15 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def executed_plan(result) -> str:
+    """The physical plan, in its final form if the DataFrame has been run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def part_files(folder) -> list[Path]:
+    """The data files under a folder, in name order."""
+    return sorted(Path(folder).rglob("part-*"))
