@@ -3,12 +3,14 @@
 import argparse
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.functions.answers import TASKS
 from tagscope.jobs import compare, evaluate, ratings_report, train_model, word_count
 from tagscope.operators.inference import ModelLoader
+from tagscope.operators.pretrained import load_pretrained
 from tagscope.operators.ridge import DEFAULT_PENALTY
 from tagscope.operators.scoring import RatingModel
 from tagscope.operators.stand_ins import STAND_INS
@@ -19,13 +21,16 @@ from tagscope.sources import eval_logs, models, staging, storage, tables
 from tagscope.sources.benchmarks import read_items
 from tagscope.sources.event_logs import read_job_stages
 from tagscope.sources.result_tree import read_result_tree
-from tagscope.sources.workspace import scratch_folder
+from tagscope.sources.workspace import scratch_folder, temporary_scratch
 from tagscope.streaming.evaluation import EvalScoresStream, LatestResultsStream
 from tagscope.streaming.job import StreamJob
 from tagscope.streaming.models import ModelRefreshStream, TagScoringStream
 from tagscope.streaming.ratings import CurrentRatingsStream, DailyRatingsStream, RatingsReportStream, TagLagStream
 from tagscope.streaming.words import WordCountStream
 
+PRETRAINED = "pretrained:"
+MODEL_FORMS = f"NAME={PRETRAINED}ID, NAME=module:loader, or a stand-in ({', '.join(STAND_INS)})"
+
 STREAMS = {
     "ratings-report": RatingsReportStream,
     "daily-ratings": DailyRatingsStream,
@@ -54,10 +59,12 @@ def _job_stages(spark: SparkSession, args: argparse.Namespace) -> DataFrame | No
 
 
 def _named_loader(text: str) -> tuple[str, ModelLoader]:
-    name, _, function = text.partition("=")
-    if not function and name not in STAND_INS:
-        raise argparse.ArgumentTypeError(f"give NAME=module:function, or one of {list(STAND_INS)}")
-    return name, pkgutil.resolve_name(function) if function else STAND_INS[name]
+    name, _, source = text.partition("=")
+    if source.startswith(PRETRAINED):
+        return name, partial(load_pretrained, source.removeprefix(PRETRAINED))
+    if not source and name not in STAND_INS:
+        raise argparse.ArgumentTypeError(f"give {MODEL_FORMS}")
+    return name, pkgutil.resolve_name(source) if source else STAND_INS[name]
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
@@ -185,11 +192,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     run = command("evaluate", _evaluate, input="folder with the benchmark tables", logs="root of the log tree")
-    run.add_argument("--models", nargs="+", type=_named_loader, required=True, metavar="NAME[=module:function]")
+    run.add_argument("--models", nargs="+", type=_named_loader, required=True, help=MODEL_FORMS)
     run.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
     run.add_argument("--batch-size", type=int, default=1)
     run.add_argument("--limit", type=int, help="evaluate only the first items of each task")
-    run.add_argument("--partitions", type=int, help="tasks per model, to spread slow models evenly")
+    run.add_argument("--partitions", type=int, help="Spark tasks per model (default: the shuffle partitions)")
 
     table = command("comparison-table", _comparison_table, logs="root of the log tree", output="folder for the CSV")
     table.add_argument("--rejects", help="folder for the list of broken files (default: OUTPUT.rejects)")
@@ -213,4 +220,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.action(build_session(f"tagscope-{args.command}"), args)
+    spark = build_session(f"tagscope-{args.command}")
+    with temporary_scratch(spark):
+        args.action(spark, args)

@@ -31,8 +31,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A well-formed field's value: outer quotes removed and doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
 def null_if_missing(value: Column, missing_tokens: Collection[str] = MISSING_TOKENS) -> Column:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Leaves room within the usual 255 bytes for the escaping that Spark adds to partition folders.
+MAX_SEGMENT = 128
+
 
 def below(path: str, root: str) -> Column:
     """The part of the path after the root folder; null for a path outside it."""
@@ -23,6 +26,8 @@ def path_segment(name: str) -> Column:
     """Any name as one path segment; ordinary names stay as they are.
 
     Unsafe characters are percent-encoded. A name that is empty, or that starts like a hidden
-    file, gets a leading tilde so that file listings see it.
+    file, gets a leading tilde so that file listings see it. An overlong one ends in its hash.
     """
-    return F.regexp_replace(F.url_encode(name), r"\A(?=[_.]|\z)", "~")
+    segment = F.regexp_replace(F.url_encode(name), r"\A(?=[_.]|\z)", "~")
+    shortened = F.concat_ws("~", F.left(segment, F.lit(MAX_SEGMENT // 2)), F.md5(name))
+    return F.when(F.length(segment) > MAX_SEGMENT, shortened).otherwise(segment)

@@ -42,14 +42,14 @@ def run(
     chosen = of_tasks(items, tasks)
     stamp = run_stamp or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
 
-    def evaluate(questions: DataFrame, size: int | None, folder: str) -> DataFrame:
+    def evaluate(questions: DataFrame, size: int | None, spark_tasks: int | None, folder: str) -> DataFrame:
         subset = questions if size is None else eval_subset(questions, size).drop("item_no")
-        answers = batch_inference(subset, images, models, batch_size, partitions)
+        answers = batch_inference(subset, images, models, batch_size, spark_tasks)
         # Stored first, so that every item is asked once and the scores are those of the logged answers.
         return log_runs(materialize(answers).withColumn("run_stamp", F.lit(stamp)), folder)
 
-    evaluate(of_tasks(items, [OPEN_QA]), SMOKE_SIZE, f"{log_dir.rstrip('/')}_smoke")
-    return evaluate(chosen, limit, log_dir)
+    evaluate(of_tasks(items, [OPEN_QA]), SMOKE_SIZE, 1, f"{log_dir.rstrip('/')}_smoke")
+    return evaluate(chosen, limit, partitions, log_dir)
 
 
 class SampleLog:

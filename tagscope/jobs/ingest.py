@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.functions.csv_lines import MISSING_TOKENS
-from tagscope.operators.deliveries import files_named, is_accepted, parse_ratings, parse_tags
+from tagscope.operators.deliveries import accepted_ratings, accepted_tags, files_named, rejected_ratings, rejected_tags
 from tagscope.operators.pairs import PAIR_KEY
 from tagscope.operators.ratings import current_ratings
 from tagscope.sources import tables
@@ -24,30 +24,23 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
-def _ingest(lines: DataFrame, parse: Transform, schema: str, folder: str) -> Ingested:
+def _ingest(lines: DataFrame, accept: Transform, reject: Transform, schema: str, folder: str) -> Ingested:
     spark = lines.sparkSession
     accepted = IncrementalTable(spark, f"{folder}/accepted", f"file_path string, line_no long, {schema}")
     quarantine = IncrementalTable(spark, f"{folder}/quarantine", f"{tables.FILE_LINES}, reason string")
-
-    def typed_rows(fresh: DataFrame) -> DataFrame:
-        return parse(fresh).where(is_accepted()).drop("line_text", "status")
-
-    def rejected_lines(fresh: DataFrame) -> DataFrame:
-        return parse(fresh).where(~is_accepted()).select(*lines.columns, F.col("status").alias("reason"))
-
-    load_new_files(lines, f"{folder}/loaded_files", {accepted: typed_rows, quarantine: rejected_lines})
+    load_new_files(lines, f"{folder}/loaded_files", {accepted: accept, quarantine: reject})
     return Ingested(accepted.read(), quarantine.read())
 
 
 def ingest_ratings(lines: DataFrame, folder: str) -> Ingested:
     """Load the ``ratings.csv`` files among the lines that the folder has not seen yet."""
-    return _ingest(files_named(lines, "ratings.csv"), parse_ratings, tables.RATINGS, folder)
+    return _ingest(files_named(lines, "ratings.csv"), accepted_ratings, rejected_ratings, tables.RATINGS, folder)
 
 
 def ingest_tags(lines: DataFrame, folder: str, missing_tokens: Collection[str] = MISSING_TOKENS) -> Ingested:
     """Load the ``tags.csv`` files among the lines that the folder has not seen yet."""
-    parse = partial(parse_tags, missing_tokens=missing_tokens)
-    return _ingest(files_named(lines, "tags.csv"), parse, tables.TAGS, folder)
+    accept = partial(accepted_tags, missing_tokens=missing_tokens)
+    return _ingest(files_named(lines, "tags.csv"), accept, rejected_tags, tables.TAGS, folder)
 
 
 class CurrentRatings:
@@ -66,7 +59,7 @@ class CurrentRatings:
     def merge(self, lines: DataFrame) -> None:
         """Write those delivered ratings that are new, or newer than the stored ones."""
         version = F.struct("rated_at", "rating")
-        delivered = current_ratings(parse_ratings(files_named(lines, "ratings.csv")).where(is_accepted()))
+        delivered = current_ratings(accepted_ratings(files_named(lines, "ratings.csv")))
         stored = self.table.read().select(*PAIR_KEY, version.alias("stored"))
         outcome = F.when(F.col("stored").isNull(), "inserted").when(version > F.col("stored"), "updated")
         compared = delivered.join(stored, PAIR_KEY, "left")
@@ -85,7 +78,7 @@ class StoredTags:
 
     def merge(self, lines: DataFrame) -> None:
         """Append those delivered tags that the table lacks. Spellings such as ``NA`` are ordinary text."""
-        delivered = self._distinct(parse_tags(files_named(lines, "tags.csv"), missing_tokens=()), "delivered")
+        delivered = self._distinct(accepted_tags(files_named(lines, "tags.csv"), missing_tokens=()), "delivered")
         self.table.append(delivered.join(self.table.read(), TAG_COLUMNS, "left_anti"))
 
     @staticmethod

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.functions.csv_lines import MISSING_TOKENS
+from tagscope.functions.stats import total
 from tagscope.operators.pairs import PAIR_KEY, labelled_pairs, texts_of_pairs
 from tagscope.operators.ridge import DEFAULT_PENALTY, fit_ridge
 from tagscope.operators.scoring import rmse
@@ -51,5 +52,5 @@ def run(
     prediction = load_model(spark, model_path).predict("tag").alias("prediction")
     scored = materialize(held_out.select(*PAIR_KEY, "tag", "rating", prediction))
     return scored.withColumns(
-        {"train_rows": texts.agg(F.sum("pairs")).scalar(), "holdout_rmse": scored.agg(rmse()).scalar()}
+        {"train_rows": texts.agg(total("pairs")).scalar(), "holdout_rmse": scored.agg(rmse()).scalar()}
     )

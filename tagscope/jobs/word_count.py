@@ -27,5 +27,4 @@ def add_delivery(lines: DataFrame, folder: str) -> DataFrame:
     """Add the words of those files that were not counted before. Returns the stored totals."""
     counts = IncrementalTable(lines.sparkSession, f"{folder}/counts", WORD_COUNTS, _add_up)
     load_new_files(lines, f"{folder}/counted_files", {counts: count_words})
-    counts.compact()
     return counts.read()

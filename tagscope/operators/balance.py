@@ -14,9 +14,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. Large scans stay as is."""
+    """Give every core a share of a few small files before costly per-row work. Other scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -35,12 +36,12 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     plain join would reuse the aggregate's partitioning and send all rows of a key to one task.
-    Joining on a struct of the keys gives the aggregate a shuffle of its own. It also makes null
-    keys match, as they do in a grouping.
+    A null-safe join hashes other expressions, which gives the aggregate a shuffle of its own. It
+    also lets null keys match, as they do in a grouping.
     """
-    key = F.struct(*keys)
-    keyed_totals = totals.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(keyed_totals, "_key", how).drop("_key")
+    renamed = {key: f"_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(totals.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -59,7 +60,9 @@ def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = ROWS_PER_
 def number_copies(rows: DataFrame, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add ``copy_no``, which numbers fully equal rows from 1 and so gives every row a stable key.
 
-    Copies are counted and then regenerated, since a window would sort them all in one task.
+    Copies are counted and then regenerated, since a window would sort them all in one task. The
+    row is grouped as one value: grouping by its columns would rely on the partitioning of a join
+    before it, and so keep that join's hot keys from being split.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return repeat_rows(counted, "_copies", "copy_no", chunk).drop("_copies")
+    counted = rows.groupBy(F.struct(*rows.columns).alias("row")).count()
+    return repeat_rows(counted, "count", "copy_no", chunk).select("row.*", "copy_no")

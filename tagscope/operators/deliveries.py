@@ -25,60 +25,64 @@ INTEGER = "[0-9]{1,18}"
 # The values 0.5 to 5.0 in half steps, with any number of leading and trailing zeros.
 RATING = r"0*(?:0\.50*|[1-4](?:\.[05]0*)?|5(?:\.0+)?)"
 
-VALID_RATING_LINE = f"{INTEGER},{INTEGER},{RATING},{INTEGER}"
-VALID_TAG_LINE = f"{INTEGER},{INTEGER},{FIELD},{INTEGER}"
+RATING_LINE = rf"{INTEGER},{INTEGER},{RATING},{INTEGER}\r?"
+TAG_LINE = rf"{INTEGER},{INTEGER},({FIELD}),{INTEGER}\r?"
+
+# Each type holds all values of the ones before it.
+_WIDENING_TYPES = ["bigint", "double", "string"]
 
 
 def files_named(lines: DataFrame, file_name: str) -> DataFrame:
     return lines.where(F.col("file_path").endswith(f"/{file_name}"))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") > 1).withColumn("record", without_carriage_return("line_text"))
+def _after_header(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 1)
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """Each line after the header with its ``status`` and, if that is ``ok``, its typed values."""
-    record, fields = F.col("record"), F.col("fields")
-    status = (
-        F.when(matches(record, VALID_RATING_LINE), "ok")
-        .when(record == "", "blank")
-        .when(F.regexp_count(record, F.lit(",")) != 3, "field_count")
-        .when(matches(record, f"{INTEGER},{INTEGER},[^,]*+,{INTEGER}"), "bad_rating")
-        .otherwise("bad_integer")
-    )
-    checked = _records(lines).withColumn("status", status)
-    return checked.withColumn("fields", F.when(F.col("status") == "ok", F.split(record, ","))).select(
-        *lines.columns,
-        "status",
-        fields[0].cast("long").alias("user_id"),
-        fields[1].cast("long").alias("movie_id"),
-        fields[2].cast("double").alias("rating"),
-        fields[3].cast("long").alias("rated_at"),
+def _accepted(lines: DataFrame, pattern: str, value: Column, time_name: str) -> DataFrame:
+    line = F.col("line_text")
+    return _after_header(lines).where(matches(line, pattern)).select(
+        "file_path",
+        "line_no",
+        F.substring_index(line, ",", 1).try_cast("long").alias("user_id"),
+        F.split_part(line, F.lit(","), F.lit(2)).try_cast("long").alias("movie_id"),
+        value,
+        F.rtrim(F.substring_index(line, ",", -1), F.lit("\r")).try_cast("long").alias(time_name),
     )
 
 
-def parse_tags(lines: DataFrame, missing_tokens: Collection[str] = MISSING_TOKENS) -> DataFrame:
-    """Each line after the header with its ``status``, ``ok`` or ``malformed``, and its typed values."""
-    record, fields = F.col("record"), F.col("fields")
-    checked = _records(lines).withColumn(
-        "status", F.when(matches(record, VALID_TAG_LINE), "ok").otherwise("malformed")
-    )
-    # Only the tag can hold commas, so it is what lies between the two ids and the last comma.
-    time = F.substring_index(fields[2], ",", -1)
-    tag = F.left(fields[2], F.length(fields[2]) - F.length(time) - 1)
-    return checked.withColumn("fields", F.when(F.col("status") == "ok", F.split(record, ",", 3))).select(
-        *lines.columns,
-        "status",
-        fields[0].cast("long").alias("user_id"),
-        fields[1].cast("long").alias("movie_id"),
-        null_if_missing(unquote(tag), missing_tokens).alias("tag"),
-        time.cast("long").alias("tagged_at"),
+def _rejected(lines: DataFrame, pattern: str, reason: Column) -> DataFrame:
+    return _after_header(lines).where(~matches(F.col("line_text"), pattern)).withColumn("reason", reason)
+
+
+def accepted_ratings(lines: DataFrame) -> DataFrame:
+    """The typed values of the valid lines of ratings files, with their file and line number."""
+    rating = F.split_part("line_text", F.lit(","), F.lit(3)).try_cast("double")
+    return _accepted(lines, RATING_LINE, rating.alias("rating"), "rated_at")
+
+
+def rejected_ratings(lines: DataFrame) -> DataFrame:
+    """The other lines of ratings files after the header, each with the first ``reason`` that applies."""
+    record = without_carriage_return("line_text")
+    reason = (
+        F.when(record == "", "blank")
+        .when(F.regexp_count(record, F.lit(",")) != 3, "field_count")
+        .when(~matches(record, f"{INTEGER},{INTEGER},[^,]*+,{INTEGER}"), "bad_integer")
+        .otherwise("bad_rating")
     )
+    return _rejected(lines, RATING_LINE, reason)
+
+
+def accepted_tags(lines: DataFrame, missing_tokens: Collection[str] = MISSING_TOKENS) -> DataFrame:
+    """The typed values of the valid lines of tags files, with their file and line number."""
+    tag = null_if_missing(unquote(F.regexp_extract("line_text", TAG_LINE, 1)), missing_tokens)
+    return _accepted(lines, TAG_LINE, tag.alias("tag"), "tagged_at")
 
 
-def is_accepted() -> Column:
-    return F.col("status") == "ok"
+def rejected_tags(lines: DataFrame) -> DataFrame:
+    """The other lines of tags files after the header."""
+    return _rejected(lines, TAG_LINE, F.lit("malformed"))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -97,29 +101,27 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     header = F.regexp_replace(without_carriage_return("line_text"), r"\A\x{FEFF}", "")
     names = cells(lines.where(F.col("line_no") == 1), F.split(header, ","), "column_name")
+    records = _after_header(lines).withColumn("record", without_carriage_return("line_text"))
     value = F.col("value")
+    kind = (
+        F.when(value.isin("", '""'), F.lit(None))
+        .when(matches(value, f'"?-?{INTEGER}"?'), _WIDENING_TYPES.index("bigint"))
+        .when(matches(value, rf'"?-?{INTEGER}\.[0-9]+"?'), _WIDENING_TYPES.index("double"))
+        .otherwise(_WIDENING_TYPES.index("string"))
+    )
     profile = (
-        cells(_records(lines), split_fields(F.col("record")), "value")
-        .withColumn("value", unquote(value))
+        cells(records, split_fields(F.col("record")), "value")
+        .withColumn("kind", kind)
         .groupBy(*column)
-        .agg(
-            F.count_if(value != "").alias("filled"),
-            F.count_if(value == "").alias("empty"),
-            F.count_if(matches(value, f"-?{INTEGER}")).alias("integers"),
-            F.count_if(matches(value, rf"-?{INTEGER}(?:\.[0-9]+)?")).alias("numbers"),
-        )
+        .agg(F.count("*").alias("values"), F.count("kind").alias("filled"), F.max("kind").alias("widest"))
     )
     filled = zero_if_null("filled")
-    inferred_type = (
-        F.when((filled == 0) | (F.col("numbers") < filled), "string")
-        .when(F.col("integers") < filled, "double")
-        .otherwise("bigint")
-    )
+    inferred_type = F.coalesce(F.get(F.lit(_WIDENING_TYPES), "widest"), F.lit("string"))
     return names.join(profile, column, "left").select(
         "file_path",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
         filled.alias("filled_values"),
-        zero_if_null("empty").alias("empty_values"),
+        (zero_if_null("values") - filled).alias("empty_values"),
         inferred_type.alias("inferred_type"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tagscope.functions.answers import TASKS
-from tagscope.operators.balance import broadcast_if_small
+from tagscope.operators.balance import broadcast_if_small, shuffle_partitions
 from tagscope.operators.items import ITEM_KEY, of_tasks
 from tagscope.operators.samples import RUN_KEY, SAMPLE_KEY, latest_stamps
 
@@ -64,7 +64,7 @@ def infer(requests: DataFrame, load: Callable[[str], Predictor], batch_size: int
 
 def _with_images(items: DataFrame, images: DataFrame, partitions: int | None) -> DataFrame:
     requests = items.withColumnRenamed("answer", "target_text").join(images, "image_id", "left").drop("image_id")
-    return requests.repartition(partitions, *ITEM_KEY) if partitions else requests
+    return requests.repartition(partitions or shuffle_partitions(items), *ITEM_KEY)
 
 
 def batch_inference(
@@ -76,8 +76,8 @@ def batch_inference(
 ) -> DataFrame:
     """One ``prediction`` per model and item, beside the item's answer as ``target_text``.
 
-    Spark sizes tasks by bytes. For slow models, set ``partitions`` to deal the items evenly into
-    that many tasks per model instead.
+    A model costs far more than the bytes it reads. So the items are dealt evenly into ``partitions``
+    tasks per model, by default the session's shuffle partitions, however many share an image.
     """
     if not models:
         raise ValueError("at least one model is needed")
@@ -94,9 +94,9 @@ def infer_missing(
     batch_size: int = 1,
     partitions: int | None = None,
 ) -> DataFrame:
-    """New samples for exactly those items that a model's latest run of a task has not logged."""
+    """New samples for just those items that a model's latest run of a task lacks, in a log without copies."""
     runs = broadcast_if_small(latest_stamps(of_tasks(samples, TASKS)))
     expected = items.select(*ITEM_KEY).join(runs, "task_name")
-    missing = expected.join(samples.join(runs, RUN_KEY, "left_semi").select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "left_anti")
+    missing = expected.join(samples.join(runs, RUN_KEY, "left_semi"), SAMPLE_KEY, "left_anti")
     requests = _with_images(missing.join(items, ITEM_KEY), images, partitions)
     return infer(requests.sortWithinPartitions("model_name"), load, batch_size)

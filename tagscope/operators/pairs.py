@@ -38,19 +38,15 @@ def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> D
     """
     tags = tags.where(F.col("tag").isNotNull())
     rating = F.col("rating")
-    totals = (
-        ratings.where(rating.isNotNull())
-        .groupBy(*PAIR_KEY, *by)
-        .agg(
-            F.count("*").alias("pairs"),
-            F.count_if(is_good()).alias("good_pairs"),
-            F.sum(rating).alias("rating_sum"),
-            F.sum(rating * rating).alias("rating_squares"),
-        )
+    # Most ratings have no tag, and dropping them is far cheaper than grouping them.
+    tagged = join_totals(ratings.where(rating.isNotNull()), tags.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
+    totals = tagged.groupBy(*PAIR_KEY, *by).agg(
+        F.count("*").alias("pairs"),
+        F.count_if(is_good()).alias("good_pairs"),
+        F.sum(rating).alias("rating_sum"),
+        F.sum(rating * rating).alias("rating_squares"),
     )
-    # Most ratings have no tag. Dropping them here keeps them out of the join's shuffle.
-    tagged = totals.join(tags.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
-    return join_totals(tags, tagged, PAIR_KEY)
+    return join_totals(tags, totals, PAIR_KEY)
 
 
 def sum_pair_totals(rated: DataFrame, by: Sequence[Column | str]) -> DataFrame:

@@ -46,18 +46,20 @@ def user_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+def merge_current_ratings(current: DataFrame) -> DataFrame:
+    """Combine the ``current_ratings`` of several sets of ratings."""
+    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
+    merged = current.groupBy(*PAIR_KEY).agg(latest, F.min("first_rated_at").alias("first_rated_at"))
+    return merged.select(*PAIR_KEY, "latest.rating", "latest.rated_at", "first_rated_at")
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest non-null rating of each movie, and when they first rated it.
 
-    Within one second the higher rating wins, so the order of arrival never matters. Works on
-    tables and on streams.
+    Within one second the higher rating wins, so the order of arrival never matters.
     """
-    return (
-        ratings.where(F.col("rating").isNotNull())
-        .groupBy(*PAIR_KEY)
-        .agg(F.max(F.struct("rated_at", "rating")).alias("latest"), F.min("rated_at").alias("first_rated_at"))
-        .select(*PAIR_KEY, "latest.rating", "latest.rated_at", "first_rated_at")
-    )
+    rated = ratings.where(F.col("rating").isNotNull())
+    return merge_current_ratings(rated.withColumn("first_rated_at", F.col("rated_at")))
 
 
 def movie_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -89,13 +91,12 @@ def top_movies_by_year(ratings: DataFrame, limit: int = 10) -> DataFrame:
 
 def lag_distribution(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Pairs by whether the tag came before or after the rating, and by how long."""
-    rating_times = ratings.groupBy(*PAIR_KEY, "rated_at").agg(F.count("*").alias("rating_copies"))
-    tag_times = tags.groupBy(*PAIR_KEY, "tagged_at").agg(F.count("*").alias("tag_copies"))
-    lag, copies = F.col("lag_seconds"), F.col("rating_copies") * F.col("tag_copies")
+    tag_times = tags.groupBy(*PAIR_KEY, "tagged_at").agg(F.count("*").alias("copies"))
+    lag, copies = F.col("lag_seconds"), F.col("copies")
     direction = F.when(lag < 0, "before").when(lag == 0, "same").otherwise("after")
     band = F.coalesce(*(F.when(F.abs(lag) < limit, name) for name, limit in LAG_BANDS.items()), F.lit("longer"))
     bands = (
-        rating_tag_pairs(rating_times, tag_times)
+        rating_tag_pairs(ratings, tag_times)
         .groupBy(direction.alias("direction"), band.alias("band"))
         .agg(
             F.sum(copies).alias("pairs"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagscope.functions.stats import root, total, zero_if_null
 from tagscope.functions.times import month_label, utc_month
 from tagscope.operators import scheduler_logs
+from tagscope.operators.balance import join_totals
 from tagscope.operators.pairs import PAIR_KEY, is_good
 from tagscope.operators.ratings import of_users, per_user_and_movie
 from tagscope.operators.scoring import RatingModel
@@ -28,6 +29,8 @@ REPORT_LAYOUT = (
     {"rmse": "root_sum_squared_error"},
 )
 
+_EXACT_SECONDS = "decimal(19,0)"
+
 
 def entity_totals(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, good ratings and the mean rating of each user and each movie. Works on streams too."""
@@ -49,39 +52,39 @@ def rating_figures(entities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _side_totals(rows: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
-    """What one side contributes to the pairs of a user and movie. Times are summed without rounding."""
-    return rows.groupBy(*PAIR_KEY, *by).agg(
-        F.count("*").alias("rows"),
-        F.sum(F.col(time).cast("decimal(19,0)")).alias("seconds"),
-        F.count(value).alias("values"),
-        F.sum(value).alias("sum"),
-        F.sum(F.col(value) * F.col(value)).alias("squares"),
-    )
-
-
 def pair_figures(
     ratings: DataFrame, tags: DataFrame, model: RatingModel | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """``pairs``, their mean signed lag ``time_difference`` and, given a model, its error on them.
 
-    No pair is ever formed. Sums over the pairs of a user and movie follow from each side's counts
-    and sums, so both tables shrink to one row per key before they meet. ``by`` names rating columns.
+    No pair is ever formed. The tags shrink to counts and sums per user and movie, and from these
+    each rating gets its share of the sums over pairs. ``by`` names rating columns.
     """
-    prediction = model.predict(F.nullif("tag", F.lit(""))) if model else F.lit(None).cast("double")
-    rated = _side_totals(ratings, by, "rated_at", "rating")
-    tagged = _side_totals(tags.withColumn("prediction", prediction), (), "tagged_at", "prediction")
-    pairs = total(rated["rows"] * tagged["rows"])
-    lag = F.sum(rated["rows"] * tagged["seconds"] - tagged["rows"] * rated["seconds"])
-    figures = [pairs.alias("pairs"), F.try_divide(lag.cast("double"), pairs).alias("time_difference")]
+    prediction, rating = F.col("prediction"), F.col("rating")
+    # Decimals keep sums of times exact far beyond the range of 64 bits.
+    tag_sums = [F.count("*").alias("tags"), F.sum(F.col("tagged_at").cast(_EXACT_SECONDS)).alias("tag_seconds")]
+    lag = F.sum(F.col("tag_seconds") - F.col("tags") * F.col("rated_at").cast(_EXACT_SECONDS))
+    figures = [total("tags").alias("pairs"), (lag.cast("double") / F.sum("tags")).alias("time_difference")]
     if model:
-        squared_error = (
-            rated["values"] * tagged["squares"]
-            - 2 * rated["sum"] * tagged["sum"]
-            + tagged["values"] * rated["squares"]
-        )
+        tags = tags.withColumn("prediction", model.predict(F.nullif("tag", F.lit(""))))
+        tag_sums += [
+            F.count(prediction).alias("predictions"),
+            F.sum(prediction).alias("sum"),
+            F.sum(prediction * prediction).alias("squares"),
+        ]
+        squared_error = F.col("squares") - 2 * rating * F.col("sum") + F.col("predictions") * rating * rating
         figures.append(root(total(squared_error)).alias("root_sum_squared_error"))
-    return rated.join(tagged, PAIR_KEY).groupBy(*by).agg(*figures)
+    return join_totals(ratings, tags.groupBy(*PAIR_KEY).agg(*tag_sums), PAIR_KEY).groupBy(*by).agg(*figures)
+
+
+def _side_by_side(*rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables, computed in one plan."""
+    stacked = reduce(lambda above, row: above.unionByName(row, allowMissingColumns=True), rows)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def row_counts(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    return _side_by_side(ratings.agg(F.count("*").alias("ratings_count")), tags.agg(F.count("*").alias("tags_count")))
 
 
 def ratings_report(
@@ -95,9 +98,8 @@ def ratings_report(
     ]
     if job_stages is not None:
         parts.append(scheduler_logs.group_totals(job_stages, COUNTING_JOB_GROUP))
-    stacked = reduce(lambda above, part: above.unionByName(part, allowMissingColumns=True), parts)
-    figures = [name for line in REPORT_LAYOUT for name in line.values() if name in stacked.columns]
-    return stacked.agg(*(F.max(name).alias(name) for name in figures))
+    figures = _side_by_side(*parts)
+    return figures.select(*(name for line in REPORT_LAYOUT for name in line.values() if name in figures.columns))
 
 
 def monthly_report(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -6,19 +6,21 @@ vocabulary alone, and moments of separate data add up. So folds, years and strea
 each summed once by Spark, and the models for their combinations need no further pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.times import utc_year
+from tagscope.operators.balance import shuffle_partitions
 from tagscope.operators.pairs import labelled_texts, rated_tags, sum_pair_totals
 from tagscope.operators.scoring import RatingModel
 from tagscope.operators.vocabulary import Vocabulary, VocabularyTooLarge
-from tagscope.sources.tables import small_table
+from tagscope.sources.tables import arrow_schema, arrow_table
 from tagscope.sources.workspace import materialize
 
 DEFAULT_PENALTY = 1e-4
@@ -49,6 +51,11 @@ def moment_cells(texts: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = (
     return cells.groupBy(*by, "i", "j").agg(F.sum(moment).alias("moment"))
 
 
+def sum_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``moment_cells`` of several groups or batches together."""
+    return cells.groupBy(*by, "i", "j").agg(F.sum("moment").alias("moment"))
+
+
 @dataclass(frozen=True, eq=False)
 class Moments:
     """The moments as a symmetric matrix. Its last two rows belong to the constant and the rating."""
@@ -57,23 +64,12 @@ class Moments:
     matrix: np.ndarray
 
     @classmethod
-    def collect(cls, cells: DataFrame, vocabulary: Vocabulary) -> "Moments":
-        """From the ``moment_cells`` of one group."""
-        return cls.from_arrow(cells.select("i", "j", "moment").toArrow(), vocabulary)
-
-    @classmethod
-    def from_arrow(cls, cells: pa.Table, vocabulary: Vocabulary) -> "Moments":
+    def from_cells(cls, cells: pa.Table, vocabulary: Vocabulary) -> "Moments":
         matrix = np.zeros((vocabulary.size + 2, vocabulary.size + 2))
         i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
         matrix[i, j] = matrix[j, i] = cells["moment"].to_numpy()
         return cls(vocabulary, matrix)
 
-    def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.vocabulary, self.matrix + other.matrix)
-
-    def __sub__(self, other: "Moments") -> "Moments":
-        return Moments(self.vocabulary, self.matrix - other.matrix)
-
     @property
     def pairs(self) -> int:
         return round(self.matrix[-2, -2])
@@ -87,7 +83,7 @@ class Moments:
         """The model with the least mean squared error plus ``penalty`` times its squared coefficients."""
         if not self.pairs:
             return self.mean_model()
-        system = self.matrix[:-1, :-1].copy()
+        system = self.matrix[:-1, :-1].copy(order="F")
         system[np.diag_indices(self.vocabulary.size)] += penalty * self.pairs
         solution = np.linalg.solve(system, self.matrix[-1, :-1])
         return RatingModel(self.vocabulary, solution[:-1], float(solution[-1]))
@@ -97,24 +93,37 @@ class Moments:
         residual = np.append(model.coef, [model.intercept, -1.0])
         return max(float(residual @ self.matrix @ residual), 0.0)
 
-    def rmse(self, model: RatingModel) -> float:
-        return (self.squared_error(model) / self.pairs) ** 0.5
 
-
-def sum_cells(cells: DataFrame) -> DataFrame:
-    """The ``moment_cells`` of several groups or batches together."""
-    return cells.groupBy("i", "j").agg(F.sum("moment").alias("moment"))
+def collect_moments(texts: DataFrame, vocabulary: Vocabulary) -> Moments:
+    return Moments.from_cells(moment_cells(texts, vocabulary).toArrow(), vocabulary)
 
 
 def fit_ridge(texts: DataFrame, vocabulary: Vocabulary, penalty: float = DEFAULT_PENALTY) -> RatingModel:
     """The exact optimum on labelled texts. The intercept is not penalised."""
-    return Moments.collect(moment_cells(texts, vocabulary), vocabulary).fit(penalty)
+    return collect_moments(texts, vocabulary).fit(penalty)
+
 
+def _run_trials(cells: DataFrame, vocabulary: Vocabulary, penalties: Sequence[float]) -> DataFrame:
+    """In each ``trial``, train on the cells of the other ``group`` values and test on those of its own.
+
+    Trials run side by side on the executors. One without training or test pairs gives no rows.
+    """
+    schema = "trial int, choice int, train_rows long, test_rows long, error double, baseline_error double"
+    fields = arrow_schema(schema)
 
-def _each_group(cells: DataFrame, group: str, vocabulary: Vocabulary) -> Iterator[tuple[int, Moments]]:
-    """The moments of each group in ascending order, fetched one at a time to bound memory."""
-    for value in sorted(cells.select(group).distinct().toArrow()[group].to_pylist()):
-        yield value, Moments.collect(cells.where(F.col(group) == value), vocabulary)
+    def run(trial: pa.Table) -> pa.Table:
+        training, test = (
+            Moments.from_cells(trial.filter(pc.equal(trial["is_test"], side)), vocabulary) for side in (False, True)
+        )
+        baseline, rows = test.squared_error(training.mean_model()), []
+        for choice, penalty in enumerate(penalties if training.pairs and test.pairs else ()):
+            error = test.squared_error(training.fit(penalty))
+            rows.append((trial["trial"][0].as_py(), choice, training.pairs, test.pairs, error, baseline))
+        return arrow_table(rows, fields)
+
+    sides = sum_cells(cells.withColumn("is_test", F.col("group") == F.col("trial")), ["trial", "is_test"])
+    # The cells are few but costly, so they must not be coalesced into one task.
+    return sides.repartitionById(shuffle_partitions(cells), "trial").groupBy("trial").applyInArrow(run, schema)
 
 
 def cross_validate(
@@ -129,16 +138,13 @@ def cross_validate(
     All pairs of a user fall in one fold, so a user's own habits cannot flatter the model. There
     are no rows if fewer than two folds have pairs.
     """
-    texts = labelled_texts(ratings, tags, [F.pmod("user_id", F.lit(folds)).alias("fold")])
-    cells = materialize(moment_cells(texts, vocabulary, ["fold"]))
-    overall = Moments.collect(sum_cells(cells), vocabulary)
-    errors: dict[int, float] = {}
-    for _, held_out in _each_group(cells, "fold", vocabulary):
-        training = overall - held_out
-        for exponent in exponents if training.pairs else ():
-            errors[exponent] = errors.get(exponent, 0.0) + held_out.squared_error(training.fit(10.0**exponent))
-    rows = [(exponent, overall.pairs, (error / overall.pairs) ** 0.5) for exponent, error in errors.items()]
-    return small_table(ratings.sparkSession, rows, "alpha_exponent int, pairs long, rmse double")
+    texts = labelled_texts(ratings, tags, [F.pmod("user_id", F.lit(folds)).alias("group")])
+    cells = moment_cells(texts, vocabulary, ["group"]).withColumn("trial", F.explode(F.lit(list(range(folds)))))
+    return (
+        _run_trials(cells, vocabulary, [10.0**exponent for exponent in exponents])
+        .groupBy(F.get(F.lit(list(exponents)), "choice").alias("alpha_exponent"))
+        .agg(F.sum("test_rows").alias("pairs"), F.sqrt(F.sum("error") / F.sum("test_rows")).alias("rmse"))
+    )
 
 
 def backtest(
@@ -149,13 +155,15 @@ def backtest(
     A pair belongs to the year in which both its tag and its rating were known.
     """
     rated = rated_tags(ratings.withColumn("rating_year", utc_year("rated_at")), tags, ["rating_year"])
-    texts = sum_pair_totals(rated, [F.greatest("rating_year", utc_year("tagged_at")).alias("year"), "tag"])
-    cells = materialize(moment_cells(texts, vocabulary, ["year"]))
-    rows, past = [], None
-    for year, present in _each_group(cells, "year", vocabulary):
-        if past:
-            errors = present.rmse(past.fit(penalty)), present.rmse(past.mean_model())
-            rows.append((year, past.pairs, present.pairs, *errors))
-        past = past + present if past else present
-    schema = "test_year int, train_rows long, test_rows long, rmse double, baseline_rmse double"
-    return small_table(ratings.sparkSession, rows, schema)
+    year = F.greatest("rating_year", utc_year("tagged_at"))
+    texts = materialize(sum_pair_totals(rated, [year.alias("group"), "tag"]))
+    years = texts.agg(F.collect_set("group")).scalar()
+    cells = moment_cells(texts, vocabulary, ["group"]).withColumn("years", years)
+    cells = cells.withColumn("trial", F.explode("years")).where(F.col("group") <= F.col("trial"))
+    return _run_trials(cells, vocabulary, [penalty]).select(
+        F.col("trial").alias("test_year"),
+        "train_rows",
+        "test_rows",
+        F.sqrt(F.col("error") / F.col("test_rows")).alias("rmse"),
+        F.sqrt(F.col("baseline_error") / F.col("test_rows")).alias("baseline_rmse"),
+    )

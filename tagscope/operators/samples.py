@@ -123,9 +123,8 @@ def clustered_scores(samples: DataFrame, items: DataFrame, cluster: str = "image
         F.sum(correct * n).alias("products"),
         F.sum(n * n).alias("size_squares"),
     )
-    scaled_residuals = (
-        n * n * F.col("correct_squares") - 2 * n * correct * F.col("products") + correct * correct * F.col("size_squares")
-    )
+    correct_squares, products, size_squares = map(F.col, ("correct_squares", "products", "size_squares"))
+    scaled_residuals = n * n * correct_squares - 2 * n * correct * products + correct * correct * size_squares
     clustered = F.when(F.col("clusters") > 1, root(scaled_residuals) / (n * n)).alias("clustered_stderr")
     return _with_accuracy(per_run).select(*RUN_KEY, "samples", "clusters", "accuracy", "stderr", clustered)
 

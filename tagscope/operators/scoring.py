@@ -1,5 +1,6 @@
 """The linear text-to-rating model, its predictions and their errors."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,6 +83,13 @@ def rmse(prediction: str = "prediction", label: str = "rating") -> Column:
     return F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2)))
 
 
+def compare_models(pairs: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:
+    """Each named model's ``rmse`` on the same labelled pairs, from one pass over them."""
+    scored = pairs.select("rating", *(model.predict("tag").alias(name) for name, model in models.items()))
+    errors = scored.agg(F.count("*").alias("pairs"), *(rmse(name).alias(name) for name in models))
+    return errors.unpivot("pairs", list(models), "model", "rmse").select("model", "pairs", "rmse")
+
+
 def errors_by_year(texts: DataFrame, model: RatingModel) -> DataFrame:
     """The model's error on labelled texts per ``year`` and for ``all``, beside that of the mean rating."""
     prediction, pairs, rating_sum, rating_squares = map(F.col, ("prediction", "pairs", "rating_sum", "rating_squares"))

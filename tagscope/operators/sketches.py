@@ -1,13 +1,18 @@
 """Approximate figures from summaries whose size does not grow with the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.stats import total
+from tagscope.functions.text import words
 from tagscope.functions.times import month_label, utc_month, utc_year, year_label
-from tagscope.operators.words import explode_words
+from tagscope.sources.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8% in about 8 kB.
 LOG_REGISTERS = 14
@@ -54,21 +59,34 @@ def lag_quantiles(
     )
 
 
-def frequent_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
-    """The words that make up at least ``support`` of all words, without counting the rare ones.
+def _summarize_words(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """At most ``counters`` words of one task with lower bounds on their counts, and the task's total."""
+    summary = pa.table({"word": pa.array([], pa.string()), "estimate": pa.array([], pa.int64())})
+    total_words = 0
+    for batch in batches:
+        occurrences = pc.list_flatten(batch["words"]).cast(pa.string())
+        total_words += len(occurrences)
+        counted = pa.table(occurrences.value_counts().flatten(), summary.column_names)
+        merged = pa.concat_tables([summary, counted]).group_by("word", use_threads=False)
+        summary = merged.aggregate([("estimate", "sum")]).rename_columns({"estimate_sum": "estimate"})
+        if summary.num_rows > counters:
+            counts = summary["estimate"].to_numpy()
+            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+            summary = pa.table({"word": summary["word"], "estimate": counts}).filter(counts > 0)
+    yield from summary.to_batches()
+    yield pa.record_batch({"word": [None], "estimate": [total_words]}, schema=summary.schema)
 
-    A first pass keeps 2/support counters per task, which no frequent word can escape (Misra and
-    Gries 1982). A second pass counts just those candidates, so each ``estimate`` is in fact exact.
+
+def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """The words that make up at least ``support`` of all words, in one pass with 1/error counters per task.
+
+    An ``estimate`` is never too high, and too low by at most ``error`` times ``total_words`` (Misra
+    and Gries 1982). Words that miss the support by less than that may be listed as well.
     """
-    occurrences = explode_words(lines)
-    candidates = occurrences.freqItems(["word"], support / 2).toDF("words").toArrow()
-    shortlist = lines.sparkSession.createDataFrame(candidates).select(F.explode("words").alias("candidate"))
-    counts = (
-        occurrences.join(F.broadcast(shortlist), F.col("word") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("word"))
-        .agg(F.count("*").alias("estimate"))
-    )
-    # The window spans the candidates and one more row, which stands for all other words.
-    return counts.withColumn("total_words", F.sum("estimate").over(Window.partitionBy())).where(
-        F.col("word").isNotNull() & (F.col("estimate") / F.col("total_words") >= support)
+    summaries = lines.select(words("line_text").alias("words")).mapInArrow(
+        lambda batches: _summarize_words(batches, math.ceil(1 / error)), "word string, estimate long"
     )
+    counts = materialize(summaries.groupBy("word").agg(F.sum("estimate").alias("estimate")))
+    total_words = counts.where(F.col("word").isNull()).select("estimate").scalar()
+    candidates = counts.where(F.col("word").isNotNull()).withColumn("total_words", total_words)
+    return candidates.where(F.col("estimate") >= (support - error) * F.col("total_words"))

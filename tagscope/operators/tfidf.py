@@ -1,9 +1,12 @@
 """Terms of texts, fitting a vocabulary on them, and TF-IDF tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.stats import total, zero_if_null
@@ -11,14 +14,14 @@ from tagscope.functions.text import tokens
 from tagscope.functions.times import utc_year
 from tagscope.operators.balance import join_totals
 from tagscope.operators.ranking import first_per_group
-from tagscope.operators.vocabulary import Vocabulary, collect_terms
+from tagscope.operators.vocabulary import MAX_TERMS, Vocabulary, VocabularyTooLarge, phrases_of
 
 MAX_FEATURES = 2_000
 
 
-def smooth_idf(documents: Column, doc_freq: Column) -> Column:
-    """Inverse document frequency, as if one more document held every term."""
-    return F.log((1 + documents) / (1 + doc_freq)) + 1
+def smooth_idf(documents, doc_freq, log=F.log):
+    """Inverse document frequency of columns or arrays, as if one more document held every term."""
+    return log((1 + documents) / (1 + doc_freq)) + 1
 
 
 def explode_terms(texts: DataFrame, text: str, keep: Sequence[str], max_words: int = 2) -> DataFrame:
@@ -43,43 +46,87 @@ def term_counts(texts: DataFrame, text: str, by: Sequence[str], max_words: int =
     return terms.groupBy(*by, "term", "words").agg(F.count("*").alias("occurrences"))
 
 
-def fit_vocabulary_table(
-    texts: DataFrame, text: str, copies: str | None = None, max_features: int = MAX_FEATURES, max_words: int = 2
-) -> DataFrame:
-    """The most frequent terms with ``term_index``, ``occurrences``, ``doc_freq`` and ``idf``.
+class VocabularyFit(NamedTuple):
+    """A vocabulary with the counts per term that it was fitted from."""
+
+    vocabulary: Vocabulary
+    occurrences: np.ndarray
+    doc_freq: np.ndarray
+
+
+def _leading_words(documents: DataFrame, cap: int) -> tuple[pa.Array, pa.Array | None]:
+    """The words that can start a term within the cap, and those that can follow in one.
 
-    A row is one document, or as many as its ``copies`` column says. Ties at the cap go to the first
-    term in byte order. The texts are read twice: to pick the terms, and to count the documents of
-    just those terms, which needs no shuffle by document.
+    A phrase is never more frequent than any of its words, and loses a tie to its first. So it must
+    start with one of the ``cap`` leading words and go on with words as frequent as the last of them.
+    If too many words tie there to be listed, any word may follow.
     """
-    texts = texts.select(text, (F.col(copies) if copies else F.lit(1)).alias("_copies"))
-    top = collect_terms(
-        explode_terms(texts, text, ["_copies"], max_words)
-        .groupBy("term")
-        .agg(F.sum("_copies").alias("occurrences"))
-        .orderBy(F.desc("occurrences"), "term")
-        .limit(max_features)
-    )
-    unweighted = Vocabulary(top["term"].to_pylist(), np.ones(top.num_rows), max_words)
-    doc_freqs = (
-        texts.select("_copies", F.inline(unweighted.features(text)))
-        .groupBy("term_index")
-        .agg(F.sum("_copies").alias("doc_freq"))
+    ranked = (
+        documents.select(F.explode(tokens("text")).alias("word"), "copies")
+        .groupBy("word")
+        .agg(F.sum("copies").alias("occurrences"))
+        .orderBy(F.desc("occurrences"), "word")
+        .limit(2 * cap)
+        .toArrow()
     )
-    documents = texts.agg(F.sum("_copies")).scalar()
+    words, counts = ranked["word"].combine_chunks(), ranked["occurrences"].to_numpy()
+    contenders = words if len(words) <= cap else words.filter(counts >= counts[cap - 1])
+    return words[:cap], contenders if len(contenders) < 2 * cap else None
+
+
+def _count_candidates(documents: DataFrame, cap: int, max_words: int) -> DataFrame:
+    """``occurrences`` and ``doc_freq`` of the terms that can make the cap. A null term counts all documents."""
+    first_words, later_words = _leading_words(documents, cap)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every_row = pa.table({"row": np.arange(batch.num_rows), "term": pa.nulls(batch.num_rows, pa.string())})
+            terms = pa.concat_tables([phrases_of(batch["tokens"], max_words, first_words, later_words), every_row])
+            in_rows = terms.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+            copies = batch["copies"].take(in_rows["row"])
+            uses = pc.multiply(in_rows["count_all"], copies)
+            counts = pa.table({"term": in_rows["term"], "uses": uses, "rows": copies})
+            sums = counts.group_by("term", use_threads=False).aggregate([("uses", "sum"), ("rows", "sum")])
+            yield from sums.select(["term", "uses_sum", "rows_sum"]).to_batches()
+
     return (
-        unweighted.to_table(texts.sparkSession, occurrences=top["occurrences"].to_numpy())
-        .join(doc_freqs, "term_index")
-        .select("term", "term_index", "occurrences", "doc_freq")
-        .withColumn("idf", smooth_idf(documents, F.col("doc_freq")))
+        documents.select(tokens("text").alias("tokens"), "copies")
+        .mapInArrow(count, "term string, uses_sum long, rows_sum long")
+        .groupBy("term")
+        .agg(F.sum("uses_sum").alias("occurrences"), F.sum("rows_sum").alias("doc_freq"))
+    )
+
+
+def count_and_fit(
+    texts: DataFrame, text: str, copies: str | None = None, max_features: int = MAX_FEATURES, max_words: int = 2
+) -> VocabularyFit:
+    """Keep the most frequent terms, ties going to the first in byte order, and fit their idf.
+
+    A row is one document, or as many as its ``copies`` column says. A first pass counts single
+    words. The second counts only the phrases that these leave a chance, so the result is exact
+    although the mass of rare phrases is never shuffled, and nothing is shuffled by document.
+    """
+    if max_features > MAX_TERMS:
+        raise VocabularyTooLarge(f"a vocabulary holds {MAX_TERMS} terms at most")
+    weight = F.col(copies) if copies else F.lit(1)
+    documents = texts.select(F.col(text).alias("text"), weight.cast("long").alias("copies"))
+    top = (
+        _count_candidates(documents, max_features, max_words)
+        .orderBy(F.col("term").isNotNull(), F.desc("occurrences"), "term")
+        .limit(max_features + 1)
+        .toArrow()
     )
+    document_count, terms = top["doc_freq"].to_numpy().max(initial=0), top.drop_null().sort_by("term")
+    doc_freq = terms["doc_freq"].to_numpy()
+    vocabulary = Vocabulary(terms["term"].to_pylist(), smooth_idf(document_count, doc_freq, np.log), max_words)
+    return VocabularyFit(vocabulary, terms["occurrences"].to_numpy(), doc_freq)
 
 
 def fit_vocabulary(
     texts: DataFrame, text: str, copies: str | None = None, max_features: int = MAX_FEATURES, max_words: int = 2
 ) -> Vocabulary:
-    """``fit_vocabulary_table`` as a vocabulary that can transform texts."""
-    return Vocabulary.from_table(fit_vocabulary_table(texts, text, copies, max_features, max_words), max_words)
+    """The vocabulary of ``count_and_fit`` alone."""
+    return count_and_fit(texts, text, copies, max_features, max_words).vocabulary
 
 
 def tfidf_transform(texts: DataFrame, text: str, vocabulary: Vocabulary, keep: Sequence[str]) -> DataFrame:

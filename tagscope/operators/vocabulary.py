@@ -1,6 +1,5 @@
 """A fitted vocabulary, and the TF-IDF features that it gives a text."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,16 +37,24 @@ def collect_terms(table: DataFrame, max_terms: int = MAX_TERMS) -> pa.Table:
     return head.sort_by("term")
 
 
-def _phrases(token_lists: pa.Array, max_words: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """For each phrase length, the phrases of a batch of texts and the text that each is from."""
-    words = pc.list_flatten(token_lists)
+def phrases_of(
+    token_lists: pa.Array, max_words: int, first_words: pa.Array | None = None, later_words: pa.Array | None = None
+) -> pa.Table:
+    """Every ``term`` in a batch of texts, with the ``row`` that it is from. Runs in tasks.
+
+    The words that may start a term, and those that may follow, can each be limited to a given set.
+    """
+    words = pc.list_flatten(token_lists).cast(pa.string())
     rows = pc.list_parent_indices(token_lists).to_numpy()
-    yield rows, words
-    phrases = words
+    phrases, followers = (
+        words if allowed is None else pc.if_else(pc.is_in(words, allowed), words, None)
+        for allowed in (first_words, later_words)
+    )
+    found = [pa.table({"row": rows, "term": phrases})]
     for extra in range(1, min(max_words, len(words))):
-        phrases = pc.binary_join_element_wise(phrases[:-1], words[extra:], pa.scalar(" ", words.type))
-        in_one_text = rows[extra:] == rows[:-extra]
-        yield rows[extra:][in_one_text], phrases.filter(in_one_text)
+        phrases = pc.binary_join_element_wise(phrases[:-1], followers[extra:], " ")
+        found.append(pa.table({"row": rows[extra:], "term": phrases}).filter(rows[extra:] == rows[:-extra]))
+    return pa.concat_tables(found).drop_null()
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,12 +89,10 @@ class Vocabulary:
 
     def weigh(self, token_lists: pa.Array) -> SparseRows:
         """Occurrences times idf of the known terms, scaled to unit length per text. Runs in tasks."""
-        known = pa.array(self.terms, token_lists.type.value_type)
-        cells = []
-        for rows, phrases in _phrases(token_lists, self.max_words):
-            index = pc.index_in(phrases, known).fill_null(-1).to_numpy()
-            cells.append((rows * self.size + index)[index >= 0])
-        cell, occurrences = np.unique(np.concatenate(cells), return_counts=True)
+        phrases = phrases_of(token_lists, self.max_words)
+        found = pc.index_in(phrases["term"], pa.array(self.terms, pa.string())).fill_null(-1).to_numpy()
+        cells = phrases["row"].to_numpy() * self.size + found
+        cell, occurrences = np.unique(cells[found >= 0], return_counts=True)
         row, index = np.divmod(cell, max(self.size, 1))
         weight = occurrences * self.idf[index]
         length = np.sqrt(np.bincount(row, weight * weight))

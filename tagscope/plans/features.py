@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tagscope.operators import pairs, split, tfidf
 from tagscope.operators.balance import number_copies, spread
-from tagscope.operators.vocabulary import Vocabulary
 from tagscope.sources.models import load_tag_model, save_vocabulary
 from tagscope.sources.tables import ratings_and_tags, read_table, replace_table
 from tagscope.sources.workspace import materialize, scratch_folder
@@ -36,9 +35,9 @@ def tag_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the capped vocabulary of the labelled pairs, with its counts and idf."""
     texts = materialize(pairs.labelled_texts(*ratings_and_tags(spark, data_dir)))
-    terms = tfidf.fit_vocabulary_table(texts, "tag", "pairs")
-    save_vocabulary(spark, Vocabulary.from_table(terms), scratch_folder(spark, "vocabulary"))
-    return terms
+    fit, path = tfidf.count_and_fit(texts, "tag", "pairs"), scratch_folder(spark, "vocabulary")
+    save_vocabulary(spark, fit.vocabulary, path, occurrences=fit.occurrences, doc_freq=fit.doc_freq)
+    return spark.read.parquet(path).select("term", "term_index", "occurrences", "doc_freq", "idf")
 
 
 def tag_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

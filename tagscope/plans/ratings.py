@@ -31,6 +31,32 @@ def ratings_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_numbered_lines(spark, path).withColumn("line_no", F.col("line_no").cast("int"))
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the ratings and the tags, which Parquet answers without reading a column."""
+    return report.row_counts(*ratings_and_tags(spark, data_dir))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact numbers of rated movies and of rating users."""
+    entities = report.entity_totals(read_table(spark, data_dir, "movie_ratings"))
+    return report.rating_figures(entities).select("films_unique", "users_unique")
+
+
+def good_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of ratings of 4.0 or more."""
+    return ratings.good_ratings(read_table(spark, data_dir, "movie_ratings")).agg(F.count("*").alias("good_rating"))
+
+
+def avg_time_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pairs, and the mean signed seconds from their rating to their tag."""
+    return report.pair_figures(*ratings_and_tags(spark, data_dir))
+
+
+def avg_of_user_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating when every user weighs the same."""
+    return user_avg_rating(spark, data_dir).agg(F.avg("avg_rating").alias("avg_rating"))
+
+
 def ratings_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's counts, mean of user means and tag lag for each month."""
     return report.monthly_report(*ratings_and_tags(spark, data_dir))

@@ -36,6 +36,16 @@ SELECT unnest([1, 2, 3, 4, 5]) AS line_no,
 FROM ({RATINGS_REPORT})
 """
 
+ROW_COUNTS = f"SELECT ratings_count, tags_count FROM ({RATINGS_REPORT})"
+
+DISTINCT_COUNTS = f"SELECT films_unique, users_unique FROM ({RATINGS_REPORT})"
+
+GOOD_RATING_COUNT = f"SELECT good_rating FROM ({RATINGS_REPORT})"
+
+AVG_TIME_DIFF = f"WITH {PAIRS} SELECT count(*) AS pairs, avg(lag_seconds) AS time_difference FROM pairs"
+
+AVG_OF_USER_AVGS = f"SELECT avg_rating FROM ({RATINGS_REPORT})"
+
 RATINGS_REPORT_BY_MONTH = f"""
 WITH monthly AS (SELECT *, strftime({utc_time("rated_at")}, '%Y-%m') AS rating_month FROM movie_ratings),
 counts AS (

@@ -22,9 +22,3 @@ SELECT file_path, (row_number() OVER (PARTITION BY file_path ORDER BY occurrence
 FROM (SELECT file_path, word, count(*) AS occurrences FROM words GROUP BY ALL)
 QUALIFY place <= 10
 """
-
-APPROX_FREQUENT_WORDS = f"""
-SELECT word, occurrences AS estimate, (sum(occurrences) OVER ())::BIGINT AS total_words
-FROM ({WORD_COUNT})
-QUALIFY 1000 * estimate >= total_words
-"""

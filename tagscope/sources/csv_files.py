@@ -37,7 +37,7 @@ TAGS_CSV = CsvDataset("tags", ("userId", "movieId", "tag", "timestamp"), tables.
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder with CSV files that each start with the header. Null is an empty cell."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path)
+    storage.replacing(rows, path).options(**DIALECT).csv(path)
 
 
 def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:

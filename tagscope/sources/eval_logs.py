@@ -17,9 +17,10 @@ from tagscope.functions.answers import CHOICE, CHOICE_SCORE, EXACT_MATCH, main_m
 from tagscope.functions.json_values import number_value
 from tagscope.functions.paths import path_segment
 from tagscope.operators.balance import broadcast_if_small
+from tagscope.operators.results import RESULT_SUFFIX
 from tagscope.operators.samples import RUN_KEY
 from tagscope.sources import storage, tables
-from tagscope.sources.result_tree import RESULT_SUFFIX, read_result_tree
+from tagscope.sources.result_tree import read_result_tree
 
 NOT_COMPUTED = "N/A"
 _FOLDERS = {"model": "model_name", "run": "run_stamp", "task": "task_name"}
@@ -68,7 +69,8 @@ def write_documents(scores: DataFrame, root: str) -> None:
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per documented model, run and task, with its main ``metric_key``, ``score`` and ``stderr``."""
-    documents = read_result_tree(spark, root).select(F.inline(F.array(F.from_json("body", _DOCUMENT, {"mode": "FAILFAST"}))))
+    document = F.from_json("body", _DOCUMENT, {"mode": "FAILFAST"})
+    documents = read_result_tree(spark, root).select(F.inline(F.array(document)))
     tasks = documents.select("*", F.explode("results").alias("task_name", "metrics"))
     return tasks.select(
         F.col("config.model").alias("model_name"),
@@ -89,5 +91,4 @@ def read_sample_files(spark: SparkSession, root: str) -> DataFrame:
 def read_samples(spark: SparkSession, root: str) -> DataFrame:
     """The samples that a result document vouches for, without those of stopped or replaced attempts."""
     documented = broadcast_if_small(read_documents(spark, root).select(*RUN_KEY))
-    samples = read_sample_files(spark, root)
-    return samples.join(documented, RUN_KEY, "left_semi")
+    return read_sample_files(spark, root).join(documented, RUN_KEY, "left_semi")

@@ -2,12 +2,15 @@
 
 Each write goes to a folder of its own and counts only once Spark has marked it complete. So a
 stopped write leaves the earlier table readable, a write repeated under the same number doubles
-nothing, and a change costs as much as the changed rows, not as much as the table. A *snapshot*
-holds the whole table up to its number; a *delta* holds one change.
+nothing, and a change costs as much as the changed rows, not as much as the table.
+
+A folder named ``<last>-<count>`` stands for ``count`` writes up to number ``last``. Folders that a
+wider one has superseded are left in place for readers that still use them.
 """
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,16 +19,24 @@ from tagscope.sources import storage
 
 Transform = Callable[[DataFrame], DataFrame]
 
-MAX_DELTAS = 32
-_FOLDER_NAME = re.compile(r"\d{12}-(delta|snapshot)")
+MAX_FOLDERS = 32
+_FOLDER_NAME = re.compile(r"(\d{12})-(\d+)")
+
+
+class _Folder(NamedTuple):
+    last: int
+    writes: int
+
+    @property
+    def first(self) -> int:
+        return self.last - self.writes + 1
 
 
 class IncrementalTable:
-    """A table whose rows are those of its latest snapshot and of the deltas after it.
+    """A table that holds the rows of all its writes. There is one writer at a time.
 
     ``merge`` folds rows from different writes, for instance by adding counts per word. Each write
-    must already be in merged form. Without ``merge`` the table is append-only. There is one
-    writer at a time.
+    must already be in merged form. Without ``merge`` the table is append-only.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None):
@@ -41,51 +52,62 @@ class IncrementalTable:
 
     def next_number(self) -> int:
         folders = self._live_folders()
-        return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+        return folders[-1].last + 1 if folders else 0
 
     def append(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Add a delta, unless one of this number, such as a batch id, exists. Returns whether it was added."""
+        """Add the rows, unless a write of this number, such as a batch id, exists. Returns whether they were added."""
         next_number = self.next_number()
         if number is not None and number < next_number:
             return False
-        self.write_delta(rows, next_number if number is None else number)
+        self.write(rows, next_number if number is None else number)
         self.compact()
         return True
 
-    def write_delta(self, rows: DataFrame, number: int) -> None:
-        """Write the delta of this number, in place of an earlier attempt at it."""
-        self._write(rows, number, "delta")
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Make the write of this number, in place of an earlier attempt at it."""
+        self._store(rows, _Folder(number, 1))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows, self.next_number(), "snapshot")
+        number = self.next_number()
+        self._store(rows, _Folder(number, number + 1))
 
-    def compact(self, max_deltas: int = MAX_DELTAS) -> None:
-        """Write a snapshot if readers would otherwise have to combine too many folders.
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Combine the newest folders if there are too many.
 
-        Folders before the latest snapshot stay for readers that are still using them.
+        A folder is left out while it is larger than all later ones together, so small changes never
+        cause a large table to be rewritten.
         """
-        if len(self._live_folders()) > max_deltas + 1:
-            self._write(self.read(), self.next_number() - 1, "snapshot")
-
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        folders = self._live_folders()
+        if len(folders) <= max_folders:
+            return
+        sizes = [storage.folder_size(self.spark, self._path_of(folder))["bytes"] for folder in folders]
+        while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
+            del folders[0], sizes[0]
+        self._store(self._combine(folders), _Folder(folders[-1].last, folders[-1].last - folders[0].first + 1))
+
+    def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         rows = self._scan(folders)
         return self._merge(rows) if self._merge else rows
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _path_of(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.last:012d}-{folder.writes}"
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path_of, folders))
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _store(self, rows: DataFrame, folder: _Folder) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{number:012d}-{kind}")
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for name in reversed(storage.child_names(self.spark, self.path)):
-            if _FOLDER_NAME.fullmatch(name) and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(name)
-                if name.endswith("snapshot"):
-                    break
+        writer.mode("overwrite").parquet(self._path_of(folder))
+
+    def _live_folders(self) -> list[_Folder]:
+        """The complete folders that no other supersedes, oldest first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, storage.child_names(self.spark, self.path)))
+        live: list[_Folder] = []
+        for folder in sorted((_Folder(*map(int, name.groups())) for name in names), reverse=True):
+            is_superseded = live and folder.last >= live[-1].first
+            if not is_superseded and storage.exists(self.spark, f"{self._path_of(folder)}/_SUCCESS"):
+                live.append(folder)
         return live[::-1]
 
 
@@ -96,8 +118,8 @@ class UpsertTable(IncrementalTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        """Lay the deltas over the base, which needs no shuffle as long as they are small."""
+    def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
+        """Lay the later folders over the first, which is not shuffled as long as they are small."""
         base, deltas = self._scan(folders[:1]), self._scan(folders[1:])
         same_key = [base[key].eqNullSafe(deltas[key]) for key in self.keys]
         untouched = base.join(deltas, same_key, "left_anti")
@@ -122,5 +144,7 @@ def load_new_files(lines: DataFrame, record_path: str, targets: Mapping[Incremen
     if fresh.isEmpty():
         return
     for table, transform in targets.items():
-        table.write_delta(transform(fresh), number)
+        table.write(transform(fresh), number)
     record.append(fresh.select("file_path").distinct(), number)
+    for table in targets:
+        table.compact()

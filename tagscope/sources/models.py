@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ class UnusableSave(ValueError):
 
 
 def _save(terms: DataFrame, vocabulary: Vocabulary, path: str, **more: float) -> None:
-    terms.coalesce(1).write.mode("overwrite").parquet(path)
+    storage.replacing(terms.coalesce(1), path).parquet(path)
     manifest = {"terms": vocabulary.size, "token_pattern": TOKEN_PATTERN, "max_words": vocabulary.max_words, **more}
     storage.write_small_file(terms.sparkSession, f"{path}/{MANIFEST}", json.dumps(manifest, indent=2))
 
@@ -45,8 +46,9 @@ def _check_size(vocabulary: Vocabulary, manifest: dict, path: str) -> None:
         raise UnusableSave(f"{path} holds {vocabulary.size} of its {manifest['terms']} terms")
 
 
-def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, path: str) -> None:
-    _save(vocabulary.to_table(spark), vocabulary, path)
+def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, path: str, **per_term: np.ndarray) -> None:
+    """Save terms, idf and feature settings, with any further values per term as extra columns."""
+    _save(vocabulary.to_table(spark, **per_term), vocabulary, path)
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -85,7 +87,7 @@ def save_factors(model: FactorModel, path: str) -> None:
     """Save the user and movie profiles as one table, in place of an earlier factor model."""
     users = model.users.select(F.lit("user").alias("entity"), F.col(USER).alias("entity_id"), "profile")
     movies = model.movies.select(F.lit("movie"), MOVIE, "profile")
-    users.union(movies).write.mode("overwrite").parquet(path)
+    storage.replacing(users.union(movies), path).parquet(path)
     manifest = json.dumps({"mean": model.mean, "rank": model.rank}, indent=2)
     storage.write_small_file(users.sparkSession, f"{path}/{MANIFEST}", manifest)
 

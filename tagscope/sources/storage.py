@@ -2,16 +2,20 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# How the names in an output folder start: data files, markers and checksums.
+_OUTPUT_NAMES = ("part-", "_", ".part-", "._")
 
-def _locate(spark: SparkSession, path: str):
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -24,27 +28,38 @@ def require(spark: SparkSession, path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports it for files that it reads."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, because fetching the entries one by one takes a round trip each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer for ``folder`` that replaces earlier Spark output there, and refuses to replace anything else."""
+    foreign = [name for name in child_names(rows.sparkSession, folder) if not name.startswith(_OUTPUT_NAMES)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not the output of an earlier run")
+    return rows.write.mode("overwrite")
 
 
 def folder_size(spark: SparkSession, folder: str) -> dict[str, int]:
     """The number of ``files`` and ``bytes`` under a folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     summary = file_system.getContentSummary(location)
     return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -55,9 +70,9 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace one UTF-8 file. It takes its name only once it is complete."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     target = file_system.makeQualified(location)
-    draft = hadoop.Path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+    draft = hadoop.Path(target.getParent(), f"_{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode("utf-8"))
@@ -71,12 +86,12 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished folder its final, so far unused, path."""
-    file_system, source = _locate(spark, draft)
-    _, destination = _locate(spark, target)
+    file_system, source = locate(spark, draft)
+    _, destination = locate(spark, target)
     if file_system.exists(destination) or not file_system.rename(source, destination):
         raise OSError(f"cannot publish {draft} as {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)

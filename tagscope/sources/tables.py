@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagscope.sources import storage
+
 RATINGS = "user_id long, movie_id long, rating double, rated_at long"
 TAGS = "user_id long, movie_id long, tag string, tagged_at long"
 FILE_LINES = "file_path string, line_no long, line_text string"
@@ -51,11 +53,18 @@ def ratings_and_tags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    storage.replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def arrow_table(rows: Iterable[Sequence], fields: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation. Unlike a plain list, it is read without Python workers."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return spark.createDataFrame(arrow_table(rows, arrow_schema(schema)))

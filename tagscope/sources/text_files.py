@@ -46,7 +46,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     line = F.col("line_text")
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     marked = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
-    lines.select(marked.otherwise(line)).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    storage.replacing(lines.select(marked.otherwise(line)), path).option("maxRecordsPerFile", 0).text(path)
 
 
 def write_counts(counts: DataFrame, path: str) -> None:

@@ -3,11 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagscope.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("scratch folder of the current block", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -30,7 +37,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch files in a newly made folder, and remove that folder afterwards.
+
+    DataFrames may read scratch files lazily, so results have to be used up within the block.
+    """
+    folder = scratch_folder(spark, "run")
+    storage.make_folder(spark, folder)
+    previous = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(previous)
+        file_system, location = storage.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -49,9 +49,12 @@ class LatestResultsStream(StreamJob):
         return files.writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, files: DataFrame, batch_id: int) -> None:
-        parsed = results.parse_files(files, self.root)
-        self.quarantine.append(results.broken_files(parsed).select("file_path", "body"), batch_id)
-        self.standings.append(results.standings(results.main_scores(results.task_rows(parsed))), batch_id)
+        parsed = results.parse_files(files, self.root).persist()
+        try:
+            self.quarantine.append(results.broken_files(parsed).select("file_path", "body"), batch_id)
+            self.standings.append(results.standings(results.main_scores(results.task_rows(parsed))), batch_id)
+        finally:
+            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self.standings.read().drop("latest_stderr")

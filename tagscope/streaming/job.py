@@ -22,6 +22,9 @@ STATE_SETTINGS = {
 def _stream_session(spark: SparkSession) -> SparkSession:
     """A copy of the session with the state settings that it lacks. The caller's own stays unchanged."""
     session = spark.newSession()
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has a state store and is never coalesced, so the default 200 swamp one machine.
+        session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     for key, value in {**STATE_SETTINGS, **spark.conf.getAll}.items():
         if key in STATE_SETTINGS or session.conf.isModifiable(key):
             session.conf.set(key, value)

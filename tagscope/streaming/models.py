@@ -72,7 +72,7 @@ class ModelRefreshStream(StreamJob):
         models.save_model(self.spark, self._solve(), f"{self.folder}/models/{batch_id:012d}")
 
     def _solve(self) -> RatingModel:
-        return Moments.collect(self.moments.read(), self.vocabulary).fit(self.penalty)
+        return Moments.from_cells(self.moments.read().toArrow(), self.vocabulary).fit(self.penalty)
 
     def model(self) -> RatingModel:
         """The latest completely saved model."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagscope.functions.times import utc_date
-from tagscope.operators.pairs import PAIR_KEY, is_good, rating_tag_pairs
-from tagscope.operators.ratings import current_ratings
+from tagscope.operators.pairs import is_good, rating_tag_pairs
+from tagscope.operators.ratings import current_ratings, merge_current_ratings
 from tagscope.operators.report import entity_totals, rating_figures
 from tagscope.sources import tables
 from tagscope.sources.incremental import IncrementalTable, UpsertTable
@@ -61,16 +61,24 @@ class DailyRatingsStream(StreamJob):
 
 
 class CurrentRatingsStream(StreamJob):
-    """Keeps each user's current rating of each movie. A late older row never replaces a newer one."""
+    """Keeps each user's current rating of each movie. A late older row never replaces a newer one.
+
+    Nearly every row has a key of its own, so keyed state would be a second copy of the table.
+    Instead each batch stores its own current ratings, and the table's merge rule picks among them.
+    """
 
     input_schemas = (tables.RATINGS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.current = UpsertTable(spark, f"{folder}/current", f"{tables.RATINGS}, first_rated_at long", PAIR_KEY)
+        schema = f"{tables.RATINGS}, first_rated_at long"
+        self.current = IncrementalTable(spark, f"{folder}/current", schema, merge_current_ratings)
 
     def sink(self, ratings: DataFrame) -> DataStreamWriter:
-        return upsert_changes(current_ratings(ratings), self.current)
+        return ratings.writeStream.foreachBatch(self._upsert)
+
+    def _upsert(self, ratings: DataFrame, batch_id: int) -> None:
+        self.current.append(current_ratings(ratings), batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()

@@ -109,7 +109,7 @@ _SAMPLES = [
     *_run("org/Модель 2", "20260101_000000", "choice", {1: ("C", "B"), 2: ("A", None), 4: ("B", "b")}),
     *_run("_m3", "20260101_000000", "open_qa", {1: ("нет", ""), 4: ("Да", "да")}),
     *_run("_m3", "20260101_000000", "choice", {99: ("A", "A")}),
-    *_run("042", "20260101_000000", "other task", {1: ("x", "x")}),
+    *_run("042", "20260101_000000", "другая задача " * 9, {1: ("x", "x")}),
 ]
 EVAL_SAMPLES = _SAMPLES + _SAMPLES[::3]
 

@@ -18,8 +18,9 @@ AS_IF_LARGE = {
 }
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_totals(spark):
-    rows = spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_is_split_when_rows_meet_their_totals(spark, hot_key):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
     with settings(spark, AS_IF_LARGE):
         joined = balance.join_totals(rows, rows.groupBy("key").count(), ["key"])
         counts = joined.toArrow()["count"].to_pylist()
@@ -27,6 +28,14 @@ def test_a_hot_key_is_split_when_rows_meet_their_totals(spark):
     assert sorted(counts) == [1] * 40_000 + [20_000] * 20_000
 
 
+def test_numbering_copies_does_not_keep_the_join_before_it_from_being_split(spark):
+    tags = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "string(id) AS tag")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        numbered = balance.number_copies(tags.join(spark.range(60_000).toDF("user_id"), "user_id"))
+        assert numbered.toArrow().num_rows == 60_000
+        assert "skew=true" in executed_plan(numbered)
+
+
 def test_figures_about_ten_billion_pairs_are_found_without_forming_them(spark):
     key = [F.lit(1).alias("user_id"), F.lit(1).alias("movie_id")]
     ratings = spark.range(100_000).select(*key, F.lit(4.0).alias("rating"), (F.col("id") + 2**40).alias("rated_at"))

@@ -29,7 +29,8 @@ def test_word_count_in_one_go_and_as_a_stream(tmp_path, capsys):
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "a.txt").write_text("tide moon tide")
     source = ["--input", f"{tmp_path}/texts"]
-    main(["word-count", *source, "--word", "tide", "--counts", f"{tmp_path}/counts", "--output", f"{tmp_path}/tide.txt"])
+    outputs = ["--counts", f"{tmp_path}/counts", "--output", f"{tmp_path}/tide.txt"]
+    main(["word-count", *source, "--word", "tide", *outputs])
     assert capsys.readouterr().out == "2\n"
     main(["stream", "word-count", *source, "--output", f"{tmp_path}/stream"])
     assert "|tide|2|" in capsys.readouterr().out.replace(" ", "")

@@ -74,7 +74,8 @@ def test_unknown_tasks_are_rejected(spark, odd_dir, tmp_path):
 
 
 def test_a_limited_run_and_its_smoke_run_are_logged_apart(spark, data_dir, tmp_path):
-    evaluate.run(*_benchmark(spark, data_dir), STAND_INS, f"{tmp_path}/logs", ["choice"], limit=20, run_stamp="20260102_030405")
+    items, images = _benchmark(spark, data_dir)
+    evaluate.run(items, images, STAND_INS, f"{tmp_path}/logs", ["choice"], limit=20, run_stamp="20260102_030405")
     for folder, task, size in (("logs", "choice", 20), ("logs_smoke", "open_qa", 8)):
         logged = eval_logs.read_samples(spark, f"{tmp_path}/{folder}").groupBy("model_name", "task_name").count()
         assert_rows(logged, [(model, task, size) for model in STAND_INS])

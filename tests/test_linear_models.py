@@ -11,13 +11,13 @@ from tagscope.jobs import train_model
 from tagscope.operators import ridge, sgd
 from tagscope.operators.pairs import labelled_texts
 from tagscope.operators.vocabulary import Vocabulary, VocabularyTooLarge
-from tagscope.plans import streams, training
+from tagscope.plans import features, streams, training
 from tagscope.sources.models import load_model, load_tag_model
 from tagscope.sources.staging import stage_dataset
 from tagscope.sources.tables import ratings_and_tags, small_table
 from tagscope.sources.workspace import materialize
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 TEXTS = "tag string, pairs long, rating_sum double, rating_squares double"
 
@@ -91,6 +91,20 @@ def test_backtest_equals_refitting_every_year(spark, any_dir):
     assert_rows(training.rating_model_backtest(spark, any_dir), expected)
 
 
+def test_hold_out_errors_equal_those_of_brute_force_on_the_same_split(spark, any_dir):
+    errors = {model: (pairs, rmse) for model, pairs, rmse in tuples(training.holdout_rmse(spark, any_dir))}
+    split = features.train_test_split(spark, any_dir).toArrow().to_pandas()
+    train, test = split[split.split_name == "train"], split[split.split_name == "test"]
+    if test.empty:
+        assert errors == dict.fromkeys(("mean", "ridge", "sgd"), (0, None))
+        return
+    idf = brute_force.fit_idf(train.tag)
+    weights = brute_force.ridge(brute_force.design_matrix(train.tag, idf), train.rating)
+    for model, guess in (("mean", train.rating.mean()), ("ridge", brute_force.design_matrix(test.tag, idf) @ weights)):
+        assert errors[model] == pytest.approx((len(test), brute_force.rmse(guess - test.rating)))
+    assert errors["sgd"] == pytest.approx(errors["ridge"], rel=0.05)
+
+
 def test_exact_solver_refuses_a_vocabulary_whose_moments_would_not_fit(texts):
     size = ridge.MAX_EXACT_TERMS + 1
     with pytest.raises(VocabularyTooLarge):

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.sources import workspace
+from tagscope.sources import storage, workspace
 from tagscope.sources.incremental import IncrementalTable, UpsertTable, load_new_files
-from tagscope.sources.tables import FILE_LINES, small_table
+from tagscope.sources.tables import FILE_LINES, replace_table, small_table
 from tests.support import assert_rows
 
 SCHEMA = "key string, value long"
@@ -23,6 +23,24 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_temporary_block_removes_its_own_scratch_files_and_no_others(spark):
+    kept = workspace.materialize(spark.range(1))
+    with workspace.temporary_scratch(spark):
+        passing = workspace.materialize(spark.range(1)).inputFiles()
+    assert passing and not any(storage.exists(spark, path) for path in passing)
+    assert_rows(kept, [(0,)])
+
+
+def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
+    replace_table(spark.range(5), f"{tmp_path}/table")
+    assert_rows(replace_table(spark.range(1), f"{tmp_path}/table"), [(0,)])
+    (tmp_path / "notes.txt").write_text("not ours")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            replace_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master: str):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -38,18 +56,30 @@ def test_later_writes_win_and_compaction_changes_nothing(spark, tmp_path):
     for rows in ([("a", 1), ("b", 1), (None, 1)], [("b", 2), ("c", 2), (None, 2)], [("c", None)]):
         table.append(small_table(spark, rows, SCHEMA))
     before = table.read()
-    table.compact(max_deltas=0)
+    table.compact(max_folders=1)
     table.append(small_table(spark, [("a", 4)], SCHEMA))
     assert_rows(before, [("a", 1), ("b", 2), ("c", None), (None, 2)])
     assert_rows(table.read(), [("a", 4), ("b", 2), ("c", None), (None, 2)])
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_compacting_small_changes_does_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0L AS value"))
+    base = set(table.read().inputFiles())
+    for value in (1, 2, 3):
+        table.append(small_table(spark, [("7", value), (f"new{value}", value)], SCHEMA))
+    table.compact(max_folders=2)
+    files = set(table.read().inputFiles())
+    assert base < files and len({path.rsplit("/", 1)[0] for path in files}) == 2
+    assert_rows(table.read().where("value > 0 OR key = '7'"), [("7", 3), ("new1", 1), ("new2", 2), ("new3", 3)])
+
+
 def test_a_write_repeated_under_its_number_doubles_nothing(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), SCHEMA)
     for number in (0, 0, 1, 1):
         table.append(small_table(spark, [("a", number)], SCHEMA), number)
-        table.compact(max_deltas=0)
+        table.compact(max_folders=1)
     assert_rows(table.read(), [("a", 0), ("a", 1)])
 
 
