@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.functions.answers import TASKS
-from tagscope.jobs import compare, evaluate, ratings_report, train_model, word_count
+from tagscope.jobs import compare, evaluate, ingest, ratings_report, train_model, word_count
 from tagscope.operators.inference import ModelLoader
 from tagscope.operators.pretrained import load_pretrained
 from tagscope.operators.ridge import DEFAULT_PENALTY
@@ -21,8 +21,9 @@ from tagscope.sources import eval_logs, models, staging, storage, tables
 from tagscope.sources.benchmarks import read_items
 from tagscope.sources.event_logs import read_job_stages
 from tagscope.sources.result_tree import read_result_tree
+from tagscope.sources.text_files import read_numbered_lines
 from tagscope.sources.workspace import scratch_folder, temporary_scratch
-from tagscope.streaming.evaluation import EvalScoresStream, LatestResultsStream
+from tagscope.streaming.evaluation import EvalScoresStream, ResultTreeStream
 from tagscope.streaming.job import StreamJob
 from tagscope.streaming.models import ModelRefreshStream, TagScoringStream
 from tagscope.streaming.ratings import CurrentRatingsStream, DailyRatingsStream, RatingsReportStream, TagLagStream
@@ -38,7 +39,7 @@ STREAMS = {
     "tag-lag": TagLagStream,
     "word-count": WordCountStream,
     "eval-scores": EvalScoresStream,
-    "latest-results": LatestResultsStream,
+    "latest-results": ResultTreeStream,
     "tag-scoring": TagScoringStream,
     "model-refresh": ModelRefreshStream,
 }
@@ -69,6 +70,8 @@ def _named_loader(text: str) -> tuple[str, ModelLoader]:
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     kind = STREAMS[args.job]
+    if kind is ResultTreeStream:
+        return kind(spark, args.output, root=args.input[0])
     if kind is TagScoringStream:
         return kind(spark, args.output, _saved_model(spark, args))
     if kind is ModelRefreshStream:
@@ -84,6 +87,14 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{dataset}: {'written' if written else 'skipped'}")
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load newly delivered ratings.csv and tags.csv files into typed tables, and quarantine bad lines."""
+    lines = read_numbered_lines(spark, args.input, per_file=True)
+    for name, load in (("ratings", ingest.ingest_ratings), ("tags", ingest.ingest_tags)):
+        accepted, quarantined = load(lines, f"{args.output}/{name}")
+        print(f"{name}: {accepted.count()} stored, {quarantined.count()} in quarantine")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the ratings report."""
     model = _saved_model(spark, args) if args.model else None
@@ -105,6 +116,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"trainRows:{summary.train_rows} holdoutRmse:{summary.holdout_rmse:.6f}" if summary else "no pairs held out")
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a saved model's prediction to any Parquet table with a text column."""
+    prediction = _saved_model(spark, args).predict(args.column)
+    tables.replace_table(spark.read.parquet(args.input).withColumn("prediction", prediction), args.output)
+
+
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the words of text files, and look one up."""
     word_count.run(spark, args.input, args.word, args.counts, args.output)
@@ -167,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     dataset = "folder with ratings.csv and tags.csv, or with the two Parquet tables"
     command("stage", _stage, input=dataset, output="folder for the staged copy")
+    command("ingest", _ingest, input="folder tree of delivered files", output="folder of the stored tables")
 
     report = command("report", _report, input=dataset, output="the report file")
     report.add_argument("--staging", help="folder for the staged copy (default: OUTPUT.staged)")
@@ -182,6 +200,10 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--max-features", type=int, default=MAX_FEATURES)
     train.add_argument("--penalty", type=float, default=DEFAULT_PENALTY)
 
+    score = command("score", _score, input="Parquet table", output="folder for the scored table")
+    score.add_argument("--column", default="tag", help="the text column (default: %(default)s)")
+    _add_model_options(score)
+
     command(
         "word-count",
         _word_count,

@@ -1,4 +1,4 @@
-"""The benchmark tasks, and how a sample's ``prediction`` is judged against its ``target_text``."""
+"""The benchmark tasks, and how a sample's ``prediction`` is marked against its ``target_text``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -13,6 +13,7 @@ from tagscope.operators.pairs import PAIR_KEY
 from tagscope.operators.ratings import current_ratings
 from tagscope.sources import tables
 from tagscope.sources.incremental import IncrementalTable, Transform, UpsertTable, load_new_files
+from tagscope.sources.workspace import materialize
 
 TAG_COLUMNS = [*PAIR_KEY, "tag", "tagged_at"]
 
@@ -59,8 +60,9 @@ class CurrentRatings:
     def merge(self, lines: DataFrame) -> None:
         """Write those delivered ratings that are new, or newer than the stored ones."""
         version = F.struct("rated_at", "rating")
-        delivered = current_ratings(accepted_ratings(files_named(lines, "ratings.csv")))
-        stored = self.table.read().select(*PAIR_KEY, version.alias("stored"))
+        delivered = materialize(current_ratings(accepted_ratings(files_named(lines, "ratings.csv"))))
+        # Narrowing the table to the delivered keys spares it a shuffle when the delivery is small.
+        stored = self.table.read().join(delivered, PAIR_KEY, "left_semi").select(*PAIR_KEY, version.alias("stored"))
         outcome = F.when(F.col("stored").isNull(), "inserted").when(version > F.col("stored"), "updated")
         compared = delivered.join(stored, PAIR_KEY, "left")
         changes = compared.select(*PAIR_KEY, "rating", "rated_at", outcome.alias("outcome"))
@@ -78,8 +80,10 @@ class StoredTags:
 
     def merge(self, lines: DataFrame) -> None:
         """Append those delivered tags that the table lacks. Spellings such as ``NA`` are ordinary text."""
-        delivered = self._distinct(accepted_tags(files_named(lines, "tags.csv"), missing_tokens=()), "delivered")
-        self.table.append(delivered.join(self.table.read(), TAG_COLUMNS, "left_anti"))
+        parsed = accepted_tags(files_named(lines, "tags.csv"), missing_tokens=())
+        delivered = materialize(self._distinct(parsed, "delivered"))
+        sent_again = self.table.read().join(delivered, TAG_COLUMNS, "left_semi")
+        self.table.append(delivered.join(sent_again, TAG_COLUMNS, "left_anti"))
 
     @staticmethod
     def _distinct(tags: DataFrame, origin: str) -> DataFrame:

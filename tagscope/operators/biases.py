@@ -37,7 +37,7 @@ def _user_offsets(matrix: RatingMatrix, penalty: float, tolerance: float, max_pa
     gradients with one pass and one set of sums per step (Chronopoulos and Gear 1989).
     """
     zeros = matrix.cells.select(USER, F.lit(0.0).alias("offset")).distinct()
-    state = (
+    state = materialize(
         _alternate(matrix, zeros, F.col("excess"), penalty)
         .withColumnRenamed("offset", "residual")
         .withColumns({name: F.lit(0.0) for name in ("offset", "direction", "direction_image")})
@@ -48,10 +48,11 @@ def _user_offsets(matrix: RatingMatrix, penalty: float, tolerance: float, max_pa
         echo = _alternate(matrix, state.select(USER, residual.alias("offset")), F.lit(0.0), penalty)
         state = state.join(echo.select(USER, F.col("offset").alias("echo")), USER)
         state = materialize(state.withColumn("image", residual - F.col("echo")).drop("echo"))
-        norm, curvature, largest = state.agg(
-            total(mass * residual * residual), total(mass * residual * image), F.max(F.abs(residual))
+        norm, curvature, imbalance = state.agg(
+            total(mass * residual * residual), total(mass * residual * image), F.max(F.abs(mass * residual))
         ).first()
-        if (largest or 0.0) <= tolerance:
+        # The equations are diagonally dominant by the penalty, which bounds the error of every offset.
+        if (imbalance or 0.0) / penalty <= tolerance:
             return state.select(USER, "ratings", "offset")
         carry = norm / last_norm
         last_norm, step = norm, norm / (curvature - carry * norm / step)
@@ -72,11 +73,14 @@ def _user_offsets(matrix: RatingMatrix, penalty: float, tolerance: float, max_pa
 def adjusted_means(
     ratings: DataFrame,
     penalty: float = 10.0,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
     max_passes: int = 500,
     min_slice: int = MIN_SLICE,
 ) -> DataFrame:
-    """Each user and movie with its ``ratings`` and ``adjusted_mean``: the mean rating plus its offset."""
+    """Each user and movie with its ``ratings`` and ``adjusted_mean``: the mean rating plus its offset.
+
+    No offset is further than ``tolerance`` from the exact optimum.
+    """
     with RatingMatrix(ratings, min_slice) as matrix:
         users = _user_offsets(matrix, penalty, tolerance, max_passes)
         movies = materialize(_best_offsets(matrix, MOVIE, users, F.col("excess"), penalty))

@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.functions.answers import TASKS, compared_answer, is_correct
-from tagscope.functions.stats import proportion_stderr, root, squared_deviations, total, zero_if_null
+from tagscope.functions.stats import percent, root, squared_deviations, total, zero_if_null
 from tagscope.operators.balance import broadcast_if_small
 from tagscope.operators.items import ITEM_KEY, SUBSET_SIZE, eval_subset, of_tasks
-from tagscope.operators.samples import MODEL_TASK, RUN_KEY, latest_runs, latest_stamps, outcomes, percent, tally
+from tagscope.operators.samples import (
+    MODEL_TASK,
+    RUN_KEY,
+    latest_runs,
+    latest_stamps,
+    outcomes,
+    runs_by_age,
+    tally,
+)
 
 
 def _place(score: str) -> Column:
@@ -20,17 +28,17 @@ def _place(score: str) -> Column:
 def compare_on_shared_items(samples: DataFrame) -> DataFrame:
     """Score each model's latest run on the items that every model of the task has logged."""
     runs = latest_stamps(samples).withColumn("models", F.count("*").over(Window.partitionBy("task_name")))
-    judged = outcomes(samples.join(broadcast_if_small(runs), RUN_KEY), models=F.col("models"))
+    marked = outcomes(samples.join(broadcast_if_small(runs), RUN_KEY), models=F.col("models"))
     # Copies are gone by now, so an item has at most one row per model.
     logged_by = F.count("*").over(Window.partitionBy(*ITEM_KEY))
-    shared = judged.withColumn("logged_by", logged_by).where(F.col("logged_by") == F.col("models"))
+    shared = marked.withColumn("logged_by", logged_by).where(F.col("logged_by") == F.col("models"))
     scores = tally(shared, RUN_KEY).select(
         *MODEL_TASK,
         "run_stamp",
         F.col("samples").alias("items"),
         "correct",
         percent("correct", "samples").alias("score_pct"),
-        (100 * proportion_stderr("correct", "samples")).alias("stderr_pct"),
+        (100 * F.col("stderr")).alias("stderr_pct"),
         _place("correct").alias("place"),
     )
     return scores.withColumn("is_best", F.col("place") == 1)
@@ -127,13 +135,8 @@ def model_strengths(samples: DataFrame, prior_wins: float = 0.5) -> DataFrame:
 
 def run_regressions(samples: DataFrame) -> DataFrame:
     """The items that are correct in exactly one of a model's last two runs of a task."""
-    runs = Window.partitionBy(*MODEL_TASK)
-    last_two = (
-        samples.select(*RUN_KEY)
-        .distinct()
-        .withColumns({"age": F.row_number().over(runs.orderBy(F.desc("run_stamp"))), "runs": F.count("*").over(runs)})
-        .where((F.col("age") <= 2) & (F.col("runs") >= 2))
-    )
+    runs = runs_by_age(samples).withColumn("runs", F.count("*").over(Window.partitionBy(*MODEL_TASK)))
+    last_two = runs.where((F.col("age") <= 2) & (F.col("runs") >= 2))
     is_new = F.col("age") == 1
     side_by_side = (
         samples.join(broadcast_if_small(last_two), RUN_KEY)
@@ -152,9 +155,9 @@ def run_regressions(samples: DataFrame) -> DataFrame:
 
 def item_difficulty(samples: DataFrame) -> DataFrame:
     """Per item, how many models solve it in their latest run, and the wrong answer most of them give."""
-    judged = outcomes(latest_runs(samples), wrong_answer=F.when(~is_correct(), compared_answer()))
+    marked = outcomes(latest_runs(samples), wrong_answer=F.when(~is_correct(), compared_answer()))
     # An item has at most one row per model by now, so one shuffle by item serves both groupings.
-    answers = tally(judged.repartition(*ITEM_KEY), [*ITEM_KEY, "wrong_answer"])
+    answers = tally(marked.repartition(*ITEM_KEY), [*ITEM_KEY, "wrong_answer"])
     wrong = F.when(F.col("wrong_answer").isNotNull(), F.struct(-F.col("samples"), "wrong_answer", "samples"))
     per_item = answers.groupBy(*ITEM_KEY).agg(
         F.sum("samples").alias("models"), F.sum("correct").alias("correct_models"), F.min(wrong).alias("top")
@@ -171,9 +174,9 @@ def item_difficulty(samples: DataFrame) -> DataFrame:
 def subset_vs_full(samples: DataFrame, items: DataFrame, size: int = SUBSET_SIZE) -> DataFrame:
     """Each model's score and place on a whole task, beside those on the task's first items."""
     subset = eval_subset(items.select(*ITEM_KEY), size).select(*ITEM_KEY, F.lit(True).alias("in_subset"))
-    judged = outcomes(latest_runs(of_tasks(samples, TASKS))).join(broadcast_if_small(subset), ITEM_KEY, "left")
+    marked = outcomes(latest_runs(of_tasks(samples, TASKS))).join(broadcast_if_small(subset), ITEM_KEY, "left")
     counts = tally(
-        judged,
+        marked,
         MODEL_TASK,
         F.count("in_subset").alias("subset_samples"),
         F.count_if(F.col("in_subset") & F.col("is_correct")).alias("subset_correct"),

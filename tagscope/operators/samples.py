@@ -1,6 +1,6 @@
 """Scores of evaluation runs, from logs of what a model said to each item.
 
-A log can hold copies of a sample. Every operator counts a sample once, and judges it before it
+A log can hold copies of a sample. Every operator counts a sample once, and marks it before it
 removes the copies, so that only keys and flags are shuffled rather than the replies.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.functions.answers import (
@@ -21,7 +21,7 @@ from tagscope.functions.answers import (
     is_correct,
     is_leniently_correct,
 )
-from tagscope.functions.stats import proportion_stderr, root, zero_if_null
+from tagscope.functions.stats import percent, proportion_stderr, root, zero_if_null
 from tagscope.operators.balance import broadcast_if_small
 from tagscope.operators.items import ITEM_KEY, of_tasks
 
@@ -30,9 +30,15 @@ SAMPLE_KEY = [*RUN_KEY, "item_id"]
 MODEL_TASK = ["model_name", "task_name"]
 
 
+def runs_by_age(samples: DataFrame) -> DataFrame:
+    """One row per run of a model and task, with its ``age``: 1 for the greatest ``run_stamp``."""
+    newest_first = Window.partitionBy(*MODEL_TASK).orderBy(F.desc("run_stamp"))
+    return samples.select(*RUN_KEY).distinct().withColumn("age", F.row_number().over(newest_first))
+
+
 def latest_stamps(samples: DataFrame) -> DataFrame:
-    """The greatest ``run_stamp`` of each model and task."""
-    return samples.groupBy(*MODEL_TASK).agg(F.max("run_stamp").alias("run_stamp"))
+    """The latest run of each model and task. Taking the maximum of a string would sort the whole log."""
+    return runs_by_age(samples).where(F.col("age") == 1).drop("age")
 
 
 def latest_runs(samples: DataFrame) -> DataFrame:
@@ -42,13 +48,13 @@ def latest_runs(samples: DataFrame) -> DataFrame:
 
 def outcomes(samples: DataFrame, **more: Column) -> DataFrame:
     """One row per sample with ``is_correct`` and any further columns derived from it."""
-    judged = {"is_correct": is_correct(), **more}
-    return samples.select(*SAMPLE_KEY, *(value.alias(name) for name, value in judged.items())).distinct()
+    marked = {"is_correct": is_correct(), **more}
+    return samples.select(*SAMPLE_KEY, *(value.alias(name) for name, value in marked.items())).distinct()
 
 
-def tally(judged: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def tally(marked: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Per group of ``outcomes``: ``samples``, ``correct``, ``accuracy`` from 0 to 1 and its ``stderr``."""
-    counts = judged.groupBy(*by).agg(F.count("*").alias("samples"), F.count_if("is_correct").alias("correct"), *more)
+    counts = marked.groupBy(*by).agg(F.count("*").alias("samples"), F.count_if("is_correct").alias("correct"), *more)
     return _with_accuracy(counts)
 
 
@@ -58,11 +64,6 @@ def _with_accuracy(counts: DataFrame) -> DataFrame:
     )
 
 
-def percent(part: Column | str, whole: str) -> Column:
-    """A share in percent. Multiplying first makes equal shares exactly equal, so that they can tie."""
-    return F.try_divide(F.try_multiply(part, F.lit(100)), whole)
-
-
 def run_scores(samples: DataFrame) -> DataFrame:
     """The ``tally`` of each model, run and task, of a table or a stream."""
     return tally(outcomes(samples), RUN_KEY)
@@ -90,15 +91,15 @@ def _chosen_letter() -> Column:
 
 def choice_accuracy(samples: DataFrame) -> DataFrame:
     """The percentage of rightly chosen letters, and the replies that are no letter, per model and run."""
-    judged = outcomes(of_tasks(samples, [CHOICE]), is_unusable=_chosen_letter().isNull())
-    scores = tally(judged, ["model_name", "run_stamp"], F.count_if("is_unusable").alias("not_a_letter"))
+    marked = outcomes(of_tasks(samples, [CHOICE]), is_unusable=_chosen_letter().isNull())
+    scores = tally(marked, ["model_name", "run_stamp"], F.count_if("is_unusable").alias("not_a_letter"))
     return scores.withColumn("accuracy", percent("correct", "samples")).drop("stderr")
 
 
 def lenient_scores(samples: DataFrame) -> DataFrame:
     """Strict and lenient matches per run, and the percentage points lost to the answers' format."""
-    judged = outcomes(samples, is_close=is_leniently_correct())
-    return tally(judged, RUN_KEY, F.count_if("is_close").alias("lenient_correct")).select(
+    marked = outcomes(samples, is_close=is_leniently_correct())
+    return tally(marked, RUN_KEY, F.count_if("is_close").alias("lenient_correct")).select(
         *RUN_KEY,
         "samples",
         F.col("correct").alias("strict_correct"),
@@ -136,8 +137,8 @@ def scores_by_question_type(samples: DataFrame, open_items: DataFrame) -> DataFr
     classes = open_items.select(
         "item_id", *(F.coalesce(value, F.lit("(none)")).alias(facet) for facet, value in facets.items())
     )
-    judged = outcomes(latest_runs(of_tasks(samples, [OPEN_QA]))).join(classes, "item_id")
-    by_facet = judged.unpivot(["model_name", "is_correct"], list(facets), "facet", "facet_value")
+    marked = outcomes(latest_runs(of_tasks(samples, [OPEN_QA]))).join(classes, "item_id")
+    by_facet = marked.unpivot(["model_name", "is_correct"], list(facets), "facet", "facet_value")
     scores = tally(by_facet, ["model_name", "facet", "facet_value"])
     return scores.withColumnRenamed("accuracy", "exact_match").drop("stderr")
 
@@ -145,13 +146,13 @@ def scores_by_question_type(samples: DataFrame, open_items: DataFrame) -> DataFr
 def choice_confusion(samples: DataFrame) -> DataFrame:
     """Expected against chosen letters in each model's latest run; any unusable reply is ``other``."""
     lettered = latest_runs(of_tasks(samples, [CHOICE])).where(F.col("target_text").isin(*LETTERS))
-    judged = outcomes(lettered, expected=F.col("target_text"), chosen=F.coalesce(_chosen_letter(), F.lit("other")))
+    marked = outcomes(lettered, expected=F.col("target_text"), chosen=F.coalesce(_chosen_letter(), F.lit("other")))
     cells = [
         F.struct(F.lit(reply).alias("chosen"), F.count_if(F.col("chosen") == reply).alias("samples"))
         for reply in (*LETTERS, "other")
     ]
     return (
-        judged.groupBy("model_name", "expected")
+        marked.groupBy("model_name", "expected")
         .agg(F.array(*cells).alias("cells"), F.count("*").alias("row_samples"))
         .select("model_name", "expected", "row_samples", F.inline("cells"))
         .withColumn("row_share", F.col("samples") / F.col("row_samples"))

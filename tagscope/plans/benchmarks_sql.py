@@ -1,6 +1,6 @@
 """Reference statements for the queries in ``benchmarks``."""
 
-from tagscope.plans.common_sql import ITEMS, JUDGED
+from tagscope.plans.common_sql import ITEMS, MARKED
 
 _ANSWERS = f"""{ITEMS},
 images AS (
@@ -62,7 +62,7 @@ GROUP BY model_name, task_name
 """
 
 EVAL_RESUME_JOB = f"""
-WITH {_ANSWERS}, {JUDGED},
+WITH {_ANSWERS}, {MARKED},
 stand_in AS (SELECT task_name, item_id, prediction AS reply FROM answers WHERE model_name = 'model_a')
 SELECT model_name, task_name, item_id, run_stamp, if(ok IS NULL, reply, prediction) AS prediction,
        if(ok IS NULL, 'resumed', 'logged') AS origin
@@ -72,10 +72,10 @@ LEFT JOIN latest USING (model_name, task_name, run_stamp, item_id)
 """
 
 EVAL_LOGS_JOB = f"""
-WITH {JUDGED}
+WITH {MARKED}
 SELECT model_name, run_stamp, task_name, count(*) AS samples, count(*) - count(prediction) AS null_predictions,
        if(task_name = 'choice', 'gpt_eval_score,none', 'exact_match,none') AS metric_key,
        avg(ok::INT) * if(task_name = 'choice', 100, 1) AS score,
        if(task_name = 'choice', NULL, stddev_samp(ok::INT) / sqrt(count(*))) AS stderr
-FROM judged GROUP BY model_name, run_stamp, task_name
+FROM marked GROUP BY model_name, run_stamp, task_name
 """

@@ -55,13 +55,13 @@ ITEMS = """items AS (
     SELECT 'choice', item_id, image_id, question, answer, choices FROM choice_items
 )"""
 
-JUDGED = """judged AS (
+MARKED = """marked AS (
     SELECT *, if(task_name = 'choice', upper(trim(prediction, ' ')), prediction) AS compared,
            coalesce(compared = target_text, false) AS ok
     FROM (SELECT DISTINCT * FROM eval_samples)
 ),
 latest AS (
-    SELECT * FROM judged QUALIFY run_stamp = max(run_stamp) OVER (PARTITION BY model_name, task_name)
+    SELECT * FROM marked QUALIFY run_stamp = max(run_stamp) OVER (PARTITION BY model_name, task_name)
 )"""
 
 RESULT_CELLS = r"""files AS (

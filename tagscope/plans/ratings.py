@@ -28,7 +28,7 @@ def ratings_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the report file when there is neither a model nor scheduler records."""
     path = f"{scratch_folder(spark, 'ratings-report')}/report.txt"
     report_job.write_report(report.ratings_report(*ratings_and_tags(spark, data_dir)), path)
-    return read_numbered_lines(spark, path).withColumn("line_no", F.col("line_no").cast("int"))
+    return read_numbered_lines(spark, path).select(F.col("line_no").cast("int"), "line_text")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,26 @@
 """Reference statements for the queries in ``samples``."""
 
-from tagscope.plans.common_sql import ITEMS, JUDGED
+from tagscope.plans.common_sql import ITEMS, MARKED
 
 EXACT_MATCH_SCORES = f"""
-WITH {JUDGED}
+WITH {MARKED}
 SELECT model_name, run_stamp, count(*) AS samples, count(*) FILTER (ok) AS correct, avg(ok::INT) AS exact_match,
        stddev_samp(ok::INT) / sqrt(count(*)) AS stderr
-FROM judged WHERE task_name = 'open_qa' GROUP BY ALL
+FROM marked WHERE task_name = 'open_qa' GROUP BY ALL
 """
 
 CHOICE_ACCURACY = f"""
-WITH {JUDGED}
+WITH {MARKED}
 SELECT model_name, run_stamp, count(*) AS samples, count(*) FILTER (ok) AS correct,
        count(*) - count(*) FILTER (compared IN ('A', 'B', 'C', 'D')) AS not_a_letter, 100 * avg(ok::INT) AS accuracy
-FROM judged WHERE task_name = 'choice' GROUP BY ALL
+FROM marked WHERE task_name = 'choice' GROUP BY ALL
 """
 
 CLUSTERED_STDERR = f"""
-WITH {ITEMS}, {JUDGED},
+WITH {ITEMS}, {MARKED},
 residuals AS (
     SELECT *, ok::INT - avg(ok::INT) OVER (PARTITION BY model_name, run_stamp, task_name) AS residual
-    FROM judged JOIN items USING (task_name, item_id)
+    FROM marked JOIN items USING (task_name, item_id)
 ),
 images AS (
     SELECT model_name, run_stamp, task_name, image_id, count(*) AS n, count(*) FILTER (ok) AS hits,
@@ -34,11 +34,11 @@ FROM images GROUP BY model_name, run_stamp, task_name
 """
 
 LENIENT_MATCH_SCORES = rf"""
-WITH {JUDGED},
+WITH {MARKED},
 folded AS (
     SELECT *, regexp_extract_all(lower(prediction), '[\p{{L}}\p{{N}}]+') AS said,
            regexp_extract_all(lower(target_text), '[\p{{L}}\p{{N}}]+') AS wanted
-    FROM judged
+    FROM marked
 )
 SELECT model_name, run_stamp, task_name, count(*) AS samples, count(*) FILTER (ok) AS strict_correct,
        count(*) FILTER (ok OR (said = wanted AND len(said) > 0)) AS lenient_correct,
@@ -47,7 +47,7 @@ FROM folded GROUP BY model_name, run_stamp, task_name
 """
 
 ACCURACY_BY_QUESTION_TYPE = f"""
-WITH {JUDGED},
+WITH {MARKED},
 facets AS (
     SELECT model_name, ok, unnest(['structural', 'semantic', 'detailed', 'balanced']) AS facet,
            unnest([question_types.structural, question_types.semantic, question_types.detailed,
@@ -60,7 +60,7 @@ FROM facets GROUP BY ALL
 """
 
 CHOICE_CONFUSION = f"""
-WITH {JUDGED},
+WITH {MARKED},
 replies AS (
     SELECT model_name, target_text AS expected, if(compared IN ('A', 'B', 'C', 'D'), compared, 'other') AS reply,
            unnest(['A', 'B', 'C', 'D', 'other']) AS chosen
@@ -87,7 +87,7 @@ FROM runs LEFT JOIN (SELECT task_name, count(*) AS size FROM items GROUP BY ALL)
 """
 
 MODEL_COMPARISON_JOB = f"""
-WITH {JUDGED},
+WITH {MARKED},
 shared AS (
     SELECT * FROM latest
     QUALIFY count(*) OVER (PARTITION BY task_name, item_id) = count(DISTINCT model_name) OVER (PARTITION BY task_name)
@@ -102,7 +102,7 @@ FROM scores
 """
 
 PAIRED_MODEL_DIFFERENCE = f"""
-WITH {JUDGED}
+WITH {MARKED}
 SELECT task_name, a.model_name AS model_a, b.model_name AS model_b, count(*) AS items,
        count(*) FILTER (a.ok AND b.ok) AS both_correct, count(*) FILTER (a.ok AND NOT b.ok) AS only_a,
        count(*) FILTER (b.ok AND NOT a.ok) AS only_b, avg(a.ok::INT - b.ok::INT) AS difference,
@@ -111,8 +111,8 @@ FROM latest a JOIN latest b USING (task_name, item_id) WHERE a.model_name < b.mo
 """
 
 RUN_REGRESSIONS = f"""
-WITH {JUDGED},
-aged AS (SELECT *, dense_rank() OVER (PARTITION BY model_name, task_name ORDER BY run_stamp DESC) AS age FROM judged)
+WITH {MARKED},
+aged AS (SELECT *, dense_rank() OVER (PARTITION BY model_name, task_name ORDER BY run_stamp DESC) AS age FROM marked)
 SELECT model_name, task_name, item_id, if(earlier.ok, 'regressed', 'improved') AS outcome,
        earlier.prediction AS old_prediction, later.prediction AS new_prediction
 FROM aged earlier JOIN aged later USING (model_name, task_name, item_id)
@@ -120,7 +120,7 @@ WHERE earlier.age = 2 AND later.age = 1 AND earlier.ok <> later.ok
 """
 
 ITEM_DIFFICULTY = f"""
-WITH {JUDGED},
+WITH {MARKED},
 solved AS (
     SELECT task_name, item_id, count(*) AS models, count(*) FILTER (ok) AS correct_models,
            avg(ok::INT) AS solved_share
@@ -136,7 +136,7 @@ FROM solved LEFT JOIN wrong USING (task_name, item_id)
 """
 
 SUBSET_VS_FULL_SCORES = f"""
-WITH {ITEMS}, {JUDGED},
+WITH {ITEMS}, {MARKED},
 subset AS (
     SELECT task_name, item_id, true AS chosen FROM items
     QUALIFY row_number() OVER (PARTITION BY task_name ORDER BY item_id) <= 300

@@ -1,7 +1,7 @@
 """Reference statements for the queries in ``streams``: what one pass over the whole table gives."""
 
 from tagscope.plans import scoring_sql, words_sql
-from tagscope.plans.common_sql import JUDGED, PAIRS, RESULT_CELLS, utc_time
+from tagscope.plans.common_sql import MARKED, PAIRS, RESULT_CELLS, utc_time
 
 STREAM_RATINGS_REPORT = """
 SELECT count(*) AS ratings_count, count(DISTINCT movie_id) AS films_unique, count(DISTINCT user_id) AS users_unique,
@@ -33,10 +33,10 @@ STREAM_TAG_SCORING = scoring_sql.PREDICT_RATING_FUNCTION
 STREAM_WORD_COUNT = words_sql.WORD_COUNT
 
 STREAM_EVAL_SCORES = f"""
-WITH {JUDGED}
+WITH {MARKED}
 SELECT model_name, run_stamp, task_name, count(*) AS samples, count(*) FILTER (ok) AS correct,
        avg(ok::INT) AS accuracy, stddev_samp(ok::INT) / sqrt(count(*)) AS stderr
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL
 """
 
 STREAM_LATEST_RESULTS = f"""

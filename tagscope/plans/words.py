@@ -44,7 +44,7 @@ def word_lookup(spark: SparkSession, data_dir: str, wanted: Sequence[str] = WATC
 
 def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the counts as a dictionary in byte order, and number its words across all files."""
-    lines = text_files.read_numbered_lines(spark, _write_count_files(spark, data_dir))
+    lines = text_files.read_numbered_lines(spark, _write_count_files(spark, data_dir)).drop("file_path")
     return text_files.parse_counts(lines).withColumnRenamed("line_no", "word_no")
 
 

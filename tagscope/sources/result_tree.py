@@ -9,17 +9,23 @@ from tagscope.operators.results import RESULT_SUFFIX
 from tagscope.sources import storage
 from tagscope.sources.tables import small_table
 
+TREE_FORMAT = "binaryFile"
+TREE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+RESULT_FILE_NAMES = f"*{RESULT_SUFFIX}"
 
-def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``body`` of every result file at any depth. Paths start with ``root`` as given.
 
-    As everywhere in Spark, names that start with an underscore or a dot are hidden.
-    """
-    absolute_root = storage.qualified(spark, storage.require(spark, root))
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{RESULT_SUFFIX}")
+def as_result_files(files: DataFrame, root: str) -> DataFrame:
+    """Files read from under ``root``, as their ``body`` and a ``file_path`` that starts with the root as given."""
+    below_root = F.substr("path", F.lit(len(storage.qualified(files.sparkSession, root)) + 1))
+    file_path = F.concat(F.lit(root.rstrip("/")), below_root)
+    return files.select(file_path.alias("file_path"), F.col("content").cast("string").alias("body"))
+
+
+def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every result file at any depth. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": RESULT_FILE_NAMES}
+    files = spark.read.load(storage.require(spark, root), TREE_FORMAT, **options).select("path", "content")
     # A scan passes over files of length 0, which a crashed run often leaves. Spark's listing has them.
     listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
-    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
-    bodies = files.select("path", F.col("content").cast("string").alias("body")).unionByName(empty)
-    file_path = F.concat(F.lit(root.rstrip("/")), F.substr("path", F.lit(len(absolute_root) + 1)))
-    return bodies.select(file_path.alias("file_path"), "body")
+    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    return as_result_files(files.unionByName(empty), root)

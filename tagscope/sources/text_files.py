@@ -17,23 +17,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their ``line_no`` from 1, running through the files in name order.
+def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text``, where only a line feed ends a line.
 
-    Each file split numbers its own lines. Only one row per split is put in order, to find the
-    number at which that split starts.
+    Numbers run from 1 through all files in name order, or start again in each. Every file split
+    numbers its own lines; only one row per split is put in order, to find where that split starts.
     """
     split = ["file_path", "file_block_start"]
+    text = spark.read.text(storage.require(spark, path), lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text(storage.require(spark, path)).select(
-            *(f"_metadata.{field}" for field in split), F.monotonically_increasing_id().alias("id"), "value"
-        )
+        text.select(*(f"_metadata.{field}" for field in split), F.monotonically_increasing_id().alias("id"), "value")
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    last_line_no = F.sum("lines").over(Window.orderBy(*split))
+    last_line_no = F.sum("lines").over(Window.partitionBy(["file_path"] if per_file else []).orderBy(*split))
     shifts = splits.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
     return lines.join(shifts, split).select(
-        (F.col("id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
+        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), F.col("value").alias("line_text")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagscope.operators import results
 from tagscope.operators.samples import RUN_KEY, run_scores
-from tagscope.sources import tables
+from tagscope.sources import result_tree, tables
 from tagscope.sources.incremental import IncrementalTable, UpsertTable
 from tagscope.streaming.job import StreamJob, upsert_changes
 
@@ -58,3 +58,14 @@ class LatestResultsStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.standings.read().drop("latest_stderr")
+
+
+class ResultTreeStream(LatestResultsStream):
+    """The same job on the files of a log tree instead of a table of them. Start it on its ``root``."""
+
+    input_schemas = (result_tree.TREE_SCHEMA,)
+    input_format = result_tree.TREE_FORMAT
+    file_names = result_tree.RESULT_FILE_NAMES
+
+    def sink(self, files: DataFrame) -> DataStreamWriter:
+        return super().sink(result_tree.as_result_files(files, self.root))

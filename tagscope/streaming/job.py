@@ -39,6 +39,7 @@ class StreamJob(ABC):
 
     input_schemas: tuple[str, ...]
     input_format = "parquet"
+    file_names = "*"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -56,7 +57,7 @@ class StreamJob(ABC):
         """Start from saved progress. Look for files every ``interval``, or stop once caught up if there is none."""
         session = _stream_session(self.spark)
         # By default Spark ignores a file that arrives a week after it was written.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        options = {"recursiveFileLookup": True, "pathGlobFilter": self.file_names, "maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
         streams = [

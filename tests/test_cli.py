@@ -36,7 +36,23 @@ def test_word_count_in_one_go_and_as_a_stream(tmp_path, capsys):
     assert "|tide|2|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_evaluate_then_compare(odd_dir, tmp_path):
+def test_delivered_files_are_ingested_once(tmp_path, capsys):
+    # Made-up deliveries, each with one damaged line.
+    for day in ("d1", "d2"):
+        (tmp_path / "uploads" / day).mkdir(parents=True)
+        (tmp_path / "uploads" / day / "ratings.csv").write_text("header\r\n1,2,4.0,5\r\n1,2,9,5\r\n")
+        (tmp_path / "uploads" / day / "tags.csv").write_text("header\n1,2,in\rside,5\n")
+        main(["ingest", "--input", f"{tmp_path}/uploads", "--output", f"{tmp_path}/stored"])
+    assert capsys.readouterr().out.endswith("ratings: 2 stored, 2 in quarantine\ntags: 2 stored, 0 in quarantine\n")
+
+
+def test_any_text_column_can_be_scored(spark, odd_dir, tmp_path):
+    model = ["--model", table_path(odd_dir, "tag_model"), "--intercept", "3"]
+    main(["score", "--input", table_path(odd_dir, "documents"), "--column", "text", "--output", str(tmp_path), *model])
+    assert spark.read.parquet(str(tmp_path)).where("text = ' dark '").first().prediction == pytest.approx(2.3)
+
+
+def test_evaluate_then_compare(odd_dir, tmp_path, capsys):
     logs = f"{tmp_path}/logs"
     models = ["model_b", "mine=tagscope.operators.stand_ins:load_stand_in"]
     main(["evaluate", "--input", odd_dir, "--logs", logs, "--batch-size", "4", "--models", *models])
@@ -48,6 +64,9 @@ def test_evaluate_then_compare(odd_dir, tmp_path):
 
     assert len(rows("table")) == 4
     assert [row.partition(",")[0] for row in rows("models")] == ["mine", "model_b"]
+    capsys.readouterr()
+    main(["stream", "latest-results", "--input", logs, "--output", f"{tmp_path}/standings"])
+    assert "|mine|choice|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_any_query_can_be_written_as_parquet(spark, odd_dir, tmp_path):

@@ -33,7 +33,7 @@ def test_order_and_lookup_span_many_files_and_splits(spark, tmp_path):
     many_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "400"}
     with settings(spark, many_pieces):
         text_files.write_counts(small_table(spark, counts[::-1], word_count.WORD_COUNTS), str(tmp_path))
-        assert_rows(text_files.read_numbered_lines(spark, str(tmp_path)), list(enumerate(lines, 1)))
+        assert_rows(text_files.read_numbered_lines(spark, str(tmp_path)).drop("file_path"), list(enumerate(lines, 1)))
     files = part_files(tmp_path)
     assert len(files) > 1
     assert [line for path in files for line in path.read_text(encoding="utf-8").splitlines()] == lines
