@@ -187,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, input="folder tree of delivered files", output="folder of the stored tables")
 
     report = command("report", _report, input=dataset, output="the report file")
-    report.add_argument("--staging", help="folder for the staged copy (default: OUTPUT.staged)")
+    report.add_argument("--staging", help="folder for the staged copy, reused if complete (default: OUTPUT.staged)")
     _add_model_options(report)
     records = report.add_mutually_exclusive_group()
     records.add_argument("--job-stages", help="Parquet table of scheduler records")

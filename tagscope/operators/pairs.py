@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.times import time_diff
 from tagscope.operators.balance import join_totals
+from tagscope.operators.ranking import first_rows, preview
+from tagscope.sources.workspace import materialize
 
 PAIR_KEY = ["user_id", "movie_id"]
 GOOD_RATING = 4.0
@@ -30,6 +32,22 @@ def labelled_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     return tags.join(ratings, PAIR_KEY).where(F.col("tag").isNotNull() & F.col("rating").isNotNull())
 
 
+def with_partner(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose user and movie occur among the others, each once."""
+    return join_totals(rows, others.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
+
+
+def first_pairs(ratings: DataFrame, tags: DataFrame, limit: int = 50) -> DataFrame:
+    """The first pairs by user, movie, tag time, rating time, tag and rating, with ``row_no``.
+
+    They can involve only the first ``limit`` rows of either side that have a partner, so only those meet.
+    """
+    first_ratings = materialize(first_rows(with_partner(ratings, tags), [*PAIR_KEY, "rated_at", "rating"], limit))
+    first_tags = first_rows(with_partner(tags, first_ratings), [*PAIR_KEY, "tagged_at", "tag"], limit)
+    order = [*PAIR_KEY, "tagged_at", "rated_at", "tag", "rating"]
+    return preview(first_tags.join(first_ratings, PAIR_KEY).select(*order), order, limit)
+
+
 def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null tag row that has ratings, with totals over its labelled pairs.
 
@@ -39,7 +57,7 @@ def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> D
     tags = tags.where(F.col("tag").isNotNull())
     rating = F.col("rating")
     # Most ratings have no tag, and dropping them is far cheaper than grouping them.
-    tagged = join_totals(ratings.where(rating.isNotNull()), tags.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
+    tagged = with_partner(ratings.where(rating.isNotNull()), tags)
     totals = tagged.groupBy(*PAIR_KEY, *by).agg(
         F.count("*").alias("pairs"),
         F.count_if(is_good()).alias("good_pairs"),

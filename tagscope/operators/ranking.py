@@ -57,8 +57,12 @@ def with_places(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     return join_totals(rows, places, [*by, score])
 
 
+def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
+    """The first rows in ascending order, nulls last. Each task keeps its own first rows and sorts no others."""
+    return rows.orderBy(*map(F.asc_nulls_last, order_by)).limit(limit)
+
+
 def preview(rows: DataFrame, order_by: Sequence[str], limit: int = 50) -> DataFrame:
-    """The first rows in ascending order, nulls last, with ``row_no``. Only those rows are sorted."""
-    order = [F.asc_nulls_last(name) for name in order_by]
-    first = rows.orderBy(*order).limit(limit)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+    """The ``first_rows`` with their ``row_no``. The window spans no more than those."""
+    row_no = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, order_by)))
+    return first_rows(rows, order_by, limit).select(row_no.alias("row_no"), "*")

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.stats import zero_if_null
 from tagscope.functions.times import SECONDS_PER_DAY, utc_year
-from tagscope.operators.pairs import GOOD_RATING, PAIR_KEY, is_good, rated_tags, rating_tag_pairs, sum_pair_totals
+from tagscope.operators.pairs import (
+    GOOD_RATING,
+    PAIR_KEY,
+    is_good,
+    rated_tags,
+    rating_tag_pairs,
+    sum_pair_totals,
+    with_partner,
+)
 from tagscope.operators.ranking import first_per_group
 
 # Each band of the lag between rating and tag, with the absolute seconds that it stays under.
@@ -90,13 +98,17 @@ def top_movies_by_year(ratings: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def lag_distribution(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Pairs by whether the tag came before or after the rating, and by how long."""
-    tag_times = tags.groupBy(*PAIR_KEY, "tagged_at").agg(F.count("*").alias("copies"))
-    lag, copies = F.col("lag_seconds"), F.col("copies")
+    """Pairs by whether the tag came before or after the rating, and by how long.
+
+    Rows of the same second are counted before they meet, so copies never multiply.
+    """
+    rating_times = with_partner(ratings, tags).groupBy(*PAIR_KEY, "rated_at").agg(F.count("*").alias("ratings"))
+    tag_times = tags.groupBy(*PAIR_KEY, "tagged_at").agg(F.count("*").alias("tags"))
+    lag, copies = F.col("lag_seconds"), F.col("ratings") * F.col("tags")
     direction = F.when(lag < 0, "before").when(lag == 0, "same").otherwise("after")
     band = F.coalesce(*(F.when(F.abs(lag) < limit, name) for name, limit in LAG_BANDS.items()), F.lit("longer"))
     bands = (
-        rating_tag_pairs(ratings, tag_times)
+        rating_tag_pairs(rating_times, tag_times)
         .groupBy(direction.alias("direction"), band.alias("band"))
         .agg(
             F.sum(copies).alias("pairs"),

@@ -30,7 +30,10 @@ MOMENT_CELLS = "i int, j int, moment double"
 
 
 def moment_cells(texts: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ()) -> DataFrame:
-    """The non-zero cells ``i <= j`` of the moments of labelled texts, per group."""
+    """The non-zero cells ``i <= j`` of the moments of labelled texts, per group.
+
+    A text adds to the cells of its own known terms, and each task sums its cells before the shuffle.
+    """
     if vocabulary.size > MAX_EXACT_TERMS:
         raise VocabularyTooLarge(f"the exact solver takes {MAX_EXACT_TERMS} terms; use gradient descent")
     one, rating = vocabulary.size, vocabulary.size + 1

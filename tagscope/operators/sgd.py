@@ -8,6 +8,7 @@ that are too large for the exact solver.
 
 import hashlib
 import json
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from tagscope.operators.vocabulary import Vocabulary
 from tagscope.sources import storage
 from tagscope.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # A frequent text becomes many examples of at most this many pairs, so that all shards see it.
 PAIRS_PER_EXAMPLE = 16
 
@@ -185,6 +188,7 @@ def fit_sgd(
             summed_weights, squared_error = _run_pass(shards, weights, len(progress.objectives) + 1, settings)
             mean_error = max(squared_error + fixed_error, 0.0) / pairs
             progress.objectives.append(float(mean_error + settings.penalty * weights[:-1] @ weights[:-1]) / 2)
+            logger.info("objective after %d passes: %.6f", len(progress.objectives) - 1, progress.objectives[-1])
             progress.finished = should_stop(progress.objectives, settings)
             if not progress.finished:
                 progress.weights = (summed_weights / pairs).tolist()

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.times import utc_year
 from tagscope.operators import scoring
-from tagscope.operators.pairs import PAIR_KEY, labelled_texts, rating_tag_pairs
-from tagscope.operators.ranking import preview
+from tagscope.operators.pairs import PAIR_KEY, first_pairs, labelled_texts, rating_tag_pairs
 from tagscope.sources.models import TAG_MODEL_INTERCEPT, load_tag_model
 from tagscope.sources.tables import ratings_and_tags, read_table, replace_table
 from tagscope.sources.workspace import scratch_folder
@@ -33,8 +32,7 @@ def predict_rating_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 pairs with their predictions. Only those are scored."""
-    order = [*PAIR_KEY, "tagged_at", "rated_at", "tag", "rating"]
-    first = preview(rating_tag_pairs(*ratings_and_tags(spark, data_dir)).select(*order), order)
+    first = first_pairs(*ratings_and_tags(spark, data_dir))
     return first.withColumn("prediction", load_tag_model(spark, data_dir).predict("tag"))
 
 

@@ -14,6 +14,7 @@ from tagscope.sources import storage, tables
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -37,14 +38,14 @@ TAGS_CSV = CsvDataset("tags", ("userId", "movieId", "tag", "timestamp"), tables.
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder with CSV files that each start with the header. Null is an empty cell."""
-    storage.replacing(rows, path).options(**DIALECT).csv(path)
+    storage.replacing(rows, path).options(**DIALECT, lineSep="\n").csv(path)
 
 
 def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Each record as an array of text ``cells``, for tables whose column names are data."""
+    """Each record that ``write_csv`` wrote as an array of text ``cells``, for tables whose column names are data."""
     names = [f"cell_{position}" for position in range(width)]
     schema = StructType([StructField(name, StringType()) for name in names])
-    records = spark.read.schema(schema).options(**DIALECT, multiLine=True).csv(path)
+    records = spark.read.schema(schema).options(**DIALECT, multiLine=True, lineSep="\n").csv(path)
     return records.select(F.array(*names).alias("cells"))
 
 

@@ -26,7 +26,7 @@ def _stream_session(spark: SparkSession) -> SparkSession:
         # Each partition has a state store and is never coalesced, so the default 200 swamp one machine.
         session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     for key, value in {**STATE_SETTINGS, **spark.conf.getAll}.items():
-        if key in STATE_SETTINGS or session.conf.isModifiable(key):
+        if session.conf.get(key, None) != value:
             session.conf.set(key, value)
     return session
 

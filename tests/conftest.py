@@ -11,10 +11,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tagscope-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which compiling costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -44,7 +42,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
 def any_dir(request) -> str:
     """In turn the generated tables, the hand-made odd ones, and empty ones."""
     return request.getfixturevalue(request.param)

@@ -1,5 +1,6 @@
 """Comparing query results with expected rows."""
 
+import importlib.util
 import io
 import math
 from contextlib import contextmanager, redirect_stdout
@@ -11,6 +12,14 @@ import pyarrow as pa
 from tagscope.sources.tables import SCHEMAS, table_path
 
 
+def statement_of(query) -> str | None:
+    """The SQL that lies beside a ready-made query, if there is any."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:

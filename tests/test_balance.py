@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagscope.operators import balance, ranking
-from tagscope.operators.pairs import labelled_texts
+from tagscope.operators.pairs import first_pairs, labelled_texts
+from tagscope.operators.ratings import lag_distribution
 from tagscope.operators.report import pair_figures
 from tagscope.sources.tables import small_table
 from tests.support import assert_rows, executed_plan, settings, tuples
@@ -42,6 +43,9 @@ def test_figures_about_ten_billion_pairs_are_found_without_forming_them(spark):
     tags = spark.range(100_000).select(*key, F.lit("hot").alias("tag"), (F.col("id") + 2**40 + 7).alias("tagged_at"))
     assert_rows(pair_figures(ratings, tags), [(10**10, 7.0)])
     assert_rows(labelled_texts(ratings, tags), [("hot", 10**10, 10**10, 4e10, 16e10)])
+    assert_rows(first_pairs(ratings, tags, 2), [(n, 1, 1, 2**40 + 7, 2**40 + n - 1, "hot", 4.0) for n in (1, 2)])
+    copies = ratings.withColumn("rated_at", F.lit(0))
+    assert_rows(lag_distribution(copies, tags).select("band", "pairs"), [("longer", 10**10)])
 
 
 def test_only_rows_within_the_limit_are_broadcast(spark):

@@ -1,23 +1,28 @@
 """Every query that has a reference statement equals it, on generated, odd and empty tables."""
 
-import importlib
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tagscope.plans.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, statement_of
 
+QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
-def _queries_with_statements():
-    for name, query in all_queries().items():
-        module = f"{query.__module__}_sql"
-        if importlib.util.find_spec(module):
-            statement = getattr(importlib.import_module(module), name.upper(), None)
-            if statement:
-                yield pytest.param(query, statement, id=name)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_dir):
+    """The selected comparisons, started side by side because each alone leaves most cores idle."""
 
-@pytest.mark.parametrize(("query", "statement"), list(_queries_with_statements()))
-def test_query_equals_its_statement(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, any_dir), statement_of(query), any_dir)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, query) for name, query in QUERIES.items() if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -7,7 +7,7 @@ from tagscope.sources.incremental import IncrementalTable
 from tagscope.sources.tables import RATINGS, small_table
 from tagscope.streaming.job import STATE_SETTINGS, StreamJob
 from tagscope.streaming.ratings import DailyRatingsStream, RatingsReportStream
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, run_sql, statement_of, tuples
 
 
 @pytest.mark.parametrize(
@@ -25,7 +25,8 @@ from tests.support import assert_rows, tuples
     ids=lambda query: query.__name__,
 )
 def test_a_stop_between_writing_a_batch_and_saving_progress_changes_nothing(spark, odd_dir, monkeypatch, query):
-    undisturbed = tuples(query(spark, odd_dir))
+    statement = statement_of(query)
+    undisturbed = tuples(run_sql(statement, odd_dir) if statement else query(spark, odd_dir))
     append, catch_up, stops = IncrementalTable.append, StreamJob.catch_up, []
 
     def append_then_stop_once(table, rows, number=None):
