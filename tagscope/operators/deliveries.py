@@ -1,6 +1,6 @@
 """Parsing of delivered CSV files, given as rows of ``file_path``, ``line_no`` and ``line_text``.
 
-Every line is marked alone. A huge file therefore spreads over any number of tasks, and an open
+Every line is checked alone. A huge file therefore spreads over any number of tasks, and an open
 quote damages only its own line.
 """
 

@@ -33,7 +33,7 @@ def labelled_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def with_partner(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose user and movie occur among the others, each once."""
+    """The rows whose user and movie occur among the others. No row is multiplied."""
     return join_totals(rows, others.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
 
 
@@ -48,6 +48,16 @@ def first_pairs(ratings: DataFrame, tags: DataFrame, limit: int = 50) -> DataFra
     return preview(first_tags.join(first_ratings, PAIR_KEY).select(*order), order, limit)
 
 
+def _rating_totals() -> list[Column]:
+    rating = F.col("rating")
+    return [
+        F.count("*").alias("pairs"),
+        F.count_if(is_good()).alias("good_pairs"),
+        F.sum(rating).alias("rating_sum"),
+        F.sum(rating * rating).alias("rating_squares"),
+    ]
+
+
 def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null tag row that has ratings, with totals over its labelled pairs.
 
@@ -55,16 +65,9 @@ def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> D
     tag row gets separate totals for each value of those rating columns.
     """
     tags = tags.where(F.col("tag").isNotNull())
-    rating = F.col("rating")
     # Most ratings have no tag, and dropping them is far cheaper than grouping them.
-    tagged = with_partner(ratings.where(rating.isNotNull()), tags)
-    totals = tagged.groupBy(*PAIR_KEY, *by).agg(
-        F.count("*").alias("pairs"),
-        F.count_if(is_good()).alias("good_pairs"),
-        F.sum(rating).alias("rating_sum"),
-        F.sum(rating * rating).alias("rating_squares"),
-    )
-    return join_totals(tags, totals, PAIR_KEY)
+    tagged = with_partner(ratings.where(F.col("rating").isNotNull()), tags)
+    return join_totals(tags, tagged.groupBy(*PAIR_KEY, *by).agg(*_rating_totals()), PAIR_KEY)
 
 
 def sum_pair_totals(rated: DataFrame, by: Sequence[Column | str]) -> DataFrame:
@@ -83,9 +86,4 @@ def labelled_texts(ratings: DataFrame, tags: DataFrame, by: Sequence[Column | st
 
 def texts_of_pairs(pairs: DataFrame) -> DataFrame:
     """The ``labelled_texts`` of labelled pairs that already exist as rows."""
-    rating = F.col("rating")
-    return pairs.groupBy("tag").agg(
-        F.count("*").alias("pairs"),
-        F.sum(rating).alias("rating_sum"),
-        F.sum(rating * rating).alias("rating_squares"),
-    )
+    return pairs.groupBy("tag").agg(*_rating_totals())

@@ -67,15 +67,17 @@ def predict_by_join(rows: DataFrame, text: str, terms: DataFrame, intercept: flo
     It equals ``RatingModel.predict`` but uses only joins. That suits a model too large to send to
     every task, and executors without Python. Each distinct text is scored once.
     """
+    # A digest stands in for the text, which would otherwise be repeated beside each of its terms.
+    keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     weight = F.col("occurrences") * F.col("idf")
     effects = (
-        term_counts(rows.select(text).distinct(), text, [text], max_words)
+        term_counts(keyed.select("_digest", text).distinct(), text, ["_digest"], max_words)
         .join(terms, "term")
-        .groupBy(text)
+        .groupBy("_digest")
         .agg((F.sum(weight * F.col("coef")) / F.sqrt(F.sum(weight * weight))).alias("_effect"))
     )
     prediction = F.when(F.col(text).isNotNull(), intercept + F.coalesce("_effect", F.lit(0.0)))
-    return join_totals(rows, effects, [text], "left").withColumn("prediction", prediction).drop("_effect")
+    return join_totals(keyed, effects, ["_digest"], "left").select(*rows.columns, prediction.alias("prediction"))
 
 
 def rmse(prediction: str = "prediction", label: str = "rating") -> Column:

@@ -25,7 +25,7 @@ def predict_rating_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_rating_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all tags with the model left as a table, using neither a broadcast nor Python workers."""
+    """Score all tags with the model left as a table, which needs neither a small model nor Python workers."""
     tags, terms = read_table(spark, data_dir, "movie_tags"), read_table(spark, data_dir, "tag_model")
     return scoring.predict_by_join(tags, "tag", terms, TAG_MODEL_INTERCEPT)
 

@@ -33,7 +33,7 @@ def write_samples(samples: DataFrame, root: str) -> None:
         samples.distinct()
         .withColumns({folder: path_segment(name) for folder, name in _FOLDERS.items()})
         .write.partitionBy(*_FOLDERS)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "DYNAMIC")
         .json(f"{root}/samples", mode="overwrite", ignoreNullFields=False)
     )
 

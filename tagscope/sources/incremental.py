@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagscope.sources import storage
+from tagscope.sources.workspace import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -140,11 +141,12 @@ def load_new_files(lines: DataFrame, record_path: str, targets: Mapping[Incremen
     """
     record = IncrementalTable(lines.sparkSession, record_path, "file_path string")
     number = record.next_number()
-    fresh = lines.join(record.read(), "file_path", "left_anti") if number else lines
-    if fresh.isEmpty():
+    new_files = materialize(lines.select("file_path").distinct().join(record.read(), "file_path", "left_anti"))
+    if new_files.isEmpty():
         return
+    fresh = lines.join(new_files, "file_path", "left_semi") if number else lines
     for table, transform in targets.items():
         table.write(transform(fresh), number)
-    record.append(fresh.select("file_path").distinct(), number)
+    record.append(new_files, number)
     for table in targets:
         table.compact()

@@ -11,7 +11,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "tagscope-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tagscope.jobs import evaluate
@@ -68,6 +69,24 @@ def test_a_model_that_drops_replies_fails_in_the_smoke_run(spark, odd_dir, tmp_p
     assert not (tmp_path / "logs").exists()
 
 
+def test_a_run_whose_tasks_fail_partway_logs_every_item_once(spark, odd_dir, tmp_path):
+    def load_flaky():
+        answered = []
+
+        def predict(prompts):
+            if answered and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+            answered.extend(prompts)
+            return ["да"] * len(prompts)
+
+        return predict
+
+    items, images = _benchmark(spark, odd_dir)
+    evaluate.run(items, images, {"flaky": load_flaky}, f"{tmp_path}/logs")
+    logged = eval_logs.read_samples(spark, f"{tmp_path}/logs")
+    assert_rows(logged.select("task_name", "item_id"), tuples(items.select("task_name", "item_id")))
+
+
 def test_unknown_tasks_are_rejected(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown tasks"):
         evaluate.run(*_benchmark(spark, odd_dir), STAND_INS, f"{tmp_path}/logs", tasks=["choise"])

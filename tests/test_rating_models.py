@@ -54,6 +54,14 @@ def test_a_user_with_a_third_of_all_ratings_is_spread_over_partitions(spark):
     assert sum(sizes) == 9_000 and max(sizes) < 1_500
 
 
+def test_the_matrix_survives_the_loss_of_its_cached_blocks(spark, odd_dir):
+    ratings = read_table(spark, odd_dir, "movie_ratings")
+    with RatingMatrix(ratings, min_slice=1) as matrix:
+        before = tuples(matrix.join(ratings.select(USER).distinct(), USER))
+        spark.catalog.clearCache()
+        assert_rows(matrix.join(ratings.select(USER).distinct(), USER), before)
+
+
 def test_factor_model_beats_the_mean_on_held_out_ratings(spark, data_dir):
     scored = training.rating_factor_model(spark, data_dir).toArrow().to_pandas()
     assert rmse(scored.prediction - scored.rating) < 0.80 * scored.rating.std()
