@@ -31,7 +31,7 @@ def write_comparison_table(
     tasks = results.task_rows(parsed)
     keys = results.metric_keys(tasks)
     write_csv(broken, rejects_dir)
-    write_csv(results.widen_metrics(tasks, keys), table_dir)
+    write_csv(results.widen_metrics(tasks.orderBy("source_file", "task_name"), keys), table_dir)
     return keys
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tagscope.operators.balance import number_copies
 from tagscope.sources.workspace import materialize
 
-# Each step of the search for a cut settles this many hexadecimal digits: 65,536 counts at most.
-DIGITS_PER_STEP = 4
+# Each step of the search for a cut settles this many hexadecimal digits: 4,096 counts at most.
+DIGITS_PER_STEP = 3
+_TICKET_DIGITS = 32
+_ABOVE_ALL_TICKETS = "g"
 
 
 def lottery_number(columns: Sequence[str], seed: int) -> Column:
@@ -29,7 +31,7 @@ def _cut_below(tickets: DataFrame, share: Fraction, digits: int) -> str:
     """A string that exactly ``ceil(share * n)`` of the distinct tickets sort before.
 
     Counting tickets by their leading digits shows in which group the cut falls, and the search
-    goes on within that group. A trillion rows take three counting passes and no sort.
+    goes on within that group. A trillion rows take four counting passes and no sort.
     """
     counts = _counts_by_prefix(tickets, "", digits)
     wanted = math.ceil(share * sum(count for _, count in counts))
@@ -39,8 +41,8 @@ def _cut_below(tickets: DataFrame, share: Fraction, digits: int) -> str:
                 break
             wanted -= count
         else:
-            return "g"
-        if wanted == 0 or len(prefix) == 32:
+            return _ABOVE_ALL_TICKETS
+        if wanted == 0 or len(prefix) == _TICKET_DIGITS:
             return prefix
         counts = _counts_by_prefix(tickets, prefix, digits)
 

@@ -57,6 +57,12 @@ def avg_of_user_avgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_avg_rating(spark, data_dir).agg(F.avg("avg_rating").alias("avg_rating"))
 
 
+def root_sum_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The root of the saved model's summed squared errors, which the report labels ``rmse``."""
+    figures = report.pair_figures(*ratings_and_tags(spark, data_dir), load_tag_model(spark, data_dir))
+    return figures.select("root_sum_squared_error")
+
+
 def ratings_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's counts, mean of user means and tag lag for each month."""
     return report.monthly_report(*ratings_and_tags(spark, data_dir))

@@ -46,6 +46,8 @@ AVG_TIME_DIFF = f"WITH {PAIRS} SELECT count(*) AS pairs, avg(lag_seconds) AS tim
 
 AVG_OF_USER_AVGS = f"SELECT avg_rating FROM ({RATINGS_REPORT})"
 
+ROOT_SUM_SQUARED_ERROR = f"SELECT root_sum_squared_error FROM ({RATINGS_REPORT})"
+
 RATINGS_REPORT_BY_MONTH = f"""
 WITH monthly AS (SELECT *, strftime({utc_time("rated_at")}, '%Y-%m') AS rating_month FROM movie_ratings),
 counts AS (
