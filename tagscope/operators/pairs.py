@@ -22,9 +22,14 @@ def is_good(minimum: float = GOOD_RATING) -> Column:
     return F.col("rating") >= minimum
 
 
+def with_lag(pairs: DataFrame) -> DataFrame:
+    """Add ``lag_seconds``, which is negative if the tag came first."""
+    return pairs.withColumn("lag_seconds", time_diff("tagged_at", "rated_at"))
+
+
 def rating_tag_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """All pairs, of tables or of streams. ``lag_seconds`` is negative if the tag came first."""
-    return tags.join(ratings, PAIR_KEY).withColumn("lag_seconds", time_diff("tagged_at", "rated_at"))
+    """All pairs with their lag. Adaptive execution splits a hot key of either side."""
+    return with_lag(tags.join(ratings, PAIR_KEY))
 
 
 def labelled_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Streaming jobs over arriving ratings and tags."""
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagscope.functions.times import utc_date
-from tagscope.operators.pairs import is_good, rating_tag_pairs
+from tagscope.operators.pairs import PAIR_KEY, is_good, with_lag
 from tagscope.operators.ratings import current_ratings, merge_current_ratings
 from tagscope.operators.report import entity_totals, rating_figures
-from tagscope.sources import tables
+from tagscope.sources import storage, tables
 from tagscope.sources.incremental import IncrementalTable, UpsertTable
 from tagscope.streaming.job import StreamJob, store_batch, upsert_changes
+from tagscope.streaming.salting import find_hot_keys, salted_join
 
 
 class RatingsReportStream(StreamJob):
@@ -93,9 +95,22 @@ class TagLagStream(StreamJob):
         super().__init__(spark, folder)
         schema = f"{tables.TAGS}, rating double, rated_at long, lag_seconds long"
         self.pairs = IncrementalTable(spark, f"{folder}/pairs", schema)
+        self._hot_keys_path = f"{folder}/hot_keys.json"
+
+    def start(self, *inboxes: str, **options) -> StreamingQuery:
+        """The first start picks the hot keys from the files already there. The state's layout then fixes them."""
+        if not storage.exists(self.spark, self._hot_keys_path):
+            hot_keys = [
+                find_hot_keys(self.spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True), PAIR_KEY)
+                for inbox, schema in zip(inboxes, self.input_schemas, strict=True)
+            ]
+            storage.write_small_file(self.spark, self._hot_keys_path, json.dumps(hot_keys))
+        return super().start(*inboxes, **options)
 
     def sink(self, ratings: DataFrame, tags: DataFrame) -> DataStreamWriter:
-        return rating_tag_pairs(ratings, tags).writeStream.foreachBatch(partial(store_batch, self.pairs))
+        hot_in_ratings, hot_in_tags = json.loads(storage.read_small_file(self.spark, self._hot_keys_path))
+        pairs = with_lag(salted_join(tags, ratings, PAIR_KEY, hot_in_tags, hot_in_ratings))
+        return pairs.writeStream.foreachBatch(partial(store_batch, self.pairs))
 
     def result(self) -> DataFrame:
         """Per user: the pairs, those in which the tag came first, and their mean signed lag."""

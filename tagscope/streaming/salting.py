@@ -1,0 +1,43 @@
+"""Joining streams that have hot keys.
+
+Adaptive execution does not apply to a join of streams, whose state is partitioned once and for
+all. So hot keys are looked for in history beforehand, and salted by hand.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE_ROWS = 100_000
+SALTS = 256
+
+
+def find_hot_keys(history: DataFrame, keys: Sequence[str], min_share: float = 0.001) -> list[int]:
+    """The hashes of the keys that hold ``min_share`` of a sample of the rows: about 1/min_share at most."""
+    sample = history.sample(min(1.0, SAMPLE_ROWS / max(history.count(), 1)), seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    return sorted(counts.where(F.col("count") >= min_share * SAMPLE_ROWS).toArrow()["key"].to_pylist())
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_hot: Sequence[int], right_hot: Sequence[int]
+) -> DataFrame:
+    """An inner join that spreads each side's hot keys over many partitions.
+
+    A row draws one salt if its key is hot on its own side, and is repeated for every salt if it is
+    hot on the other. Matching rows therefore meet exactly once, whichever keys are called hot.
+    """
+
+    def choices(hot: Sequence[int]) -> Column:
+        return F.when(F.xxhash64(*keys).isin(list(hot)), SALTS).otherwise(1)
+
+    def drawn(hot: Sequence[int]) -> Column:
+        return F.floor(F.rand() * choices(hot)).cast("int")
+
+    def every(hot: Sequence[int]) -> Column:
+        return F.explode(F.sequence(F.lit(0), choices(hot) - 1))
+
+    left = left.withColumn("_left_salt", drawn(left_hot)).withColumn("_right_salt", every(right_hot))
+    right = right.withColumn("_right_salt", drawn(right_hot)).withColumn("_left_salt", every(left_hot))
+    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")

@@ -1,12 +1,15 @@
 """Streaming jobs that are stopped at the worst moment."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tagscope.operators.pairs import rating_tag_pairs
 from tagscope.plans import streams
 from tagscope.sources.incremental import IncrementalTable
 from tagscope.sources.tables import RATINGS, small_table
 from tagscope.streaming.job import STATE_SETTINGS, StreamJob
-from tagscope.streaming.ratings import DailyRatingsStream, RatingsReportStream
+from tagscope.streaming.ratings import DailyRatingsStream, RatingsReportStream, TagLagStream
+from tagscope.streaming.replay import replay
 from tests.support import assert_rows, run_sql, statement_of, tuples
 
 
@@ -49,6 +52,21 @@ def test_a_stop_between_writing_a_batch_and_saving_progress_changes_nothing(spar
     assert stops
 
 
+def test_a_hot_key_of_either_stream_is_spread_and_loses_no_pair(spark, tmp_path):
+    # User 0 is hot among the ratings, user 1 among the tags, and user 2 among both.
+    def rows(hot_user: int, value: str, time: str):
+        user = f"CASE WHEN id < 1000 THEN id WHEN id < 1400 THEN 2 ELSE {hot_user} END AS user_id"
+        return spark.range(4_000).selectExpr(user, "7L AS movie_id", value, f"id AS {time}")
+
+    ratings, tags = rows(0, "4D AS rating", "rated_at"), rows(1, "'dark' AS tag", "tagged_at")
+    job = TagLagStream(spark, str(tmp_path))
+    replay(job, ratings, tags)
+    assert_rows(job.pairs.read(), tuples(rating_tag_pairs(ratings, tags)))
+    partition = F.substring("_metadata.file_name", 1, len("part-00000"))
+    spread = job.pairs.read().where("user_id < 4").groupBy("user_id").agg(F.count_distinct(partition))
+    assert_rows(spread, [(0, 4), (1, 4), (2, 4), (3, 1)])
+
+
 def test_figures_are_published_after_each_batch(spark, tmp_path):
     deliveries = [([(1, 1, 4.0, 0)], (1, 1, 1, 1, 4.0)), ([(1, 2, 2.0, 0), (2, 1, 5.0, 0)], (3, 2, 2, 2, 4.0))]
     for rows, figures in deliveries:
