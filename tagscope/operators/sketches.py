@@ -14,7 +14,7 @@ from tagscope.functions.text import words
 from tagscope.functions.times import month_label, utc_month, utc_year, year_label
 from tagscope.sources.workspace import materialize
 
-# 2^14 registers give a standard error of 0.8% in about 8 kB.
+# 2^14 registers give a standard error of 0.8% in 16 kB at most.
 LOG_REGISTERS = 14
 PERCENT_POINTS = (1, 5, 25, 50, 75, 95, 99)
 
