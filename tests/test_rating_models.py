@@ -11,7 +11,7 @@ from tagscope.operators.rating_matrix import USER, RatingMatrix
 from tagscope.plans import streams_sql, training
 from tagscope.sources.tables import read_table
 from tests.brute_force import rmse
-from tests.support import assert_rows, run_sql, settings, tuples
+from tests.support import assert_rows, executed_plan, run_sql, settings, tuples
 
 
 def _adjusted_means_by_alternating(data_dir: str) -> list[tuple]:
@@ -54,6 +54,16 @@ def test_a_user_with_a_third_of_all_ratings_is_spread_over_partitions(spark):
     assert sum(sizes) == 9_000 and max(sizes) < 1_500
 
 
+def test_a_pass_shuffles_the_values_but_not_the_cells(spark, odd_dir):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"}
+    with settings(spark, no_broadcast), RatingMatrix(read_table(spark, odd_dir, "movie_ratings")) as matrix:
+        joined = matrix.join(spark.range(10).toDF(USER), USER)
+        assert joined.toArrow().num_rows
+        plan = executed_plan(joined)
+    above_the_cells = plan[: plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in above_the_cells and "Exchange" not in above_the_cells
+
+
 def test_the_matrix_survives_the_loss_of_its_cached_blocks(spark, odd_dir):
     ratings = read_table(spark, odd_dir, "movie_ratings")
     with RatingMatrix(ratings, min_slice=1) as matrix:
