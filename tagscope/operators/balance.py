@@ -31,6 +31,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if it is within the limit."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, so that a hot key can be split over tasks.
 

@@ -1,11 +1,11 @@
 """Scratch space in shared storage, so that intermediate results outlive any executor."""
 
-import functools
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,25 +14,31 @@ from tagscope.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder of the current block", default=None)
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_single_machine_folder: str | None = None
 
 
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tagscope-", ignore_cleanup_errors=True)
+def use_on_single_machine(folder: str | None) -> None:
+    """Name the scratch folder of sessions that run on one machine and set no checkpoint folder."""
+    global _single_machine_folder
+    _single_machine_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    A session on one machine may leave it unset, and then uses a temporary folder that lasts as
-    long as the process. On a cluster no other machine would see that folder, so it is an error.
+    Where it names none, a folder in the session's warehouse serves. On a cluster it is an error if
+    that lies on a local disk, since no other machine would see it.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    in_warehouse = storage.qualified(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/tagscope-scratch")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return _single_machine_folder or in_warehouse
+    if in_warehouse.startswith("file:"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder().name
+    return in_warehouse
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -40,6 +46,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_block_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = storage.locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch files in a newly made folder, and remove that folder afterwards.
@@ -53,8 +64,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _block_folder.reset(previous)
-        file_system, location = storage.locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,4 +75,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and nothing will read again. Others are ignored."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Save the rows in the shared folder. Unlike ``materialize``, this fixes their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -41,13 +41,29 @@ def test_output_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_cluster_never_works_on_a_local_disk(spark, tmp_path, monkeypatch):
     def session(master: str):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-
-    assert workspace.shared_folder(session("local[2]"))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session("yarn"))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+        return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    monkeypatch.setattr(workspace, "_single_machine_folder", None)
+    assert workspace.shared_folder(session("local[2]")) == f"file:{tmp_path}/tagscope-scratch"
+    workspace.use_on_single_machine("named")
+    assert workspace.shared_folder(session("local[2]")) == "named"
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            workspace.shared_folder(session(master))
+
+
+def test_release_removes_scratch_tables_and_nothing_else(spark, tmp_path):
+    scratch = workspace.materialize(spark.range(3))
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    other = spark.read.parquet(str(tmp_path / "table"))
+    files = scratch.inputFiles()
+    workspace.release(scratch, other)
+    assert not any(storage.exists(spark, file) for file in files)
+    assert other.count() == 3
 
 
 def test_later_writes_win_and_compaction_changes_nothing(spark, tmp_path):
