@@ -45,9 +45,9 @@ class LanguageModel:
     weights: np.ndarray
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each language's share of belief, from the trust-weighted logistic loss of its codeword."""
+        """Each language's share of belief: inverse to the trust-weighted logistic loss of its codeword."""
         distances = (self.trust * np.logaddexp(0, -self.code * margins)).sum(axis=1)
-        closeness = np.exp((distances.min() - distances) * 2)
+        closeness = 1 / np.maximum(distances, 1e-300)
         return closeness / closeness.sum()
 
     def predict(self, text: bytes) -> tuple[str, float, float]:

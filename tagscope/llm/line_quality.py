@@ -21,7 +21,8 @@ from tagscope.llm.corpus import labelled_sample, per_text
 MAX_TRAINING_DOCUMENTS = 5_000
 TRAINING_LINES = 16
 MIN_SCORE = 0.3
-PENALTY = 0.3
+PENALTY = 10.0
+MIN_SPREAD = 0.02
 TEXTS_PER_STEP = 256
 LINE_FEATURES = 11
 
@@ -80,9 +81,17 @@ def fit_line_model(
     sample = labelled_sample(docs, labels, per_text(some_lines, "array<float>"), max_documents)
     runs = sample["features"].combine_chunks()
     run = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy() // LINE_FEATURES)
+    own = runs.flatten().to_numpy().reshape(-1, LINE_FEATURES).astype(float)
+    good = sample["good"].to_numpy().astype(bool)[run]
     first = np.diff(2 * run // 3, prepend=-1) != 0
-    features = _in_context(runs.flatten().to_numpy().reshape(-1, LINE_FEATURES), first)
-    return fit_chains(features.astype(float), sample["good"].to_numpy().astype(int)[run], first)
+    features = _in_context(own, first)
+    # Measured in the spread of good lines, a rare kind of junk stands out even among few examples.
+    rescale = np.eye(features.shape[1])
+    if good.any():
+        spread = features[good, :-1].std(axis=0) + MIN_SPREAD
+        rescale[:-1, :-1], rescale[-1, :-1] = np.diag(1 / spread), -features[good, :-1].mean(axis=0) / spread
+    fitted = fit_chains(features @ rescale, good.astype(int), first)
+    return LineModel(rescale @ fitted.weights, fitted.transitions)
 
 
 def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
