@@ -13,7 +13,7 @@ from tagscope.operators.pairs import PAIR_KEY
 from tagscope.operators.ratings import current_ratings
 from tagscope.sources import tables
 from tagscope.sources.incremental import IncrementalTable, Transform, UpsertTable, load_new_files
-from tagscope.sources.workspace import materialize
+from tagscope.sources.workspace import materialize, release
 
 TAG_COLUMNS = [*PAIR_KEY, "tag", "tagged_at"]
 
@@ -47,7 +47,7 @@ def ingest_tags(lines: DataFrame, folder: str, missing_tokens: Collection[str] =
 class CurrentRatings:
     """The stored current rating of each user and movie.
 
-    A row's ``outcome`` is what deliveries last did to it: ``inserted``, ``updated`` or ``unchanged``.
+    A row's ``outcome`` compares it with the table at the start: ``inserted``, ``updated`` or ``unchanged``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,11 +62,12 @@ class CurrentRatings:
         version = F.struct("rated_at", "rating")
         delivered = materialize(current_ratings(accepted_ratings(files_named(lines, "ratings.csv"))))
         # Narrowing the table to the delivered keys spares it a shuffle when the delivery is small.
-        stored = self.table.read().join(delivered, PAIR_KEY, "left_semi").select(*PAIR_KEY, version.alias("stored"))
-        outcome = F.when(F.col("stored").isNull(), "inserted").when(version > F.col("stored"), "updated")
-        compared = delivered.join(stored, PAIR_KEY, "left")
-        changes = compared.select(*PAIR_KEY, "rating", "rated_at", outcome.alias("outcome"))
-        self.table.append(changes.where(F.col("outcome").isNotNull()))
+        stored = self.table.read().join(delivered, PAIR_KEY, "left_semi")
+        compared = delivered.join(stored.select(*PAIR_KEY, version.alias("stored"), "outcome"), PAIR_KEY, "left")
+        outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
+        newer = compared.where(F.col("stored").isNull() | (version > F.col("stored")))
+        self.table.append_any(newer.select(*PAIR_KEY, "rating", "rated_at", outcome.alias("outcome")))
+        release(delivered)
 
 
 class StoredTags:
@@ -83,7 +84,8 @@ class StoredTags:
         parsed = accepted_tags(files_named(lines, "tags.csv"), missing_tokens=())
         delivered = materialize(self._distinct(parsed, "delivered"))
         sent_again = self.table.read().join(delivered, TAG_COLUMNS, "left_semi")
-        self.table.append(delivered.join(sent_again, TAG_COLUMNS, "left_anti"))
+        self.table.append_any(delivered.join(sent_again, TAG_COLUMNS, "left_anti"))
+        release(delivered)
 
     @staticmethod
     def _distinct(tags: DataFrame, origin: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.stats import total
 from tagscope.operators.rating_matrix import MIN_SLICE, MOVIE, OTHER_SIDE, USER, RatingMatrix
-from tagscope.sources.workspace import materialize
+from tagscope.sources.workspace import materialize, release
 
 
 def _best_offsets(matrix: RatingMatrix, side: str, others: DataFrame, excess: Column, penalty: float) -> DataFrame:
@@ -37,7 +37,7 @@ def _user_offsets(matrix: RatingMatrix, penalty: float, tolerance: float, max_pa
     gradients with one pass and one set of sums per step (Chronopoulos and Gear 1989).
     """
     zeros = matrix.cells.select(USER, F.lit(0.0).alias("offset")).distinct()
-    state = materialize(
+    state = stored = materialize(
         _alternate(matrix, zeros, F.col("excess"), penalty)
         .withColumnRenamed("offset", "residual")
         .withColumns({name: F.lit(0.0) for name in ("offset", "direction", "direction_image")})
@@ -48,6 +48,8 @@ def _user_offsets(matrix: RatingMatrix, penalty: float, tolerance: float, max_pa
         echo = _alternate(matrix, state.select(USER, residual.alias("offset")), F.lit(0.0), penalty)
         state = state.join(echo.select(USER, F.col("offset").alias("echo")), USER)
         state = materialize(state.withColumn("image", residual - F.col("echo")).drop("echo"))
+        release(stored)
+        stored = state
         norm, curvature, imbalance = state.agg(
             total(mass * residual * residual), total(mass * residual * image), F.max(F.abs(mass * residual))
         ).first()

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.times import time_diff
-from tagscope.operators.balance import join_totals
+from tagscope.operators.balance import join_totals, number_copies, shuffle_partitions
 from tagscope.operators.ranking import first_rows, preview
 from tagscope.sources.workspace import materialize
 
 PAIR_KEY = ["user_id", "movie_id"]
 GOOD_RATING = 4.0
+# A key is spread over tasks from this many tags and pairs. Beyond the busiest keys, hashing spreads them well enough.
+BUSY_TAGS = 1_000
+BUSY_PAIRS = 1_000_000
+MAX_BUSY_KEYS = 10_000
 
 
 def is_good(minimum: float = GOOD_RATING) -> Column:
@@ -27,14 +31,63 @@ def with_lag(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("lag_seconds", time_diff("tagged_at", "rated_at"))
 
 
+def key_sizes(ratings: DataFrame, tags: DataFrame, min_tags: int) -> DataFrame:
+    """``n_tags`` and ``n_ratings`` of each user and movie with at least ``min_tags`` tags and any ratings."""
+    tag_counts = _tag_counts(tags, min_tags)
+    return join_totals(ratings.select(*PAIR_KEY), tag_counts, PAIR_KEY).groupBy(*tag_counts.columns).agg(
+        F.count("*").alias("n_ratings")
+    )
+
+
+def _tag_counts(tags: DataFrame, min_tags: int) -> DataFrame:
+    return tags.groupBy(*PAIR_KEY).agg(F.count("*").alias("n_tags")).where(F.col("n_tags") >= min_tags)
+
+
+def join_pairs(
+    ratings: DataFrame, tags: DataFrame, min_tags: int = BUSY_TAGS, min_pairs: int = BUSY_PAIRS
+) -> DataFrame:
+    """Join tags and ratings, spreading each busy key over as many tasks as its pairs call for.
+
+    Adaptive execution splits a key that is large on one side, but it cannot see that two modest sides
+    multiply. The pairs of such a key form a grid, which is cut into nearly square tiles. A row is
+    copied only along its own strip of tiles.
+    """
+    if _tag_counts(tags, min_tags).isEmpty():
+        return tags.join(ratings, PAIR_KEY)
+    pairs, tasks = F.col("n_tags").cast("double") * F.col("n_ratings"), shuffle_partitions(tags)
+    large = key_sizes(ratings, tags, min_tags).where(pairs >= min_pairs)
+    busy = large.orderBy(pairs.desc()).limit(MAX_BUSY_KEYS).toArrow()
+    if not busy.num_rows:
+        return tags.join(ratings, PAIR_KEY)
+    side = F.greatest(F.sqrt(pairs / tasks), F.lit(16))
+    strips = {f"_{own}_strips": F.least(F.ceil(F.col(f"n_{own}s") / side), F.lit(tasks)) for own in ("tag", "rating")}
+    grids = F.broadcast(tags.sparkSession.createDataFrame(busy).withColumns(strips).drop("n_tags", "n_ratings"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64(*rows.columns, "copy_no"), f"_{own}_strips")
+        tile = F.col("_tag") * F.col("_rating_strips") + F.col("_rating")
+        return (
+            number_copies(rows.join(grids, PAIR_KEY))
+            .withColumn(f"_{own}", strip)
+            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_strips") - 1)))
+            .select(*rows.columns, tile.alias("_tile"))
+            .withColumn("_task", F.pmod(F.hash(*PAIR_KEY) + F.col("_tile"), tasks).cast("int"))
+            .repartitionById(tasks, "_task")
+        )
+
+    spread = tiled(tags, "tag", "rating").join(tiled(ratings, "rating", "tag"), [*PAIR_KEY, "_tile", "_task"])
+    others = tags.join(grids, PAIR_KEY, "left_anti").join(ratings.join(grids, PAIR_KEY, "left_anti"), PAIR_KEY)
+    return others.unionByName(spread.drop("_tile", "_task"))
+
+
 def rating_tag_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """All pairs with their lag. Adaptive execution splits a hot key of either side."""
-    return with_lag(tags.join(ratings, PAIR_KEY))
+    """All pairs with their lag."""
+    return with_lag(join_pairs(ratings, tags))
 
 
 def labelled_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The pairs that a model can learn from: those with both a tag and a rating."""
-    return tags.join(ratings, PAIR_KEY).where(F.col("tag").isNotNull() & F.col("rating").isNotNull())
+    return join_pairs(ratings.where(F.col("rating").isNotNull()), tags.where(F.col("tag").isNotNull()))
 
 
 def with_partner(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -63,6 +116,11 @@ def _rating_totals() -> list[Column]:
     ]
 
 
+def rating_totals(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per user and movie, what its non-null ratings add to the totals of each of its tags."""
+    return ratings.where(F.col("rating").isNotNull()).groupBy(*PAIR_KEY, *by).agg(*_rating_totals())
+
+
 def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null tag row that has ratings, with totals over its labelled pairs.
 
@@ -71,8 +129,7 @@ def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> D
     """
     tags = tags.where(F.col("tag").isNotNull())
     # Most ratings have no tag, and dropping them is far cheaper than grouping them.
-    tagged = with_partner(ratings.where(F.col("rating").isNotNull()), tags)
-    return join_totals(tags, tagged.groupBy(*PAIR_KEY, *by).agg(*_rating_totals()), PAIR_KEY)
+    return join_totals(tags, rating_totals(ratings.join(tags, PAIR_KEY, "left_semi"), by), PAIR_KEY)
 
 
 def sum_pair_totals(rated: DataFrame, by: Sequence[Column | str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Positions within groups that may be far too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,29 +11,33 @@ from tagscope.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 
-def total_before(rows: DataFrame, by: Sequence[str], order: Order, weight: Column, name: str) -> DataFrame:
-    """Add the summed weight of the rows that come earlier in the group. The order must be total.
+def totals_before(rows: DataFrame, by: Sequence[str], order: Order, weights: Mapping[str, Column]) -> DataFrame:
+    """Add each named weight's sum over the rows that come earlier in the group. Ties fall in any order.
 
-    The rows are cut into ranges of similar size. Each range keeps its own running sum, and starts
-    from the total of the ranges before it.
+    The rows are cut into ranges of similar size. Each range keeps its own running sums, and starts
+    from the totals of the ranges before it.
     """
-    ranges = [*by, "_range"]
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
-    )
+    ranges, stored = [*by, "_range"], {name: f"_weight_{name}" for name in weights}
+    added = {"_range": F.spark_partition_id(), **{stored[name]: weight for name, weight in weights.items()}}
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumns(added))
 
-    def earlier(window) -> Column:
-        return F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_weight")
+    def earlier(window, prefix: str) -> list[Column]:
+        running = window.rowsBetween(Window.unboundedPreceding, 0)
+        return [(F.sum(own).over(running) - F.col(own)).alias(prefix + name) for name, own in stored.items()]
 
     starts = (
         ranged.groupBy(*ranges)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(*ranges, earlier(Window.partitionBy(*by).orderBy("_range")).alias("_start"))
-    )
-    within = ranged.withColumn("_within", earlier(Window.partitionBy(*ranges).orderBy(*order)))
-    return join_totals(within, starts, ranges).select(
-        *rows.columns, (F.col("_start") + F.col("_within")).alias(name)
+        .agg(*(F.sum(own).alias(own) for own in stored.values()))
+        .select(*ranges, *earlier(Window.partitionBy(*by).orderBy("_range"), "_start_"))
     )
+    within = ranged.select("*", *earlier(Window.partitionBy(*ranges).orderBy(*order), "_within_"))
+    totals = ((F.col(f"_start_{name}") + F.col(f"_within_{name}")).alias(name) for name in weights)
+    return join_totals(within, starts, ranges).select(*rows.columns, *totals)
+
+
+def total_before(rows: DataFrame, by: Sequence[str], order: Order, weight: Column, name: str) -> DataFrame:
+    """``totals_before`` for a single weight."""
+    return totals_before(rows, by, order, {name: weight})
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:

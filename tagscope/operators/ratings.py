@@ -1,32 +1,15 @@
-"""Statistics of ratings and tags per user, movie, tag and lag."""
+"""Statistics of ratings and tags per user, movie and tag."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.stats import zero_if_null
-from tagscope.functions.times import SECONDS_PER_DAY, utc_year
-from tagscope.operators.pairs import (
-    GOOD_RATING,
-    PAIR_KEY,
-    is_good,
-    rated_tags,
-    rating_tag_pairs,
-    sum_pair_totals,
-    with_partner,
-)
+from tagscope.functions.times import utc_year
+from tagscope.operators.pairs import GOOD_RATING, PAIR_KEY, is_good, rated_tags, sum_pair_totals
 from tagscope.operators.ranking import first_per_group
 
-# Each band of the lag between rating and tag, with the absolute seconds that it stays under.
-LAG_BANDS = {
-    "minute": 60,
-    "hour": 3_600,
-    "day": SECONDS_PER_DAY,
-    "month": 30 * SECONDS_PER_DAY,
-    "year": 365 * SECONDS_PER_DAY,
-}
-
 
 def per_user_and_movie(rows: DataFrame) -> DataFrame:
     """Each row twice, with its user and with its movie as ``entity_id``; ``is_user`` tells which.
@@ -97,32 +80,6 @@ def top_movies_by_year(ratings: DataFrame, limit: int = 10) -> DataFrame:
     return top.select("rating_year", "place", "movie_id", "fans")
 
 
-def lag_distribution(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Pairs by whether the tag came before or after the rating, and by how long.
-
-    Rows of the same second are counted before they meet, so copies never multiply.
-    """
-    rating_times = with_partner(ratings, tags).groupBy(*PAIR_KEY, "rated_at").agg(F.count("*").alias("ratings"))
-    tag_times = tags.groupBy(*PAIR_KEY, "tagged_at").agg(F.count("*").alias("tags"))
-    lag, copies = F.col("lag_seconds"), F.col("ratings") * F.col("tags")
-    direction = F.when(lag < 0, "before").when(lag == 0, "same").otherwise("after")
-    band = F.coalesce(*(F.when(F.abs(lag) < limit, name) for name, limit in LAG_BANDS.items()), F.lit("longer"))
-    bands = (
-        rating_tag_pairs(rating_times, tag_times)
-        .groupBy(direction.alias("direction"), band.alias("band"))
-        .agg(
-            F.sum(copies).alias("pairs"),
-            F.count_distinct("user_id").alias("users"),
-            F.sum(copies * lag.cast("double")).alias("lag_sum"),
-        )
-    )
-    # The window spans one row per direction and band, 13 at most.
-    all_pairs = F.sum("pairs").over(Window.partitionBy())
-    return bands.withColumns(
-        {"pair_share": F.col("pairs") / all_pairs, "avg_lag": F.col("lag_sum") / F.col("pairs")}
-    ).drop("lag_sum")
-
-
 def tag_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The ratings that go with each lower-cased tag, averaged over pairs and over users."""
     texts = tags.select(*PAIR_KEY, "tag").where(F.trim("tag") != "")

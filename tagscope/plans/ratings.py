@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.jobs import ratings_report as report_job
-from tagscope.operators import pairs, quality, ratings, report, scheduler_logs, sketches
+from tagscope.operators import lags, pairs, quality, ratings, report, scheduler_logs, sketches
 from tagscope.sources.models import load_tag_model
 from tagscope.sources.tables import ratings_and_tags, read_table, replace_table
 from tagscope.sources.text_files import read_numbered_lines
@@ -97,7 +97,7 @@ def top_movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before or after rating a movie people tag it."""
-    return ratings.lag_distribution(*ratings_and_tags(spark, data_dir))
+    return lags.lag_distribution(*ratings_and_tags(spark, data_dir))
 
 
 def tag_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,4 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tails of the time from rating to tag, per year and overall."""
-    return sketches.lag_quantiles(pairs.rating_tag_pairs(*ratings_and_tags(spark, data_dir)))
+    return lags.lag_quantiles(*ratings_and_tags(spark, data_dir))

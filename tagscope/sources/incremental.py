@@ -4,23 +4,26 @@ Each write goes to a folder of its own and counts only once Spark has marked it
 stopped write leaves the earlier table readable, a write repeated under the same number doubles
 nothing, and a change costs as much as the changed rows, not as much as the table.
 
-A folder named ``<last>-<count>`` stands for ``count`` writes up to number ``last``. Folders that a
-wider one has superseded are left in place for readers that still use them.
+A folder named ``<last>-<count>`` stands for ``count`` writes up to number ``last``. A folder that a
+wider one has superseded stays for a while, for readers that still use it. Then the writer that made
+it removes it. What earlier runs left is never removed, only listed by ``superseded_folders``.
 """
 
 import re
+import time
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagscope.sources import storage
-from tagscope.sources.workspace import materialize
+from tagscope.sources.workspace import materialize, release
 
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS = 32
+RETENTION_SECONDS = 3_600
 _FOLDER_NAME = re.compile(r"(\d{12})-(\d+)")
 
 
@@ -32,25 +35,44 @@ class _Folder(NamedTuple):
     def first(self) -> int:
         return self.last - self.writes + 1
 
+    def covers(self, other: "_Folder") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
 
 class IncrementalTable:
     """A table that holds the rows of all its writes. There is one writer at a time.
 
     ``merge`` folds rows from different writes, for instance by adding counts per word. Each write
-    must already be in merged form. Without ``merge`` the table is append-only.
+    must already be in merged form. Without ``merge`` the table is append-only. If the ``keys`` that
+    it groups by are named, a large first folder is merged only where later writes touch it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = list(keys)
+        self.retention_seconds = RETENTION_SECONDS
         self._merge = merge
+        # The folders that this writer made, each with the time since which it is superseded.
+        self._made: dict[_Folder, float | None] = {}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         folders = self._live_folders()
         return self._combine(folders) if len(folders) > 1 else self._scan(folders)
 
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """What each write holds, unmerged, for the keys of some rows. If those are few, nothing is shuffled."""
+        return self._scan(self._live_folders()).join(wanted.select(*self.keys), self.keys, "left_semi")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader will use."""
+        live = self._live_folders()
+        return [self._path_of(old) for old in self._folders() if any(folder.covers(old) for folder in live)]
+
     def next_number(self) -> int:
         folders = self._live_folders()
         return folders[-1].last + 1 if folders else 0
@@ -64,6 +86,13 @@ class IncrementalTable:
         self.compact()
         return True
 
+    def append_any(self, rows: DataFrame) -> None:
+        """Add the rows, but make no write if there are none."""
+        stored = materialize(rows)
+        if not stored.isEmpty():
+            self.append(stored)
+        release(stored)
+
     def write(self, rows: DataFrame, number: int) -> None:
         """Make the write of this number, in place of an earlier attempt at it."""
         self._store(rows, _Folder(number, 1))
@@ -82,14 +111,26 @@ class IncrementalTable:
         folders = self._live_folders()
         if len(folders) <= max_folders:
             return
-        sizes = [storage.folder_size(self.spark, self._path_of(folder))["bytes"] for folder in folders]
+        sizes = self._sizes(folders)
         while len(folders) > 2 and sizes[0] > sum(sizes[1:]):
             del folders[0], sizes[0]
         self._store(self._combine(folders), _Folder(folders[-1].last, folders[-1].last - folders[0].first + 1))
 
+    def _sizes(self, folders: Sequence[_Folder]) -> list[int]:
+        return [storage.folder_size(self.spark, self._path_of(folder))["bytes"] for folder in folders]
+
+    def _same_key(self, base: DataFrame, deltas: DataFrame) -> list[Column]:
+        return [base[key].eqNullSafe(deltas[key]) for key in self.keys]
+
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
-        rows = self._scan(folders)
-        return self._merge(rows) if self._merge else rows
+        if not self._merge:
+            return self._scan(folders)
+        # Later folders of a like size touch most keys anyway.
+        if not self.keys or (sizes := self._sizes(folders))[0] < 4 * sum(sizes[1:]):
+            return self._merge(self._scan(folders))
+        base, deltas = self._scan(folders[:1]), self._scan(folders[1:])
+        untouched, touched = (base.join(deltas, self._same_key(base, deltas), how) for how in ("anti", "semi"))
+        return untouched.unionByName(self._merge(touched.union(deltas)))
 
     def _path_of(self, folder: _Folder) -> str:
         return f"{self.path}/{folder.last:012d}-{folder.writes}"
@@ -100,12 +141,24 @@ class IncrementalTable:
     def _store(self, rows: DataFrame, folder: _Folder) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._path_of(folder))
+        now = time.monotonic()
+        self._made[folder] = None
+        for own, since in list(self._made.items()):
+            if since is None and folder.covers(own):
+                since = self._made[own] = now
+            if since is not None and now - since >= self.retention_seconds:
+                file_system, location = storage.locate(self.spark, self._path_of(own))
+                file_system.delete(location, True)
+                del self._made[own]
+
+    def _folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, storage.child_names(self.spark, self.path)))
+        return sorted(_Folder(*map(int, name.groups())) for name in names)
 
     def _live_folders(self) -> list[_Folder]:
         """The complete folders that no other supersedes, oldest first."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, storage.child_names(self.spark, self.path)))
         live: list[_Folder] = []
-        for folder in sorted((_Folder(*map(int, name.groups())) for name in names), reverse=True):
+        for folder in reversed(self._folders()):
             is_superseded = live and folder.last >= live[-1].first
             if not is_superseded and storage.exists(self.spark, f"{self._path_of(folder)}/_SUCCESS"):
                 live.append(folder)
@@ -116,14 +169,12 @@ class UpsertTable(IncrementalTable):
     """A table in which the row, or the few rows, of a key are those of the last write that had the key."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        super().__init__(spark, path, schema, keys=keys)
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         """Lay the later folders over the first, which is not shuffled as long as they are small."""
         base, deltas = self._scan(folders[:1]), self._scan(folders[1:])
-        same_key = [base[key].eqNullSafe(deltas[key]) for key in self.keys]
-        untouched = base.join(deltas, same_key, "left_anti")
+        untouched = base.join(deltas, self._same_key(base, deltas), "left_anti")
         return untouched.unionByName(self._latest(deltas) if len(folders) > 2 else deltas)
 
     def _latest(self, deltas: DataFrame) -> DataFrame:

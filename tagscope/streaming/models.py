@@ -1,15 +1,18 @@
 """Scoring and retraining of the tag-to-rating model while tags arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagscope.operators.pairs import labelled_texts
+from tagscope.operators.pairs import PAIR_KEY, rating_totals, sum_pair_totals
 from tagscope.operators.ridge import DEFAULT_PENALTY, MOMENT_CELLS, Moments, moment_cells, sum_cells
 from tagscope.operators.scoring import RatingModel
 from tagscope.operators.vocabulary import Vocabulary
 from tagscope.sources import models, storage, tables
 from tagscope.sources.incremental import IncrementalTable
+from tagscope.sources.workspace import materialize, release
 from tagscope.streaming.job import StreamJob
 
 
@@ -39,7 +42,8 @@ class ModelRefreshStream(StreamJob):
     """Keeps the model at its exact optimum over all tags so far, without rereading any of them.
 
     Each batch stores the moments of its own pairs under its id. The model is solved from their
-    sum and saved to a folder of its own, so that readers always find a complete one.
+    sum and saved to a folder of its own, so that readers always find a complete one. The ratings are
+    summed per user and movie once; a batch only looks its keys up in those totals.
     """
 
     input_schemas = (tables.TAGS,)
@@ -62,13 +66,17 @@ class ModelRefreshStream(StreamJob):
     def sink(self, tags: DataFrame) -> DataStreamWriter:
         return tags.writeStream.foreachBatch(self._learn)
 
+    @cached_property
+    def _rating_totals(self) -> DataFrame:
+        return tables.replace_table(rating_totals(self.ratings), f"{self.folder}/rating_totals")
+
     def _learn(self, tags: DataFrame, batch_id: int) -> None:
-        texts = labelled_texts(self.ratings, tags).persist()
-        try:
-            self.texts.append(texts.select("tag", "pairs"), batch_id)
-            self.moments.append(moment_cells(texts, self.vocabulary), batch_id)
-        finally:
-            texts.unpersist()
+        # Once stored, the batch has a known size, so a small one is broadcast and the totals are not shuffled.
+        arrived = materialize(tags.select(*PAIR_KEY, "tag").dropna(subset="tag"))
+        texts = materialize(sum_pair_totals(self._rating_totals.join(arrived, PAIR_KEY), ["tag"]))
+        self.texts.append(texts.select("tag", "pairs"), batch_id)
+        self.moments.append(moment_cells(texts, self.vocabulary), batch_id)
+        release(arrived, texts)
         models.save_model(self.spark, self._solve(), f"{self.folder}/models/{batch_id:012d}")
 
     def _solve(self) -> RatingModel:

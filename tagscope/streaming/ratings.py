@@ -1,43 +1,77 @@
 """Streaming jobs over arriving ratings and tags."""
 
-import json
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from tagscope.functions.stats import total
 from tagscope.functions.times import utc_date
-from tagscope.operators.pairs import PAIR_KEY, is_good, with_lag
-from tagscope.operators.ratings import current_ratings, merge_current_ratings
-from tagscope.operators.report import entity_totals, rating_figures
-from tagscope.sources import storage, tables
+from tagscope.operators.pairs import PAIR_KEY, is_good, join_pairs, with_lag
+from tagscope.operators.ratings import current_ratings, merge_current_ratings, of_users, per_user_and_movie
+from tagscope.sources import tables
 from tagscope.sources.incremental import IncrementalTable, UpsertTable
-from tagscope.streaming.job import StreamJob, store_batch, upsert_changes
-from tagscope.streaming.salting import find_hot_keys, salted_join
+from tagscope.sources.workspace import materialize, release
+from tagscope.streaming.job import StreamJob, upsert_changes
+
+_ENTITY = ["is_user", "entity_id"]
+# A batch holds far fewer pairs than a table, so a key counts as busy much sooner.
+BUSY_PAIRS_IN_BATCH = 500
+
+
+def _sum_entities(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_ENTITY).agg(*(F.sum(name).alias(name) for name in ("rows", "good", "rated", "rating_sum")))
+
+
+def _sum_figures(figures: DataFrame) -> DataFrame:
+    return figures.agg(*(total(name).alias(name) for name in figures.columns))
+
+
+def _shares_of_figures(entities: DataFrame, sign: int) -> DataFrame:
+    """What each user and movie adds to the report's sums or, with the sign -1, takes back."""
+    mean, is_user = of_users(F.try_divide("rating_sum", "rated")), F.col("is_user").cast("long")
+    shares = {
+        "ratings_count": of_users("rows"),
+        "films_unique": 1 - is_user,
+        "users_unique": is_user,
+        "good_rating": of_users("good"),
+        "means": mean.isNotNull().cast("long"),
+        "mean_sum": mean,
+    }
+    return entities.select(*((sign * share).alias(name) for name, share in shares.items()))
 
 
 class RatingsReportStream(StreamJob):
-    """Keeps totals per user and per movie, and publishes the report's rating figures after each batch."""
+    """Keeps totals per user and per movie, and publishes the report's rating figures after each batch.
+
+    The figures move by the difference that the batch makes to its own users and movies. No others are regrouped.
+    """
 
     input_schemas = (tables.RATINGS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        totals = "is_user boolean, entity_id long, rows long, good long, mean double"
-        figures = "ratings_count long, films_unique long, users_unique long, good_rating long, avg_rating double"
-        self.totals = UpsertTable(spark, f"{folder}/totals", totals, ["is_user", "entity_id"])
-        self.figures = IncrementalTable(spark, f"{folder}/figures", figures)
+        totals = "is_user boolean, entity_id long, rows long, good long, rated long, rating_sum double"
+        sums = "ratings_count long, films_unique long, users_unique long, good_rating long, means long, mean_sum double"
+        self.totals = IncrementalTable(spark, f"{folder}/totals", totals, _sum_entities, _ENTITY)
+        self.figures = IncrementalTable(spark, f"{folder}/figures", sums, _sum_figures)
 
     def sink(self, ratings: DataFrame) -> DataStreamWriter:
-        return entity_totals(ratings).writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def _publish(self, changed_totals: DataFrame, batch_id: int) -> None:
-        store_batch(self.totals, changed_totals, batch_id)
-        self.figures.replace(rating_figures(self.totals.read()))
+        return ratings.writeStream.foreachBatch(self._publish)
+
+    def _publish(self, ratings: DataFrame, batch_id: int) -> None:
+        counts = {"rows": F.lit(1), "good": is_good().cast("long"), "rated": F.isnotnull("rating").cast("long")}
+        single = per_user_and_movie(ratings).withColumns(counts).withColumnRenamed("rating", "rating_sum")
+        arrived = materialize(_sum_entities(single))
+        before = _sum_entities(self.totals.rows_of(arrived))
+        changes = _shares_of_figures(_sum_entities(before.union(arrived)), 1).union(_shares_of_figures(before, -1))
+        # The totals come last, so that a batch that is run again still finds them as they were before it.
+        self.figures.append(_sum_figures(changes), batch_id)
+        self.totals.append(arrived, batch_id)
+        release(arrived)
 
     def result(self) -> DataFrame:
-        return self.figures.read() if self.figures.next_number() else rating_figures(self.totals.read())
+        figures = _sum_figures(self.figures.read()).withColumn("avg_rating", F.try_divide("mean_sum", "means"))
+        return figures.drop("means", "mean_sum")
 
 
 class DailyRatingsStream(StreamJob):
@@ -74,7 +108,7 @@ class CurrentRatingsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{tables.RATINGS}, first_rated_at long"
-        self.current = IncrementalTable(spark, f"{folder}/current", schema, merge_current_ratings)
+        self.current = IncrementalTable(spark, f"{folder}/current", schema, merge_current_ratings, PAIR_KEY)
 
     def sink(self, ratings: DataFrame) -> DataStreamWriter:
         return ratings.writeStream.foreachBatch(self._upsert)
@@ -87,7 +121,11 @@ class CurrentRatingsStream(StreamJob):
 
 
 class TagLagStream(StreamJob):
-    """Matches ratings with tags, whichever comes first and however far apart, and stores each pair once."""
+    """Matches ratings with tags, whichever comes first and however far apart, and stores each pair once.
+
+    A join of two streams ties every key to one partition for good. Here each batch is joined with the
+    stored rows of its own keys, so a key is spread over tasks whenever it turns hot.
+    """
 
     input_schemas = (tables.RATINGS, tables.TAGS)
 
@@ -95,22 +133,28 @@ class TagLagStream(StreamJob):
         super().__init__(spark, folder)
         schema = f"{tables.TAGS}, rating double, rated_at long, lag_seconds long"
         self.pairs = IncrementalTable(spark, f"{folder}/pairs", schema)
-        self._hot_keys_path = f"{folder}/hot_keys.json"
-
-    def start(self, *inboxes: str, **options) -> StreamingQuery:
-        """The first start picks the hot keys from the files already there. The state's layout then fixes them."""
-        if not storage.exists(self.spark, self._hot_keys_path):
-            hot_keys = [
-                find_hot_keys(self.spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True), PAIR_KEY)
-                for inbox, schema in zip(inboxes, self.input_schemas, strict=True)
-            ]
-            storage.write_small_file(self.spark, self._hot_keys_path, json.dumps(hot_keys))
-        return super().start(*inboxes, **options)
+        either = f"{tables.RATINGS}, is_tag boolean, tag string, tagged_at long"
+        self._seen = IncrementalTable(spark, f"{folder}/seen", either, keys=PAIR_KEY)
 
     def sink(self, ratings: DataFrame, tags: DataFrame) -> DataStreamWriter:
-        hot_in_ratings, hot_in_tags = json.loads(storage.read_small_file(self.spark, self._hot_keys_path))
-        pairs = with_lag(salted_join(tags, ratings, PAIR_KEY, hot_in_tags, hot_in_ratings))
-        return pairs.writeStream.foreachBatch(partial(store_batch, self.pairs))
+        both = ratings.withColumn("is_tag", F.lit(False)).unionByName(tags.withColumn("is_tag", F.lit(True)), True)
+        return both.writeStream.foreachBatch(self._match)
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        arrived, is_new, is_tag = materialize(batch), F.col("is_new"), F.col("is_tag")
+        earlier = self._seen.rows_of(arrived).withColumn("is_new", F.lit(False))
+        rows = materialize(earlier.unionByName(arrived.withColumn("is_new", F.lit(True))))
+
+        def pairs(of_ratings: DataFrame, of_tags: DataFrame) -> DataFrame:
+            ratings = of_ratings.where(~is_tag).select(*PAIR_KEY, "rating", "rated_at")
+            tags = of_tags.where(is_tag).select(*PAIR_KEY, "tag", "tagged_at")
+            return with_lag(join_pairs(ratings, tags, min_tags=1, min_pairs=BUSY_PAIRS_IN_BATCH))
+
+        new, old = rows.where(is_new), rows.where(~is_new)
+        self.pairs.append(pairs(rows, new).union(pairs(new, old)), batch_id)
+        # The rows come last, so that a batch that is run again does not meet itself among the earlier ones.
+        self._seen.append(arrived, batch_id)
+        release(arrived, rows)
 
     def result(self) -> DataFrame:
         """Per user: the pairs, those in which the tag came first, and their mean signed lag."""

@@ -85,6 +85,17 @@ def executed_plan(result) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(result) -> int:
+    """What a DataFrame that has been run without adaptive execution wrote to its shuffles."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        further = sum(below(children.apply(child)) for child in range(children.size()))
+        return further + (own.get().value() if own.isDefined() else 0)
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def part_files(folder) -> list[Path]:
     """The data files under a folder, in name order."""
     return sorted(Path(folder).rglob("part-*"))

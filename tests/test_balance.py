@@ -1,11 +1,12 @@
 """The building blocks for hot keys and for positions in large groups."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import balance, ranking
-from tagscope.operators.pairs import first_pairs, labelled_texts
-from tagscope.operators.ratings import lag_distribution
+from tagscope.operators import balance, lags, ranking
+from tagscope.operators.lags import lag_distribution, lag_quantiles
+from tagscope.operators.pairs import first_pairs, labelled_texts, rating_tag_pairs
 from tagscope.operators.report import pair_figures
 from tagscope.sources.tables import small_table
 from tests.support import assert_rows, executed_plan, settings, tuples
@@ -48,6 +49,52 @@ def test_figures_about_ten_billion_pairs_are_found_without_forming_them(spark):
     assert_rows(lag_distribution(copies, tags).select("band", "pairs"), [("longer", 10**10)])
 
 
+def _times(spark, count: int, time: str, user: str = "1L"):
+    return spark.range(0, count, 1, 2).selectExpr(f"{user} AS user_id", "1L AS movie_id", time)
+
+
+def test_lags_of_ten_billion_pairs_of_distinct_times(spark):
+    size = 100_000
+    ratings, tags = _times(spark, size, "id AS rated_at"), _times(spark, size, "id AS tagged_at")
+    lag = np.arange(1 - size, size)
+    pairs = size - abs(lag)
+    expected = [("same", "minute", size, 1, 1 / size, 0.0)]
+    for band, least, limit in (("minute", 1, 60), ("hour", 60, 3_600), ("day", 3_600, 86_400), ("month", 86_400, size)):
+        inside = (lag >= least) & (lag < limit)
+        count, mean = int(pairs[inside].sum()), float(np.average(lag[inside], weights=pairs[inside]))
+        for side, sign in (("before", -1), ("after", 1)):
+            expected.append((side, band, count, 1, count / size**2, sign * mean))
+    assert_rows(lag_distribution(ratings, tags), expected)
+
+    quantiles = tuples(lag_quantiles(ratings, tags))
+    assert len(quantiles) == 14
+    for _, point, count, value in quantiles:
+        assert count == size**2
+        assert pairs[lag < value].sum() / count - 0.001 <= point / 100 <= pairs[lag <= value].sum() / count + 0.001
+
+
+def test_dense_keys_give_the_bands_that_their_pairs_would(spark, monkeypatch):
+    limits = (0, *lags.LAG_BANDS.values())
+    edges = ", ".join(str(sign * limit + step) for limit in limits for sign in (1, -1) for step in (-1, 0))
+    ratings = _times(spark, 150, "id % 2 - 1 AS rated_at", user="id div 70")
+    tags = _times(spark, 200, f"bigint(array({edges})[id % 24]) AS tagged_at", user="id div 90")
+    swept = tuples(lag_distribution(ratings, tags))
+    monkeypatch.setattr(lags, "DENSE_ROWS", 1_000)
+    assert len(swept) == 13
+    assert_rows(lag_distribution(ratings, tags), swept)
+
+
+def test_a_key_is_spread_by_the_number_of_its_pairs(spark):
+    ratings = _times(spark, 1_203, "0L AS rated_at", user="id div 1200")
+    tags = _times(spark, 1_502, "id AS tagged_at", user="id div 1500")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = rating_tag_pairs(ratings, tags)
+        by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("lag_seconds"))
+        _, counts, lag_sums = zip(*tuples(by_task))
+    assert (sum(counts), sum(lag_sums)) == (1_200 * 1_500 + 6, 1_200 * sum(range(1_500)) + 3 * 3_001)
+    assert max(counts) < sum(counts) / 6
+
+
 def test_only_rows_within_the_limit_are_broadcast(spark):
     with settings(spark, AS_IF_LARGE):
         for limit, is_broadcast in ((10, True), (9, False)):

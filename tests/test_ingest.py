@@ -31,7 +31,7 @@ def test_the_missing_value_tokens_are_a_parameter(spark, tmp_path):
 def test_current_ratings_ignore_the_order_and_repetition_of_deliveries(spark, tmp_path):
     deliveries = [
         _delivery(spark, "d1/ratings.csv", "1,1,2.0,300", "1,2,5.0,50", "2,1,1.0,10"),
-        _delivery(spark, "d2/ratings.csv", "1,1,5.0,200", "1,2,3.0,100", "2,1,1.0,10"),
+        _delivery(spark, "d2/ratings.csv", "1,1,5.0,200", "1,2,3.0,100", "2,1,4.0,9"),
     ]
     for attempt, order in enumerate(itertools.permutations(deliveries)):
         current = ingest.CurrentRatings(spark, f"{tmp_path}/{attempt}")
@@ -48,3 +48,4 @@ def test_tags_that_are_sent_again_are_not_doubled(spark, tmp_path):
     for _ in range(2):
         stored.merge(_delivery(spark, "d1/tags.csv", "1,1,dark,5", "1,1,Dark,5", '1,1,"Dark",5'))
         assert_rows(stored.table.read(), [(1, 1, "dark", 5, "stored"), (1, 1, "Dark", 5, "delivered")])
+        assert stored.table.next_number() == 2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagscope.sources import storage, workspace
 from tagscope.sources.incremental import IncrementalTable, UpsertTable, load_new_files
 from tagscope.sources.tables import FILE_LINES, replace_table, small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings, shuffled_bytes
 
 SCHEMA = "key string, value long"
 
@@ -91,6 +91,32 @@ def test_compacting_small_changes_does_not_rewrite_a_large_table(spark, tmp_path
     assert_rows(table.read().where("value > 0 OR key = '7'"), [("7", 3), ("new1", 1), ("new2", 2), ("new3", 3)])
 
 
+def test_a_writer_removes_its_own_superseded_folders_once_their_time_is_up(spark, tmp_path):
+    rows = small_table(spark, [("a", 1)], SCHEMA)
+    IncrementalTable(spark, str(tmp_path), SCHEMA).replace(rows)
+    table = IncrementalTable(spark, str(tmp_path), SCHEMA)
+    table.replace(rows)
+    table.replace(rows)
+    of_earlier_run, _ = table.superseded_folders()
+    table.retention_seconds = 0
+    table.replace(rows)
+    assert table.superseded_folders() == [of_earlier_run]
+    assert_rows(table.read(), [("a", 1)])
+
+
+def test_small_writes_are_merged_without_shuffling_a_large_table(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = IncrementalTable(spark, str(tmp_path), SCHEMA, add_up, ["key"])
+    table.append(spark.range(50_000).selectExpr("string(id) AS key", "1L AS value"))
+    table.append(small_table(spark, [("7", 2), (None, 5)], SCHEMA))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        changed = table.read().where("value > 1")
+        assert_rows(changed, [("7", 3), (None, 5)])
+    assert shuffled_bytes(changed) < 2_000
+
+
 def test_a_write_repeated_under_its_number_doubles_nothing(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), SCHEMA)
     for number in (0, 0, 1, 1):
