@@ -11,6 +11,7 @@ from tagscope.operators.scoring import rmse
 from tagscope.operators.sgd import SgdSettings, fit_sgd
 from tagscope.operators.split import train_test_split
 from tagscope.operators.tfidf import MAX_FEATURES, fit_vocabulary
+from tagscope.operators.vocabulary import MAX_TERMS
 from tagscope.sources.csv_files import RATINGS_CSV, TAGS_CSV, read_dataset
 from tagscope.sources.models import load_model, save_model
 from tagscope.sources.workspace import materialize
@@ -27,6 +28,8 @@ def run(
     seed: int = 42,
     max_features: int = MAX_FEATURES,
     penalty: float = DEFAULT_PENALTY,
+    max_terms: int = MAX_TERMS,
+    shards: int = SgdSettings.shards,
 ) -> DataFrame:
     """Fit vocabulary, idf and weights on the training pairs alone, and save the model.
 
@@ -41,15 +44,15 @@ def run(
     training, held_out = (pairs.where(F.col("split_name") == name) for name in ("train", "test"))
 
     texts = materialize(texts_of_pairs(training))
-    vocabulary = fit_vocabulary(texts, "tag", "pairs", max_features)
+    vocabulary = fit_vocabulary(texts, "tag", "pairs", max_features, max_terms=max_terms)
     if solver == "ridge":
         model = fit_ridge(texts, vocabulary, penalty)
     else:
         progress_path = f"{model_path.rstrip('/')}.progress.json"
-        model = fit_sgd(texts, vocabulary, SgdSettings(penalty=penalty, seed=seed), progress_path).model
+        model = fit_sgd(texts, vocabulary, SgdSettings(penalty, shards=shards, seed=seed), progress_path).model
     save_model(spark, model, model_path)
 
-    prediction = load_model(spark, model_path).predict("tag").alias("prediction")
+    prediction = load_model(spark, model_path, max_terms).predict("tag").alias("prediction")
     scored = materialize(held_out.select(*PAIR_KEY, "tag", "rating", prediction))
     return scored.withColumns(
         {"train_rows": texts.agg(total("pairs")).scalar(), "holdout_rmse": scored.agg(rmse()).scalar()}

@@ -12,7 +12,7 @@ from tagscope.operators import scheduler_logs
 from tagscope.operators.balance import join_totals
 from tagscope.operators.pairs import PAIR_KEY, is_good
 from tagscope.operators.ratings import of_users, per_user_and_movie
-from tagscope.operators.scoring import RatingModel
+from tagscope.operators.scoring import Scorer
 
 # The job group under which applications count the two input tables.
 COUNTING_JOB_GROUP = "count_ratings_tags"
@@ -53,7 +53,7 @@ def rating_figures(entities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def pair_figures(
-    ratings: DataFrame, tags: DataFrame, model: RatingModel | None = None, by: Sequence[str] = ()
+    ratings: DataFrame, tags: DataFrame, model: Scorer | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """``pairs``, their mean signed lag ``time_difference`` and, given a model, its error on them.
 
@@ -66,7 +66,7 @@ def pair_figures(
     lag = F.sum(F.col("tag_seconds") - F.col("tags") * F.col("rated_at").cast(_EXACT_SECONDS))
     figures = [total("tags").alias("pairs"), (lag.cast("double") / F.sum("tags")).alias("time_difference")]
     if model:
-        tags = tags.withColumn("prediction", model.predict(F.nullif("tag", F.lit(""))))
+        tags = model.score(tags.withColumn("tag", F.nullif("tag", F.lit(""))), "tag")
         tag_sums += [
             F.count(prediction).alias("predictions"),
             F.sum(prediction).alias("sum"),
@@ -88,7 +88,7 @@ def row_counts(ratings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def ratings_report(
-    ratings: DataFrame, tags: DataFrame, model: RatingModel | None = None, job_stages: DataFrame | None = None
+    ratings: DataFrame, tags: DataFrame, model: Scorer | None = None, job_stages: DataFrame | None = None
 ) -> DataFrame:
     """All figures in one row. The error and the stage counts appear when their inputs are given."""
     parts = [

@@ -1,12 +1,12 @@
 """Exact ridge regression of ratings on tag features, from one distributed pass.
 
 Each labelled pair is a vector ``z = (features, 1, rating)``. The sum of ``z z'`` over the pairs, the
-*moments*, determines both the best model and any model's squared error. Its size depends on the
-vocabulary alone, and moments of separate data add up. So folds, years and stream batches are
+*moments*, determines both the best model and any model's squared error. Its size is bounded by the
+vocabulary, and moments of separate data add up. So folds, years and stream batches are
 each summed once by Spark, and the models for their combinations need no further pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +19,11 @@ from tagscope.functions.times import utc_year
 from tagscope.operators.balance import shuffle_partitions
 from tagscope.operators.pairs import labelled_texts, rated_tags, sum_pair_totals
 from tagscope.operators.scoring import RatingModel
-from tagscope.operators.vocabulary import Vocabulary, VocabularyTooLarge
+from tagscope.operators.vocabulary import Vocabulary
 from tagscope.sources.tables import arrow_schema, arrow_table
 from tagscope.sources.workspace import materialize
 
 DEFAULT_PENALTY = 1e-4
-# The moments of this many terms take 134 MB as a dense matrix.
-MAX_EXACT_TERMS = 4_096
 MOMENT_CELLS = "i int, j int, moment double"
 
 
@@ -34,8 +32,6 @@ def moment_cells(texts: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = (
 
     A text adds to the cells of its own known terms, and each task sums its cells before the shuffle.
     """
-    if vocabulary.size > MAX_EXACT_TERMS:
-        raise VocabularyTooLarge(f"the exact solver takes {MAX_EXACT_TERMS} terms; use gradient descent")
     one, rating = vocabulary.size, vocabulary.size + 1
     mean_rating = F.col("rating_sum") / F.col("pairs")
     vectors = texts.withColumn("features", vocabulary.features("tag")).withColumns(
@@ -61,40 +57,73 @@ def sum_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The moments as a symmetric matrix. Its last two rows belong to the constant and the rating."""
+    """The moments as a sparse symmetric matrix, by rows. Its last two belong to the constant and the rating."""
 
     vocabulary: Vocabulary
-    matrix: np.ndarray
+    diagonal: np.ndarray
+    row_starts: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
     @classmethod
     def from_cells(cls, cells: pa.Table, vocabulary: Vocabulary) -> "Moments":
-        matrix = np.zeros((vocabulary.size + 2, vocabulary.size + 2))
-        i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
-        matrix[i, j] = matrix[j, i] = cells["moment"].to_numpy()
-        return cls(vocabulary, matrix)
+        i, j, moment = (cells[name].to_numpy() for name in ("i", "j", "moment"))
+        every, off = np.arange(vocabulary.size + 2), i != j
+        diagonal = np.zeros(len(every))
+        diagonal[i[~off]] = moment[~off]
+        rows, columns = np.concatenate([every, i[off], j[off]]), np.concatenate([every, j[off], i[off]])
+        order = np.argsort(rows * len(every) + columns)
+        values = np.concatenate([diagonal, moment[off], moment[off]])
+        return cls(vocabulary, diagonal, np.searchsorted(rows[order], every), columns[order], values[order])
+
+    def _times(self, vector: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.values * vector[self.columns], self.row_starts)
+
+    def _with_rating(self) -> np.ndarray:
+        """The sum of the rating times each feature, and last of the rating itself."""
+        return self._times(np.append(np.zeros(self.vocabulary.size + 1), 1.0))[:-1]
 
     @property
     def pairs(self) -> int:
-        return round(self.matrix[-2, -2])
+        return round(self.diagonal[-2])
 
     def mean_model(self) -> RatingModel:
         """The model that always predicts the mean rating, or 0 if there are no pairs."""
-        mean = self.matrix[-2, -1] / max(self.pairs, 1)
+        mean = self._with_rating()[-1] / max(self.pairs, 1)
         return RatingModel(self.vocabulary, np.zeros(self.vocabulary.size), float(mean))
 
     def fit(self, penalty: float = DEFAULT_PENALTY) -> RatingModel:
         """The model with the least mean squared error plus ``penalty`` times its squared coefficients."""
-        if not self.pairs:
-            return self.mean_model()
-        system = self.matrix[:-1, :-1].copy(order="F")
-        system[np.diag_indices(self.vocabulary.size)] += penalty * self.pairs
-        solution = np.linalg.solve(system, self.matrix[-1, :-1])
+        shrinkage = np.append(np.full(self.vocabulary.size, penalty * self.pairs), 0.0)
+        solution = _conjugate_gradients(
+            lambda weights: self._times(np.append(weights, 0.0))[:-1] + shrinkage * weights,
+            self.diagonal[:-1] + shrinkage,
+            self._with_rating(),
+        )
         return RatingModel(self.vocabulary, solution[:-1], float(solution[-1]))
 
     def squared_error(self, model: RatingModel) -> float:
         """The model's summed squared error on these pairs."""
         residual = np.append(model.coef, [model.intercept, -1.0])
-        return max(float(residual @ self.matrix @ residual), 0.0)
+        return max(float(residual @ self._times(residual)), 0.0)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray, tolerance: float = 1e-14
+) -> np.ndarray:
+    """Solve a symmetric positive system to the precision of doubles, preconditioned by its diagonal."""
+    scale = 1 / np.where(diagonal > 0, diagonal, 1)
+    solution, residual, direction = np.zeros(len(target)), target, scale * target
+    norm = first_norm = residual @ direction
+    for _ in range(100 * len(target)):
+        if norm <= tolerance**2 * first_norm:
+            return solution
+        image = times(direction)
+        step = norm / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        last_norm, norm = norm, residual @ (scale * residual)
+        direction = scale * residual + norm / last_norm * direction
+    raise ArithmeticError("the normal equations did not settle; use a larger penalty")
 
 
 def collect_moments(texts: DataFrame, vocabulary: Vocabulary) -> Moments:

@@ -13,7 +13,7 @@ from tagscope.functions.text import TOKEN_PATTERN, tokens
 from tagscope.functions.times import year_label
 from tagscope.operators.balance import join_totals
 from tagscope.operators.tfidf import term_counts
-from tagscope.operators.vocabulary import Vocabulary, collect_terms
+from tagscope.operators.vocabulary import MAX_TERMS, Vocabulary, collect_terms
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,9 +25,11 @@ class RatingModel:
     intercept: float
 
     @classmethod
-    def from_table(cls, table: DataFrame, intercept: float, max_words: int = 2) -> "RatingModel":
+    def from_table(
+        cls, table: DataFrame, intercept: float, max_words: int = 2, max_terms: int = MAX_TERMS
+    ) -> "RatingModel":
         """From a table of ``term``, ``idf`` and ``coef``."""
-        terms = collect_terms(table.select("term", "idf", "coef"))
+        terms = collect_terms(table.select("term", "idf", "coef"), max_terms)
         return cls(Vocabulary.from_arrow(terms, max_words), terms["coef"].to_numpy(), intercept)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -40,6 +42,10 @@ class RatingModel:
         """
         return self._token_scorer()(tokens(text))
 
+    def score(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``prediction`` for a text column."""
+        return rows.withColumn("prediction", self.predict(text))
+
     def register(self, spark: SparkSession, name: str = "predict_rating") -> None:
         """Make ``predict`` available in this session's SQL, as ``name(text)``."""
         if not name.isidentifier():
@@ -61,6 +67,22 @@ class RatingModel:
         return predict
 
 
+@dataclass(frozen=True, eq=False)
+class TableModel:
+    """A model of any size that stays a table of ``term``, ``idf`` and ``coef``."""
+
+    terms: DataFrame
+    intercept: float
+    max_words: int = 2
+
+    def score(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``prediction`` for a text column."""
+        return predict_by_join(rows.drop("prediction"), text, self.terms, self.intercept, self.max_words)
+
+
+Scorer = RatingModel | TableModel
+
+
 def predict_by_join(rows: DataFrame, text: str, terms: DataFrame, intercept: float, max_words: int = 2) -> DataFrame:
     """Add ``prediction`` from a table of ``term``, ``idf`` and ``coef`` of any size.
 

@@ -2,14 +2,13 @@
 
 The examples are dealt at random into shards. In each pass every shard descends from the current
 weights through its own examples, and the shards' weights are averaged (McDonald, Hall and Mann
-2010). Memory grows with the vocabulary, not with its square, so this also fits vocabularies
-that are too large for the exact solver.
+2010), each by how much of its term the shard has seen. Memory grows with the vocabulary alone,
+while the exact solver holds a number for every two terms that occur together.
 """
 
 import hashlib
 import json
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -26,7 +25,7 @@ from tagscope.operators.ridge import DEFAULT_PENALTY
 from tagscope.operators.scoring import RatingModel
 from tagscope.operators.vocabulary import Vocabulary
 from tagscope.sources import storage
-from tagscope.sources.workspace import materialize
+from tagscope.sources.workspace import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +38,8 @@ class SgdSettings:
     """The objective is half the mean squared error plus half of ``penalty`` times the squared coefficients.
 
     Training stops after ``patience`` passes in a row that improve the best objective by less than
-    ``tolerance``.
+    ``tolerance``. Each of the ``shards`` is one task. Their number affects the weights, so it is a
+    setting and never follows from the data; on a cluster, raise it to the number of cores.
     """
 
     penalty: float = DEFAULT_PENALTY
@@ -48,7 +48,7 @@ class SgdSettings:
     patience: int = 5
     learning_rate: float = 0.2
     batch_size: int = 256
-    shard_size: int = 200_000
+    shards: int = 8
     seed: int = 42
 
 
@@ -115,25 +115,27 @@ class _MiniBatch:
 
 
 def _run_pass(shards: DataFrame, start: np.ndarray, number: int, settings: SgdSettings) -> tuple[np.ndarray, float]:
-    """The shards' weights after a pass, and the squared error before it, both summed over pairs."""
-    rate = settings.learning_rate / number
+    """The shards' mixed weights after a pass, and the squared error of all pairs before it."""
+    # A shard takes fewer steps than a single descent would, and averaging removes some of their noise.
+    rate = settings.learning_rate * settings.shards**0.5 / number
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.random.default_rng([settings.seed, number])
-        weights, pairs, squared_error = start, 0.0, 0.0
+        weights, seen, squared_error = start, np.zeros(len(start)), 0.0
         for batch in batches:
             shuffled = order.permutation(batch.num_rows)
             for first in range(0, batch.num_rows, settings.batch_size):
                 examples = _MiniBatch(batch.take(shuffled[first : first + settings.batch_size]), len(start))
                 squared_error += examples.pairs @ examples.errors(start) ** 2
-                pairs += examples.pairs.sum()
+                seen += np.bincount(examples.column, examples.pairs[examples.row] * examples.value**2, len(start))
                 weights = examples.step(weights, rate, settings.penalty)
-        sums = np.append(weights * pairs, squared_error)
+        sums = np.concatenate([weights * seen, seen, [squared_error]])
         yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
 
     summed = shards.mapInArrow(descend, "position long, value double").groupBy("position").sum("value")
     sums = summed.toArrow().sort_by("position")["sum(value)"].to_numpy()
-    return sums[:-1], float(sums[-1])
+    weighted, seen = sums[:-1].reshape(2, -1)
+    return weighted / np.where(seen > 0, seen, 1), float(sums[-1])
 
 
 def _deal_shards(texts: DataFrame, vocabulary: Vocabulary, count: int, seed: int) -> DataFrame:
@@ -172,8 +174,8 @@ def fit_sgd(
     # An example carries its text's mean rating. The spread around it is error that no model removes.
     spread = F.col("rating_squares") - F.pow("rating_sum", 2) / F.col("pairs")
     content = F.bit_xor(F.xxhash64("tag", "pairs", F.round("rating_sum", 3)))
-    pairs, examples, rating_sum, fixed_error, content_hash = texts.agg(
-        total("pairs"), total("examples"), total("rating_sum"), total(spread), content
+    pairs, rating_sum, fixed_error, content_hash = texts.agg(
+        total("pairs"), total("rating_sum"), total(spread), content
     ).first()
     if not pairs:
         return SgdFit(RatingModel(vocabulary, np.zeros(vocabulary.size), 0.0), [0.0], 0)
@@ -181,20 +183,21 @@ def fit_sgd(
     identity = json.dumps([content_hash, asdict(settings), vocabulary.terms, vocabulary.idf.tolist()])
     fresh = Progress(hashlib.sha256(identity.encode()).hexdigest(), [0.0] * vocabulary.size + [rating_sum / pairs])
     progress = _resume(spark, progress_path, fresh)
-    shards = _deal_shards(texts, vocabulary, math.ceil(examples / settings.shard_size), settings.seed).persist()
+    shards = _deal_shards(texts, vocabulary, settings.shards, settings.seed).persist()
     try:
         while not progress.finished:
             weights = np.array(progress.weights)
-            summed_weights, squared_error = _run_pass(shards, weights, len(progress.objectives) + 1, settings)
+            mixed_weights, squared_error = _run_pass(shards, weights, len(progress.objectives) + 1, settings)
             mean_error = max(squared_error + fixed_error, 0.0) / pairs
             progress.objectives.append(float(mean_error + settings.penalty * weights[:-1] @ weights[:-1]) / 2)
             logger.info("objective after %d passes: %.6f", len(progress.objectives) - 1, progress.objectives[-1])
             progress.finished = should_stop(progress.objectives, settings)
             if not progress.finished:
-                progress.weights = (summed_weights / pairs).tolist()
+                progress.weights = mixed_weights.tolist()
             if progress_path:
                 storage.write_small_file(spark, progress_path, json.dumps(asdict(progress)))
     finally:
         shards.unpersist()
+        release(texts)
     model = RatingModel(vocabulary, np.array(progress.weights[:-1]), progress.weights[-1])
     return SgdFit(model, progress.objectives, pairs)

@@ -98,7 +98,12 @@ def _count_candidates(documents: DataFrame, cap: int, max_words: int) -> DataFra
 
 
 def count_and_fit(
-    texts: DataFrame, text: str, copies: str | None = None, max_features: int = MAX_FEATURES, max_words: int = 2
+    texts: DataFrame,
+    text: str,
+    copies: str | None = None,
+    max_features: int = MAX_FEATURES,
+    max_words: int = 2,
+    max_terms: int = MAX_TERMS,
 ) -> VocabularyFit:
     """Keep the most frequent terms, ties going to the first in byte order, and fit their idf.
 
@@ -106,8 +111,8 @@ def count_and_fit(
     words. The second counts only the phrases that these leave a chance, so the result is exact
     although the mass of rare phrases is never shuffled, and nothing is shuffled by document.
     """
-    if max_features > MAX_TERMS:
-        raise VocabularyTooLarge(f"a vocabulary holds {MAX_TERMS} terms at most")
+    if max_features > max_terms:
+        raise VocabularyTooLarge(f"more than {max_terms} terms would be sent to every task; raise the limit")
     weight = F.col(copies) if copies else F.lit(1)
     documents = texts.select(F.col(text).alias("text"), weight.cast("long").alias("copies"))
     top = (
@@ -123,10 +128,15 @@ def count_and_fit(
 
 
 def fit_vocabulary(
-    texts: DataFrame, text: str, copies: str | None = None, max_features: int = MAX_FEATURES, max_words: int = 2
+    texts: DataFrame,
+    text: str,
+    copies: str | None = None,
+    max_features: int = MAX_FEATURES,
+    max_words: int = 2,
+    max_terms: int = MAX_TERMS,
 ) -> Vocabulary:
     """The vocabulary of ``count_and_fit`` alone."""
-    return count_and_fit(texts, text, copies, max_features, max_words).vocabulary
+    return count_and_fit(texts, text, copies, max_features, max_words, max_terms).vocabulary
 
 
 def tfidf_transform(texts: DataFrame, text: str, vocabulary: Vocabulary, keep: Sequence[str]) -> DataFrame:

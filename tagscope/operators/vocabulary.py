@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.text import tokens
 
-# A vocabulary is sent to every task, so its size is checked wherever one is made.
+# A vocabulary is sent to every task, so its size is checked wherever one is made. This is the default limit.
 MAX_TERMS = 250_000
 FEATURES_TYPE = "array<struct<term_index: int, occurrences: long, weight: double>>"
 
@@ -33,7 +33,7 @@ def collect_terms(table: DataFrame, max_terms: int = MAX_TERMS) -> pa.Table:
     """Fetch a table with one row per ``term``, in UTF-8 byte order, refusing one that is too large."""
     head = table.limit(max_terms + 1).toArrow()
     if head.num_rows > max_terms:
-        raise VocabularyTooLarge(f"more than {max_terms} terms; score with predict_by_join instead")
+        raise VocabularyTooLarge(f"more than {max_terms} terms; raise the limit, or score by join")
     return head.sort_by("term")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tagscope.functions.text import TOKEN_PATTERN
 from tagscope.operators.factors import FactorModel
 from tagscope.operators.rating_matrix import MOVIE, USER
-from tagscope.operators.scoring import RatingModel
-from tagscope.operators.vocabulary import Vocabulary
+from tagscope.operators.scoring import RatingModel, TableModel
+from tagscope.operators.vocabulary import MAX_TERMS, Vocabulary
 from tagscope.sources import storage, tables
 
 MANIFEST = "_manifest.json"
@@ -41,9 +41,9 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     return spark.read.schema(tables.MODEL_TERMS).parquet(path), manifest
 
 
-def _check_size(vocabulary: Vocabulary, manifest: dict, path: str) -> None:
-    if vocabulary.size != manifest["terms"]:
-        raise UnusableSave(f"{path} holds {vocabulary.size} of its {manifest['terms']} terms")
+def _check_size(terms: int, manifest: dict, path: str) -> None:
+    if terms != manifest["terms"]:
+        raise UnusableSave(f"{path} holds {terms} of its {manifest['terms']} terms")
 
 
 def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, path: str, **per_term: np.ndarray) -> None:
@@ -55,7 +55,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Load a saved vocabulary, or that of a saved model."""
     terms, manifest = _open(spark, path)
     vocabulary = Vocabulary.from_table(terms, manifest["max_words"])
-    _check_size(vocabulary, manifest, path)
+    _check_size(vocabulary.size, manifest, path)
     return vocabulary
 
 
@@ -64,18 +64,32 @@ def save_model(spark: SparkSession, model: RatingModel, path: str) -> None:
     _save(model.to_table(spark), model.vocabulary, path, intercept=model.intercept)
 
 
-def load_model(spark: SparkSession, path: str) -> RatingModel:
+def _open_model(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     terms, manifest = _open(spark, path)
     if "intercept" not in manifest:
         raise UnusableSave(f"{path} holds a vocabulary but no weights")
-    model = RatingModel.from_table(terms, manifest["intercept"], manifest["max_words"])
-    _check_size(model.vocabulary, manifest, path)
+    return terms, manifest
+
+
+def load_model(spark: SparkSession, path: str, max_terms: int = MAX_TERMS) -> RatingModel:
+    terms, manifest = _open_model(spark, path)
+    model = RatingModel.from_table(terms, manifest["intercept"], manifest["max_words"], max_terms)
+    _check_size(model.vocabulary.size, manifest, path)
     return model
 
 
-def import_model(spark: SparkSession, path: str, intercept: float) -> RatingModel:
+def import_model(spark: SparkSession, path: str, intercept: float, max_terms: int = MAX_TERMS) -> RatingModel:
     """Load a model fitted elsewhere, given as a bare table of ``term``, ``idf`` and ``coef``."""
-    return RatingModel.from_table(spark.read.schema(tables.MODEL_TERMS).parquet(path), intercept)
+    return RatingModel.from_table(spark.read.schema(tables.MODEL_TERMS).parquet(path), intercept, max_terms=max_terms)
+
+
+def open_table_model(spark: SparkSession, path: str, intercept: float | None = None) -> TableModel:
+    """A saved model or, given its intercept, a bare table of terms, without fetching any of them."""
+    if intercept is not None:
+        return TableModel(spark.read.schema(tables.MODEL_TERMS).parquet(path), intercept)
+    terms, manifest = _open_model(spark, path)
+    _check_size(terms.count(), manifest, path)
+    return TableModel(terms, manifest["intercept"], manifest["max_words"])
 
 
 def load_tag_model(spark: SparkSession, data_dir: str) -> RatingModel:

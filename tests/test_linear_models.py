@@ -5,12 +5,13 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tagscope.functions.csv_lines import MISSING_TOKENS
 from tagscope.jobs import train_model
 from tagscope.operators import ridge, sgd
 from tagscope.operators.pairs import labelled_texts
-from tagscope.operators.vocabulary import Vocabulary, VocabularyTooLarge
+from tagscope.operators.vocabulary import Vocabulary
 from tagscope.plans import features, streams, training
 from tagscope.sources.models import load_model, load_tag_model
 from tagscope.sources.staging import stage_dataset
@@ -105,10 +106,13 @@ def test_hold_out_errors_equal_those_of_brute_force_on_the_same_split(spark, any
     assert errors["sgd"] == pytest.approx(errors["ridge"], rel=0.05)
 
 
-def test_exact_solver_refuses_a_vocabulary_whose_moments_would_not_fit(texts):
-    size = ridge.MAX_EXACT_TERMS + 1
-    with pytest.raises(VocabularyTooLarge):
-        ridge.fit_ridge(texts, Vocabulary([f"t{index:05d}" for index in range(size)], np.ones(size)))
+def test_exact_solver_takes_a_vocabulary_whose_moments_would_not_fit_as_a_dense_matrix(spark):
+    size = 50_000
+    terms, ratings = [f"t{index:05d}" for index in range(size)], 1.0 + np.arange(size) % 5
+    texts = small_table(spark, [(term, 1, rating, rating**2) for term, rating in zip(terms, ratings)], TEXTS)
+    model = ridge.fit_ridge(texts, Vocabulary(terms, np.ones(size)))
+    assert model.intercept == pytest.approx(3.0)
+    assert np.allclose(model.coef, (ratings - 3) / (1 + ridge.DEFAULT_PENALTY * size))
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
@@ -124,14 +128,26 @@ def test_descent_reports_its_true_objective_and_leaves_unseen_terms_at_zero(spar
     assert not weights[~matrix.any(axis=0)].any()
 
 
-@pytest.mark.parametrize("shard_size", [200_000, 1_500])
-def test_descent_gets_most_of_the_way_to_the_optimum(data_dir, texts, vocabulary, shard_size):
+@pytest.mark.parametrize("shards", [1, sgd.SgdSettings().shards])
+def test_descent_gets_most_of_the_way_to_the_optimum(data_dir, texts, vocabulary, shards):
     pairs = brute_force.labelled_pairs(data_dir)
     matrix = brute_force.design_matrix(pairs.tag, brute_force.saved_idf(data_dir))
-    model = sgd.fit_sgd(texts, vocabulary, sgd.SgdSettings(shard_size=shard_size)).model
+    model = sgd.fit_sgd(texts, vocabulary, sgd.SgdSettings(shards=shards)).model
     assert _share_of_gap_closed(matrix, pairs.rating, np.append(model.coef, model.intercept)) > 0.7
 
 
+def test_descent_runs_in_several_tasks_however_small_the_data(texts, vocabulary, monkeypatch):
+    run_pass, busy_tasks = sgd._run_pass, []
+
+    def count_tasks(shards, *rest):
+        busy_tasks.append(shards.select(F.spark_partition_id()).distinct().count())
+        return run_pass(shards, *rest)
+
+    monkeypatch.setattr(sgd, "_run_pass", count_tasks)
+    sgd.fit_sgd(texts, vocabulary, sgd.SgdSettings(max_passes=1))
+    assert busy_tasks == [8, 8]
+
+
 def test_descent_is_stable_when_one_text_holds_most_pairs(spark):
     rows = [("hot", 30_000, 30_000 * 4.5, 30_000 * 4.5**2), ("cold", 300, 300.0, 300.0), ("?", 3_000, 9e3, 27e3)]
     texts, vocabulary = small_table(spark, rows, TEXTS), Vocabulary(["cold", "hot"], np.ones(2))
