@@ -1,12 +1,17 @@
 """The ratings report, from the input files to the report file."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.operators.report import format_report, ratings_report
-from tagscope.operators.scoring import RatingModel
+from tagscope.operators.pairs import first_pairs
+from tagscope.operators.report import COUNTING_JOB_GROUP, format_report, ratings_report
+from tagscope.operators.scoring import Scorer
 from tagscope.sources import storage
 from tagscope.sources.csv_files import RATINGS_CSV, TAGS_CSV, read_dataset
 from tagscope.sources.staging import stage_dataset
+from tagscope.sources.workspace import materialize, release
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -20,12 +25,39 @@ def run(
     input_dir: str,
     staging_dir: str,
     report_path: str,
-    model: RatingModel | None = None,
+    model: Scorer | None = None,
     job_stages: DataFrame | None = None,
 ) -> DataFrame:
-    """Stage the ratings and tags unless that is done, report on the staged copy, and return its figures."""
+    """Stage the ratings and tags unless that is done, report on the staged copy, and return its figures.
+
+    Each file is parsed once. Those Spark jobs carry the group whose stages the report counts, so a
+    later report can take its scheduler records from this application's event log.
+    """
     stage_dataset(spark, input_dir, staging_dir)
-    ratings, tags = read_dataset(spark, RATINGS_CSV, staging_dir), read_dataset(spark, TAGS_CSV, staging_dir)
+    with _job_group(spark, COUNTING_JOB_GROUP):
+        ratings, tags = map(materialize, _staged(spark, staging_dir))
     report = spark.createDataFrame(ratings_report(ratings, tags, model, job_stages).toArrow())
+    release(ratings, tags)
     write_report(report, report_path)
     return report
+
+
+def preview(spark: SparkSession, staging_dir: str, model: Scorer | None, rows: int = 50) -> DataFrame:
+    """The first pairs of the staged copy in order, with a model's predictions if one is given."""
+    first = first_pairs(*_staged(spark, staging_dir), rows)
+    return (model.score(first, "tag") if model else first).orderBy("row_no")
+
+
+def _staged(spark: SparkSession, staging_dir: str) -> list[DataFrame]:
+    return [read_dataset(spark, dataset, staging_dir) for dataset in (RATINGS_CSV, TAGS_CSV)]
+
+
+@contextmanager
+def _job_group(spark: SparkSession, name: str) -> Iterator[None]:
+    context, setting = spark.sparkContext, "spark.jobGroup.id"
+    previous = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, previous)

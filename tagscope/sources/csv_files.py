@@ -3,12 +3,17 @@
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
-from tagscope.functions.csv_lines import null_if_missing
+from tagscope.functions.csv_lines import null_if_missing, split_fields
+from tagscope.functions.text import matches
+from tagscope.operators.balance import broadcast_if_few
+from tagscope.operators.ranking import total_before
 from tagscope.sources import storage, tables
+from tagscope.sources.text_files import read_numbered_lines
+from tagscope.sources.workspace import materialize, scratch_folder
 
 # Inner quotes are doubled rather than escaped by a backslash, and white space is part of a value.
 DIALECT = {
@@ -21,7 +26,7 @@ DIALECT = {
 
 
 class CsvDataset(NamedTuple):
-    """How one table looks as CSV. Free text may hold line breaks, so such files are read unsplit."""
+    """How one table looks as CSV. Free text may hold line breaks, so that a record can span lines."""
 
     name: str
     header: tuple[str, ...]
@@ -54,6 +59,52 @@ def write_dataset(rows: DataFrame, dataset: CsvDataset, folder: str) -> None:
     write_csv(rows.select(*columns).toDF(*dataset.header), dataset.path(folder))
 
 
+def _leaves_quote_open() -> Column:
+    line = F.col("line_text")
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` of CSV files whose quoted fields may hold line feeds. Many tasks can share one file.
+
+    Spark's own reader gives such a file to a single task. Here it is read as lines. Those with an odd
+    number of quotes in turn open and close a record, and only the lines of such records are shuffled.
+    A quote that is never closed, or that stands within an unquoted field, fails the read.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
+    if not lines.where(_leaves_quote_open()).count():
+        return lines.toDF("record")
+    lines, place = read_numbered_lines(spark, path, per_file=True), ["file_path", "line_no"]
+    turns = total_before(lines.where(_leaves_quote_open()).select(*place), ["file_path"], ["line_no"], F.lit(1), "turn")
+    spans = turns.groupBy("file_path", F.floor(F.col("turn") / 2).alias("span")).agg(
+        F.sequence(F.min("line_no"), F.max("line_no")).alias("line_nos")
+    )
+    spanned = broadcast_if_few(materialize(spans.select("file_path", "span", F.explode("line_nos").alias("line_no"))))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = lines.join(spanned, place).groupBy("file_path", "span").agg(F.array_join(in_order, "\n").alias("record"))
+    record = F.col("record")
+    complaint = F.raise_error(F.concat("file_path", F.lit(": stray quote in "), F.left(record, F.lit(200))))
+    checked = joined.select(F.when(split_fields(_without_line_end(record)).isNull(), complaint).otherwise(record))
+    return lines.join(spanned, place, "left_anti").select("line_text").union(checked).toDF("record")
+
+
+def _without_line_end(record: Column) -> Column:
+    return F.rtrim(record, F.lit("\r"))
+
+
+def _data_records(spark: SparkSession, dataset: CsvDataset, path: str) -> DataFrame:
+    """The records without blank lines and the expected header. Any other header stays, and fits no type."""
+    header = ",".join(f'"?{name}"?' for name in dataset.header)
+    records = read_records(spark, path).where(~matches(F.col("record"), f"(?i:{header})?\r*"))
+    return records.select(_without_line_end(F.col("record")).alias("record"))
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    options = {name: str(value) for name, value in DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
+    # Behind a generator each record is parsed once, however many filters use its fields.
+    return records.select(F.inline_outer(F.array(F.from_csv("record", schema.toDDL(), options))))
+
+
 def read_dataset(
     spark: SparkSession, dataset: CsvDataset, folder: str, missing_tokens: Collection[str] = ()
 ) -> DataFrame:
@@ -64,8 +115,11 @@ def read_dataset(
     """
     declared = StructType.fromDDL(dataset.schema)
     as_text = StructType([StructField(name, StringType()) for name in dataset.header])
-    reader = spark.read.schema(as_text).options(**DIALECT, multiLine=dataset.has_free_text)
-    cells = reader.csv(storage.require(spark, dataset.path(folder)), mode="FAILFAST", enforceSchema=False)
+    path = storage.require(spark, dataset.path(folder))
+    if dataset.has_free_text:
+        cells = _parsed(_data_records(spark, dataset, path), as_text)
+    else:
+        cells = spark.read.schema(as_text).options(**DIALECT).csv(path, mode="FAILFAST", enforceSchema=False)
 
     def typed(name: str, field: StructField):
         cell = null_if_missing(F.col(name), missing_tokens)
@@ -82,14 +136,19 @@ def read_dataset_inferred(spark: SparkSession, dataset: CsvDataset, folder: str)
     even if every value looks like a number or a date, so that ``042`` keeps its zero.
     """
     path = storage.require(spark, dataset.path(folder))
-    options = {**DIALECT, "multiLine": dataset.has_free_text}
-    inferred = spark.read.options(**options, inferSchema=True).csv(path)
+    records = _data_records(spark, dataset, path)
+    # Spark infers types only from files. With one record to a line, those split like any text.
+    flat = scratch_folder(spark, "records")
+    records.select(F.regexp_replace("record", "[\r\n]", " ")).write.text(flat)
+    # A record of nulls changes no type, and gives the columns even if there are no others.
+    storage.write_small_file(spark, f"{flat}/columns.txt", "," * (len(dataset.header) - 1))
+    inferred = spark.read.options(**DIALECT, inferSchema=True).csv(flat, header=False).toDF(*dataset.header)
     declared = StructType.fromDDL(dataset.schema)
     schema = StructType()
     for found, expected in zip(inferred.schema, declared, strict=True):
         wants_integer = expected.dataType == LongType()
-        if wants_integer and not isinstance(found.dataType, IntegralType) and not inferred.isEmpty():
+        if wants_integer and not isinstance(found.dataType, IntegralType) and not records.isEmpty():
             raise ValueError(f"{path}: {found.name} holds {found.dataType.simpleString()}, not integers")
         is_fixed = wants_integer or expected.dataType == StringType()
         schema.add(found.name, expected.dataType if is_fixed else found.dataType)
-    return spark.read.schema(schema).options(**options).csv(path).toDF(*declared.names)
+    return _parsed(records, schema).toDF(*declared.names)

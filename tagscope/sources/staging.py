@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tagscope.sources import storage, tables
 from tagscope.sources.csv_files import RATINGS_CSV, TAGS_CSV, CsvDataset, read_dataset, write_dataset
@@ -16,22 +16,37 @@ def _receipt_path(dataset: CsvDataset, folder: str) -> str:
     return f"{folder}/_{dataset.name}.receipt"
 
 
-def is_staged(spark: SparkSession, dataset: CsvDataset, folder: str) -> bool:
-    """Whether a copy was finished and still has the files and bytes that it had then."""
-    receipt, copy = _receipt_path(dataset, folder), dataset.path(folder)
-    if not (storage.exists(spark, receipt) and storage.exists(spark, copy)):
+def is_staged(spark: SparkSession, dataset: CsvDataset, folder: str, source: str) -> bool:
+    """Whether a copy was finished and still has the files and bytes that it had then.
+
+    A copy of another source is an error: it must be neither used nor overwritten.
+    """
+    path, copy = _receipt_path(dataset, folder), dataset.path(folder)
+    if not (storage.exists(spark, path) and storage.exists(spark, copy)):
         return False
-    return json.loads(storage.read_small_file(spark, receipt)) == storage.folder_size(spark, copy)
+    receipt, expected = json.loads(storage.read_small_file(spark, path)), _receipt(spark, copy, source)
+    if receipt.get("source", expected["source"]) != expected["source"]:
+        raise ValueError(f"{copy} is a copy of {receipt['source']}; stage {source} into another folder")
+    return receipt == expected
+
 
+def _receipt(spark: SparkSession, copy: str, source: str) -> dict:
+    return {"source": storage.qualified(spark, source), **storage.folder_size(spark, copy)}
 
-def stage_if_absent(rows: DataFrame, dataset: CsvDataset, folder: str) -> bool:
-    """Write the rows as CSV unless a complete copy exists. Returns whether they were written."""
-    spark = rows.sparkSession
-    if is_staged(spark, dataset, folder):
+
+def stage_if_absent(spark: SparkSession, dataset: CsvDataset, input_dir: str, staging_dir: str) -> bool:
+    """Write one of the input's tables as CSV unless a complete copy exists. Returns whether it was written."""
+    if is_staged(spark, dataset, staging_dir, input_dir):
         return False
-    write_dataset(rows, dataset, folder)
-    size = storage.folder_size(spark, dataset.path(folder))
-    storage.write_small_file(spark, _receipt_path(dataset, folder), json.dumps(size))
+    if not holds_csv(spark, input_dir):
+        rows = tables.read_table(spark, input_dir, f"movie_{dataset.name}")
+    elif storage.qualified(spark, input_dir) == storage.qualified(spark, staging_dir):
+        raise ValueError(f"staging into {staging_dir} would overwrite the input")
+    else:
+        rows = read_dataset(spark, dataset, input_dir)
+    write_dataset(rows, dataset, staging_dir)
+    receipt = _receipt(spark, dataset.path(staging_dir), input_dir)
+    storage.write_small_file(spark, _receipt_path(dataset, staging_dir), json.dumps(receipt))
     return True
 
 
@@ -40,13 +55,4 @@ def stage_dataset(spark: SparkSession, input_dir: str, staging_dir: str) -> dict
 
     The input holds ``ratings.csv`` and ``tags.csv``, or else the two Parquet tables.
     """
-    if not holds_csv(spark, input_dir):
-        ratings, tags = tables.ratings_and_tags(spark, input_dir)
-    elif storage.qualified(spark, input_dir) == storage.qualified(spark, staging_dir):
-        raise ValueError(f"staging into {staging_dir} would overwrite the input")
-    else:
-        ratings, tags = read_dataset(spark, RATINGS_CSV, input_dir), read_dataset(spark, TAGS_CSV, input_dir)
-    return {
-        RATINGS_CSV.name: stage_if_absent(ratings, RATINGS_CSV, staging_dir),
-        TAGS_CSV.name: stage_if_absent(tags, TAGS_CSV, staging_dir),
-    }
+    return {data.name: stage_if_absent(spark, data, input_dir, staging_dir) for data in (RATINGS_CSV, TAGS_CSV)}

@@ -1,10 +1,13 @@
 """Reading CSV with declared and with inferred types. The damaged lines are made up for the tests."""
 
+import csv
+
 import pytest
+from pyspark.sql import functions as F
 
 from tagscope.functions.csv_lines import MISSING_TOKENS
 from tagscope.sources.csv_files import RATINGS_CSV, TAGS_CSV, read_dataset, read_dataset_inferred
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def _folder_with(tmp_path, dataset, *lines: str, header: str | None = None) -> str:
@@ -44,6 +47,31 @@ def test_a_value_is_never_lost_silently(spark, tmp_path, header, line, complaint
         read_dataset(spark, RATINGS_CSV, _folder_with(tmp_path, RATINGS_CSV, line, header=header)).collect()
 
 
+@pytest.mark.parametrize("awkward", ['a ""\n\n1,2,"b",3\r\n' * 40, 'no "line", feed\r'], ids=["spanning", "plain"])
+def test_one_tags_file_is_read_by_many_tasks(spark, tmp_path, awkward):
+    rows = [(number, 7, awkward if number % 9 == 0 else f"tag {number}", 5) for number in range(900)]
+    with open(tmp_path / "tags.csv", "w", newline="") as file:
+        csv.writer(file).writerows([TAGS_CSV.header, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        tags = read_dataset(spark, TAGS_CSV, str(tmp_path)).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(tags.drop_columns("task"), rows)
+    assert len(set(tags["task"].to_pylist())) >= 8
+
+
+@pytest.mark.parametrize(
+    ("header", "lines", "complaint"),
+    [
+        (None, ['1,1,"never closed,5', "1,2,dark,6"], "stray quote"),
+        (None, ['1,1,5" nail,5', '1,2,7" nail,6'], "stray quote"),
+        (None, ["1,1,dark,5,6"], "MALFORMED"),
+        ("movieId,userId,tag,timestamp", ["1,2,dark,5"], "bad userId movieId"),
+    ],
+)
+def test_a_damaged_tags_file_fails_the_read(spark, tmp_path, header, lines, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_dataset(spark, TAGS_CSV, _folder_with(tmp_path, TAGS_CSV, *lines, header=header)).collect()
+
+
 def test_inference_keeps_tags_as_text_even_if_all_look_like_numbers(spark, tmp_path):
     tags = read_dataset_inferred(spark, TAGS_CSV, _folder_with(tmp_path, TAGS_CSV, "1,1,042,5", "1,2,1e3,6"))
     assert [kind for _, kind in tags.dtypes] == ["bigint", "bigint", "string", "bigint"]
