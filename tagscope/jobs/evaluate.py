@@ -1,5 +1,7 @@
 """Evaluation runs: answering benchmark items, scoring the answers and logging both."""
 
+import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
@@ -8,17 +10,21 @@ from pyspark.sql import functions as F
 
 from tagscope.functions.answers import OPEN_QA, TASKS
 from tagscope.operators.inference import ModelLoader, Predictor, batch_inference, infer_missing
-from tagscope.operators.items import SMOKE_SIZE, eval_subset, of_tasks
+from tagscope.operators.items import ITEM_KEY, SMOKE_SIZE, eval_subset, of_tasks
 from tagscope.operators.samples import published_scores
-from tagscope.sources import eval_logs, tables
+from tagscope.sources import eval_logs, storage, tables
 from tagscope.sources.incremental import IncrementalTable
 from tagscope.sources.workspace import materialize
 
+ITEMS_PER_CHUNK = 1_000_000
+_LAST_RUN = "_last_run.json"
+
 
 def log_runs(samples: DataFrame, log_dir: str) -> DataFrame:
-    """Write the sample logs and result documents of the samples' runs. Returns their scores."""
+    """Write the samples' runs, each sample once, in place of earlier attempts at them. Returns their scores."""
     scores = published_scores(samples)
-    eval_logs.write_samples(samples, log_dir)
+    eval_logs.begin_runs(samples, log_dir)
+    eval_logs.add_samples(samples.distinct(), log_dir)
     eval_logs.write_documents(scores, log_dir)
     return scores
 
@@ -33,23 +39,57 @@ def run(
     limit: int | None = None,
     partitions: int | None = None,
     run_stamp: str | None = None,
+    chunk_size: int = ITEMS_PER_CHUNK,
 ) -> DataFrame:
     """Evaluate the models on all items of the tasks, or on each task's first ``limit``. Returns the scores.
 
     A smoke run on a few open questions comes first, so that a model that cannot load or answer
     fails before the long run starts. Its logs go to ``<log_dir>_smoke``.
+
+    Answers are logged for each model and chunk of about ``chunk_size`` items. If the tree's last run was
+    stopped and had the same models, tasks and limit, it is continued and only the rest is asked.
+    Another ``run_stamp`` starts afresh.
     """
-    chosen = of_tasks(items, tasks)
-    stamp = run_stamp or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+    spark, chosen = items.sparkSession, of_tasks(items, tasks)
+    settings = {"models": sorted(models), "tasks": sorted(tasks), "limit": limit}
+    stopped = _stopped_run(spark, log_dir, settings)
+    stamp = run_stamp or stopped or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+    runs = tables.small_table(spark, [(name, stamp) for name in models], "model_name string, run_stamp string")
+
+    def ask(questions: DataFrame, asked: Mapping[str, ModelLoader], spark_tasks: int | None) -> DataFrame:
+        answers = batch_inference(questions.drop("item_no"), images, asked, batch_size, spark_tasks)
+        return answers.withColumn("run_stamp", F.lit(stamp))
+
+    def record(finished: bool) -> None:
+        state = {"run_stamp": stamp, "settings": settings, "finished": finished}
+        storage.write_small_file(spark, f"{log_dir}/{_LAST_RUN}", json.dumps(state))
+
+    if stamp != stopped:
+        smoke_items = spark.createDataFrame(eval_subset(of_tasks(items, [OPEN_QA]), SMOKE_SIZE).toArrow())
+        log_runs(spark.createDataFrame(ask(smoke_items, models, 1).toArrow()), f"{log_dir.rstrip('/')}_smoke")
+        eval_logs.begin_runs(runs, log_dir)
+        record(finished=False)
+    questions = chosen if limit is None else materialize(eval_subset(chosen, limit))
+    logged = eval_logs.read_runs(runs, log_dir) if stamp == stopped else None
+    chunks = max(math.ceil(questions.count() / chunk_size), 1)
+    for name, load in models.items():
+        rest = questions.join(logged.where(F.col("model_name") == name), ITEM_KEY, "left_anti") if logged else questions
+        for chunk in range(chunks):
+            share = rest.where(F.pmod(F.xxhash64("image_id"), F.lit(chunks)) == chunk)
+            eval_logs.add_samples(ask(share, {name: load}, partitions), log_dir)
+    # One row per model and task.
+    scores = spark.createDataFrame(published_scores(eval_logs.read_runs(runs, log_dir)).toArrow())
+    eval_logs.write_documents(scores, log_dir)
+    record(finished=True)
+    return scores
 
-    def evaluate(questions: DataFrame, size: int | None, spark_tasks: int | None, folder: str) -> DataFrame:
-        subset = questions if size is None else eval_subset(questions, size).drop("item_no")
-        answers = batch_inference(subset, images, models, batch_size, spark_tasks)
-        # Stored first, so that every item is asked once and the scores are those of the logged answers.
-        return log_runs(materialize(answers).withColumn("run_stamp", F.lit(stamp)), folder)
 
-    evaluate(of_tasks(items, [OPEN_QA]), SMOKE_SIZE, 1, f"{log_dir.rstrip('/')}_smoke")
-    return evaluate(chosen, limit, partitions, log_dir)
+def _stopped_run(spark: SparkSession, log_dir: str, settings: dict) -> str | None:
+    """The stamp of the tree's last run, if that had these settings and did not finish."""
+    if not storage.exists(spark, f"{log_dir}/{_LAST_RUN}"):
+        return None
+    last = json.loads(storage.read_small_file(spark, f"{log_dir}/{_LAST_RUN}"))
+    return last["run_stamp"] if last["settings"] == settings and not last["finished"] else None
 
 
 class SampleLog:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tagscope.functions.answers import TASKS
-from tagscope.operators.balance import broadcast_if_small, shuffle_partitions
+from tagscope.operators.balance import MAX_BROADCAST_ROWS, broadcast_if_small, shuffle_partitions
 from tagscope.operators.items import ITEM_KEY, of_tasks
 from tagscope.operators.samples import RUN_KEY, SAMPLE_KEY, latest_stamps
 
@@ -30,6 +30,8 @@ Predictor = Callable[[Sequence[Prompt]], Sequence[str | None]]
 ModelLoader = Callable[[], Predictor]
 
 _PROMPT_COLUMNS = ("image_bytes", "question", "choices")
+_MIN_ITEMS_PER_COPY = 32
+_GROUPS_PER_TASK = 16
 
 
 def infer(requests: DataFrame, load: Callable[[str], Predictor], batch_size: int = 1) -> DataFrame:
@@ -63,8 +65,27 @@ def infer(requests: DataFrame, load: Callable[[str], Predictor], batch_size: int
 
 
 def _with_images(items: DataFrame, images: DataFrame, partitions: int | None) -> DataFrame:
-    requests = items.withColumnRenamed("answer", "target_text").join(images, "image_id", "left").drop("image_id")
-    return requests.repartition(partitions or shuffle_partitions(items), *ITEM_KEY)
+    """Deal the items evenly to the tasks, and only there give them their images.
+
+    The items of an image stay together, so that it is shuffled once. One with too many items for a
+    task is copied for each share of them. If the wanted images are few, no others are shuffled at all.
+    """
+    tasks = partitions or shuffle_partitions(items)
+    # Ids of another type would hash differently, and the join would then deal both sides anew.
+    items = items.withColumn("image_id", F.col("image_id").cast(images.schema["image_id"].dataType))
+    busiest = items.groupBy("image_id").count().orderBy(F.desc("count")).limit(MAX_BROADCAST_ROWS).toArrow()
+    share = max(_MIN_ITEMS_PER_COPY, int(busiest["count"].to_numpy().sum()) // (_GROUPS_PER_TASK * tasks))
+    counted = items.sparkSession.createDataFrame(busiest)
+    copies = F.broadcast(counted.select("image_id", F.ceil(F.col("count") / share).alias("copies")))
+    own_copies = F.coalesce("copies", F.lit(1))
+    wanted = images.join(copies, "image_id", "inner" if busiest.num_rows < MAX_BROADCAST_ROWS else "left")
+    copied = wanted.withColumn("copy_no", F.explode(F.sequence(F.lit(0), own_copies - 1)))
+    asking = items.join(copies, "image_id", "left").withColumn("copy_no", F.pmod(F.xxhash64(*ITEM_KEY), own_copies))
+    key = ["image_id", "copy_no"]
+    asking, copied = (side.drop("copies").repartition(tasks, *key) for side in (asking, copied))
+    requests = asking.join(copied.hint("merge"), key, "left").drop(*key).withColumnRenamed("answer", "target_text")
+    # Spark does not keep a join in a single partition by itself.
+    return requests.coalesce(1) if tasks == 1 else requests
 
 
 def batch_inference(

@@ -3,17 +3,17 @@
 ::
 
     <root>/<model>/<run_stamp>_results.json
-    <root>/samples/model=<model>/run=<run_stamp>/task=<task>/part-*.json
+    <root>/samples/model=<model>/run=<run_stamp>/task=<task>/chunk=<id>/part-*.json
 
 A run's result document is written after its samples, and says which tasks the run has.
 """
 
-import json
+import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tagscope.functions.answers import CHOICE, CHOICE_SCORE, EXACT_MATCH, main_metric_key, metric_key
+from tagscope.functions.answers import main_metric_key
 from tagscope.functions.json_values import number_value
 from tagscope.functions.paths import path_segment
 from tagscope.operators.balance import broadcast_if_small
@@ -23,48 +23,59 @@ from tagscope.sources import storage, tables
 from tagscope.sources.result_tree import read_result_tree
 
 NOT_COMPUTED = "N/A"
-_FOLDERS = {"model": "model_name", "run": "run_stamp", "task": "task_name"}
+_RUN_FOLDERS = {"model": "model_name", "run": "run_stamp"}
 _DOCUMENT = "results map<string, map<string, string>>, config struct<model: string>, date string"
 
 
-def write_samples(samples: DataFrame, root: str) -> None:
-    """Log each sample once. Only the folders of these runs are replaced."""
-    (
-        samples.distinct()
-        .withColumns({folder: path_segment(name) for folder, name in _FOLDERS.items()})
-        .write.partitionBy(*_FOLDERS)
-        .option("partitionOverwriteMode", "DYNAMIC")
-        .json(f"{root}/samples", mode="overwrite", ignoreNullFields=False)
-    )
+def _replacing_folders(rows: DataFrame, *folders: str) -> DataFrameWriter:
+    return rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+
+
+def _with_run_folders(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({folder: path_segment(name) for folder, name in _RUN_FOLDERS.items()})
 
 
-def _task_metrics(task: Row) -> dict:
-    metric = CHOICE_SCORE if task.task_name == CHOICE else EXACT_MATCH
-    stderr = NOT_COMPUTED if task.stderr is None else task.stderr
-    return {
-        "alias": task.task_name,
-        metric_key(metric): task.score,
-        metric_key(f"{metric}_stderr"): stderr,
-        metric_key(f"{metric}_stderr_clt"): stderr,
-        metric_key(f"{metric}_stderr_clustered"): NOT_COMPUTED,
-    }
+def begin_runs(runs: DataFrame, root: str) -> None:
+    """Replace the whole folder of each ``model_name`` and ``run_stamp``, with all its tasks, by a note of the time."""
+    if storage.exists(runs.sparkSession, f"{root}/samples"):
+        folders = _with_run_folders(runs).select(*_RUN_FOLDERS).distinct()
+        notes = folders.withColumn("note", F.concat(F.lit("begun at epoch second "), F.unix_timestamp()))
+        _replacing_folders(notes, *_RUN_FOLDERS).text(f"{root}/samples")
+
+
+def add_samples(samples: DataFrame, root: str) -> None:
+    """Log the samples as a new chunk of their runs. A chunk's folder appears only once it is complete."""
+    folders = {"task": path_segment("task_name"), "chunk": F.lit(uuid.uuid4().hex)}
+    writer = _replacing_folders(_with_run_folders(samples).withColumns(folders), *_RUN_FOLDERS, *folders)
+    writer.json(f"{root}/samples", ignoreNullFields=False)
 
 
 def write_documents(scores: DataFrame, root: str) -> None:
-    """Write the few lines of each run's result document, from its ``score`` and ``stderr`` per task."""
-    runs = (
-        scores.groupBy("model_name", "run_stamp")
-        .agg(F.sort_array(F.collect_list(F.struct("task_name", "score", "stderr"))).alias("tasks"))
-        .withColumn("stem", F.concat_ws("/", path_segment("model_name"), path_segment("run_stamp")))
+    """Write each run's result document, from its ``score`` and ``stderr`` per task."""
+    not_computed = F.lit(NOT_COMPUTED).cast("variant")
+    stderr = F.coalesce(F.col("stderr").cast("variant"), not_computed)
+    metrics = F.create_map(
+        *(F.lit("alias"), F.col("task_name").cast("variant")),
+        *(main_metric_key(), F.col("score").cast("variant")),
+        *(main_metric_key("_stderr"), stderr),
+        *(main_metric_key("_stderr_clt"), stderr),
+        *(main_metric_key("_stderr_clustered"), not_computed),
+    )
+    runs = scores.groupBy("model_name", "run_stamp").agg(
+        F.map_from_entries(F.collect_list(F.struct("task_name", metrics))).alias("tasks")
     )
-    for run in runs.toLocalIterator():
-        document = {
-            "results": {task.task_name: _task_metrics(task) for task in run.tasks},
-            "config": {"model": run.model_name},
-            "date": run.run_stamp,
-        }
-        text = json.dumps(document, ensure_ascii=False, indent=2)
-        storage.write_small_file(scores.sparkSession, f"{root}/{run.stem}{RESULT_SUFFIX}", text + "\n")
+    names = F.sort_array(F.map_keys("tasks"))
+    document = F.struct(
+        F.map_from_arrays(names, F.transform(names, lambda name: F.col("tasks")[name])).alias("results"),
+        F.struct(F.col("model_name").alias("model")).alias("config"),
+        F.col("run_stamp").alias("date"),
+    )
+    files = runs.select(
+        path_segment("model_name").alias("folder"),
+        F.concat(path_segment("run_stamp"), F.lit(RESULT_SUFFIX)).alias("name"),
+        F.to_json(document, {"pretty": "true"}).alias("text"),
+    )
+    storage.write_named_files(files, root)
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,10 +93,23 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _read_records(spark: SparkSession, folders: list[str]) -> DataFrame:
+    reader = spark.read.schema(tables.SAMPLES).options(recursiveFileLookup=True, pathGlobFilter="part-*.json")
+    return reader.json(folders, mode="FAILFAST")
+
+
 def read_sample_files(spark: SparkSession, root: str) -> DataFrame:
     """The records of all sample logs, shaped like the ``eval_samples`` table."""
-    reader = spark.read.schema(tables.SAMPLES).options(recursiveFileLookup=True, pathGlobFilter="part-*")
-    return reader.json(storage.require(spark, f"{root}/samples"), mode="FAILFAST")
+    return _read_records(spark, [storage.require(spark, f"{root}/samples")])
+
+
+def read_runs(runs: DataFrame, root: str) -> DataFrame:
+    """What a few runs, finished or not, have logged so far. Other runs' folders are not even listed."""
+    spark, names = runs.sparkSession, _with_run_folders(runs).collect()
+    folders = [f"/samples/model={name.model}/run={name.run}" for name in names]
+    # Of the characters that a path segment can hold, Spark escapes these two in the names of partitions.
+    escaped = [root + folder.replace("%", "%25").replace("*", "%2A") for folder in folders]
+    return _read_records(spark, [folder for folder in escaped if storage.exists(spark, folder)])
 
 
 def read_samples(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """A folder tree of result files, read as rows shaped like the ``result_files`` table."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.operators.results import RESULT_SUFFIX
 from tagscope.sources import storage
-from tagscope.sources.tables import small_table
 
 TREE_FORMAT = "binaryFile"
 TREE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -23,9 +20,20 @@ def as_result_files(files: DataFrame, root: str) -> DataFrame:
 
 def read_result_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every result file at any depth. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden."""
+    files = _scan(spark, root)
+    return as_result_files(files.unionByName(_passed_over(files)), root)
+
+
+def read_empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The result files of length 0, which a crashed run often leaves. No file is opened."""
+    return as_result_files(_passed_over(_scan(spark, root)), root)
+
+
+def _scan(spark: SparkSession, root: str) -> DataFrame:
     options = {"recursiveFileLookup": True, "pathGlobFilter": RESULT_FILE_NAMES}
-    files = spark.read.load(storage.require(spark, root), TREE_FORMAT, **options).select("path", "content")
-    # A scan passes over files of length 0, which a crashed run often leaves. Spark's listing has them.
-    listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return as_result_files(files.unionByName(empty), root)
+    return spark.read.load(storage.require(spark, root), TREE_FORMAT, **options).select("path", "content")
+
+
+def _passed_over(files: DataFrame) -> DataFrame:
+    """A scan passes over empty files, but its listing has them."""
+    return storage.listed_paths(files).join(files, "path", "left_anti").withColumn("content", F.lit(b""))

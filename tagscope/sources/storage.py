@@ -1,11 +1,15 @@
 """Listings and small files, on any file system that Spark can reach."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # How the names in an output folder start: data files, markers and checksums.
 _OUTPUT_NAMES = ("part-", "_", ".part-", "._")
+_PARALLEL_RENAMES = 16
 
 
 def locate(spark: SparkSession, path: str):
@@ -43,6 +47,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file in a scan's own listing, which Spark makes on the executors if the tree is wide.
+
+    The paths stay in the JVM, and are spelled as the ``binaryFile`` source spells them.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(strings.toDF(), spark)
+    uri = F.regexp_replace("value", r"\A([^:/]+):///", "$1:/")
+    return listed.select(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer for ``folder`` that replaces earlier Spark output there, and refuses to replace anything else."""
     foreign = [name for name in child_names(rows.sparkSession, folder) if not name.startswith(_OUTPUT_NAMES)]
@@ -78,12 +95,40 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    _rename_over(spark, draft, target)
+
+
+def _rename_over(spark: SparkSession, draft, target) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
     overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     overwrite[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
     context.rename(draft, target, overwrite)
 
 
+def write_named_files(files: DataFrame, root: str) -> None:
+    """Write or replace ``<root>/<folder>/<name>`` with the ``text`` of each row and a final line feed.
+
+    The executors write the files into a hidden folder. As in any Spark output, renames then publish them.
+    """
+    spark = files.sparkSession
+    drafts_path = f"{root}/_{uuid.uuid4().hex}.drafts"
+    files.select("folder", "name", "text").write.partitionBy("folder", "name").text(drafts_path)
+    file_system, drafts = locate(spark, drafts_path)
+    written = file_system.listFiles(drafts, True)
+
+    def publish(draft) -> None:
+        folder, name = (unquote(part.partition("=")[2]) for part in draft.toString().split("/")[-3:-1])
+        target = file_system.makeQualified(locate(spark, f"{root}/{folder}/{name}")[1])
+        file_system.mkdirs(target.getParent())
+        _rename_over(spark, draft, target)
+
+    paths = iter(lambda: written.next().getPath() if written.hasNext() else None, None)
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(publish, [path for path in paths if path.getName().startswith("part-")]))
+    file_system.delete(drafts, True)
+
+
 def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished folder its final, so far unused, path."""
     file_system, source = locate(spark, draft)

@@ -69,3 +69,7 @@ class ResultTreeStream(LatestResultsStream):
 
     def sink(self, files: DataFrame) -> DataStreamWriter:
         return super().sink(result_tree.as_result_files(files, self.root))
+
+    def _take_in(self, files: DataFrame, batch_id: int) -> None:
+        empty = result_tree.read_empty_files(self.spark, self.root)
+        super()._take_in(files.union(empty.join(self.quarantine.read(), "file_path", "left_anti")), batch_id)

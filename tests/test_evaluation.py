@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tagscope.jobs import evaluate
 from tagscope.operators import samples
 from tagscope.operators.inference import batch_inference
+from tagscope.operators.items import ITEM_KEY
 from tagscope.operators.stand_ins import STAND_INS
 from tagscope.sources import eval_logs
 from tagscope.sources.benchmarks import read_items
 from tagscope.sources.tables import SAMPLES, read_table, small_table
-from tests.support import assert_rows, part_files, tuples
+from tagscope.sources.workspace import materialize
+from tests.support import assert_rows, part_files, settings, shuffled_bytes, tuples
 
 
 def _run(spark, model: str, task: str, correct: int, size: int, stamp: str = "20260101_000000"):
@@ -118,7 +120,56 @@ def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     evaluate.log_runs(second_try, str(tmp_path))
     assert files and part_files(tmp_path / "samples" / "model=m" / "run=1") == files
     assert_rows(eval_logs.read_documents(spark, str(tmp_path)).select("run_stamp", "score"), [("1", 0.5), ("2", 1.0)])
-    assert_rows(eval_logs.read_samples(spark, str(tmp_path)), tuples(kept.union(second_try)))
+    assert_rows(eval_logs.read_sample_files(spark, str(tmp_path)), tuples(kept.union(second_try)))
+
+
+def test_a_stopped_evaluation_keeps_its_chunks_and_asks_only_the_rest(spark, odd_dir, tmp_path, monkeypatch):
+    asked, add_samples, chunks = spark.sparkContext.accumulator(0), eval_logs.add_samples, []
+
+    def predict(prompts):
+        asked.add(len(prompts))
+        return ["да"] * len(prompts)
+
+    def stop_at_fourth_chunk(answers, root):
+        chunks.append(root)
+        if chunks.count(logs) == 4:
+            raise InterruptedError("made-up stop")
+        add_samples(answers, root)
+
+    (items, images), logs = _benchmark(spark, odd_dir), f"{tmp_path}/logs"
+    models = {"first": lambda: predict, "org/вторая *%": lambda: predict}
+    monkeypatch.setattr(eval_logs, "add_samples", stop_at_fourth_chunk)
+    with pytest.raises(InterruptedError):
+        evaluate.run(items, images, models, logs, chunk_size=7)
+    kept, asked_before = eval_logs.read_sample_files(spark, logs).count(), asked.value
+    assert 13 < kept < 26 and eval_logs.read_documents(spark, logs).isEmpty()
+
+    scores = evaluate.run(items, images, models, logs, chunk_size=7)
+    assert asked.value - asked_before == 26 - kept
+    assert_rows(scores.agg(F.sum("samples"), F.count_distinct("run_stamp")), [(26, 1)])
+    expected = [(model, *key) for model in models for key in tuples(items.select(*ITEM_KEY))]
+    assert_rows(eval_logs.read_samples(spark, logs).select("model_name", *ITEM_KEY), expected)
+
+
+@pytest.mark.parametrize(("questions", "wanted"), [(8, 8), (3_000, 100)], ids=["smoke", "full"])
+def test_only_wanted_images_are_shuffled_and_not_once_per_question(spark, questions, wanted):
+    noise = "unhex(array_join(transform(sequence(1, 160), n -> sha2(concat(id, ':', n), 512)), ''))"
+    images = spark.range(500).selectExpr("id AS image_id", f"{noise} AS image_bytes")
+    items = spark.range(questions).selectExpr(
+        "'open_qa' AS task_name", "id AS item_id", f"id % {wanted} AS image_id", "'?' AS question", "'' AS answer"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        answers = batch_inference(items.withColumn("choices", F.lit(None).cast("array<string>")), images, STAND_INS)
+        assert answers.toArrow().drop_null().num_rows == 2 * questions
+    assert wanted * 10_240 < shuffled_bytes(answers) < 1.2 * wanted * 10_240
+
+
+def test_the_questions_of_one_image_are_spread_over_tasks(spark, odd_dir):
+    items, images = _benchmark(spark, odd_dir)
+    crowd = items.limit(1).withColumns({"image_id": F.lit(1), "item_id": F.explode(F.expr("sequence(1, 4000)"))})
+    answers = batch_inference(materialize(crowd), images, {"only": STAND_INS["model_a"]}, partitions=4)
+    per_task = [count for _, count in tuples(answers.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4_000 and max(per_task) < 1_600
 
 
 def test_a_resumed_run_asks_each_missing_item_once_and_then_nothing(spark, odd_dir, tmp_path):

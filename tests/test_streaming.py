@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tagscope.operators.pairs import rating_tag_pairs
 from tagscope.plans import streams
 from tagscope.sources.incremental import IncrementalTable
-from tagscope.sources.tables import RATINGS, small_table
+from tagscope.sources.models import load_model, load_tag_model
+from tagscope.sources.tables import RATINGS, TAGS, small_table
+from tagscope.streaming.evaluation import ResultTreeStream
 from tagscope.streaming.job import STATE_SETTINGS, StreamJob
+from tagscope.streaming.models import ModelRefreshStream, TagScoringStream
 from tagscope.streaming.ratings import DailyRatingsStream, RatingsReportStream, TagLagStream
 from tagscope.streaming.replay import replay
-from tests.support import assert_rows, run_sql, statement_of, tuples
+from tests.support import assert_rows, part_files, run_sql, statement_of, tuples
 
 
 @pytest.mark.parametrize(
@@ -52,19 +55,25 @@ def test_a_stop_between_writing_a_batch_and_saving_progress_changes_nothing(spar
     assert stops
 
 
-def test_a_hot_key_of_either_stream_is_spread_and_loses_no_pair(spark, tmp_path):
+def test_a_key_that_turns_hot_after_an_empty_start_is_spread_and_loses_no_pair(spark, tmp_path):
     # User 0 is hot among the ratings, user 1 among the tags, and user 2 among both.
     def rows(hot_user: int, value: str, time: str):
         user = f"CASE WHEN id < 1000 THEN id WHEN id < 1400 THEN 2 ELSE {hot_user} END AS user_id"
         return spark.range(4_000).selectExpr(user, "7L AS movie_id", value, f"id AS {time}")
 
     ratings, tags = rows(0, "4D AS rating", "rated_at"), rows(1, "'dark' AS tag", "tagged_at")
-    job = TagLagStream(spark, str(tmp_path))
-    replay(job, ratings, tags)
+    job, inboxes = TagLagStream(spark, f"{tmp_path}/job"), [tmp_path / "ratings", tmp_path / "tags"]
+    for inbox in inboxes:
+        inbox.mkdir()
+    job.catch_up(*map(str, inboxes))
+    for half in (0, 1):
+        for side, inbox in zip((ratings, tags), inboxes):
+            side.where(side[3] % 2 == half).write.parquet(str(inbox), mode="append")
+        job.catch_up(*map(str, inboxes))
     assert_rows(job.pairs.read(), tuples(rating_tag_pairs(ratings, tags)))
-    partition = F.substring("_metadata.file_name", 1, len("part-00000"))
-    spread = job.pairs.read().where("user_id < 4").groupBy("user_id").agg(F.count_distinct(partition))
-    assert_rows(spread, [(0, 4), (1, 4), (2, 4), (3, 1)])
+    files = job.pairs.read().where("user_id < 4").groupBy("user_id", "_metadata.file_path").count()
+    largest_share = dict(tuples(files.groupBy("user_id").agg(F.max("count") / F.sum("count"))))
+    assert max(largest_share[user] for user in (0, 1, 2)) < 0.25 and largest_share[3] == 1
 
 
 def test_figures_are_published_after_each_batch(spark, tmp_path):
@@ -84,3 +93,43 @@ def test_a_late_rating_rewrites_only_its_own_day_and_the_session_stays_unchanged
     assert_rows(job.result().drop("rating_date"), [(2, 1, 3.0), (1, 0, 3.0)])
     assert spark.read.parquet(str(max((tmp_path / "job" / "days").iterdir()))).count() == 1
     assert not set(STATE_SETTINGS) & set(spark.conf.getAll)
+
+
+def test_broken_and_empty_result_files_are_quarantined_once(spark, tmp_path):
+    # Made-up result files, the first two of them damaged.
+    bodies = ["", '{"results":', '{"results": {"choice": {"gpt_eval_score,none": 50}}}']
+    (tmp_path / "logs" / "m").mkdir(parents=True)
+    job = ResultTreeStream(spark, f"{tmp_path}/job", f"{tmp_path}/logs")
+    for number, body in enumerate(bodies):
+        (tmp_path / "logs" / "m" / f"{number}_results.json").write_text(body)
+        job.catch_up(job.root)
+    assert_rows(job.quarantine.read(), [(f"{job.root}/m/{number}_results.json", bodies[number]) for number in (0, 1)])
+    assert_rows(job.result().drop("source_file"), [("m", "choice", 1, 50.0, 50.0)])
+
+
+def test_scoring_that_stops_within_a_batch_appends_each_tag_once(spark, odd_dir, tmp_path):
+    model = load_tag_model(spark, odd_dir)
+
+    class StopsAtComedy:
+        def predict(self, text):
+            return F.when(F.col(text) == "comedy", F.raise_error("made-up stop")).otherwise(model.predict(text))
+
+    for tag in ("dark", "dark", "comedy"):
+        small_table(spark, [(1, 1, tag, 0)], TAGS).write.parquet(f"{tmp_path}/inbox", mode="append")
+    with pytest.raises(Exception, match="made-up stop"):
+        TagScoringStream(spark, f"{tmp_path}/job", StopsAtComedy()).catch_up(f"{tmp_path}/inbox")
+    job = TagScoringStream(spark, f"{tmp_path}/job", model)
+    job.catch_up(f"{tmp_path}/inbox")
+    assert_rows(job.result().select("tag", "prediction"), [("dark", 2.3), ("dark", 2.3), ("comedy", 3.9)])
+
+
+def test_each_batch_leaves_a_loadable_model_and_the_ratings_are_summed_once(spark, odd_dir, tmp_path):
+    ratings = small_table(spark, [(1, 1, 5.0, 0), (2, 1, 1.0, 0)], RATINGS)
+    job = ModelRefreshStream(spark, f"{tmp_path}/job", ratings, load_tag_model(spark, odd_dir).vocabulary)
+    totals = []
+    for batch, mean in enumerate((5.0, 3.0)):
+        small_table(spark, [(batch + 1, 1, "dark", 0)], TAGS).write.parquet(f"{tmp_path}/inbox", mode="append")
+        job.catch_up(f"{tmp_path}/inbox")
+        assert load_model(spark, f"{tmp_path}/job/models/{batch:012d}").intercept == pytest.approx(mean)
+        totals.append(part_files(tmp_path / "job" / "rating_totals"))
+    assert totals[0] and totals[0] == totals[1]
