@@ -8,21 +8,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagscope.functions.answers import TASKS
-from tagscope.jobs import compare, evaluate, ingest, ratings_report, train_model, word_count
+from tagscope.jobs import compare, evaluate, event_logs, ingest, ratings_report, train_model, word_count
 from tagscope.operators.inference import ModelLoader
 from tagscope.operators.pretrained import load_pretrained
+from tagscope.operators.results import MAX_METRIC_KEYS
 from tagscope.operators.ridge import DEFAULT_PENALTY
-from tagscope.operators.scoring import RatingModel
+from tagscope.operators.scheduler_logs import job_stages_of
+from tagscope.operators.scoring import RatingModel, Scorer
+from tagscope.operators.sgd import SgdSettings
 from tagscope.operators.stand_ins import STAND_INS
 from tagscope.operators.tfidf import MAX_FEATURES
+from tagscope.operators.vocabulary import MAX_TERMS
 from tagscope.plans.catalog import all_queries
 from tagscope.session import build_session
 from tagscope.sources import eval_logs, models, staging, storage, tables
 from tagscope.sources.benchmarks import read_items
-from tagscope.sources.event_logs import read_job_stages
+from tagscope.sources.event_logs import read_log_lines
 from tagscope.sources.result_tree import read_result_tree
 from tagscope.sources.text_files import read_numbered_lines
-from tagscope.sources.workspace import scratch_folder, temporary_scratch
+from tagscope.sources.workspace import SHARED_FOLDER_SETTING, scratch_folder, temporary_scratch
 from tagscope.streaming.evaluation import EvalScoresStream, ResultTreeStream
 from tagscope.streaming.job import StreamJob
 from tagscope.streaming.models import ModelRefreshStream, TagScoringStream
@@ -45,17 +49,27 @@ STREAMS = {
 }
 
 
+def _chosen(args: argparse.Namespace, options: Sequence[str]) -> dict:
+    return {name: getattr(args, name) for name in options}
+
+
 def _saved_model(spark: SparkSession, args: argparse.Namespace) -> RatingModel:
     if args.model is None:
         raise SystemExit("this command needs --model")
     if args.intercept is None:
-        return models.load_model(spark, args.model)
-    return models.import_model(spark, args.model, args.intercept)
+        return models.load_model(spark, args.model, args.max_terms)
+    return models.import_model(spark, args.model, args.intercept, args.max_terms)
+
+
+def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
+    if args.by_join and args.model:
+        return models.open_table_model(spark, args.model, args.intercept)
+    return _saved_model(spark, args)
 
 
 def _job_stages(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.event_logs:
-        return read_job_stages(spark, args.event_logs)
+        return job_stages_of(event_logs.take_in(read_log_lines(spark, args.event_logs), f"{args.output}.quarantine"))
     return spark.read.parquet(args.job_stages) if args.job_stages else None
 
 
@@ -97,10 +111,23 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the ratings report."""
-    model = _saved_model(spark, args) if args.model else None
+    model = _scorer(spark, args) if args.model else None
     staging_dir = args.staging or f"{args.output}.staged"
     ratings_report.run(spark, args.input, staging_dir, args.output, model, _job_stages(spark, args))
     print(storage.read_small_file(spark, args.output), end="")
+    if args.preview:
+        ratings_report.preview(spark, staging_dir, model, args.preview).show(args.preview)
+
+
+def _stage_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count jobs, stages and tasks per application and job group in Spark event logs."""
+    event_logs.write_stage_counts(read_log_lines(spark, args.logs), args.output).show()
+
+
+def _stage_profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write what each stage in Spark event logs really did, and show those that took longest."""
+    stages = event_logs.write_profile(read_log_lines(spark, args.logs), args.output)
+    stages.orderBy("total_ms", ascending=False).show()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,17 +136,15 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     if not staging.holds_csv(spark, csv_dir):
         csv_dir = scratch_folder(spark, "staged")
         staging.stage_dataset(spark, args.input, csv_dir)
-    held_out = train_model.run(
-        spark, csv_dir, args.model, args.solver, args.test_share, args.seed, args.max_features, args.penalty
-    )
+    options = ("solver", "test_share", "seed", "max_features", "penalty", "max_terms", "shards")
+    held_out = train_model.run(spark, csv_dir, args.model, **_chosen(args, options))
     summary = held_out.select("train_rows", "holdout_rmse").first()
     print(f"trainRows:{summary.train_rows} holdoutRmse:{summary.holdout_rmse:.6f}" if summary else "no pairs held out")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a saved model's prediction to any Parquet table with a text column."""
-    prediction = _saved_model(spark, args).predict(args.column)
-    tables.replace_table(spark.read.parquet(args.input).withColumn("prediction", prediction), args.output)
+    tables.replace_table(_scorer(spark, args).score(spark.read.parquet(args.input), args.column), args.output)
 
 
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,18 +154,25 @@ def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run models on the benchmarks, and write their sample logs and result documents."""
+    """Run models on the benchmarks, and write their sample logs and result documents. Continues a stopped run."""
     items, images = read_items(spark, args.input), tables.read_table(spark, args.input, "item_images")
-    scores = evaluate.run(
-        items, images, dict(args.models), args.logs, args.tasks, args.batch_size, args.limit, args.partitions
-    )
+    options = ("tasks", "batch_size", "limit", "partitions", "run_stamp", "chunk_size")
+    scores = evaluate.run(items, images, dict(args.models), args.logs, **_chosen(args, options))
     scores.orderBy("task_name", "model_name").show(truncate=False)
 
 
 def _comparison_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Gather all result files of a log tree into one CSV table."""
     rejects = args.rejects or f"{args.output.rstrip('/')}.rejects"
-    compare.write_comparison_table(read_result_tree(spark, args.logs), args.logs, args.output, rejects, args.strict)
+    files = read_result_tree(spark, args.logs)
+    compare.write_comparison_table(files, args.logs, args.output, rejects, args.strict, args.max_keys)
+
+
+def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a log tree into score series and a leaderboard, for whatever tasks and metrics it holds."""
+    files = read_result_tree(spark, args.logs)
+    placed = compare.write_leaderboard(files, args.logs, args.output, args.tasks, args.metrics, args.max_keys)
+    placed.drop("source_file").orderBy("place", "task_name", "metric_key").show(truncate=False)
 
 
 def _compare_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,9 +198,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
-def _add_model_options(parser: argparse.ArgumentParser) -> None:
+def _add_term_limit(parser: argparse.ArgumentParser) -> None:
+    meaning = "the most terms that may be sent to every task (default: %(default)s)"
+    parser.add_argument("--max-terms", type=int, default=MAX_TERMS, help=meaning)
+
+
+def _add_model_options(parser: argparse.ArgumentParser, can_join: bool = True) -> None:
     parser.add_argument("--model", help="a saved model or, with --intercept, a table of term, idf and coef")
     parser.add_argument("--intercept", type=float)
+    _add_term_limit(parser)
+    if can_join:
+        parser.add_argument("--by-join", action="store_true", help="leave the model as a table, whatever its size")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -178,6 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, **required: str) -> argparse.ArgumentParser:
         parser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         parser.set_defaults(action=action)
+        parser.add_argument("--scratch", help=f"shared folder for scratch tables (default: {SHARED_FOLDER_SETTING})")
         for option, meaning in required.items():
             parser.add_argument(f"--{option}", required=True, help=meaning)
         return parser
@@ -192,6 +233,10 @@ def build_parser() -> argparse.ArgumentParser:
     records = report.add_mutually_exclusive_group()
     records.add_argument("--job-stages", help="Parquet table of scheduler records")
     records.add_argument("--event-logs", help="uncompressed Spark event logs to take those records from")
+    report.add_argument("--preview", type=int, nargs="?", const=50, metavar="ROWS", help="also show the first pairs")
+
+    for name, action in (("stage-counts", _stage_counts), ("stage-profile", _stage_profile)):
+        command(name, action, logs="folder of uncompressed event logs", output="folder for the table and quarantine")
 
     train = command("train", _train, input=dataset, model="folder for the model")
     train.add_argument("--solver", choices=train_model.SOLVERS, default="ridge")
@@ -199,6 +244,8 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=42)
     train.add_argument("--max-features", type=int, default=MAX_FEATURES)
     train.add_argument("--penalty", type=float, default=DEFAULT_PENALTY)
+    train.add_argument("--shards", type=int, default=SgdSettings.shards, help="tasks of the sgd solver")
+    _add_term_limit(train)
 
     score = command("score", _score, input="Parquet table", output="folder for the scored table")
     score.add_argument("--column", default="tag", help="the text column (default: %(default)s)")
@@ -219,11 +266,19 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--batch-size", type=int, default=1)
     run.add_argument("--limit", type=int, help="evaluate only the first items of each task")
     run.add_argument("--partitions", type=int, help="Spark tasks per model (default: the shuffle partitions)")
+    run.add_argument("--chunk-size", type=int, default=evaluate.ITEMS_PER_CHUNK, help="items to log at a time")
+    run.add_argument("--run-stamp", help="the run's name (default: that of a stopped run, else the UTC time)")
 
     table = command("comparison-table", _comparison_table, logs="root of the log tree", output="folder for the CSV")
     table.add_argument("--rejects", help="folder for the list of broken files (default: OUTPUT.rejects)")
     table.add_argument("--strict", action="store_true", help="stop at a broken file")
 
+    board = command("leaderboard", _leaderboard, logs="root of the log tree", output="folder for the three CSV tables")
+    board.add_argument("--tasks", nargs="+", default=(), help="keep only these tasks")
+    board.add_argument("--metrics", nargs="+", default=(), help="keep only these metric keys")
+    for wide in (table, board):
+        wide.add_argument("--max-keys", type=int, default=MAX_METRIC_KEYS, help="the most metric keys to give columns")
+
     command("compare-models", _compare_models, samples="log tree, or Parquet table", output="folder for the CSV")
 
     stream = command("stream", _stream, output="folder for the job's tables and progress")
@@ -232,7 +287,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--ratings", help="Parquet table of ratings, for model-refresh")
-    _add_model_options(stream)
+    _add_model_options(stream, can_join=False)
 
     query = command("query", _query, input="folder of Parquet tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -242,6 +297,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = build_session(f"tagscope-{args.command}")
+    spark = build_session(f"tagscope-{args.command}", {SHARED_FOLDER_SETTING: args.scratch} if args.scratch else None)
     with temporary_scratch(spark):
         args.action(spark, args)

@@ -1,5 +1,9 @@
 """Strict JSON parsing, and typing of metric values that mix numbers with text such as ``N/A``."""
 
+import json
+from collections.abc import Collection
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ def parse_whole(text: str) -> Column:
 
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as
     the first element of an array, and counts only if the parser finds the text's own hash as the
-    second. No text can supply that itself.
+    second. No text can supply that itself. A valid text beyond the parser's limits on size also
+    gives null, so what this rejects needs a second look from ``parse_members``.
     """
     end_mark = F.xxhash64(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
@@ -26,10 +31,31 @@ def parse_whole(text: str) -> Column:
     return F.transform(F.array(framed), unframe)[0]
 
 
-def cell_text(value: Column) -> Column:
-    """A variant as a table cell: numbers and strings as text, anything else as null."""
-    text = value.try_cast("string")
-    return F.when(matches(text, DECIMAL_NUMBER) | (F.schema_of_variant(value) == "STRING"), text)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def load_object(text: bytes, **hooks) -> dict | None:
+    """A text of any size as a dictionary; None unless all of it is one valid JSON object in UTF-8."""
+    try:
+        value = json.loads(text.decode(), parse_constant=_refuse, **hooks)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def parse_members(text: Column, names: Collection[str]) -> Column:
+    """A JSON object of any size as a variant that has, at every depth, only the named members. Else null."""
+
+    def reduced(body: bytes) -> str | None:
+        kept = load_object(body, object_pairs_hook=lambda pairs: dict(pair for pair in pairs if pair[0] in names))
+        return None if kept is None else json.dumps(kept)
+
+    @F.arrow_udf("string")
+    def reduce_objects(bodies: pa.Array) -> pa.Array:
+        return pa.array([reduced(body) if body else None for body in bodies.to_pylist()], pa.string())
+
+    return F.try_parse_json(reduce_objects(text.cast("binary")))
 
 
 def number_value(cell: Column) -> Column:

@@ -9,7 +9,7 @@ from tagscope.operators import results
 from tagscope.operators.comparisons import compare_on_shared_items, scores_by_model
 from tagscope.sources.csv_files import read_csv_cells, write_csv
 from tagscope.sources.incremental import UpsertTable
-from tagscope.sources.workspace import materialize
+from tagscope.sources.workspace import materialize, release
 
 
 class BrokenResultFile(ValueError):
@@ -17,7 +17,12 @@ class BrokenResultFile(ValueError):
 
 
 def write_comparison_table(
-    files: DataFrame, root: str, table_dir: str, rejects_dir: str, strict: bool = False
+    files: DataFrame,
+    root: str,
+    table_dir: str,
+    rejects_dir: str,
+    strict: bool = False,
+    max_keys: int = results.MAX_METRIC_KEYS,
 ) -> list[str]:
     """Write a CSV with a row per document and task and a column per metric key. Returns those keys.
 
@@ -29,7 +34,7 @@ def write_comparison_table(
     if strict and (example := broken.first()):
         raise BrokenResultFile(example.file_path)
     tasks = results.task_rows(parsed)
-    keys = results.metric_keys(tasks)
+    keys = results.metric_keys(tasks, max_keys)
     write_csv(broken, rejects_dir)
     write_csv(results.widen_metrics(tasks.orderBy("source_file", "task_name"), keys), table_dir)
     return keys
@@ -48,6 +53,29 @@ def read_comparison_cells(spark: SparkSession, table_dir: str, keys: Sequence[st
     )
 
 
+def write_leaderboard(
+    files: DataFrame,
+    root: str,
+    output_dir: str,
+    tasks: Sequence[str] = (),
+    keys: Sequence[str] = (),
+    max_keys: int = results.MAX_METRIC_KEYS,
+) -> DataFrame:
+    """Replace the CSV folders ``series``, ``leaderboard`` and ``rejects``. Returns the ``placed_scores``.
+
+    The series holds every run's scores, and the leaderboard each model's latest. They cover the named
+    tasks and metric keys, or else all that the documents have.
+    """
+    parsed = materialize(results.parse_files(files, root).drop("body"))
+    series = results.score_series(results.task_rows(parsed), tasks, keys)
+    placed = materialize(results.placed_scores(series))
+    write_csv(results.widen_places(placed, max_keys), f"{output_dir}/leaderboard")
+    write_csv(series, f"{output_dir}/series")
+    write_csv(results.broken_files(parsed).select("file_path"), f"{output_dir}/rejects")
+    release(parsed)
+    return placed
+
+
 def write_model_comparison(samples: DataFrame, table_dir: str) -> DataFrame:
     """Score all models on their shared items and write a CSV with one row per model. Returns the scores."""
     scores = materialize(compare_on_shared_items(samples))
@@ -60,18 +88,22 @@ class StoredMetrics:
 
     _SCHEMA = (
         "source_file string, task_name string, metric_key string, model_name string, "
-        "number_value double, text_value string"
+        "number_value double, text_value string, digest string"
     )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, self._SCHEMA, ["source_file"])
 
     def merge(self, files: DataFrame, root: str = results.LOG_ROOT) -> None:
-        """Replace the rows of these files by what they hold now."""
-        metrics = results.long_metrics(results.task_rows(results.parse_files(files, root)))
-        # Each file also gets a row without a key, so that one left without metrics still replaces its old rows.
-        markers = files.select(F.col("file_path").alias("source_file"))
-        self._table.append(metrics.unionByName(markers, allowMissingColumns=True))
+        """Replace the rows of new and changed files by what they hold now. If there are none, nothing is written."""
+        digests = files.select(F.col("file_path").alias("source_file"), F.sha2("body", 256).alias("digest"))
+        changed = materialize(digests.join(self._table.read(), ["source_file", "digest"], "left_anti"))
+        if not changed.isEmpty():
+            fresh = files.join(changed, files.file_path == changed.source_file, "left_semi")
+            metrics = results.long_metrics(results.task_rows(results.parse_files(fresh, root)))
+            # The digest has a row of its own, so that a file left without metrics still replaces its old rows.
+            self._table.append(metrics.unionByName(changed, allowMissingColumns=True))
+        release(changed)
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("metric_key").isNotNull())
+        return self._table.read().where(F.col("metric_key").isNotNull()).drop("digest")

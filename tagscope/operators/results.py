@@ -6,21 +6,25 @@ member ``results`` maps each task to an object of metrics.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.answers import CHOICE, OPEN_QA, TASKS, main_metric_key, metric_key
-from tagscope.functions.json_values import cell_text, number_value, parse_whole, text_value
+from tagscope.functions.json_values import load_object, number_value, text_value
 from tagscope.functions.paths import below, file_name, model_from_path
 from tagscope.operators.items import of_tasks
 from tagscope.operators.ranking import with_places
 from tagscope.operators.samples import MODEL_TASK
+from tagscope.sources.tables import arrow_schema
 from tagscope.sources.workspace import materialize
 
 LOG_ROOT = "./logs"
 RESULT_SUFFIX = "_results.json"
 # Keys with this prefix hold a task's display name, not a metric.
 ALIAS_PREFIX = "alias"
+STDERR_MARK = "_stderr"
+SERIES_KEY = ["task_name", "metric_key"]
 MAX_METRIC_KEYS = 10_000
 MAIN_METRICS = (
     "exact_match",
@@ -29,36 +33,49 @@ MAIN_METRICS = (
     "exact_match_stderr_clustered",
     "gpt_eval_score",
 )
+_DOCUMENT = "status string, results map<string, map<string, string>>"
+
+
+def _read_document(body: bytes) -> tuple[str, list | None]:
+    """A body's status and its cells by task and key. Numbers keep their spelling; only they and strings are cells."""
+    document = load_object(body, parse_int=str, parse_float=str)
+    if document is None:
+        return "broken", None
+    tasks = document.get("results")
+    if tasks is None:
+        return "no_results", None
+    if not isinstance(tasks, dict) or not all(isinstance(metrics, dict) for metrics in tasks.values()):
+        return "broken", None
+
+    def text(value: object) -> bytes | None:
+        return value.encode(errors="replace") if isinstance(value, str) else None
+
+    return "ok", [(text(task), [(text(key), text(cell)) for key, cell in tasks[task].items()]) for task in tasks]
 
 
 def parse_files(files: DataFrame, root: str = LOG_ROOT) -> DataFrame:
     """Each file with its ``status``, its ``model_name`` and, if it is ``ok``, its ``results``.
 
-    The other statuses are ``outside_root``, ``other_file``, ``no_results`` and ``broken``.
+    The other statuses are ``outside_root``, ``other_file``, ``no_results`` and ``broken``. Bodies are
+    parsed in Arrow batches, since Spark's own parsers refuse very large documents and respell numbers.
     """
+    fields = pa.struct(arrow_schema(_DOCUMENT))
+
+    @F.arrow_udf(_DOCUMENT)
+    def read_documents(bodies: pa.Array) -> pa.Array:
+        return pa.array([_read_document(body.as_py() or b"") for body in bodies], fields)
+
     ignored = F.when(below("file_path", root).isNull(), "outside_root").when(
         ~F.col("file_path").endswith(RESULT_SUFFIX), "other_file"
     )
-    members, results = F.col("members"), F.col("results")
-    member = F.try_element_at(members, F.lit("results"))
-    status = (
-        F.when(ignored.isNotNull(), ignored)
-        .when(members.isNull(), "broken")
-        .when(member.isNull() | F.is_variant_null(member), "no_results")
-        .when(results.isNull() | F.exists(F.map_values(results), lambda metrics: metrics.isNull()), "broken")
-        .otherwise("ok")
-    )
-    return (
-        files.withColumn("members", F.when(ignored.isNull(), parse_whole("body").try_cast("map<string, variant>")))
-        .withColumn("results", F.try_variant_get(member, "$", "map<string, map<string, variant>>"))
-        .withColumn("status", status)
-        .select(
-            "file_path",
-            "body",
-            "status",
-            model_from_path("file_path", root).alias("model_name"),
-            F.when(F.col("status") == "ok", results).alias("results"),
-        )
+    # Otherwise the optimizer would parse each body once more for every filter on the result.
+    document = read_documents.asNondeterministic()(F.when(ignored.isNull(), F.col("body").cast("binary")))
+    return files.withColumn("document", document).select(
+        "file_path",
+        "body",
+        F.coalesce(ignored, "document.status").alias("status"),
+        model_from_path("file_path", root).alias("model_name"),
+        "document.results",
     )
 
 
@@ -68,20 +85,20 @@ def broken_files(parsed: DataFrame) -> DataFrame:
 
 def task_rows(parsed: DataFrame) -> DataFrame:
     """One row per document and task, with the task's ``metrics`` as a map."""
-    tasks = F.explode(F.when(F.col("status") == "ok", F.col("results"))).alias("task_name", "metrics")
+    tasks = F.explode("results").alias("task_name", "metrics")
     return parsed.select(F.col("file_path").alias("source_file"), "model_name", tasks)
 
 
 def _cell(key: Column) -> Column:
-    return cell_text(F.try_element_at("metrics", key))
+    return F.try_element_at("metrics", key)
 
 
 def _number(key: Column) -> Column:
-    return number_value(F.try_element_at("metrics", key).try_cast("string"))
+    return number_value(_cell(key))
 
 
 def _metric_entries(tasks: DataFrame) -> DataFrame:
-    entries = tasks.select("*", F.explode("metrics").alias("metric_key", "value"))
+    entries = tasks.select("*", F.explode("metrics").alias("metric_key", "cell"))
     return entries.where(~F.col("metric_key").startswith(ALIAS_PREFIX))
 
 
@@ -93,15 +110,14 @@ def typed_cells(cells: DataFrame) -> DataFrame:
 
 def long_metrics(tasks: DataFrame) -> DataFrame:
     """One typed row per task row and metric key that it has."""
-    cell = cell_text(F.col("value")).alias("cell")
-    return typed_cells(_metric_entries(tasks).select("source_file", "task_name", "metric_key", "model_name", cell))
+    return typed_cells(_metric_entries(tasks).select("source_file", "task_name", "metric_key", "model_name", "cell"))
 
 
 def metric_keys(tasks: DataFrame, max_keys: int = MAX_METRIC_KEYS) -> list[str]:
     """All metric keys, sorted so that a table's columns do not depend on the order of the files."""
     keys = _metric_entries(tasks).select("metric_key").distinct().limit(max_keys + 1).toArrow()
     if keys.num_rows > max_keys:
-        raise ValueError(f"more than {max_keys} metric keys do not make a wide table; use long_metrics")
+        raise ValueError(f"more than {max_keys} metric keys make no wide table; raise the limit or use long_metrics")
     return sorted(keys["metric_key"].to_pylist())
 
 
@@ -128,6 +144,42 @@ def main_scores(tasks: DataFrame) -> DataFrame:
     )
 
 
+def score_series(tasks: DataFrame, task_names: Sequence[str] = (), keys: Sequence[str] = ()) -> DataFrame:
+    """Each numeric ``score`` of a model with its ``stderr``, for the named tasks and metric keys or else for all."""
+    key = F.col("metric_key")
+    entries = _metric_entries(tasks).where(F.col("model_name").isNotNull() & ~key.contains(STDERR_MARK))
+    for column, wanted in zip(SERIES_KEY, (task_names, keys)):
+        if wanted:
+            entries = entries.where(F.col(column).isin(list(wanted)))
+    ending = F.regexp_extract(key, r",[^,]*\z", 0)
+    stderr = _number(F.concat(F.left(key, F.length(key) - F.length(ending)), F.lit(STDERR_MARK), ending))
+    figures = number_value(F.col("cell")).alias("score"), stderr.alias("stderr")
+    return entries.select(*SERIES_KEY, "model_name", "source_file", *figures).dropna(subset="score")
+
+
+def placed_scores(series: DataFrame) -> DataFrame:
+    """Per task, metric key and model of a ``score_series``: its ``runs``, and the latest score with its ``place``."""
+    latest = F.max(F.struct(file_name("source_file"), "source_file", "score", "stderr")).alias("latest")
+    models = series.groupBy(*SERIES_KEY, "model_name").agg(F.count("*").alias("runs"), latest)
+    flat = models.select(*SERIES_KEY, "model_name", "runs", "latest.source_file", "latest.score", "latest.stderr")
+    return with_places(materialize(flat), SERIES_KEY, "score")
+
+
+def widen_places(placed: DataFrame, max_keys: int = MAX_METRIC_KEYS) -> DataFrame:
+    """``placed_scores`` with one row per model, and a score, an error and a place per task and metric key."""
+    found = placed.select(*SERIES_KEY).distinct().limit(max_keys + 1).collect()
+    if len(found) > max_keys:
+        raise ValueError(f"more than {max_keys} metric keys do not make a wide table; raise the limit or choose some")
+    figures = ("score", "stderr", "place")
+    entries = F.map_from_entries(F.collect_list(F.struct(F.array(*SERIES_KEY), F.struct(*figures))))
+    cells = (
+        F.try_element_at("entries", F.lit([task, key]))[figure].alias(f"{task}/{key}/{figure}")
+        for task, key in sorted(found)
+        for figure in figures
+    )
+    return placed.groupBy("model_name").agg(entries.alias("entries")).orderBy("model_name").select("model_name", *cells)
+
+
 def merge_standings(standings: DataFrame) -> DataFrame:
     """Combine ``standings`` of disjoint sets of documents. File names start with the run's time."""
     latest = F.struct(file_name("source_file"), "source_file", "latest_score", "latest_stderr")

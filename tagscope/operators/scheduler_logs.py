@@ -1,9 +1,10 @@
-"""Counts of jobs, stages and tasks from the scheduler records of past applications."""
+"""Counts of jobs, stages and tasks from the scheduler records and the event logs of past applications."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.functions.stats import total
+from tagscope.functions.stats import total, zero_if_null
+from tagscope.sources.event_logs import JOB_START, TASK_END
 
 
 def stage_task_counts(job_stages: DataFrame) -> DataFrame:
@@ -32,3 +33,78 @@ def group_totals(job_stages: DataFrame, job_group: str) -> DataFrame:
     """One row: the ``stages`` and ``tasks`` of one job group over all applications."""
     counts = stage_task_counts(job_stages.where(F.col("job_group") == job_group))
     return counts.agg(total("stages").alias("stages"), total("tasks").alias("tasks"))
+
+
+def _job_starts(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event") == JOB_START)
+
+
+def job_stages_of(events: DataFrame) -> DataFrame:
+    """One row per job and stage that it describes, shaped like the ``job_stages`` table."""
+    return _job_starts(events).select("app_id", "job_group", "job_id", F.inline("stage_infos"))
+
+
+def logged_stage_counts(events: DataFrame) -> DataFrame:
+    """Distinct jobs and listed stages, and those stages' greatest task counts, per application and job group.
+
+    Every row repeats its application's ``damaged_lines``. An application without jobs gets one row
+    under the empty group.
+    """
+
+    def mention(is_stage: bool, number: Column, is_listed: bool, tasks: Column = F.lit(0)) -> Column:
+        flags = F.lit(is_stage).alias("is_stage"), F.lit(is_listed).alias("is_listed")
+        return F.struct(*flags, number.alias("id"), tasks.cast("long").alias("tasks"))
+
+    infos = F.coalesce("stage_infos", F.array())
+    mentions = F.concat(
+        F.array(mention(False, F.col("job_id"), True)),
+        F.transform(F.coalesce("stage_ids", F.array()), lambda stage: mention(True, stage, True)),
+        F.transform(infos, lambda info: mention(True, info.stage_id, False, info.num_tasks)),
+    )
+    groups = (
+        _job_starts(events)
+        .select("app_id", F.coalesce("job_group", F.lit("")).alias("job_group"), F.inline(mentions))
+        .groupBy("app_id", "job_group", "is_stage", "id")
+        .agg(F.max("is_listed").alias("is_listed"), F.max("tasks").alias("tasks"))
+        .where("is_listed")
+        .groupBy("app_id", "job_group")
+        .agg(
+            F.count_if(~F.col("is_stage")).alias("jobs"),
+            F.count_if("is_stage").alias("stages"),
+            F.sum("tasks").alias("tasks"),
+        )
+    )
+    applications = events.groupBy("app_id").agg(F.count("damaged").alias("damaged_lines"))
+    return applications.join(groups, "app_id", "left").select(
+        "app_id",
+        F.coalesce("job_group", F.lit("")).alias("job_group"),
+        *(zero_if_null(name).alias(name) for name in ("jobs", "stages", "tasks")),
+        "damaged_lines",
+    )
+
+
+def stage_profile(events: DataFrame) -> DataFrame:
+    """Per application and stage that ran or was listed: its task attempts, the failed ones, and their times.
+
+    An attempt that was logged more than once counts once. The median and the slowest time are those
+    of successful attempts. For the median, tasks pass on one count per distinct duration.
+    """
+    attempts = (
+        events.where(F.col("event") == TASK_END)
+        .select("app_id", "stage_id", "task_id", "launched_ms", "finished_ms", "reason")
+        .distinct()
+    )
+    listed = _job_starts(events).select("app_id", F.explode("stage_ids").alias("stage_id"))
+    duration, succeeded = F.col("finished_ms") - F.col("launched_ms"), F.col("reason") == "Success"
+    return (
+        attempts.unionByName(listed, allowMissingColumns=True)
+        .groupBy("app_id", "stage_id")
+        .agg(
+            F.count("task_id").alias("attempts"),
+            total(duration).alias("total_ms"),
+            F.count_if(~succeeded).alias("failed_attempts"),
+            total(F.when(~succeeded, duration)).alias("lost_ms"),
+            F.median(F.when(succeeded, duration)).alias("median_ms"),
+            F.max(F.when(succeeded, duration)).alias("slowest_ms"),
+        )
+    )

@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.plans import benchmarks, features, ingest, ratings, results, samples, scoring, streams, training, words
+from tagscope.plans import (
+    applications,
+    benchmarks,
+    features,
+    ingest,
+    ratings,
+    results,
+    samples,
+    scoring,
+    streams,
+    training,
+    words,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (ratings, ingest, words, features, scoring, training, benchmarks, samples, results, streams)
+TOPICS = (ratings, applications, ingest, words, features, scoring, training, benchmarks, samples, results, streams)
 
 
 def all_queries() -> dict[str, Query]:

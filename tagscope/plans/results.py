@@ -52,3 +52,8 @@ def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest scores in percent, with its places."""
     return results.leaderboard(results.main_scores(_tasks(spark, data_dir)))
+
+
+def leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write series and a leaderboard for whatever tasks and metrics there are. Returns each model's placed scores."""
+    return compare.write_leaderboard(_files(spark, data_dir), results.LOG_ROOT, scratch_folder(spark, "leaderboard"))

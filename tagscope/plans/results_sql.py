@@ -47,3 +47,21 @@ SELECT model_name, 100 * open_qa.score AS open_qa_pct, 100 * open_qa.stderr AS o
 FROM (SELECT * FROM placed WHERE task_name = 'open_qa') open_qa
 FULL JOIN (SELECT * FROM placed WHERE task_name = 'choice') choice USING (model_name)
 """
+
+LEADERBOARD_JOB = f"""
+WITH {RESULT_CELLS},
+errors AS (SELECT source_file, task_name, metric_key AS error_key, number_value AS stderr FROM cells),
+latest AS (
+    SELECT task_name, metric_key, model_name, source_file, number_value AS score,
+           count(*) OVER (PARTITION BY task_name, metric_key, model_name) AS runs,
+           regexp_replace(metric_key, '(,[^,]*)?$', '_stderr\\1') AS error_key
+    FROM cells
+    WHERE number_value IS NOT NULL AND model_name IS NOT NULL AND NOT contains(metric_key, '_stderr')
+    QUALIFY row_number() OVER (
+        PARTITION BY task_name, metric_key, model_name ORDER BY split_part(source_file, '/', -1) DESC, source_file DESC
+    ) = 1
+)
+SELECT task_name, metric_key, model_name, runs, source_file, score, stderr,
+       (rank() OVER (PARTITION BY task_name, metric_key ORDER BY score DESC))::INT AS place
+FROM latest LEFT JOIN errors USING (source_file, task_name, error_key)
+"""

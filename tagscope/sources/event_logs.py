@@ -1,24 +1,60 @@
-"""Scheduler records taken from uncompressed Spark event logs."""
+"""Uncompressed Spark event logs: one JSON event per line, in files that are named after their application."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagscope.functions.json_values import parse_members, parse_whole
+from tagscope.functions.paths import file_name
 from tagscope.sources import storage
 
-_JOB_START = (
-    "Event string, `Job ID` long, Properties struct<`spark.jobGroup.id`: string>, "
-    "`Stage Infos` array<struct<`Stage ID`: long, `Number of Tasks`: long>>"
-)
-# A log file is named after its application, with a prefix if it rolls and a suffix while it is open.
+JOB_START = "SparkListenerJobStart"
+TASK_END = "SparkListenerTaskEnd"
+
+# The columns taken from an event, each with its type and the members that lead to it.
+_FIELDS = {
+    "event": ("string", "Event"),
+    "job_id": ("long", "Job ID"),
+    "job_group": ("string", "Properties", "spark.jobGroup.id"),
+    "stage_ids": ("array<long>", "Stage IDs"),
+    "stage_infos": ("array<struct<`Stage ID`: long, `Number of Tasks`: long>>", "Stage Infos"),
+    "stage_id": ("long", "Stage ID"),
+    "reason": ("string", "Task End Reason", "Reason"),
+    "task_id": ("long", "Task Info", "Task ID"),
+    "launched_ms": ("long", "Task Info", "Launch Time"),
+    "finished_ms": ("long", "Task Info", "Finish Time"),
+}
+_MEMBERS = {"Number of Tasks", *(member for _, *path in _FIELDS.values() for member in path)}
+# A log file has a prefix if it rolls, and a suffix while it is open.
 _AROUND_APPLICATION_ID = r"\Aevents_[0-9]+_|\.inprogress\z"
 
 
-def read_job_stages(spark: SparkSession, path: str) -> DataFrame:
-    """One row per job and stage that it lists, shaped like the ``job_stages`` table."""
-    events = spark.read.schema(_JOB_START).json(storage.require(spark, path), recursiveFileLookup=True)
-    return events.where(F.col("Event") == "SparkListenerJobStart").select(
-        F.regexp_replace("_metadata.file_name", _AROUND_APPLICATION_ID, "").alias("app_id"),
-        F.col("Properties")["spark.jobGroup.id"].alias("job_group"),
-        F.col("Job ID").alias("job_id"),
-        F.inline("Stage Infos").alias("stage_id", "num_tasks"),
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path`` and ``line_text`` of all logs under a folder, rolled and unfinished ones included."""
+    lines = spark.read.text(storage.require(spark, path), lineSep="\n", recursiveFileLookup=True)
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
+
+
+def parse_events(lines: DataFrame) -> DataFrame:
+    """Each line's ``app_id`` and the fields of its event.
+
+    A line that is neither blank nor wholly one JSON object has no fields, but its ``file_path`` and
+    raw ``line_text`` as the struct ``damaged``.
+    """
+    trimmed, parsed = F.btrim("line_text", F.lit(" \t\r")), F.col("parsed")
+    has_braces = trimmed.startswith("{") & trimmed.endswith("}")
+    second_look = parse_members(F.when(has_braces & parsed.isNull(), F.col("line_text")), _MEMBERS)
+    fields = (
+        F.try_variant_get(parsed, "$" + "".join(f"['{member}']" for member in path), kind).alias(name)
+        for name, (kind, *path) in _FIELDS.items()
+    )
+    return (
+        lines.withColumn("parsed", F.when(has_braces, parse_whole("line_text")))
+        .withColumn("parsed", F.coalesce(parsed, second_look))
+        .select(
+            F.regexp_replace(file_name("file_path"), _AROUND_APPLICATION_ID, "").alias("app_id"),
+            *fields,
+            F.when(parsed.isNull() & (trimmed != ""), F.struct("file_path", "line_text")).alias("damaged"),
+        )
+        .withColumn("stage_infos", F.col("stage_infos").cast("array<struct<stage_id: long, num_tasks: long>>"))
     )

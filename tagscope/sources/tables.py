@@ -35,6 +35,7 @@ SCHEMAS = {
     "choice_items": "item_id long, image_id long, question string, choices array<string>, answer string",
     "eval_samples": SAMPLES,
     "result_files": RESULT_FILES,
+    "event_log_lines": FILE_LINES,
 }
 
 

@@ -155,6 +155,43 @@ RESULT_FILES = {
 }
 
 
+def _job_start(job: int, listed: list[int], sizes: dict[int, int] | None = None, **properties) -> str:
+    infos = sizes and [{"Stage ID": stage, "Number of Tasks": tasks} for stage, tasks in sizes.items()]
+    group = {"Properties": {"spark.jobGroup.id": properties["group"]}} if properties else {}
+    stages = {"Stage IDs": listed, "Stage Infos": infos}
+    return json.dumps({"Event": "SparkListenerJobStart", "Job ID": job, **stages, **group})
+
+
+def _task_end(stage: int, task: int, duration: int, reason: str = "Success") -> str:
+    info = {"Task ID": task, "Launch Time": 10**12, "Finish Time": 10**12 + duration}
+    return json.dumps(
+        {"Stage ID": stage, "Task Info": info, "Task End Reason": {"Reason": reason}, "Event": "SparkListenerTaskEnd"}
+    )
+
+
+EVENT_LOGS = {
+    "eventlogs/eventlog_v2_app 1/events_1_app 1": [
+        _job_start(0, [0, 1], {0: 4, 1: 1, 9: 50}, group="counting"),
+        *(_task_end(0, task, duration) for task, duration in enumerate([10, 40, 15, 100])),
+        _task_end(0, 4, 7, "TaskKilled"),
+        _task_end(0, 5, 9)[:-1],
+        " \t\r",
+    ],
+    "eventlogs/eventlog_v2_app 1/events_2_app 1": [
+        _task_end(0, 3, 100) + "\r",
+        _job_start(1, [1, 2], {1: 3}, group="counting"),
+        _job_start(1, [1, 2], {1: 3}, group="counting"),
+        _job_start(2, [1], {1: 2}, group=None),
+        _job_start(3, []),
+        _task_end(7, 6, 3, "success"),
+    ],
+    "eventlogs/app+2.inprogress": [
+        *("[]", "[]", "plain text", _job_start(0, [0]) + _job_start(1, [1]), "{'Event': 1}"),
+        json.dumps({"Event": "SparkListenerLogStart", "note": "SparkListenerJobStart"}),
+    ],
+}
+
+
 def file_lines(files: dict[str, list[str]]) -> list[tuple]:
     return [(path, number, text) for path, lines in files.items() for number, text in enumerate(lines, 1)]
 
@@ -181,6 +218,7 @@ ODD_TABLES = {
     "choice_items": CHOICE_ITEMS,
     "eval_samples": EVAL_SAMPLES,
     "result_files": list(RESULT_FILES.items()),
+    "event_log_lines": file_lines(EVENT_LOGS),
 }
 
 

@@ -11,7 +11,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_train_then_report(csv_dir, tmp_path, capsys):
     main(["stage", "--input", csv_dir, "--output", f"{tmp_path}/staged"])
-    main(["train", "--input", f"{tmp_path}/staged", "--model", f"{tmp_path}/model"])
+    main(["train", "--input", f"{tmp_path}/staged", "--model", f"{tmp_path}/model", "--max-features", "5000"])
     assert "ratings: written\ntags: written\ntrainRows:2 holdoutRmse:" in capsys.readouterr().out
     main(["report", "--input", csv_dir, "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/report.txt"])
     labels = [line.partition(":")[0] for line in (tmp_path / "report.txt").read_text().splitlines()]
@@ -46,8 +46,21 @@ def test_delivered_files_are_ingested_once(tmp_path, capsys):
     assert capsys.readouterr().out.endswith("ratings: 2 stored, 2 in quarantine\ntags: 2 stored, 0 in quarantine\n")
 
 
-def test_any_text_column_can_be_scored(spark, odd_dir, tmp_path):
+def test_a_model_beyond_the_term_limit_is_reported_on_by_join(odd_dir, csv_dir, tmp_path, capsys):
     model = ["--model", table_path(odd_dir, "tag_model"), "--intercept", "3"]
+    command = ["report", "--input", csv_dir, "--output", f"{tmp_path}/report.txt", *model]
+    main(command)
+    report = capsys.readouterr().out
+    with pytest.raises(ValueError, match="more than 3 terms"):
+        main([*command, "--max-terms", "3"])
+    main([*command, "--max-terms", "3", "--by-join", "--preview"])
+    shown = capsys.readouterr().out
+    assert shown.startswith(report) and "|2|1|10|1300|1000|dark|4.0|2.3" in shown.replace(" ", "")
+
+
+@pytest.mark.parametrize("way", [[], ["--by-join", "--max-terms", "3"]], ids=["in tasks", "by join"])
+def test_any_text_column_can_be_scored(spark, odd_dir, tmp_path, way):
+    model = ["--model", table_path(odd_dir, "tag_model"), "--intercept", "3", *way]
     main(["score", "--input", table_path(odd_dir, "documents"), "--column", "text", "--output", str(tmp_path), *model])
     assert spark.read.parquet(str(tmp_path)).where("text = ' dark '").first().prediction == pytest.approx(2.3)
 

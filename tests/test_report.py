@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from tagscope.jobs import ratings_report
-from tagscope.operators.report import format_report
-from tagscope.operators.scheduler_logs import stage_task_counts
+from tagscope.operators.report import COUNTING_JOB_GROUP, format_report
+from tagscope.operators.scheduler_logs import job_stages_of, stage_task_counts
 from tagscope.operators.scoring import RatingModel
 from tagscope.operators.vocabulary import Vocabulary
 from tagscope.sources.csv_files import RATINGS_CSV, read_dataset
-from tagscope.sources.event_logs import read_job_stages
+from tagscope.sources.event_logs import parse_events, read_log_lines
 from tagscope.sources.staging import stage_dataset
 from tagscope.sources.tables import SCHEMAS, small_table
 from tests.support import assert_rows, part_files
@@ -57,6 +57,20 @@ def test_staging_leaves_complete_copies_alone_and_repairs_the_others(spark, csv_
     assert read_dataset(spark, RATINGS_CSV, staged).count() == 5
 
 
+def test_a_staged_copy_of_another_source_is_refused(spark, csv_dir, odd_dir, tmp_path):
+    stage_dataset(spark, csv_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="is a copy of"):
+        stage_dataset(spark, odd_dir, str(tmp_path))
+
+
+def test_the_report_labels_the_jobs_that_it_would_count(spark, csv_dir, tmp_path):
+    context = spark.sparkContext
+    before = set(context.statusTracker().getJobIdsForGroup(COUNTING_JOB_GROUP))
+    ratings_report.run(spark, csv_dir, f"{tmp_path}/staged", f"{tmp_path}/report.txt")
+    assert set(context.statusTracker().getJobIdsForGroup(COUNTING_JOB_GROUP)) - before
+    assert context.getLocalProperty("spark.jobGroup.id") is None
+
+
 def test_staging_refuses_to_overwrite_its_input(spark, csv_dir):
     with pytest.raises(ValueError, match="overwrite the input"):
         stage_dataset(spark, csv_dir, f"{csv_dir}/")
@@ -79,5 +93,5 @@ def test_scheduler_records_come_from_event_logs(spark, tmp_path):
     }
     for name, events in logs.items():
         (tmp_path / name).write_text("\n".join(map(json.dumps, events)))
-    counts = stage_task_counts(read_job_stages(spark, str(tmp_path)))
+    counts = stage_task_counts(job_stages_of(parse_events(read_log_lines(spark, str(tmp_path)))))
     assert_rows(counts, [("app-1", "counting", 2, 3, 13), ("app-2", "", 1, 1, 3)])

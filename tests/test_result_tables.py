@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from tagscope.cli import main
 from tagscope.jobs import compare
 from tagscope.operators import results
 from tagscope.sources.result_tree import read_result_tree
@@ -76,6 +77,51 @@ def test_a_file_read_again_replaces_all_its_stored_metrics(spark, tmp_path):
         stored.merge(files(changed={"b": 3, "c": 4}, emptied={}))
         metrics = stored.read().select("model_name", "metric_key", "number_value")
         assert_rows(metrics, [("kept", "a", 1.0), ("changed", "b", 3.0), ("changed", "c", 4.0)])
+        assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_very_large_document_reaches_the_leaderboard(spark, tmp_path):
+    document = {"config": "x" * 25_000_000, "results": {"open_qa": {"exact_match,none": 0.5}}}
+    (tmp_path / "large").mkdir()
+    (tmp_path / "large" / "1_results.json").write_text(json.dumps(document))
+    parsed = results.parse_files(read_result_tree(spark, str(tmp_path)), str(tmp_path))
+    board = results.leaderboard(results.main_scores(results.task_rows(parsed)))
+    assert_rows(board, [("large", 50.0, None, 1, None, None)])
+
+
+def test_numbers_keep_their_spelling_and_only_strict_json_counts(spark):
+    bodies = ['{"results": {"t": {"a": 69.0, "b": 1E-3, "c": "\\ud800"}}}', '{"results": {"t": {"a": NaN}}}']
+    files = small_table(spark, [(f"./logs/m/{n}_results.json", body) for n, body in enumerate(bodies)], RESULT_FILES)
+    table = results.widen_metrics(results.task_rows(results.parse_files(files)), ["a", "b", "c"])
+    assert_rows(table.drop("source_file"), [("t", "69.0", "1E-3", "?")])
+
+
+def test_one_command_makes_a_leaderboard_of_any_tasks(spark, tmp_path):
+    documents = {
+        "a/1": {"sums": {"acc,x,none": 0.9, "acc,x_stderr,none": 0.5}, "poems": {"rhyme": 3, "alias": 1}},
+        "a/old/2": {"sums": {"acc,x,none": ".5", "acc,x_stderr,none": "1e-2"}},
+        "a/3": {"sums": {"acc,x,none": "N/A"}},
+        "b/1": {"sums": {"acc,x,none": 0.5}, "poems": {"rhyme": 4, "rhyme_stderr": 1}},
+        "c/1": {"sums": {"acc,x,none": 0.25}},
+        "1": {"sums": {"acc,x,none": 1}},
+    }
+    for name, tasks in {**documents, "c+/empty": None}.items():
+        path = tmp_path / "logs" / f"{name}_results.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps({"results": tasks}) if tasks else "")
+    command = ["leaderboard", "--logs", f"{tmp_path}/logs", "--output", f"{tmp_path}/out"]
+    main(command)
+    assert _lines(tmp_path / "out/leaderboard") == {
+        "model_name,poems/rhyme/score,poems/rhyme/stderr,poems/rhyme/place,"
+        '"sums/acc,x,none/score","sums/acc,x,none/stderr","sums/acc,x,none/place"',
+        "a,3.0,,2,0.5,0.01,1",
+        "b,4.0,1.0,1,0.5,,1",
+        "c,,,,0.25,,3",
+    }
+    assert len(_lines(tmp_path / "out/series")) == 1 + 6
+    assert _lines(tmp_path / "out/rejects") == {"file_path", f"{tmp_path}/logs/c+/empty_results.json"}
+    main([*command, "--tasks", "poems", "sums", "--metrics", "rhyme"])
+    assert len(_lines(tmp_path / "out/series")) == len(_lines(tmp_path / "out/leaderboard")) == 1 + 2
 
 
 def test_the_model_comparison_has_one_row_per_model_and_is_replaced_by_a_rerun(spark, data_dir, odd_dir, tmp_path):
