@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagscope.llm.corpus import read_corpus_table
+from tagscope.llm.corpus import limit_arrow_batches, read_corpus_table
 from tagscope.llm.decontamination import drop_contaminated
 from tagscope.llm.line_quality import drop_low_quality
 from tagscope.llm.mixing import mix_documents
@@ -31,6 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, with its smallest id (null last). Texts without words are one group."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle=4, max_distance=4)
 
 
@@ -46,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences of token ids. A null text counts as empty."""
+    limit_arrow_batches(spark)
     return pack_documents(docs, BytePairTokenizer())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagscope.llm.corpus import read_corpus_table
+from tagscope.llm.corpus import limit_arrow_batches, read_corpus_table
 from tagscope.llm.decontamination import find_contamination
 from tagscope.llm.expressions import is_held_out, word_count
 from tagscope.llm.language_id import fit_language_model, identify_languages
@@ -45,6 +45,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def standard_line_model(spark: SparkSession, data_dir: str) -> LineModel:
     """The quality classifier, fitted on a folder's labelled documents outside the held-out fold."""
+    limit_arrow_batches(spark)
     return fit_line_model(read_corpus_table(spark, data_dir, "documents"), _training_rows(spark, data_dir, "labels"))
 
 
@@ -72,8 +73,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base test and the rules learned from the labels."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    judged = apply_quality_rules(spread(docs), fit_decision_list(docs, _training_rows(spark, data_dir, "labels")))
+    docs = _spread_documents(spark, data_dir)
+    judged = apply_quality_rules(docs, fit_decision_list(docs, _training_rows(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule_no")
 
@@ -136,6 +137,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, ready for work in Python."""
+    limit_arrow_batches(spark)
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
