@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.tokenizer import BytePairTokenizer
+from tagscope.operators.balance import shuffle_partitions
 from tagscope.sources.tables import arrow_schema, replace_table
 
 ROW_TOKENS = 2_048
 POOL_TEXT_BYTES = 16 * 2**20
+MAX_POOLS_PER_TASK = 16
 END_OF_TEXT = "<|endoftext|>"
 MAX_CACHED_PRE_TOKENS = 500_000
 ROWS_PER_BATCH = 512
@@ -64,7 +66,7 @@ def pack_documents(
     segments = _map_rows(texts.withColumn("text_hash", F.xxhash64("text")), cut, SEGMENTS)
     ticket = F.xxhash64("doc_id", "text_hash", "copy_no", "segment_no")
     dealt = segments.withColumn("pool", F.pmod(ticket, F.lit(pools)))
-    tasks = min(pools, max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(pools / 16)))
+    tasks = min(pools, max(shuffle_partitions(docs), math.ceil(pools / MAX_POOLS_PER_TASK)))
     ordered = dealt.repartitionById(tasks, F.col("pool").cast("int")).sortWithinPartitions(
         "pool", F.length("ids").desc(), ticket
     )
