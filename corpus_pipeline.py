@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="folder for the packed sequences")
+    parser.add_argument("output", help="new folder for the packed sequences")
     arguments = parser.parse_args()
     spark = build_session("corpus-pipeline")
     with temporary_scratch(spark):

@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star rounds (Kiveris et al. 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another its ``component``: the smallest node it can reach.
 
     ``edges`` has two columns of one orderable type. Their direction does not matter; loops, repeats
-    and edges with a null end are ignored. Rounds grow with the logarithm of a component's size.
+    and edges with a null end are ignored. Even a long chain takes only a logarithmic number of passes.
     Neighbours are only ever reduced to their minimum, so a hub's edges never have to meet in one task.
     """
     one, other = edges.columns

@@ -32,9 +32,9 @@ def find_contamination(
     shorter item counts as a whole. The case of A to Z and ASCII punctuation are ignored. A span is a
     longest run of hit words, from ``start`` up to but excluding ``end``, counted from 0.
 
-    Null and empty texts have no words and match nothing. An item with a null id hits but is not
-    listed, and a repeated id is listed once. Repeated documents each get their row, other columns
-    are ignored, and without items every document is clean.
+    Texts are searched whole; null and empty ones have no words and match nothing. An item with a null
+    id hits but is not listed, and a repeated id is listed once. Repeated documents each get their row,
+    other columns are ignored, no rows give no rows, and without items every document is clean.
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     counted = docs.select(row_key(), n_words.alias("n_words"))

@@ -11,11 +11,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.corpus import per_text
 from tagscope.llm.expressions import uniform
+from tagscope.operators.ranking import first_per_group
 from tagscope.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -37,7 +38,7 @@ _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` (±1) and ``trust`` have a line per language, ``weights`` one per hashed n-gram, and all a column per bit."""
+    """Every matrix has a column per bit. ``code`` (±1) and ``trust`` go by language, ``weights`` by n-gram hash."""
 
     languages: tuple[str, ...]
     code: np.ndarray
@@ -67,13 +68,14 @@ class LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
     """For each row: ``doc_id``, ``lang_pred``, a ``score`` from 0 to 1, and whether it is ``ambiguous``.
 
-    A prediction uses the whole text and nothing else. It is ambiguous if the next language's score is
-    within ``min_lead``; a tie goes to the first by name. A null text, one without a letter, and any text
-    under a model without languages get ``und``, the score 0 and the flag. Repeated rows each get their
-    result, other columns are ignored, and no rows give no rows.
+    A prediction uses the whole text, however long, and nothing else. It is ambiguous if the next
+    language's score is within ``min_lead``; a tie goes to the first by name. A null or empty text, one
+    without a letter, and any text under a model without languages get ``und``, the score 0 and the flag.
+    Repeated rows each get their result, other columns are ignored, and no rows give no rows.
     """
-    predicted = docs.select("doc_id", per_text(model.predict, "lang_pred string, score double, lead double").alias("best"))
-    return predicted.select("doc_id", "best.lang_pred", "best.score", (F.col("best.lead") < min_lead).alias("ambiguous"))
+    best = per_text(model.predict, "lang_pred string, score double, lead double").alias("best")
+    ambiguous = (F.col("best.lead") < min_lead).alias("ambiguous")
+    return docs.select("doc_id", best).select("doc_id", "best.lang_pred", "best.score", ambiguous)
 
 
 def fit_language_model(docs: DataFrame, max_passages: int = MAX_TRAINING_PASSAGES, seed: int = 42) -> LanguageModel:
@@ -122,9 +124,8 @@ def _sample_passages(docs: DataFrame, max_passages: int, seed: int) -> DataFrame
     drawn = labelled.join(F.broadcast(counts), "lang").where(is_drawn)
     pieces = F.regexp_extract_all("text", F.lit(rf"\S.{{0,{PASSAGE_CHARS - 1}}}(?!\S)|\S{{1,{PASSAGE_CHARS}}}"), 0)
     passages = drawn.select("lang", F.explode(pieces).alias("passage")).where(_has_letter("passage")).distinct()
-    order = [F.xxhash64(F.lit(seed), "passage"), F.col("passage")]
-    ranked = passages.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-    return ranked.where(F.col("rank") <= quota).orderBy(F.xxhash64("lang", "passage"), "lang", "passage").limit(max_passages)
+    chosen = first_per_group(passages, ["lang"], [F.xxhash64(F.lit(seed), "passage"), "passage"], quota, "rank")
+    return chosen.orderBy(F.xxhash64("lang", "passage"), "lang", "passage").limit(max_passages)
 
 
 def _gram_blocks(text: str) -> Iterator[np.ndarray]:

@@ -43,10 +43,10 @@ class Mix:
 def allocate_copies(docs: DataFrame, mix: Mix) -> DataFrame:
     """For each row: ``doc_id, source, size, source_size, target, inclusion`` and its number of ``copies``.
 
-    A source misses its target by at most half of the document at the end of its sample. A null
-    source is a source of its own. Rows equal in id and text share one draw, so they are taken
-    together, like one larger document. Other columns are ignored, no rows give no rows, and the
-    result does not depend on partitioning.
+    A source misses its target by at most half of the document at the end of its sample; a text is
+    never cut, however long. A null source is a source of its own, and one of size 0 gives nothing.
+    Rows equal in id and text tie in the draw, so they are taken together, like one larger document.
+    Other columns are ignored, no rows give no rows, and the result does not depend on partitioning.
     """
     units = materialize(docs.select("doc_id", *_unit_columns(mix)))
     allocated = _with_copies(units, _sampling_plan(units, mix))
@@ -82,7 +82,7 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _source_designs(units: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: its target as ``whole`` copies and a ``fraction``, and the line that gives inclusion probabilities."""
+    """Per source: its target as ``whole`` copies and a ``fraction``, and the line of its inclusion probabilities."""
     # Summed as decimals, so that the order of the rows cannot move the last digit and with it a rank.
     preferred_size = F.sum((F.col("preference") * F.col("size")).cast("decimal(38, 12)")).cast("double")
     totals = units.groupBy("source").agg(

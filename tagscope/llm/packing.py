@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagscope.llm.tokenizer import BytePairTokenizer
 from tagscope.operators.balance import shuffle_partitions
-from tagscope.sources.tables import arrow_schema, replace_table
+from tagscope.sources.tables import arrow_schema
 
 ROW_TOKENS = 2_048
 POOL_TEXT_BYTES = 16 * 2**20
@@ -75,8 +75,9 @@ def pack_documents(
 
 
 def write_packed(packed: DataFrame, folder: str) -> DataFrame:
-    """Write packed rows as Parquet in place of earlier output, and return them as stored."""
-    return replace_table(packed, folder)
+    """Write packed rows to a new Parquet folder, and return them as stored."""
+    packed.write.parquet(folder)
+    return packed.sparkSession.read.schema(PACKED).parquet(folder)
 
 
 def as_matrix(rows: pa.Table, column: str = "input_ids") -> np.ndarray:
@@ -172,7 +173,9 @@ def _best_fit(segments: Iterable[dict], id_bytes: int, row_tokens: int, max_held
     yield from open_rows.rows
 
 
-def _packed_rows(segments: Iterable[dict], dtype: np.dtype, end: bytes, row_tokens: int, max_held: int) -> Iterator[tuple]:
+def _packed_rows(
+    segments: Iterable[dict], dtype: np.dtype, end: bytes, row_tokens: int, max_held: int
+) -> Iterator[tuple]:
     positions = np.arange(row_tokens, dtype=dtype).tobytes()
     for pool, own in groupby(segments, itemgetter("pool")):
         for row_no, row in enumerate(_best_fit(own, dtype.itemsize, row_tokens, max_held)):

@@ -60,10 +60,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of equal row counts, with the size and checksum of what arrived."""
     sharded = shuffle_into_shards(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
     return sharded.select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -27,8 +27,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
 
     No value is ever looked at, so nulls, long texts and repeated rows are rows like any other and no
     key can be hot. Input columns named ``shard`` or ``slot`` are replaced. With fewer rows than
-    shards, the last shards stay empty. The same seed and input partitions give the same result; a
-    checkpoint holds the partitions still between counting and sending. A shard that is larger than
+    shards, or none, the last shards stay empty. The same seed and input partitions give the same result;
+    a checkpoint holds the partitions still between counting and sending. A shard that is larger than
     an input partition is received in several pieces, so few shards do not mean few tasks.
     """
     if shards < 1:
@@ -40,7 +40,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     pieces = math.ceil(len(sent) / shards)
     smaller_size, larger_shards = divmod(sum(sent), shards)
     shard_sizes = [smaller_size + (shard < larger_shards) for shard in range(shards)]
-    received = [size * (piece + 1) // pieces - size * piece // pieces for size in shard_sizes for piece in range(pieces)]
+    received = [size * (part + 1) // pieces - size * part // pieces for size in shard_sizes for part in range(pieces)]
 
     permuted = numbered.sortWithinPartitions(F.xxhash64(F.lit(seed), F.lit("send"), "id"), "id")
     placed = permuted.withColumn("position", F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS))
@@ -89,7 +89,8 @@ def communication_matrix(spark: SparkSession, sent: Sequence[int], received: Seq
         groups = groups.withColumn("drawn", split).select(F.inline(halves))
         if level % 7 == 0:
             groups = groups.repartition(shuffle_partitions(groups), "sender")
-    ranges = F.arrays_zip(*(F.slice("bounds", at, len(received)).alias(name) for at, name in ((1, "start"), (2, "end"))))
+    starts, ends = (F.slice("bounds", first, len(received)) for first in (1, 2))
+    ranges = F.arrays_zip(starts.alias("start"), ends.alias("end"))
     cells = groups.select("sender", F.posexplode(ranges).alias("receiver", "range"))
     return cells.select("sender", "receiver", "range.*").where(F.col("end") > F.col("start"))
 
@@ -127,8 +128,9 @@ def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -
 
     Outcomes beyond the range that is tried have less than 1e-19 of the probability between them.
     """
-    mean = draws.cast("double") * marked / F.greatest(total, F.lit(1))
-    reach = 10 * F.sqrt(mean) + 30
+    share = marked / F.greatest(total, F.lit(1))
+    mean = draws * share
+    reach = 10 * F.sqrt(mean * (1 - share) * (total - draws) / F.greatest(total - 1, F.lit(1))) + 30
     lowest = F.greatest(F.lit(0), draws + marked - total, F.floor(mean - reach))
     highest = F.least(marked, draws, F.ceil(mean + reach))
 

@@ -60,9 +60,10 @@ def _fingerprint(text: bytes, shingle: int) -> int:
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """For each row: ``doc_id``, its ``fingerprint``, and ``component_id``, the smallest id that links reach.
 
-    Fingerprints link if they differ in at most ``max_distance`` bits. Texts without words link like
-    any others. Rows are linked by their texts alone, even where they share an id. A null id is never
-    the smallest, unless the group has no other. Other columns are ignored; no rows give no rows.
+    Fingerprints cover whole texts, and link if they differ in at most ``max_distance`` bits. Null and
+    empty texts link like any others. Rows are linked by their texts alone, even where they share an
+    id, and repeated rows each get their result. A null id is never the smallest, unless the group has
+    no other. Other columns are ignored, and no rows give no rows.
     """
     rows, groups = _grouped(docs, shingle, max_distance)
     return rows.join(groups, "fingerprint").select(
@@ -82,10 +83,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_dist
     if repeated_leaders.isEmpty():
         return kept
     repeated = filter_by_key(docs, repeated_leaders, "semi").select(row_key(), F.struct("*").alias("row"))
-    return kept.union(repeated.groupBy("key").agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row")).select("row.*"))
+    once = repeated.groupBy("key").agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row"))
+    return kept.union(once.select("row.*"))
 
 
-def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = POINTS_PER_SHARD) -> DataFrame:
+def near_pairs(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = POINTS_PER_SHARD
+) -> DataFrame:
     """Each pair ``one, other`` of different values of ``fingerprint`` within ``max_distance`` bits, once."""
     points = materialize(fingerprints.select("fingerprint").dropna().distinct())
     return _search(points, max_distance, shard_size, condense=iter)
@@ -100,7 +104,8 @@ def _grouped(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFram
     linked = materialize(points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("oldest"))
     led = join_totals(linked, leaders, ["component"]).select("fingerprint", "oldest")
-    groups = points.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("oldest", "first").key.alias("leader"))
+    leader = F.coalesce("oldest", "first").key.alias("leader")
+    groups = points.join(led, "fingerprint", "left").select("fingerprint", leader)
     return rows, materialize(groups)
 
 

@@ -43,12 +43,14 @@ def piece_counts(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     return distinct.withColumn("pieces", pieces("pre_token"))
 
 
-def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer, max_broadcast: int = MAX_BROADCAST_PRE_TOKENS) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: BytePairTokenizer, max_broadcast: int = MAX_BROADCAST_PRE_TOKENS
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``, as the tokenizer's library counts them.
 
-    No special token is added, and a special string within a text is one token. Null and empty texts
-    have 0 bytes and tokens. Every row is counted by itself, whatever its id. Other columns are
-    ignored, and no rows give no rows.
+    No text is truncated, no special token is added, and a special string within a text is one token.
+    Null and empty texts have 0 bytes and tokens. Every row is counted by itself, whatever its id.
+    Other columns are ignored, and no rows give no rows.
 
     The join has two parts. Up to ``max_broadcast`` of the most frequent pre-tokens, which would be
     its hot keys, are broadcast and summed where the text is read. Only the rare ones are shuffled.
@@ -70,9 +72,9 @@ def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer, max_broadcast: i
 
     joined = per_text(join_frequent, "tokens long, rare array<struct<pre_token: string, frequency: int>>")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    begun = docs.select("doc_id", n_bytes.alias("n_bytes"), joined.alias("joined")).select("doc_id", "n_bytes", "joined.*")
+    begun = docs.select("doc_id", n_bytes.alias("n_bytes"), joined.alias("joined"))
     # The row numbers are stored before anything refers to them, so a repeated task cannot change them.
-    rows = materialize(begun.withColumn("row_no", F.monotonically_increasing_id()))
+    rows = materialize(begun.select("doc_id", "n_bytes", "joined.*", F.monotonically_increasing_id().alias("row_no")))
     rare = rows.select("row_no", F.inline("rare")).join(table, "pre_token")
     rest = rare.groupBy("row_no").agg(F.sum(F.col("frequency").cast("long") * F.col("pieces")).alias("rest"))
     n_tokens = F.col("tokens") + F.coalesce("rest", F.lit(0))

@@ -35,7 +35,8 @@ def compare_every_window(docs: list[tuple], items: list[tuple], window: int = 10
                     hit.update(range(start, start + length))
                     found |= ids
         runs = [[word for _, word in run] for _, run in groupby(enumerate(sorted(hit)), lambda at: at[1] - at[0])]
-        rows.append((doc_id, len(words), [{"start": run[0], "end": run[-1] + 1} for run in runs], sorted(found - {None})))
+        spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
+        rows.append((doc_id, len(words), spans, sorted(found - {None})))
     return rows
 
 

@@ -10,14 +10,15 @@ from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_rows
 
 # Invented languages, each with the letters of its words.
-ALPHABETS = dict(enumerate(["aehinorst", "aeiklmnu", "bdegorsuz", "acilopqtv", "абвгдеик", "αβγδεικλ", "一二三人大小", "ehjtwyäö"]))
+ALPHABETS = dict(enumerate("aehinorst aeiklmnu bdegorsuz acilopqtv абвгдеик αβγδεικλ 一二三人大小 ehjtwyäö".split()))
 
 
 def test_held_out_documents_are_identified(spark, data_dir, stored_documents):
     truth = {row["doc_id"]: row["lang"] for row in stored_documents}
     result = queries.document_languages(spark, data_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(truth)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in result)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in result)
+    assert all(0 <= row.score <= 1 for row in result)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.98
 
 

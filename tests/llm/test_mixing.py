@@ -56,10 +56,11 @@ def test_odd_rows_are_allocated_and_repeated_alike(spark, odd_rows):
 
 
 def test_a_sample_has_a_fixed_size_and_follows_the_preferences(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "'same' AS text", "if(id < 16000, 'hot', 'unlisted') AS source")
+    source = "if(id < 16000, 'hot', 'unlisted') AS source"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'same' AS text", source)
     mix = Mix(small_table(spark, [("hot", 1.0)], WEIGHTS), F.lit(1), F.col("doc_id") % 4, budget=1.04)
     allocated = allocate_copies(docs, mix).groupBy("source", (F.col("doc_id") % 4).alias("preference"))
-    found = allocated.agg(F.sum("copies"), F.min("copies"), F.avg("inclusion")).orderBy("source", "preference").collect()
+    found = sorted(allocated.agg(F.sum("copies"), F.min("copies"), F.avg("inclusion")).collect())
     assert [row[2] for row in found[4:]] == [0] * 4
     assert sum(row[2] for row in found) == 20_800
     for preference, (_, _, copies, fewest, inclusion) in enumerate(found[:4]):

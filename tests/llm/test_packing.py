@@ -17,7 +17,8 @@ END = 50_256
 def unpacked(packed, row_tokens: int) -> Counter:
     """Each document's id and token ids with its number of copies, after checking the layout of every row."""
     segments = defaultdict(lambda: defaultdict(list))
-    for row, ids, positions in zip(packed.to_pylist(), as_matrix(packed), as_matrix(packed, "position_ids"), strict=True):
+    matrices = as_matrix(packed), as_matrix(packed, "position_ids")
+    for row, ids, positions in zip(packed.to_pylist(), *matrices, strict=True):
         bounds = row["cu_seqlens"]
         assert (len(ids), bounds[0], bounds[-1]) == (row_tokens, 0, row["n_tokens"])
         assert (ids[bounds[-1] :] == END).all() and not positions[bounds[-1] :].any()
@@ -48,8 +49,8 @@ def test_stored_documents_are_packed_without_loss_or_much_padding(spark, data_di
 
 
 def test_odd_rows_survive_a_round_trip_through_files(spark, odd_rows, tokenizer, encoded, tmp_path):
-    write_packed(pack_documents(odd_documents(spark, odd_rows), tokenizer, 128, 50_000), str(tmp_path))
-    assert unpacked(pq.read_table(tmp_path), 128) == encoded(odd_rows)
+    write_packed(pack_documents(odd_documents(spark, odd_rows), tokenizer, 128, 50_000), f"{tmp_path}/packed")
+    assert unpacked(pq.read_table(tmp_path / "packed"), 128) == encoded(odd_rows)
 
 
 def test_partitioning_changes_nothing(spark, tokenizer):

@@ -30,7 +30,8 @@ def planted_dir(spark, data_dir, tmp_path_factory) -> str:
         JUNK: prose(2, 200).replace(" ", "$$$ "),
         LEAK: f"{prose(3, 5_000)} {item}",
     }
-    planted = small_table(spark, [(id_, text, "en", "own", len(text)) for id_, text in texts.items()], SCHEMAS["documents"])
+    rows = [(doc_id, text, "en", "own", len(text)) for doc_id, text in texts.items()]
+    planted = small_table(spark, rows, SCHEMAS["documents"])
     read_corpus_table(spark, data_dir, "documents").union(planted).write.parquet(table_path(folder, "documents"))
     for name in ("labels", "benchmark"):
         read_corpus_table(spark, data_dir, name).write.parquet(table_path(folder, name))

@@ -34,7 +34,8 @@ def assert_groups(result, rows: list[tuple]) -> None:
 
 def test_stored_documents_equal_a_comparison_of_all_pairs(spark, data_dir, stored_documents):
     expected = compare_all_pairs([(row["doc_id"], row["text"]) for row in stored_documents])
-    assert_rows(queries.simhash_groups(spark, data_dir), [(id_, f"{bits:016x}", first) for id_, bits, first, _ in expected])
+    spelled = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first, _ in expected]
+    assert_rows(queries.simhash_groups(spark, data_dir), spelled)
 
 
 def test_odd_rows_leave_exactly_one_of_each_group(spark, odd_rows):

@@ -29,11 +29,12 @@ def test_stored_documents_equal_the_library(spark, data_dir, stored_documents, l
 
 
 def test_odd_rows(spark, odd_rows, tokenizer, library_tokenizer):
-    assert_rows(count_tokens(odd_documents(spark, odd_rows), tokenizer, 100), library_counts(library_tokenizer, odd_rows))
+    counts = count_tokens(odd_documents(spark, odd_rows), tokenizer, max_broadcast=100)
+    assert_rows(counts, library_counts(library_tokenizer, odd_rows))
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 50])
-def test_awkward_texts_count_alike_however_the_join_is_split(spark, tokenizer, library_tokenizer, monkeypatch, max_broadcast):
+def test_awkward_texts_count_alike_in_any_split(spark, tokenizer, library_tokenizer, monkeypatch, max_broadcast):
     monkeypatch.setattr(token_counts, "MAX_TALLY", 200)
     draw = random.Random(max_broadcast)
     texts = ["".join(draw.choices(PIECES, k=length)) for length in [*range(40)] * 20]

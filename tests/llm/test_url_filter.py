@@ -62,7 +62,7 @@ def test_blocks_reach_all_aliases_except_those_explicitly_allowed(spark):
         (3, "http://good.test/3", "<link rel='canonical' href='//a.test/deep/2'/>"),
         (4, "http://b.test/4", '<link rel="canonical" href="http://short.test/?a=1&amp;b=2">'),
         (5, "https://www.b.test/4", None),
-        (6, "http://c.test/6", '<!-- <link rel="canonical" href="http://bad.test/"> --><link rel=icon href=//bad.test/>'),
+        (6, "http://c.test/6", "<!-- <link rel=canonical href=http://bad.test/> --><link rel=icon href=//bad.test/>"),
         (7, "http://d.test/7", "<script>'<link rel=canonical href=http://bad.test/>'</script>"),
         (8, "http://tie.test/8", '<link rel="canonical" href="http://f.test/9">'),
         (9, "http://f.test/9", ""),
@@ -86,4 +86,5 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
     hub = [(5_000, leaf) for leaf in range(1_000, 3_000)]
     edges = [*zip(chain, chain[1:]), *hub, (-1, -2), (-2, -1), (700, 700), (None, 800)]
     expected = [*((node, 0) for node in chain), *((node, 1_000) for node in [5_000, *range(1_000, 3_000)])]
-    assert_rows(connected_components(small_table(spark, edges, "high long, node long")), [*expected, (-1, -2), (-2, -2)])
+    components = connected_components(small_table(spark, edges, "high long, node long"))
+    assert_rows(components, [*expected, (-1, -2), (-2, -2)])
