@@ -16,7 +16,9 @@ from tagscope.sources import eval_logs, storage, tables
 from tagscope.sources.incremental import IncrementalTable
 from tagscope.sources.workspace import materialize
 
-ITEMS_PER_CHUNK = 1_000_000
+ITEMS_PER_CHUNK = 50_000
+# Each chunk scans the images once, so a very large benchmark gets larger chunks rather than more.
+MAX_CHUNKS = 32
 _LAST_RUN = "_last_run.json"
 
 
@@ -71,7 +73,7 @@ def run(
         record(finished=False)
     questions = chosen if limit is None else materialize(eval_subset(chosen, limit))
     logged = eval_logs.read_runs(runs, log_dir) if stamp == stopped else None
-    chunks = max(math.ceil(questions.count() / chunk_size), 1)
+    chunks = min(math.ceil(questions.count() / chunk_size), MAX_CHUNKS) or 1
     for name, load in models.items():
         rest = questions.join(logged.where(F.col("model_name") == name), ITEM_KEY, "left_anti") if logged else questions
         for chunk in range(chunks):

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagscope.operators.pairs import first_pairs
 from tagscope.operators.report import COUNTING_JOB_GROUP, format_report, ratings_report
 from tagscope.operators.scoring import Scorer
+from tagscope.session import side_by_side
 from tagscope.sources import storage
-from tagscope.sources.csv_files import RATINGS_CSV, TAGS_CSV, read_dataset
+from tagscope.sources.csv_files import DATASETS, read_dataset
 from tagscope.sources.staging import stage_dataset
 from tagscope.sources.workspace import materialize, release
 
@@ -35,7 +36,7 @@ def run(
     """
     stage_dataset(spark, input_dir, staging_dir)
     with _job_group(spark, COUNTING_JOB_GROUP):
-        ratings, tags = map(materialize, _staged(spark, staging_dir))
+        ratings, tags = side_by_side(spark, lambda data: materialize(read_dataset(spark, data, staging_dir)), DATASETS)
     report = spark.createDataFrame(ratings_report(ratings, tags, model, job_stages).toArrow())
     release(ratings, tags)
     write_report(report, report_path)
@@ -44,14 +45,10 @@ def run(
 
 def preview(spark: SparkSession, staging_dir: str, model: Scorer | None, rows: int = 50) -> DataFrame:
     """The first pairs of the staged copy in order, with a model's predictions if one is given."""
-    first = first_pairs(*_staged(spark, staging_dir), rows)
+    first = first_pairs(*(read_dataset(spark, dataset, staging_dir) for dataset in DATASETS), rows)
     return (model.score(first, "tag") if model else first).orderBy("row_no")
 
 
-def _staged(spark: SparkSession, staging_dir: str) -> list[DataFrame]:
-    return [read_dataset(spark, dataset, staging_dir) for dataset in (RATINGS_CSV, TAGS_CSV)]
-
-
 @contextmanager
 def _job_group(spark: SparkSession, name: str) -> Iterator[None]:
     context, setting = spark.sparkContext, "spark.jobGroup.id"

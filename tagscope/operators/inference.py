@@ -32,6 +32,7 @@ ModelLoader = Callable[[], Predictor]
 _PROMPT_COLUMNS = ("image_bytes", "question", "choices")
 _MIN_ITEMS_PER_COPY = 32
 _GROUPS_PER_TASK = 16
+_MAX_PUSHED_IDS = 100
 
 
 def infer(requests: DataFrame, load: Callable[[str], Predictor], batch_size: int = 1) -> DataFrame:
@@ -74,6 +75,8 @@ def _with_images(items: DataFrame, images: DataFrame, partitions: int | None) ->
     # Ids of another type would hash differently, and the join would then deal both sides anew.
     items = items.withColumn("image_id", F.col("image_id").cast(images.schema["image_id"].dataType))
     busiest = items.groupBy("image_id").count().orderBy(F.desc("count")).limit(MAX_BROADCAST_ROWS).toArrow()
+    if busiest.num_rows <= _MAX_PUSHED_IDS:
+        images = images.where(F.col("image_id").isin(busiest["image_id"].to_pylist()))
     share = max(_MIN_ITEMS_PER_COPY, int(busiest["count"].to_numpy().sum()) // (_GROUPS_PER_TASK * tasks))
     counted = items.sparkSession.createDataFrame(busiest)
     copies = F.broadcast(counted.select("image_id", F.ceil(F.col("count") / share).alias("copies")))

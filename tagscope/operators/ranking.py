@@ -10,6 +10,8 @@ from tagscope.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+MAX_WINDOW_ROWS = 100_000
+
 
 def totals_before(rows: DataFrame, by: Sequence[str], order: Order, weights: Mapping[str, Column]) -> DataFrame:
     """Add each named weight's sum over the rows that come earlier in the group. Ties fall in any order.
@@ -53,8 +55,13 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int
     return numbered.withColumn(name, (F.col(name) + 1).cast("int"))
 
 
-def with_places(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    """Add ``place``: 1 plus the number of the group's rows with a higher score. Reads the rows twice."""
+def with_places(rows: DataFrame, by: Sequence[str], score: str, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Add ``place`` to a stored table: 1 plus the number of the group's rows with a higher score.
+
+    A table that turns out to be short is ranked by a plain window.
+    """
+    if rows.count() <= max_window_rows:
+        return rows.withColumn("place", F.rank().over(Window.partitionBy(*by).orderBy(F.desc(score))))
     ties = rows.groupBy(*by, score).count()
     ahead = total_before(ties, by, [F.desc(score)], F.col("count"), "ahead")
     places = ahead.select(*by, score, (F.col("ahead") + 1).cast("int").alias("place"))

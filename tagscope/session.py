@@ -1,7 +1,10 @@
-"""The Spark session of the command line. Library functions accept any session."""
+"""The Spark session of the command line, and running jobs side by side. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,3 +21,13 @@ SETTINGS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and its resources come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable, inputs: Sequence) -> list:
+    """Do a few independent pieces of work at once, so that the last tasks of one leave no cores idle.
+
+    They keep the caller's job group and scratch folder.
+    """
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), each) for each in inputs]
+    return [piece.result() for piece in started]

@@ -39,6 +39,7 @@ class CsvDataset(NamedTuple):
 
 RATINGS_CSV = CsvDataset("ratings", ("userId", "movieId", "rating", "timestamp"), tables.RATINGS, False)
 TAGS_CSV = CsvDataset("tags", ("userId", "movieId", "tag", "timestamp"), tables.TAGS, True)
+DATASETS = (RATINGS_CSV, TAGS_CSV)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

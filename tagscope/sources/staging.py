@@ -4,12 +4,13 @@ import json
 
 from pyspark.sql import SparkSession
 
+from tagscope.session import side_by_side
 from tagscope.sources import storage, tables
-from tagscope.sources.csv_files import RATINGS_CSV, TAGS_CSV, CsvDataset, read_dataset, write_dataset
+from tagscope.sources.csv_files import DATASETS, CsvDataset, read_dataset, write_dataset
 
 
 def holds_csv(spark: SparkSession, folder: str) -> bool:
-    return all(storage.exists(spark, dataset.path(folder)) for dataset in (RATINGS_CSV, TAGS_CSV))
+    return all(storage.exists(spark, dataset.path(folder)) for dataset in DATASETS)
 
 
 def _receipt_path(dataset: CsvDataset, folder: str) -> str:
@@ -55,4 +56,5 @@ def stage_dataset(spark: SparkSession, input_dir: str, staging_dir: str) -> dict
 
     The input holds ``ratings.csv`` and ``tags.csv``, or else the two Parquet tables.
     """
-    return {data.name: stage_if_absent(spark, data, input_dir, staging_dir) for data in (RATINGS_CSV, TAGS_CSV)}
+    written = side_by_side(spark, lambda dataset: stage_if_absent(spark, dataset, input_dir, staging_dir), DATASETS)
+    return {dataset.name: was_written for dataset, was_written in zip(DATASETS, written)}

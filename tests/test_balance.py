@@ -125,9 +125,11 @@ def test_small_limits_trim_each_group_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in executed_plan(ranking.first_per_group(rows, ["group"], ["id"], 3, "position"))
 
 
-def test_ties_share_a_place_across_ranges(spark):
+@pytest.mark.parametrize("max_window_rows", [0, 1_000])
+def test_ties_share_a_place_across_ranges(spark, max_window_rows):
     scores = [(task, float(score)) for task in "ab" for score in [*range(40), 7, 7, 39]]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = ranking.with_places(small_table(spark, scores, "task string, score double"), ["task"], "score")
+        table = small_table(spark, scores, "task string, score double")
+        placed = ranking.with_places(table, ["task"], "score", max_window_rows)
     higher = [sum(other == task and value > score for other, value in scores) for task, score in scores]
     assert_rows(placed, [(*row, ahead + 1) for row, ahead in zip(scores, higher)])
