@@ -11,18 +11,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.llm.corpus import per_text
 from tagscope.llm.expressions import uniform
-from tagscope.operators.ranking import first_per_group
 from tagscope.sources.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_TRAINING_PASSAGES = 24_000
 PASSAGE_CHARS = 60
 PASSAGES_PER_DOCUMENT = 4
+MIN_DOCUMENTS = 50
 MIN_LEAD = 0.5
 HASH_BITS = 17
 LONGEST_GRAM = 4
@@ -107,24 +107,32 @@ def codewords(languages: int, seed: int = 42) -> np.ndarray:
     return min((random.permuted(halves, axis=0) for _ in range(100)), key=lambda code: (code @ code.T)[others].max())
 
 
-def _has_letter(text: str) -> Column:
-    return F.col(text).rlike(r"\p{L}")
+def _has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
 
 
 def _sample_passages(docs: DataFrame, max_passages: int, seed: int) -> DataFrame:
     """``lang`` and ``passage`` in a fixed random order. Documents are thinned out before any is cut or shuffled."""
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & _has_letter("text"))
+    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & _has_letter(F.col("text")))
     # Copies share their draw, so the rate must follow the distinct texts.
     counts = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
     languages = counts.count()
     if languages > max_passages:
         raise ValueError(f"max_passages must be at least the number of languages, {languages}")
     quota = max_passages // max(languages, 1)
-    is_drawn = uniform(F.lit(seed), "text") * F.col("texts") < max(quota / PASSAGES_PER_DOCUMENT, 50)
-    drawn = labelled.join(F.broadcast(counts), "lang").where(is_drawn)
+    wanted = max(quota / PASSAGES_PER_DOCUMENT, MIN_DOCUMENTS)
+    drawn = labelled.join(F.broadcast(counts), "lang").where(uniform(F.lit(seed), "text") * F.col("texts") < wanted)
+
+    def with_ticket(passage: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), passage).alias("ticket"), passage.alias("passage"))
+
     pieces = F.regexp_extract_all("text", F.lit(rf"\S.{{0,{PASSAGE_CHARS - 1}}}(?!\S)|\S{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = drawn.select("lang", F.explode(pieces).alias("passage")).where(_has_letter("passage")).distinct()
-    chosen = first_per_group(passages, ["lang"], [F.xxhash64(F.lit(seed), "passage"), "passage"], quota, "rank")
+    shuffled = F.sort_array(F.transform(F.filter(F.array_distinct(pieces), _has_letter), with_ticket))
+    # A text gives twice its share at most, so that a very long one cannot speak for its whole language.
+    allowance = F.ceil(2 * quota / F.least("texts", F.lit(wanted))).cast("int")
+    passages = drawn.select("lang", F.inline(F.slice(shuffled, 1, allowance))).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("ticket"), "passage"))
+    chosen = passages.withColumn("rank", rank).where(F.col("rank") <= quota)
     return chosen.orderBy(F.xxhash64("lang", "passage"), "lang", "passage").limit(max_passages)
 
 

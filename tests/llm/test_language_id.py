@@ -37,6 +37,13 @@ def test_rare_languages_are_learned_and_whole_texts_decide(spark):
     assert mixed.ambiguous and mixed.lang_pred in "45"
 
 
+def test_one_very_long_mislabelled_text_does_not_take_over_its_language(spark):
+    rows = [(prose(100 * name + copy, 60, ALPHABETS[name]), str(name)) for name in (0, 1) for copy in range(30)]
+    rows.append((prose(7, 50_000, ALPHABETS[1]), "0"))
+    model = fit_language_model(small_table(spark, rows, "text string, lang string"), max_passages=1_000)
+    assert [model.predict(prose(-1, 40, ALPHABETS[name]).encode())[0] for name in (0, 1)] == ["0", "1"]
+
+
 def test_odd_rows_with_a_single_language(spark, odd_rows):
     docs = odd_documents(spark, odd_rows)
     model = fit_language_model(docs)
