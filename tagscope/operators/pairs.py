@@ -128,9 +128,9 @@ def rated_tags(ratings: DataFrame, tags: DataFrame, by: Sequence[str] = ()) -> D
     tag row gets separate totals for each value of those rating columns.
     """
     tags = tags.where(F.col("tag").isNotNull())
-    # Most ratings have no tag. With plain keys, dropping them reuses the shuffles of the two groupings.
-    totals = rating_totals(ratings, by).join(tags.select(*PAIR_KEY).distinct(), PAIR_KEY, "left_semi")
-    return join_totals(tags, totals, PAIR_KEY)
+    # Most ratings have no tag, and dropping them is far cheaper than grouping them. Letting the grouping
+    # reuse that join's partitions would save a small shuffle, but keep a hot key in one task.
+    return join_totals(tags, rating_totals(with_partner(ratings, tags), by), PAIR_KEY)
 
 
 def sum_pair_totals(rated: DataFrame, by: Sequence[Column | str]) -> DataFrame:
