@@ -147,8 +147,7 @@ class IncrementalTable:
             if since is None and folder.covers(own):
                 since = self._made[own] = now
             if since is not None and now - since >= self.retention_seconds:
-                file_system, location = storage.locate(self.spark, self._path_of(own))
-                file_system.delete(location, True)
+                storage.remove_own_folder(self.spark, self._path_of(own))
                 del self._made[own]
 
     def _folders(self) -> list[_Folder]:

@@ -126,7 +126,7 @@ def write_named_files(files: DataFrame, root: str) -> None:
     paths = iter(lambda: written.next().getPath() if written.hasNext() else None, None)
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
         list(pool.map(publish, [path for path in paths if path.getName().startswith("part-")]))
-    file_system.delete(drafts, True)
+    remove_own_folder(spark, drafts_path)
 
 
 def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
@@ -140,3 +140,9 @@ def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself named and wrote in this run. Never pass any other path."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)

@@ -46,11 +46,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_block_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = storage.locate(spark, own_folder)
-    file_system.delete(location, True)
-
-
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch files in a newly made folder, and remove that folder afterwards.
@@ -64,7 +59,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _block_folder.reset(previous)
-        _remove(spark, folder)
+        storage.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,7 +79,7 @@ def release(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialize`` returned and nothing will read again. Others are ignored."""
     for table in tables:
         if path := _own_tables.pop(table, None):
-            _remove(table.sparkSession, path)
+            storage.remove_own_folder(table.sparkSession, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

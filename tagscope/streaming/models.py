@@ -15,6 +15,8 @@ from tagscope.sources.incremental import IncrementalTable
 from tagscope.sources.workspace import materialize, release
 from tagscope.streaming.job import StreamJob
 
+KEPT_MODELS = 16
+
 
 class TagScoringStream(StreamJob):
     """Appends each arriving tag with its predicted rating to a Parquet table, exactly once."""
@@ -43,7 +45,8 @@ class ModelRefreshStream(StreamJob):
 
     Each batch stores the moments of its own pairs under its id. The model is solved from their
     sum and saved to a folder of its own, so that readers always find a complete one. The ratings are
-    summed per user and movie once; a batch only looks its keys up in those totals.
+    summed per user and movie once; a batch only looks its keys up in those totals. Of the models
+    that a run saves, it keeps the last ``KEPT_MODELS``.
     """
 
     input_schemas = (tables.TAGS,)
@@ -62,6 +65,7 @@ class ModelRefreshStream(StreamJob):
         self.penalty = penalty
         self.moments = IncrementalTable(spark, f"{folder}/moments", MOMENT_CELLS, sum_cells)
         self.texts = IncrementalTable(spark, f"{folder}/texts", "tag string, pairs long", _add_up)
+        self._saved_models: list[str] = []
 
     def sink(self, tags: DataFrame) -> DataStreamWriter:
         return tags.writeStream.foreachBatch(self._learn)
@@ -77,7 +81,14 @@ class ModelRefreshStream(StreamJob):
         self.texts.append(texts.select("tag", "pairs"), batch_id)
         self.moments.append(moment_cells(texts, self.vocabulary), batch_id)
         release(arrived, texts)
-        models.save_model(self.spark, self._solve(), f"{self.folder}/models/{batch_id:012d}")
+        self._save(f"{self.folder}/models/{batch_id:012d}")
+
+    def _save(self, path: str) -> None:
+        models.save_model(self.spark, self._solve(), path)
+        if path not in self._saved_models:
+            self._saved_models.append(path)
+        if len(self._saved_models) > KEPT_MODELS:
+            storage.remove_own_folder(self.spark, self._saved_models.pop(0))
 
     def _solve(self) -> RatingModel:
         return Moments.from_cells(self.moments.read().toArrow(), self.vocabulary).fit(self.penalty)

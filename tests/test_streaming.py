@@ -123,7 +123,8 @@ def test_scoring_that_stops_within_a_batch_appends_each_tag_once(spark, odd_dir,
     assert_rows(job.result().select("tag", "prediction"), [("dark", 2.3), ("dark", 2.3), ("comedy", 3.9)])
 
 
-def test_each_batch_leaves_a_loadable_model_and_the_ratings_are_summed_once(spark, odd_dir, tmp_path):
+def test_each_batch_leaves_a_loadable_model_and_the_ratings_are_summed_once(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tagscope.streaming.models.KEPT_MODELS", 1)
     ratings = small_table(spark, [(1, 1, 5.0, 0), (2, 1, 1.0, 0)], RATINGS)
     job = ModelRefreshStream(spark, f"{tmp_path}/job", ratings, load_tag_model(spark, odd_dir).vocabulary)
     totals = []
@@ -133,3 +134,4 @@ def test_each_batch_leaves_a_loadable_model_and_the_ratings_are_summed_once(spar
         assert load_model(spark, f"{tmp_path}/job/models/{batch:012d}").intercept == pytest.approx(mean)
         totals.append(part_files(tmp_path / "job" / "rating_totals"))
     assert totals[0] and totals[0] == totals[1]
+    assert len(list((tmp_path / "job" / "models").iterdir())) == 1
