@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagscope.llm import queries
 from tagscope.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.support import odd_documents
-from tests.support import assert_rows, executed_plan, part_files, tuples
+from tests.support import assert_rows, executed_plan, part_files, settings, tuples
 
 
 def assert_even_and_gapless(places: list[tuple], shards: int) -> None:
@@ -58,6 +58,14 @@ def test_a_place_says_nothing_about_where_its_row_came_from(spark, tmp_path):
     assert all(slots == sorted(slots) for slots in files) and sum(map(len, files)) == 3_000
 
 
+def test_a_matrix_too_large_to_broadcast_gives_the_same_places(spark, monkeypatch):
+    rows = spark.range(0, 500, 1, 3)
+    expected = tuples(shuffle_into_shards(rows, 4))
+    monkeypatch.setattr("tagscope.llm.sharding.MAX_BROADCAST_CELLS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(shuffle_into_shards(rows, 4), expected)
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     total, marked, draws, trials = 30, 12, 21, 20_000
     urn = [F.lit(value).cast("long") for value in (total, marked, draws)]
