@@ -24,7 +24,7 @@ MIN_SCORE = 0.3
 PENALTY = 10.0
 MIN_SPREAD = 0.02
 TEXTS_PER_STEP = 256
-LINE_FEATURES = 11
+LINE_FEATURES = 10
 
 _PROSE_MARKS = ".,;:'\"()-"
 _SYMBOLS = "".join(sorted(set(string.punctuation) - set(_PROSE_MARKS + "!?")))
@@ -114,7 +114,7 @@ def _lines(text: bytes) -> list[bytes]:
 
 
 def _describe(lines: list[bytes]) -> Iterator[tuple[float, ...]]:
-    """Each line's own features, scaled to about 0 to 1."""
+    """Each line's own features, scaled to about 0 to 1. None asks for a final stop, which wrapped prose lacks."""
     seen = set()
     for line in lines:
         words, kinds = line.split(), line.translate(_KIND_OF_BYTE, _PLAIN_BYTES)
@@ -126,7 +126,6 @@ def _describe(lines: list[bytes]) -> Iterator[tuple[float, ...]]:
             math.log(len(line) / len(words)) / 3,
             1 - len(set(words)) / len(words),
             sum(map(operator.eq, words, words[1:])) / len(words),
-            line.endswith(b"."),
             line in seen,
         )
         seen.add(line)

@@ -19,17 +19,19 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
+# The ASCII punctuation that plain prose seldom needs.
+RARE_MARKS = "!#$%&*+/<=>@[\\]^_`{|}~"
 
 COUNTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_lines long, n_capitals long, n_digits long, n_punctuation long"
+    "n_lines long, n_capitals long, n_digits long, n_rare_marks long"
 )
 # What a rule can test, as the numerator and the denominator of a share.
 STATISTICS = (
     ("n_symbols", "word_chars"),
     ("n_repeat_words", "n_words"),
     ("n_capitals", "word_chars"),
-    ("n_punctuation", "word_chars"),
+    ("n_rare_marks", "word_chars"),
     ("n_digits", "word_chars"),
     ("n_dup_lines", "n_lines"),
     ("word_chars", "n_words"),
@@ -37,7 +39,7 @@ STATISTICS = (
 )
 
 _NOT_FIRST_BYTES_OF_WORD_CHARACTERS = string.whitespace.encode() + bytes(range(0x80, 0xC0))
-_CHARACTER_KINDS = tuple(kind.encode() for kind in (string.ascii_uppercase, string.digits, string.punctuation))
+_CHARACTER_KINDS = tuple(kind.encode() for kind in (string.ascii_uppercase, string.digits, RARE_MARKS))
 
 
 class Condition(NamedTuple):
@@ -140,7 +142,8 @@ def cover(values: np.ndarray, bad: np.ndarray, min_share: float = 0.002) -> Deci
         covered = _fits(rule, values)
         if not rule or 2 * bad[covered].sum() - covered.sum() <= min_gain:
             break
-        rules.append(rule)
+        # A later threshold on the same side of a statistic is the stricter one.
+        rules.append(tuple({(part.statistic, part.above): part for part in rule}.values()))
         values, bad = values[~covered], bad[~covered]
     return DecisionList(tuple(rules))
 

@@ -1,3 +1,4 @@
+import textwrap
 from itertools import product
 
 import numpy as np
@@ -57,6 +58,12 @@ def test_lines_are_labelled_apart_and_weighed_by_length(spark, model):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=list(map(len, lines))), abs=1e-6)
 
 
+def test_clean_prose_is_kept_however_it_is_laid_out(spark, model):
+    text = " ".join(words_of(prose(0, 400)))
+    layouts = [text, textwrap.fill(text, 60), text.lower().replace(".", "")]
+    assert drop_low_quality(documents(spark, layouts), model).count() == len(layouts)
+
+
 def test_odd_rows_are_scored_and_filtered_alike(spark, model, odd_rows):
     docs = odd_documents(spark, odd_rows)
     scores = [row.score for row in score_documents(docs, model).collect()]
