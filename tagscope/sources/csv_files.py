@@ -70,7 +70,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's own reader gives such a file to a single task. Here it is read as lines. Those with an odd
     number of quotes in turn open and close a record, and only the lines of such records are shuffled.
-    A quote that is never closed, or that stands within an unquoted field, fails the read.
+    A quote that is never closed, or that stands unpaired within an unquoted field, fails the read.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
     if not lines.where(_leaves_quote_open()).count():

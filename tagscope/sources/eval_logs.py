@@ -113,6 +113,6 @@ def read_runs(runs: DataFrame, root: str) -> DataFrame:
 
 
 def read_samples(spark: SparkSession, root: str) -> DataFrame:
-    """The samples that a result document vouches for, without those of stopped or replaced attempts."""
+    """The samples that a result document vouches for, without those of runs that have never finished."""
     documented = broadcast_if_small(read_documents(spark, root).select(*RUN_KEY))
     return read_sample_files(spark, root).join(documented, RUN_KEY, "left_semi")
