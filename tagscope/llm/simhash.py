@@ -1,8 +1,8 @@
 """Near duplicates by SimHash (Charikar 2002), with an exact search through vantage-point trees.
 
-Equal fingerprints are merged first, so a group of copies is one point. A tree grown on a sample
-deals the points to shards, and sends those near a boundary to the neighbouring shards as guests.
-Each shard grows the tree further and finds its pairs. The sample affects the balance, not the result.
+Equal fingerprints are merged first, so a group of copies is one point. Two trees grown on a sample
+deal the points to shards, and send those near a boundary to the neighbouring shards as guests.
+Each shard grows its tree further and finds its pairs. The sample affects the balance, not the result.
 """
 
 import math
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tagscope.llm.components import connected_components
 from tagscope.llm.corpus import filter_by_key, per_text, row_key
-from tagscope.llm.vantage_tree import Guests, Leaf, Split, descend, grow
+from tagscope.llm.vantage_tree import Guests, Half, Leaf, Split, descend, grow, halves
 from tagscope.operators.balance import join_totals, shuffle_partitions
+from tagscope.sources.tables import arrow_schema
 from tagscope.sources.workspace import materialize
 
 SHINGLE_WORDS = 4
@@ -34,6 +35,8 @@ LEAF_POINTS = 128
 # The most shingles, guests, comparisons or links that a task handles in one step.
 BLOCK = 2**20
 
+PARCELS = "tree int, shard string, free_bits binary, values binary, bounds binary"
+
 
 def fingerprint(shingle: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in the XXH64 of more than half of the shingles of ``text``.
@@ -117,74 +120,73 @@ def _search(points: DataFrame, radius: int, shard_size: int, condense) -> DataFr
     count = points.count()
     shards = max(MIN_SHARDS, math.ceil(count / shard_size))
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE)).toArrow()
-    # The bits have to last down to the leaves, and an odd number of them splits evenly.
-    depth = max(8, math.ceil(math.log2(1 + count / LEAF_POINTS)))
-    width = (64 // depth - 1) | 1
-    tree = grow(sample["fingerprint"].to_numpy().view(np.uint64), SAMPLE_PER_SHARD, width)
-    parcels = points.mapInArrow(
-        partial(_route, tree=tree, radius=radius), "shard string, free_bits binary, values binary, slack binary"
-    )
-    dealt = parcels.repartition(shuffle_partitions(points), "shard").sortWithinPartitions("shard", F.isnotnull("slack"))
+    parts, sampled = halves(radius), sample["fingerprint"].to_numpy().view(np.uint64)
+    levels_in_shard = math.ceil(math.log2(1 + count / shards / LEAF_POINTS))
+    trees = [grow(sampled, SAMPLE_PER_SHARD, half, levels_in_shard) for half in parts]
+    parcels = points.mapInArrow(partial(_route, trees=trees, schema=arrow_schema(PARCELS)), PARCELS)
+    dealt = parcels.repartition(shuffle_partitions(points), "tree", "shard")
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_shard = groupby((parcel for batch in batches for parcel in batch.to_pylist()), itemgetter("shard"))
-        for pairs in condense(pairs for _, own in by_shard for pairs in _shard_pairs(own, radius, width)):
+        by_shard = groupby((parcel for batch in batches for parcel in batch.to_pylist()), itemgetter("tree", "shard"))
+        for pairs in condense(pairs for (tree, _), own in by_shard for pairs in _shard_pairs(own, parts[tree])):
             yield pa.record_batch(list(pairs.view(np.int64)), ["one", "other"])
 
-    return dealt.mapInArrow(search_shards, "one long, other long")
+    ordered = dealt.sortWithinPartitions("tree", "shard", F.isnotnull("bounds"))
+    return ordered.mapInArrow(search_shards, "one long, other long")
 
 
-def _route(batches: Iterator[pa.RecordBatch], tree: Split | Leaf, radius: int) -> Iterator[pa.RecordBatch]:
-    """Pack each batch into parcels by shard: one of residents, which has no slack, and one of guests."""
-    schema = pa.schema({"shard": pa.string(), "free_bits": pa.binary(), "values": pa.binary(), "slack": pa.binary()})
+def _route(batches: Iterator[pa.RecordBatch], trees: list[Split | Leaf], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Pack each batch into parcels by shard: one of residents, which has no bounds, and one of guests."""
     for batch in batches:
-        parcels = []
-        for leaf, residents, guests in descend(tree, batch[0].to_numpy().view(np.uint64), Guests.none(), radius):
-            address = {"shard": leaf.path, "free_bits": leaf.free_bits.to_bytes(8, "big")}
-            if len(residents):
-                parcels.append({**address, "values": residents.tobytes()})
-            if len(guests.values):
-                parcels.append({**address, "values": guests.values.tobytes(), "slack": guests.slack.tobytes()})
+        points, parcels = batch[0].to_numpy().view(np.uint64), []
+        for number, tree in enumerate(trees):
+            for leaf, residents, guests in descend(tree, points, Guests.none()):
+                address = {"tree": number, "shard": leaf.path, "free_bits": leaf.free_bits.to_bytes(8, "big")}
+                if len(residents):
+                    parcels.append({**address, "values": residents.tobytes()})
+                if len(guests.values):
+                    parcels.append({**address, "values": guests.values.tobytes(), "bounds": guests.bounds.tobytes()})
         yield pa.RecordBatch.from_pylist(parcels, schema)
 
 
-def _shard_pairs(parcels: Iterable[dict], radius: int, width: int) -> Iterator[np.ndarray]:
+def _shard_pairs(parcels: Iterable[dict], half: Half) -> Iterator[np.ndarray]:
     """Index a shard's residents, which arrive first, and stream its guests past them."""
     tree, homes = Leaf("", 0), {}
-    for are_residents, group in groupby(parcels, lambda parcel: parcel["slack"] is None):
+    for are_residents, group in groupby(parcels, lambda parcel: parcel["bounds"] is None):
         if are_residents:
             own = list(group)
             points = np.sort(np.frombuffer(b"".join(parcel["values"] for parcel in own), np.uint64))
-            tree = grow(points, LEAF_POINTS, width, int.from_bytes(own[0]["free_bits"], "big"))
-            for leaf, residents, guests in descend(tree, points, Guests.none(), radius):
+            tree = grow(points, LEAF_POINTS, half, at=Leaf("", int.from_bytes(own[0]["free_bits"], "big")))
+            for leaf, residents, guests in descend(tree, points, Guests.none()):
                 homes[leaf] = residents
-                yield from (pairs[:, pairs[0] < pairs[1]] for pairs in _close_pairs(residents, residents, radius))
-                yield from _close_pairs(guests.values, residents, radius)
+                yield from (pairs[:, pairs[0] < pairs[1]] for pairs in _close_pairs(residents, residents, half))
+                yield from _close_pairs(guests.values, residents, half)
         elif homes:
             for block in _guest_blocks(group):
-                for leaf, _, guests in descend(tree, np.empty(0, np.uint64), block, radius):
-                    yield from _close_pairs(guests.values, homes[leaf], radius)
+                for leaf, _, guests in descend(tree, np.empty(0, np.uint64), block):
+                    yield from _close_pairs(guests.values, homes[leaf], half)
 
 
 def _guest_blocks(parcels: Iterable[dict]) -> Iterator[Guests]:
-    values, slack = bytearray(), bytearray()
+    values, bounds = bytearray(), bytearray()
     for parcel in parcels:
-        if len(slack) >= BLOCK:
-            yield Guests(np.frombuffer(values, np.uint64), np.frombuffer(slack, np.int8))
-            values, slack = bytearray(), bytearray()
+        if len(bounds) >= BLOCK:
+            yield Guests(np.frombuffer(values, np.uint64), np.frombuffer(bounds, np.int8))
+            values, bounds = bytearray(), bytearray()
         values += parcel["values"]
-        slack += parcel["slack"]
-    yield Guests(np.frombuffer(values, np.uint64), np.frombuffer(slack, np.int8))
+        bounds += parcel["bounds"]
+    yield Guests(np.frombuffer(values, np.uint64), np.frombuffer(bounds, np.int8))
 
 
-def _close_pairs(queries: np.ndarray, points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """Measure the full distance from queries to a leaf's points. Yields pairs as arrays of two lines."""
+def _close_pairs(queries: np.ndarray, points: np.ndarray, half: Half) -> Iterator[np.ndarray]:
+    """Measure the full distance from queries to a leaf's points. Yields the tree's pairs as arrays of two lines."""
     step = 1 + BLOCK // len(points)
     for start in range(0, len(queries), step):
         block = queries[start : start + step]
-        close = np.flatnonzero(np.bitwise_count(points[:, None] ^ block) <= radius)
+        close = np.flatnonzero(np.bitwise_count(points[:, None] ^ block) <= half.radius)
         if len(close):
-            yield np.stack([block[close % len(block)], points[close // len(block)]])
+            pairs = np.stack([block[close % len(block)], points[close // len(block)]])
+            yield pairs[:, half.reports(pairs[0] ^ pairs[1])]
 
 
 def _spanning_links(found: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

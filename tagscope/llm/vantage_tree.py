@@ -3,19 +3,44 @@
 A node splits its points at the median Hamming distance to its vantage point. Over all 64 bits,
 unrelated fingerprints lie so close to 32 from any point that a triangle bound prunes next to nothing.
 So each node measures on bits that no ancestor has used. The bounds along a path then add up, and a
-search within ``radius`` crosses at most that many boundaries, however deep the tree.
+search within a radius crosses at most that many boundaries, however deep the tree.
+
+The branches that a search visits still number about the depth to the power of the radius. So two
+trees share the work, one for each half of the bits: a pair within 4 bits is within 2 on the low half
+or else within 1 on the high half.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 ALL_BITS = 2**64 - 1
+LOW_BITS = 2**32 - 1
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _POINTS_TO_RATE_BITS = 256
 
 
+class Half(NamedTuple):
+    """One tree's part of a search within ``radius``. On the tree's own ``bits`` it looks no further than ``reach``."""
+
+    bits: int
+    reach: int
+    radius: int
+
+    def reports(self, differences: np.ndarray) -> np.ndarray:
+        """Which close pairs, given as the bits they differ in, are this tree's and not the other's."""
+        close_on_low_bits = np.bitwise_count(differences & np.uint64(LOW_BITS)) <= self.radius // 2
+        return close_on_low_bits == (self.bits == LOW_BITS)
+
+
+def halves(radius: int) -> list[Half]:
+    """The parts that together find every pair within ``radius`` exactly once."""
+    both = Half(LOW_BITS, radius // 2, radius), Half(ALL_BITS - LOW_BITS, (radius - 1) // 2, radius)
+    return [half for half in both if half.reach >= 0]
+
+
 class Leaf(NamedTuple):
     """A leaf is named by the turns that lead to it, and knows the bits that its path has left unused."""
 
@@ -24,59 +49,78 @@ class Leaf(NamedTuple):
 
 
 class Split(NamedTuple):
+    """A search goes on below only while its triangle bounds, this node's included, add up to at most ``reach``."""
+
     vantage: np.uint64
     bits: np.uint64
     boundary: int
+    reach: int
     inner: "Split | Leaf"
     outer: "Split | Leaf"
 
 
 class Guests(NamedTuple):
-    """Fingerprints that search a branch they do not belong to, and how many more bits each may differ in."""
+    """Fingerprints that search a branch they do not belong to, and their least distances to any point in it."""
 
     values: np.ndarray
-    slack: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def none(cls) -> "Guests":
         return cls(np.empty(0, np.uint64), np.empty(0, np.int8))
 
-    def crossing(self, gap: np.ndarray) -> "Guests":
-        """Those that can afford a boundary at least ``gap`` bits away."""
-        slack = self.slack - np.maximum(gap, 0)
-        able = np.flatnonzero(slack >= 0)
-        return Guests(self.values[able], slack[able])
+    def crossing(self, gap: np.ndarray, reach: int) -> "Guests":
+        """Those that stay within ``reach`` beyond a boundary at least ``gap`` bits away."""
+        bounds = self.bounds + np.maximum(gap, 0)
+        able = np.flatnonzero(bounds <= reach)
+        return Guests(self.values[able], bounds[able])
 
 
 def _distances(values: np.ndarray, vantage: np.uint64, bits: np.uint64) -> np.ndarray:
     return np.bitwise_count((values ^ vantage) & bits).view(np.int8)
 
 
-def grow(points: np.ndarray, leaf_size: int, width: int, free_bits: int = ALL_BITS, path: str = "") -> Split | Leaf:
-    """A tree whose nodes measure on ``width`` bits each: the free ones that vary most among their points."""
-    if len(points) <= leaf_size:
-        return Leaf(path, free_bits)
-    candidates = _BITS[(_BITS & np.bitwise_or.reduce(points ^ points[0]) & np.uint64(free_bits)) != 0]
-    if len(candidates) == 0:
-        return Leaf(path, free_bits)
+def _bits_to_measure(points: np.ndarray, offered: int, levels: int) -> np.uint64:
+    """The offered bits that vary most: few enough to last for ``levels``, and an odd number, which splits evenly."""
+    candidates = _BITS[(_BITS & np.uint64(offered)) != 0]
+    spare_pairs = max(len(candidates) - levels, 0) // 2
+    width = 1 + 2 * math.ceil(spare_pairs / levels)
     some = points[:: 1 + len(points) // _POINTS_TO_RATE_BITS]
     imbalance = np.abs(np.count_nonzero(some & candidates[:, None], axis=1) - len(some) / 2)
-    bits = np.bitwise_or.reduce(candidates[np.argsort(imbalance, kind="stable")[:width]])
+    return np.bitwise_or.reduce(candidates[np.argsort(imbalance, kind="stable")[:width]])
+
+
+def grow(
+    points: np.ndarray, leaf_size: int, half: Half, levels_below: int = 0, at: Leaf = Leaf("", ALL_BITS)
+) -> Split | Leaf:
+    """A tree in the place of the leaf ``at``, which saves bits for ``levels_below`` to be grown later.
+
+    It measures on the bits of its half. Only points that those no longer tell apart are split on the
+    other half's bits, where a search needs its full radius.
+    """
+    if len(points) <= leaf_size:
+        return at
+    varying = int(np.bitwise_or.reduce(points ^ points[0])) & at.free_bits
+    if not varying:
+        return at
+    within_half = at.free_bits | half.bits == ALL_BITS and varying & half.bits
+    offered, reach = (varying & half.bits, half.reach) if within_half else (varying, half.radius)
+    bits = _bits_to_measure(points, offered, levels_below + math.ceil(math.log2(len(points) / leaf_size)))
     vantage = points[len(points) // 2]
     distances = _distances(points, vantage, bits)
     boundary = int(np.abs(np.cumsum(np.bincount(distances))[:-1] - len(points) / 2).argmin())
-    inside, free_bits = distances <= boundary, free_bits & ~int(bits)
-    inner = grow(points[inside], leaf_size, width, free_bits, path + "i")
-    return Split(vantage, bits, boundary, inner, grow(points[~inside], leaf_size, width, free_bits, path + "o"))
+    inner, outer = (
+        grow(points[side], leaf_size, half, levels_below, Leaf(at.path + turn, at.free_bits & ~int(bits)))
+        for turn, side in (("i", distances <= boundary), ("o", distances > boundary))
+    )
+    return Split(vantage, bits, boundary, reach, inner, outer)
 
 
-def descend(
-    node: Split | Leaf, residents: np.ndarray, guests: Guests, radius: int
-) -> Iterator[tuple[Leaf, np.ndarray, Guests]]:
+def descend(node: Split | Leaf, residents: np.ndarray, guests: Guests) -> Iterator[tuple[Leaf, np.ndarray, Guests]]:
     """Send each resident to its own leaf, and guests to every leaf that the triangle bounds cannot rule out.
 
-    Residents near a boundary become guests of its outer side. So two residents within ``radius`` of
-    each other meet in exactly one leaf, where at least one of them is at home.
+    Residents near a boundary become guests of its outer side. So two residents that the tree has to
+    report meet in exactly one leaf, where at least one of them is at home.
     """
     if len(residents) == 0 and len(guests.values) == 0:
         return
@@ -87,6 +131,6 @@ def descend(
     inner = residents[inside]
     values = np.concatenate([guests.values, inner])
     beyond = _distances(values, node.vantage, node.bits) - node.boundary
-    outward = Guests(values, np.concatenate([guests.slack, np.full(len(inner), radius, np.int8)]))
-    yield from descend(node.inner, inner, guests.crossing(beyond[: len(guests.values)]), radius)
-    yield from descend(node.outer, residents[~inside], outward.crossing(1 - beyond), radius)
+    outward = Guests(values, np.concatenate([guests.bounds, np.zeros(len(inner), np.int8)]))
+    yield from descend(node.inner, inner, guests.crossing(beyond[: len(guests.values)], node.reach))
+    yield from descend(node.outer, residents[~inside], outward.crossing(1 - beyond, node.reach))

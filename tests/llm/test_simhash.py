@@ -4,7 +4,7 @@ import xxhash
 
 from tagscope.llm import queries, simhash
 from tagscope.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_pairs
-from tagscope.llm.vantage_tree import Guests, descend, grow
+from tagscope.llm.vantage_tree import ALL_BITS, LOW_BITS, Guests, descend, grow, halves
 from tagscope.sources.tables import small_table
 from tests.llm.support import documents, lower_ascii, odd_documents, prose, words_of
 from tests.support import assert_rows
@@ -55,12 +55,7 @@ def test_a_dense_group_and_a_drifting_chain(spark, monkeypatch):
     assert_groups(near_duplicate_groups(documents(spark, texts)), list(enumerate(texts)))
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(4, 250_000), (4, 50), (0, 500), (9, 500)])
-def test_every_close_pair_is_found_once(spark, radius, shard_size):
-    draw = np.random.default_rng(radius)
-    points = np.repeat(draw.integers(0, 2**64, 800, np.uint64), [1_500, *[4] * 799])
-    for _ in range(3):
-        points ^= draw.integers(0, 2, len(points), np.uint64) << draw.integers(0, 64, len(points), np.uint64)
+def assert_pairs(spark, points: np.ndarray, radius: int, shard_size: int) -> None:
     distinct = np.unique(points.view(np.int64))
     close = np.triu(np.bitwise_count((distinct[:, None] ^ distinct).view(np.uint64)) <= radius, 1)
     given = small_table(spark, [(None,), *zip(points.view(np.int64).tolist())], "fingerprint long")
@@ -68,8 +63,28 @@ def test_every_close_pair_is_found_once(spark, radius, shard_size):
     assert np.array_equal(found[np.lexsort(found.T[::-1])], distinct[np.argwhere(close)])
 
 
-def test_the_bounds_rule_out_most_comparisons():
-    points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
-    leaves = descend(grow(points, 16, 5), points, Guests.none(), 4)
+@pytest.mark.parametrize(("radius", "shard_size"), [(4, 250_000), (4, 50), (0, 500), (1, 500), (9, 500)])
+def test_every_close_pair_is_found_once(spark, radius, shard_size):
+    draw = np.random.default_rng(radius)
+    points = np.repeat(draw.integers(0, 2**64, 800, np.uint64), [1_500, *[4] * 799])
+    for _ in range(3):
+        points ^= draw.integers(0, 2, len(points), np.uint64) << draw.integers(0, 64, len(points), np.uint64)
+    assert_pairs(spark, points, radius, shard_size)
+
+
+@pytest.mark.parametrize("first_varying_bit", [0, 14, 22, 30, 44])
+def test_pairs_are_found_where_a_half_runs_out_of_bits(spark, first_varying_bit):
+    points = np.random.default_rng(0).integers(0, 2**20, 3_000, np.uint64) << np.uint64(first_varying_bit)
+    assert_pairs(spark, points, radius=4, shard_size=500)
+
+
+def share_of_pairs_compared(points: np.ndarray) -> float:
+    leaves = (leaf for half in halves(4) for leaf in descend(grow(points, 16, half), points, Guests.none()))
     compared = sum(len(residents) * (len(residents) + len(guests.values)) for _, residents, guests in leaves)
-    assert compared < 0.15 * len(points) ** 2 / 2
+    return compared / (len(points) ** 2 / 2)
+
+
+@pytest.mark.parametrize(("varying", "share"), [(ALL_BITS, 0.02), (LOW_BITS, 0.15)], ids=["all bits", "one half"])
+def test_the_bounds_rule_out_most_comparisons(varying, share):
+    points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64) & np.uint64(varying)
+    assert share_of_pairs_compared(points) < share
