@@ -4,16 +4,17 @@ The fingerprint of a window of words is the smallest hash among its k-grams. Nei
 mostly share it, so a text has few, yet equal windows always have equal fingerprints. Documents and
 items are joined on them, and each hit is extended to the windows around it, which are compared word
 for word. So no shared window is missed, and a collision of hashes flags nothing.
-"""
 
-from functools import reduce
+A window that many items share, such as a prompt's wording, is searched for once. Its occurrences
+carry only a digest of those items, so they are never multiplied by them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.llm.corpus import filter_by_key, row_key
 from tagscope.llm.expressions import ascii_lower
-from tagscope.operators.balance import broadcast_if_few
+from tagscope.operators.balance import broadcast_if_few, join_totals
 from tagscope.sources.workspace import materialize
 
 # A run of ASCII digits and letters and of anything beyond ASCII.
@@ -38,7 +39,9 @@ def find_contamination(
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     counted = docs.select(row_key(), n_words.alias("n_words"))
-    return counted.join(materialize(_shared_spans(docs, items, window, gram)), "key", "left").select(
+    windows = _item_windows(items, window, gram)
+    shared = materialize(_shared_spans(_all_occurrences(docs, windows, window, gram), windows))
+    return counted.join(shared, "key", "left").select(
         "key.doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     )
 
@@ -47,7 +50,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds no span."""
-    return filter_by_key(docs, materialize(_shared_spans(docs, items, window, gram).select("key")), "anti")
+    occurrences = _all_occurrences(docs, _item_windows(items, window, gram), window, gram)
+    return filter_by_key(docs, materialize(occurrences.select("key").distinct()), "anti")
 
 
 def _words() -> Column:
@@ -82,17 +86,21 @@ def winnow(rows: DataFrame, window: int, gram: int) -> DataFrame:
     return minima.where(is_new).drop("grams", "first_gram")
 
 
-def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The distinct windows of each item: ``item_id``, the words joined as a ``phrase``, and their ``length``."""
+def _item_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
+    """Each distinct window, stored: its ``phrase``, ``length`` in words, ``item_ids`` and their digest ``owners``."""
+    if not 1 <= gram <= window:
+        raise ValueError("gram must be between 1 and the window's length")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = items.select("item_id", _words()).withColumn("start", F.explode(starts))
     words = F.slice("words", "start", window)
     phrases = windows.select("item_id", F.array_join(words, " ").alias("phrase"), F.size(words).alias("length"))
-    return phrases.where(F.col("length") > 0).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    distinct = phrases.where(F.col("length") > 0).groupBy("phrase", "length").agg(item_ids)
+    return materialize(distinct.withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, shortest: int, longest: int, gram: int) -> DataFrame:
-    """Where item windows of ``shortest`` to ``longest`` words occur: ``key, start, length, item_id``."""
+    """Where item windows of ``shortest`` to ``longest`` words occur: ``key, start, length, owners``."""
     gram = min(gram, shortest)
     served = shortest - gram + 1
     openings = windows.select("length", F.slice(F.split("phrase", " "), 1, shortest).alias("words"))
@@ -109,25 +117,32 @@ def _occurrences(docs: DataFrame, windows: DataFrame, shortest: int, longest: in
         (F.col("start") + F.col("offset")).alias("start"),
         F.array_join(F.slice("context", F.col("offset") + 1, "length"), " ").alias("phrase"),
     )
-    return extended.join(windows, "phrase").select("key", "start", "length", "item_id")
+    return extended.join(windows, "phrase").select("key", "start", "length", "owners")
 
 
-def _shared_spans(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
-    """``key, spans, item_ids`` of the contaminated documents."""
-    if not 1 <= gram <= window:
-        raise ValueError("gram must be between 1 and the window's length")
-    windows = materialize(_item_windows(items, window))
+def _all_occurrences(docs: DataFrame, windows: DataFrame, window: int, gram: int) -> DataFrame:
     is_short = F.col("length") < window
-    found = [_occurrences(docs, windows.where(~is_short), window, window, gram)]
+    found = _occurrences(docs, windows.where(~is_short), window, window, gram)
     # Winnowing guarantees nothing below its window, so short items get a second, finer pass.
     if shortest := windows.where(is_short).agg(F.min("length")).first()[0]:
-        found.append(_occurrences(docs, windows.where(is_short), shortest, window - 1, gram))
+        return found.union(_occurrences(docs, windows.where(is_short), shortest, window - 1, gram))
+    return found
 
-    positions = F.sequence("start", F.col("start") + F.col("length") - 1)
-    hit = F.sort_array(F.array_distinct(F.flatten(F.collect_set(positions)))).alias("hit")
-    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    documents = reduce(DataFrame.union, found).groupBy("key").agg(hit, item_ids)
+
+def _members(arrays: Column | str) -> Column:
+    """The sorted distinct elements of a group's arrays."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+
+def _shared_spans(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """``key, spans, item_ids`` of the contaminated documents."""
+    hit = _members(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("hit")
+    documents = occurrences.groupBy("key").agg(hit, F.collect_set("owners").alias("owners"))
     firsts = F.filter("hit", lambda word, at: ~F.get("hit", at - 1).eqNullSafe(word - 1))
     lasts = F.filter("hit", lambda word, at: ~F.get("hit", at + 1).eqNullSafe(word + 1))
     spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
-    return documents.select("key", spans.alias("spans"), "item_ids")
+    spanned = materialize(documents.select("key", spans.alias("spans"), "owners"))
+
+    lists = windows.select("owners", "item_ids").dropDuplicates(["owners"])
+    owned = join_totals(spanned.select("key", F.explode("owners").alias("owners")), lists, ["owners"])
+    return spanned.drop("owners").join(owned.groupBy("key").agg(_members("item_ids").alias("item_ids")), "key")

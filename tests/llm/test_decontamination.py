@@ -86,6 +86,16 @@ def test_a_benchmark_need_not_be_broadcast(spark, monkeypatch, items):
         assert_rows(result, compare_every_window(list(enumerate(texts)), items))
 
 
+def test_a_passage_that_many_items_share_is_not_multiplied_by_them(spark):
+    """Its 31 windows occur 10,000 times each, which would make 1.5 billion pairs with the 5,000 items."""
+    wording = prose(7, 40)
+    items = small_table(spark, [(number, f"{wording} q{number}") for number in range(5_000)], SCHEMAS["benchmark"])
+    docs = documents(spark, [*[f"{wording} " * 500] * 20, prose(8, 40)])
+    whole = [(number, 20_000, [{"start": 0, "end": 20_000}], list(range(5_000))) for number in range(20)]
+    assert_rows(find_contamination(docs, items), [*whole, (20, 40, [], [])])
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(20,)])
+
+
 def test_winnowing_keeps_a_quarter_of_the_hashes(spark):
     words = documents(spark, [prose(0, 8_000)]).select(F.split("text", r"\s").alias("words"))
     assert winnow(words, 10, 4).count() == pytest.approx(2_000, rel=0.05)
