@@ -32,6 +32,8 @@ MIN_SHARDS = 8
 SAMPLE_PER_SHARD = 32
 MAX_SAMPLE = 4_000_000
 LEAF_POINTS = 128
+POINTS_PER_WALK = 250_000
+PARCELS_PER_BATCH = 256
 # The most shingles, guests, comparisons or links that a task handles in one step.
 BLOCK = 2**20
 
@@ -136,17 +138,31 @@ def _search(points: DataFrame, radius: int, shard_size: int, condense) -> DataFr
 
 
 def _route(batches: Iterator[pa.RecordBatch], trees: list[Split | Leaf], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pack each batch into parcels by shard: one of residents, which has no bounds, and one of guests."""
+    parcels = (parcel for points in _point_blocks(batches) for parcel in _parcels(points, trees))
+    while some := list(islice(parcels, PARCELS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _point_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Many batches share one walk of the trees, so that parcels stay large even among very many shards."""
+    held = bytearray()
     for batch in batches:
-        points, parcels = batch[0].to_numpy().view(np.uint64), []
-        for number, tree in enumerate(trees):
-            for leaf, residents, guests in descend(tree, points, Guests.none()):
-                address = {"tree": number, "shard": leaf.path, "free_bits": leaf.free_bits.to_bytes(8, "big")}
-                if len(residents):
-                    parcels.append({**address, "values": residents.tobytes()})
-                if len(guests.values):
-                    parcels.append({**address, "values": guests.values.tobytes(), "bounds": guests.bounds.tobytes()})
-        yield pa.RecordBatch.from_pylist(parcels, schema)
+        if len(held) >= 8 * POINTS_PER_WALK:
+            yield np.frombuffer(held, np.uint64)
+            held = bytearray()
+        held += batch[0].to_numpy().tobytes()
+    yield np.frombuffer(held, np.uint64)
+
+
+def _parcels(points: np.ndarray, trees: list[Split | Leaf]) -> Iterator[dict]:
+    """For each shard one parcel of residents, which has no bounds, and one of guests."""
+    for number, tree in enumerate(trees):
+        for leaf, residents, guests in descend(tree, points, Guests.none()):
+            address = {"tree": number, "shard": leaf.path, "free_bits": leaf.free_bits.to_bytes(8, "big")}
+            if len(residents):
+                yield {**address, "values": residents.tobytes()}
+            if len(guests.values):
+                yield {**address, "values": guests.values.tobytes(), "bounds": guests.bounds.tobytes()}
 
 
 def _shard_pairs(parcels: Iterable[dict], half: Half) -> Iterator[np.ndarray]:

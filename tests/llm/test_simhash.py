@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -7,7 +8,7 @@ from tagscope.llm.simhash import drop_near_duplicates, near_duplicate_groups, ne
 from tagscope.llm.vantage_tree import ALL_BITS, LOW_BITS, Guests, descend, grow, halves
 from tagscope.sources.tables import small_table
 from tests.llm.support import documents, lower_ascii, odd_documents, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -78,6 +79,17 @@ def test_pairs_are_found_where_a_half_runs_out_of_bits(spark, first_varying_bit)
     assert_pairs(spark, points, radius=4, shard_size=500)
 
 
+def test_pairs_are_found_across_batches_and_walks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "POINTS_PER_WALK", 100)
+    points = np.random.default_rng(1).integers(0, 2**20, 1_000, np.uint64) << np.uint64(22)
+    batches = pa.table({"fingerprint": points.view(np.int64)}).to_batches(max_chunksize=70)
+    blocks = list(simhash._point_blocks(batches))
+    assert list(map(len, blocks)) == [140] * 7 + [20]
+    assert np.array_equal(np.concatenate(blocks), points)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_pairs(spark, points, radius=4, shard_size=50)
+
+
 def share_of_pairs_compared(points: np.ndarray) -> float:
     leaves = (leaf for half in halves(4) for leaf in descend(grow(points, 16, half), points, Guests.none()))
     compared = sum(len(residents) * (len(residents) + len(guests.values)) for _, residents, guests in leaves)
