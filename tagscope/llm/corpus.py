@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tagscope.operators.balance import broadcast_if_few
+from tagscope.session import limit_arrow_batches as limit_arrow_batches
 from tagscope.sources.tables import table_path
 from tagscope.sources.workspace import materialize
 
@@ -18,17 +19,6 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
 }
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = "4m"
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Send texts to Python in small batches, unless the session has chosen a size.
-
-    Each task holds several copies of a batch outside the JVM's heap, and by default one can take 64 MB.
-    """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tagscope.operators.biases import adjusted_means
 from tagscope.operators.factors import fit_factors
-from tagscope.operators.rating_matrix import USER, RatingMatrix
+from tagscope.operators.rating_matrix import MOVIE, USER, RatingMatrix
+from tagscope.operators.rating_tiles import Fit, RatingTiles
 from tagscope.plans import streams_sql, training
 from tagscope.sources.tables import read_table
 from tests.brute_force import rmse
-from tests.support import assert_rows, executed_plan, run_sql, settings, tuples
+from tests.support import assert_rows, executed_plan, run_sql, settings, shuffled_bytes, tuples
 
 
 def _adjusted_means_by_alternating(data_dir: str) -> list[tuple]:
@@ -96,3 +97,22 @@ def test_factors_depend_neither_on_partitioning_nor_on_slicing(spark, odd_dir):
     plain = fit_factors(ratings, passes=2, factor_penalty=0.1)
     shuffled = fit_factors(ratings.repartition(3), passes=2, factor_penalty=0.1, min_slice=1)
     assert_rows(shuffled.predict(ratings), tuples(plain.predict(ratings)))
+
+
+def test_a_pass_over_tiles_shuffles_values_but_no_sums_and_survives_a_lost_cache(spark):
+    ratings = spark.range(40_000).selectExpr("id % 200 AS user_id", "id DIV 200 AS movie_id", "3D AS rating")
+    many_sums = Fit(lambda ratings, excess, other: [other[0]] * 20, 20, lambda sums: sums[:, :1])
+    users, expected = spark.range(200).toDF(USER), [(user, [200.0 * sum(range(200))]) for user in range(200)]
+    with RatingMatrix(ratings) as matrix:
+        tiles = RatingTiles(matrix)
+
+        def there_and_back():
+            sent = tiles.send(users, USER, F.array(F.col(USER).cast("double")))
+            return tiles.solve(tiles.relay(sent, MOVIE, many_sums), USER, many_sums)
+
+        with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+            fitted = there_and_back()
+            assert_rows(fitted, expected)
+            assert 0 < shuffled_bytes(fitted) < 20_000
+        spark.catalog.clearCache()
+        assert_rows(there_and_back(), expected)
