@@ -14,7 +14,7 @@ from tagscope.functions.text import tokens
 from tagscope.functions.times import utc_year
 from tagscope.operators.balance import join_totals
 from tagscope.operators.ranking import first_per_group
-from tagscope.operators.vocabulary import MAX_TERMS, Vocabulary, VocabularyTooLarge, phrases_of
+from tagscope.operators.vocabulary import MAX_TERMS, Vocabulary, VocabularyTooLarge, phrases_of, token_slices
 
 MAX_FEATURES = 2_000
 
@@ -79,7 +79,7 @@ def _count_candidates(documents: DataFrame, cap: int, max_words: int) -> DataFra
     first_words, later_words = _leading_words(documents, cap)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[part] for whole in batches for part in token_slices(whole["tokens"])):
             every_row = pa.table({"row": np.arange(batch.num_rows), "term": pa.nulls(batch.num_rows, pa.string())})
             terms = pa.concat_tables([phrases_of(batch["tokens"], max_words, first_words, later_words), every_row])
             in_rows = terms.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])

@@ -13,6 +13,7 @@ from tagscope.functions.text import tokens
 
 # A vocabulary is sent to every task, so its size is checked wherever one is made. This is the default limit.
 MAX_TERMS = 250_000
+TOKENS_PER_SLICE = 200_000
 FEATURES_TYPE = "array<struct<term_index: int, occurrences: long, weight: double>>"
 
 
@@ -37,6 +38,14 @@ def collect_terms(table: DataFrame, max_terms: int = MAX_TERMS) -> pa.Table:
     return head.sort_by("term")
 
 
+def token_slices(token_lists: pa.Array) -> list[slice]:
+    """Cut a batch into runs of whole texts with a bounded number of tokens, as phrases take many times their room."""
+    sizes = pc.list_value_length(token_lists).fill_null(0).to_numpy()
+    run = (np.cumsum(sizes) - sizes) // TOKENS_PER_SLICE
+    bounds = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)]
+    return list(map(slice, bounds, bounds[1:]))
+
+
 def phrases_of(
     token_lists: pa.Array, max_words: int, first_words: pa.Array | None = None, later_words: pa.Array | None = None
 ) -> pa.Table:
@@ -44,6 +53,8 @@ def phrases_of(
 
     The words that may start a term, and those that may follow, can each be limited to a given set.
     """
+    # Arrow's if_else gives broken strings for a slice that does not start at 0, so work on a copy.
+    token_lists = pa.concat_arrays([token_lists])
     words = pc.list_flatten(token_lists).cast(pa.string())
     rows = pc.list_parent_indices(token_lists).to_numpy()
     phrases, followers = (
@@ -89,14 +100,19 @@ class Vocabulary:
 
     def weigh(self, token_lists: pa.Array) -> SparseRows:
         """Occurrences times idf of the known terms, scaled to unit length per text. Runs in tasks."""
+        terms = pa.array(self.terms, pa.string())
+        parts = [self._weigh_slice(token_lists[part], part.start, terms) for part in token_slices(token_lists)]
+        return SparseRows(*map(np.concatenate, zip(*parts)))
+
+    def _weigh_slice(self, token_lists: pa.Array, first_row: int, terms: pa.Array) -> SparseRows:
         phrases = phrases_of(token_lists, self.max_words)
-        found = pc.index_in(phrases["term"], pa.array(self.terms, pa.string())).fill_null(-1).to_numpy()
+        found = pc.index_in(phrases["term"], terms).fill_null(-1).to_numpy()
         cells = phrases["row"].to_numpy() * self.size + found
         cell, occurrences = np.unique(cells[found >= 0], return_counts=True)
         row, index = np.divmod(cell, max(self.size, 1))
         weight = occurrences * self.idf[index]
         length = np.sqrt(np.bincount(row, weight * weight))
-        return SparseRows(row, index.astype(np.int32), occurrences, weight / length[row])
+        return SparseRows(first_row + row, index.astype(np.int32), occurrences, weight / length[row])
 
     def features(self, text: Column | str) -> Column:
         """A text's non-zero features in index order; empty if it is null or has no known term.
