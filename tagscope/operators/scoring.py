@@ -93,7 +93,7 @@ def predict_by_join(rows: DataFrame, text: str, terms: DataFrame, intercept: flo
     keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     weight = F.col("occurrences") * F.col("idf")
     effects = (
-        term_counts(keyed.select("_digest", text).distinct(), text, ["_digest"], max_words)
+        term_counts(keyed.select("_digest", text).distinct(), text, ["_digest"], max_words, one_text_each=True)
         .join(terms, "term")
         .groupBy("_digest")
         .agg((F.sum(weight * F.col("coef")) / F.sqrt(F.sum(weight * weight))).alias("_effect"))

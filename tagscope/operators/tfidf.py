@@ -40,8 +40,34 @@ def explode_terms(texts: DataFrame, text: str, keep: Sequence[str], max_words: i
     return terms.where(F.col("term").isNotNull())
 
 
-def term_counts(texts: DataFrame, text: str, by: Sequence[str], max_words: int = 2) -> DataFrame:
-    """The ``occurrences`` of each term per group of texts. A phrase never spans two texts."""
+def _count_within_texts(texts: DataFrame, text: str, keep: Sequence[str], max_words: int) -> DataFrame:
+    """Sort each text's terms and measure the runs of equal ones."""
+    words, terms, ends = F.col("_tokens"), F.col("_terms"), F.col("_ends")
+    phrases = [words]
+    for place in range(2, max_words + 1):
+        followers = F.slice(words, place, F.array_size(words))
+        phrases.append(F.zip_with(phrases[-1], followers, lambda phrase, word: F.concat(phrase, F.lit(" "), word)))
+    last_places = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place + 1)), place))
+    runs = F.transform(ends, lambda end, k: F.struct(terms[end], end - F.coalesce(F.get(ends, k - 1), F.lit(-1))))
+    word_count = F.octet_length("term") - F.octet_length(F.replace("term", F.lit(" "))) + 1
+    return (
+        texts.select(*keep, tokens(text).alias("_tokens"))
+        .select(*keep, F.sort_array(F.array_compact(F.concat(*phrases))).alias("_terms"))
+        .withColumn("_ends", F.array_compact(last_places))
+        .select(*keep, F.inline(runs).alias("term", "occurrences"))
+        .select(*keep, "term", word_count.alias("words"), F.col("occurrences").cast("long"))
+    )
+
+
+def term_counts(
+    texts: DataFrame, text: str, by: Sequence[str], max_words: int = 2, one_text_each: bool = False
+) -> DataFrame:
+    """The ``occurrences`` of each term per group of texts. A phrase never spans two texts.
+
+    If the groups have ``one_text_each``, nothing is shuffled and a task holds the terms of one text at a time.
+    """
+    if one_text_each:
+        return _count_within_texts(texts, text, by, max_words)
     terms = explode_terms(texts, text, by, max_words)
     return terms.groupBy(*by, "term", "words").agg(F.count("*").alias("occurrences"))
 

@@ -30,7 +30,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and word pairs of each distinct tag."""
-    return tfidf.term_counts(_tags(spark, data_dir).select("tag").distinct(), "tag", ["tag"])
+    return tfidf.term_counts(_tags(spark, data_dir).select("tag").distinct(), "tag", ["tag"], one_text_each=True)
 
 
 def tag_vocabulary_idf(spark: SparkSession, data_dir: str) -> DataFrame:
