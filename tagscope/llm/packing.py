@@ -15,10 +15,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagscope.llm.tokenizer import BytePairTokenizer
+from tagscope.llm.tokenizer import BytePairTokenizer, text_blocks
 from tagscope.operators.balance import shuffle_partitions
 from tagscope.sources.tables import arrow_schema
 
@@ -28,6 +29,7 @@ MAX_POOLS_PER_TASK = 16
 END_OF_TEXT = "<|endoftext|>"
 MAX_CACHED_PRE_TOKENS = 500_000
 ROWS_PER_BATCH = 512
+CHARS_PER_BATCH = 2**20
 
 SEGMENTS = "doc_id long, text_hash long, copy_no long, segment_no int, ids binary"
 PACKED = (
@@ -147,19 +149,44 @@ def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
     return rows.mapInArrow(apply, schema)
 
 
+def _block_batches(docs: Iterable[dict]) -> Iterator[list[tuple[tuple, str]]]:
+    """Batches of text blocks, each beside its document's name. Copies are numbered so that they scatter over pools."""
+    batch, size, copies = [], 0, Counter()
+    for doc in docs:
+        key = doc["doc_id"], doc["text_hash"]
+        copies[key] += 1
+        text = doc["text"].decode(errors="replace")
+        for block in text_blocks(text) if text else [""]:
+            batch.append(((*key, copies[key]), block))
+            size += len(block) + 1
+            if size >= CHARS_PER_BATCH:
+                yield batch
+                batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _encoded_blocks(docs: Iterable[dict], tokenizer: BytePairTokenizer, dtype: np.dtype) -> Iterator[tuple]:
+    """Each block's document and id bytes. Python sees only the distinct pre-tokens of a batch."""
+    encode = _EncodedPreTokens(tokenizer, dtype).__getitem__
+    for batch in _block_batches(docs):
+        names, blocks = zip(*batch)
+        pre_tokens = tokenizer.split_blocks(blocks)
+        distinct = pre_tokens.values.dictionary_encode()
+        ids = pa.array(list(map(encode, distinct.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        per_block = pa.LargeListArray.from_arrays(pre_tokens.offsets, ids.take(distinct.indices))
+        yield from zip(names, pc.binary_join(per_block, b"").to_pylist(), strict=True)
+
+
 def _segments(
     docs: Iterable[dict], tokenizer: BytePairTokenizer, dtype: np.dtype, end: bytes, row_tokens: int
 ) -> Iterator[tuple]:
-    """Encode and cut documents. Copies are numbered so that they scatter over the pools."""
-    encode, copies = _EncodedPreTokens(tokenizer, dtype).__getitem__, Counter()
+    """Encode and cut documents."""
     row_bytes = row_tokens * dtype.itemsize
-    for doc in docs:
-        key = doc["doc_id"], doc["text_hash"]
-        copies[key] += 1
-        blocks = tokenizer.pre_tokens(doc["text"].decode(errors="replace"), match_special=False)
-        ids = b"".join([*(b"".join(map(encode, block)) for block in blocks), end])
+    for name, blocks in groupby(_encoded_blocks(docs, tokenizer, dtype), itemgetter(0)):
+        ids = b"".join([*(part for _, part in blocks), end])
         for number, start in enumerate(range(0, len(ids), row_bytes)):
-            yield *key, copies[key], number, ids[start : start + row_bytes]
+            yield *name, number, ids[start : start + row_bytes]
 
 
 def _best_fit(segments: Iterable[dict], id_bytes: int, row_tokens: int, max_held: int) -> Iterator[list[dict]]:

@@ -1,14 +1,17 @@
 """A byte-level BPE tokenizer as its two steps, so that merges can be worked out once per distinct pre-token."""
 
+import codecs
 import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import groupby
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -19,6 +22,8 @@ _EMOJI = "\U0001f300-\U0001faff"
 # No pre-token runs from another character on into white space, so a text can be cut there.
 _SAFE_CUT = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 _BLOCK_CHARS = 16_384
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
 
 def _byte_alphabet() -> str:
@@ -33,6 +38,16 @@ def _character_class(category: str) -> str:
     return "".join(f"{run[0]}-{run[-1]}" for run in (list(run) for belongs, run in runs if belongs))
 
 
+def text_blocks(text: str) -> Iterator[str]:
+    """Cut a text into short pieces, between its pre-tokens."""
+    start = 0
+    while start < len(text):
+        cut = _SAFE_CUT.search(text, start + _BLOCK_CHARS)
+        end = cut.end() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 class BytePairTokenizer:
     """The tokenizer in a ``tokenizers`` JSON file. It carries the file's content, so executors need no copy.
 
@@ -52,11 +67,16 @@ class BytePairTokenizer:
         self._special = re.compile(f"({longest_first or '(?!)'})")
         letter, number = _character_class("L"), _character_class("N")
         self._pre_token = re.compile(
-            f" ?[{letter}]+|'(?:s|t|re|ve|m|ll|d)| ?[{number}]+| ?[^{_SPACE}{letter}{number}]+"
+            f" ?[{letter}]+|'(?:{'|'.join(_CONTRACTIONS)})| ?[{number}]+| ?[^{_SPACE}{letter}{number}]+"
             f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
         )
         self._unfamiliar = re.compile(f"[{_character_class('Cn')}\U00010000-\U0010ffff](?<![{_EMOJI}])")
         self._alphabet = _byte_alphabet()
+        # The last entry stands for all characters from U+10000.
+        self._kinds, characters = np.full(0x10001, _OTHER, np.uint8), "".join(map(chr, range(0x10000)))
+        for kind, members in ((_LETTER, letter), (_NUMBER, number), (_WHITE, _SPACE)):
+            for run in re.finditer(f"[{members}]+", characters):
+                self._kinds[run.start() : run.end()] = kind
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -67,13 +87,40 @@ class BytePairTokenizer:
         for index, part in enumerate(self._special.split(text) if match_special else [text]):
             if index % 2:
                 yield [part]
-                continue
-            start = 0
-            while start < len(part):
-                cut = _SAFE_CUT.search(part, start + _BLOCK_CHARS)
-                end = cut.end() if cut else len(part)
-                yield self._split(part[start:end])
-                start = end
+            else:
+                yield from map(self._split, text_blocks(part))
+
+    def split_blocks(self, blocks: Sequence[str]) -> pa.LargeListArray:
+        """The pre-tokens of many blocks of ordinary text at once, without a Python object for each."""
+        text, bounds = "".join(blocks), np.cumsum([0, *map(len, blocks)])
+        begins = self._beginnings(np.frombuffer(text.encode("utf-32-le"), "<u4"), bounds)
+        for block, first in zip(blocks, bounds.tolist()):
+            if not block.isascii() and self._unfamiliar.search(block):
+                begins[first : first + len(block)] = False
+                begins[[first + start for _, (start, _) in self._library.pre_tokenizer.pre_tokenize_str(block)]] = True
+        encoded, starts = text.encode(), np.flatnonzero(begins)
+        starts_character = np.append(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80, True)
+        offsets = np.flatnonzero(starts_character)[starts]
+        pre_tokens = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(offsets), pa.py_buffer(encoded))
+        return pa.LargeListArray.from_arrays(np.searchsorted(starts, bounds), pre_tokens)
+
+    def _beginnings(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether the pre-token pattern begins a match at each code point of some blocks. The end is marked too."""
+        kinds, is_bound = self._kinds.take(points, mode="clip"), np.zeros(len(points) + 1, bool)
+        is_bound[bounds] = True
+        # The last white character before a word leaves its run and, if it is a plain space, leads the word.
+        is_last_white = (kinds[:-1] == _WHITE) & (kinds[1:] != _WHITE) & ~is_bound[1:-1]
+        begins = is_bound.copy()
+        begins[1:-1] |= (kinds[:-1] != kinds[1:]) & (points[:-1] != ord(" "))
+        begins[:-2] |= is_last_white
+        apostrophes = np.flatnonzero((points == ord("'")) & begins[:-1])
+        for ending in _CONTRACTIONS:
+            at = apostrophes
+            for step, letter in enumerate(ending, start=1):
+                at = at[~is_bound[at + step]]
+                at = at[points[at + step] == ord(letter)]
+            begins[at + 1], begins[at + len(ending) + 1] = False, True
+        return begins
 
     def _split(self, block: str) -> list[str]:
         """Python's patterns are several times faster, but only the library knows its own classes of rare characters."""
@@ -86,7 +133,7 @@ class BytePairTokenizer:
         return self._library.model.tokenize
 
     def _pieces(self, pre_token: str) -> list:
-        return self._merge(pre_token.encode().decode("latin-1").translate(self._alphabet))
+        return self._merge(codecs.charmap_decode(pre_token.encode(), "strict", self._alphabet)[0])
 
     def count_pieces(self, pre_token: str) -> int:
         return 1 if pre_token in self.special_ids else len(self._pieces(pre_token))

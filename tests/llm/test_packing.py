@@ -75,3 +75,12 @@ def test_the_segment_tree_finds_the_best_fit(capacity):
             rooms.remove(min(fitting))
         rooms.append(min(fitting, default=capacity) - size)
     assert sorted(capacity - sum(row) for row in open_rows.rows) == sorted(rooms)
+
+
+def test_blocks_split_together_have_the_pre_tokens_of_the_library(tokenizer, library_tokenizer):
+    # Made-up jumbles of the characters at which the rules of splitting meet.
+    draw, pieces = random.Random(0), [*"''  \n\t\xa0stmdrevl1²é!😀𠀀", "'re", "'ll"]
+    blocks = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(20_000)]
+    split = library_tokenizer.pre_tokenizer.pre_tokenize_str
+    expected = [[block[start:end] for _, (start, end) in split(block)] for block in blocks]
+    assert tokenizer.split_blocks(blocks).to_pylist() == expected
