@@ -6,47 +6,61 @@ alternating between the sides converges slowly, because they can trade a constan
 free. So the user offsets are found by conjugate gradients, with one alternation as the operator.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.stats import total
-from tagscope.operators.rating_matrix import MIN_SLICE, MOVIE, OTHER_SIDE, USER, RatingMatrix
+from tagscope.operators.rating_matrix import MIN_SLICE, MOVIE, USER, RatingMatrix
+from tagscope.operators.rating_tiles import Fit, RatingTiles
 from tagscope.sources.workspace import materialize, release
 
 
-def _best_offsets(matrix: RatingMatrix, side: str, others: DataFrame, excess: Column, penalty: float) -> DataFrame:
-    """The offsets of one side that best explain the cells' ``excess``, given those of the other."""
-    unexplained = F.sum(excess - F.col("ratings") * F.col("offset"))
-    return (
-        matrix.join(others.select(OTHER_SIDE[side], "offset"), OTHER_SIDE[side])
-        .groupBy(side)
-        .agg(F.sum("ratings").alias("ratings"), (unexplained / (F.sum("ratings") + penalty)).alias("offset"))
-    )
+def _best_offsets(penalty: float, with_excess: bool = True, with_ratings: bool = False) -> Fit:
+    """The offsets of one side that best explain the cells' excess, or else zero, given those of the other."""
 
+    def terms(ratings: np.ndarray, excess: np.ndarray, other: list[np.ndarray]) -> list[np.ndarray]:
+        return [(excess if with_excess else 0.0) - ratings * other[0], ratings]
 
-def _alternate(matrix: RatingMatrix, users: DataFrame, excess: Column, penalty: float) -> DataFrame:
-    """The best user offsets for the best movie offsets for the given user offsets."""
-    return _best_offsets(matrix, USER, _best_offsets(matrix, MOVIE, users, excess, penalty), excess, penalty)
+    def solve(sums: np.ndarray) -> np.ndarray:
+        offsets = sums[:, :1] / (sums[:, 1:] + penalty)
+        return np.hstack([offsets, sums[:, 1:]]) if with_ratings else offsets
 
+    return Fit(terms, 2, solve)
 
-def _user_offsets(matrix: RatingMatrix, penalty: float, tolerance: float, max_passes: int) -> DataFrame:
+
+def _alternate(tiles: RatingTiles, users: DataFrame, offset: str, fit: Fit, name: str) -> DataFrame:
+    """Add the best user offsets for the best movie offsets for the given user offsets."""
+    best = tiles.solve(tiles.relay(tiles.send(users, USER, F.array(offset)), MOVIE, fit), USER, fit)
+    return users.join(best.select(USER, F.col("values")[0].alias(name)).hint("shuffle_hash"), USER)
+
+
+def _movie_offsets(matrix: RatingMatrix, tiles: RatingTiles, users: DataFrame, penalty: float) -> DataFrame:
+    """The best movie offsets for the given user offsets. Ratings that name no movie count as one more."""
+    best = tiles.solve(tiles.send(users, USER, F.array("offset")), MOVIE, _best_offsets(penalty, with_ratings=True))
+    named = best.select(MOVIE, F.col("values")[1].cast("long").alias("ratings"), F.col("values")[0].alias("offset"))
+    unexplained = F.sum(F.col("excess") - F.col("ratings") * F.col("offset"))
+    unnamed = matrix.cells.where(F.col(MOVIE).isNull()).join(users.drop("ratings").hint("merge"), USER)
+    return named.union(unnamed.groupBy(MOVIE).agg(F.sum("ratings"), unexplained / (F.sum("ratings") + penalty)))
+
+
+def _user_offsets(
+    matrix: RatingMatrix, tiles: RatingTiles, penalty: float, tolerance: float, max_passes: int
+) -> DataFrame:
     """The offsets that an alternation leaves unchanged.
 
     The ``residual`` is the change that it would still make. A vector's ``image`` is how far the
     residual falls when that vector is added to the offsets. This is the variant of conjugate
     gradients with one pass and one set of sums per step (Chronopoulos and Gear 1989).
     """
-    zeros = matrix.cells.select(USER, F.lit(0.0).alias("offset")).distinct()
-    state = stored = materialize(
-        _alternate(matrix, zeros, F.col("excess"), penalty)
-        .withColumnRenamed("offset", "residual")
-        .withColumns({name: F.lit(0.0) for name in ("offset", "direction", "direction_image")})
-    )
+    counted = matrix.cells.dropna(subset=[USER, MOVIE]).groupBy(USER).agg(F.sum("ratings").alias("ratings"))
+    zeros = materialize(counted.withColumns({name: F.lit(0.0) for name in ("offset", "direction", "direction_image")}))
+    state = stored = materialize(_alternate(tiles, zeros, "offset", _best_offsets(penalty), "residual"))
+    release(zeros)
     residual, image, mass = F.col("residual"), F.col("image"), F.col("ratings") + penalty
     last_norm, step = float("inf"), 1.0
     for _ in range(max_passes):
-        echo = _alternate(matrix, state.select(USER, residual.alias("offset")), F.lit(0.0), penalty)
-        state = state.join(echo.select(USER, F.col("offset").alias("echo")), USER)
+        state = _alternate(tiles, state, "residual", _best_offsets(penalty, with_excess=False), "echo")
         state = materialize(state.withColumn("image", residual - F.col("echo")).drop("echo"))
         release(stored)
         stored = state
@@ -84,8 +98,9 @@ def adjusted_means(
     No offset is further than ``tolerance`` from the exact optimum.
     """
     with RatingMatrix(ratings, min_slice) as matrix:
-        users = _user_offsets(matrix, penalty, tolerance, max_passes)
-        movies = materialize(_best_offsets(matrix, MOVIE, users, F.col("excess"), penalty))
+        tiles = RatingTiles(matrix)
+        users = _user_offsets(matrix, tiles, penalty, tolerance, max_passes)
+        movies = materialize(_movie_offsets(matrix, tiles, users, penalty))
 
     def described(offsets: DataFrame, entity: str, side: str) -> DataFrame:
         adjusted_mean = (F.col("offset") + matrix.mean).alias("adjusted_mean")

@@ -5,12 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tagscope.operators import biases
 from tagscope.operators.biases import adjusted_means
 from tagscope.operators.factors import fit_factors
 from tagscope.operators.rating_matrix import MOVIE, USER, RatingMatrix
 from tagscope.operators.rating_tiles import Fit, RatingTiles
 from tagscope.plans import streams_sql, training
 from tagscope.sources.tables import read_table
+from tagscope.sources.workspace import materialize
 from tests.brute_force import rmse
 from tests.support import assert_rows, executed_plan, run_sql, settings, shuffled_bytes, tuples
 
@@ -116,3 +118,19 @@ def test_a_pass_over_tiles_shuffles_values_but_no_sums_and_survives_a_lost_cache
             assert 0 < shuffled_bytes(fitted) < 20_000
         spark.catalog.clearCache()
         assert_rows(there_and_back(), expected)
+
+
+def test_a_step_towards_the_offsets_shuffles_far_less_than_a_number_per_rating(spark, monkeypatch):
+    ratings = spark.range(20_000).selectExpr("id % 500 AS user_id", "id % 499 AS movie_id", "id % 7 / 2 AS rating")
+    shuffled = []
+
+    def measured(rows):
+        rows.toArrow()
+        shuffled.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(biases, "materialize", measured)
+    as_if_large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_if_large), pytest.raises(RuntimeError, match="did not settle"):
+        adjusted_means(ratings, max_passes=1)
+    assert 0 < shuffled[-1] < 4 * 20_000
