@@ -1,9 +1,11 @@
 """Building blocks that keep work evenly spread when a single key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_CHUNK = 100_000
@@ -62,6 +64,24 @@ def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = ROWS_PER_
     return chunks.withColumn(number, F.explode(numbers)).drop("_first")
 
 
+def count_copies(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each distinct row with its ``count`` and its ``share``, the one of the ``tasks`` that holds it.
+
+    A plain grouping keeps a whole input split in memory to combine copies before the shuffle. Combining
+    them within each batch is enough to keep a much repeated row from swamping a task.
+    """
+    names = rows.columns
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*names, "count_all"]).to_batches()
+
+    combined = rows.mapInArrow(combine, StructType([*rows.schema, StructField("count_all", LongType())]))
+    dealt = combined.withColumn("share", F.pmod(F.hash(*names), F.lit(tasks))).repartitionById(tasks, "share")
+    return dealt.groupBy("share", *names).agg(F.sum("count_all").alias("count"))
+
+
 def number_copies(rows: DataFrame, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add ``copy_no``, which numbers fully equal rows from 1 and so gives every row a stable key.
 

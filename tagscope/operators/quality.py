@@ -1,60 +1,69 @@
 """Checks of the ratings and tags against the dataset's documented rules."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagscope.functions.stats import total
+from tagscope.operators.balance import count_copies
 from tagscope.operators.pairs import PAIR_KEY
 
 RATING_SCALE = [half_stars / 2 for half_stars in range(1, 11)]
 MIN_MOVIES_PER_USER = 20
+ROWS_PER_TASK = 500_000
 
 
 def _copies_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("count")))
 
 
-def quality_report(ratings: DataFrame, tags: DataFrame, min_movies: int = MIN_MOVIES_PER_USER) -> DataFrame:
+def quality_report(
+    ratings: DataFrame, tags: DataFrame, min_movies: int = MIN_MOVIES_PER_USER, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """One row per check, with the units ``checked`` and the ``violations`` among them.
 
-    Each table is scanned once. Counts roll up from distinct rows to user and movie, to the user,
-    and to the whole dataset.
+    Counts roll up from distinct rows to user and movie, to the user, and to the whole dataset. Nearly
+    every row is a group of its own, so the tables are counted first and a task gets about ``rows_per_task``.
     """
+    cores, sizes = ratings.sparkSession.sparkContext.defaultParallelism, [ratings.count(), tags.count()]
+    rating_tasks, tag_tasks, pair_tasks = (max(cores, math.ceil(size / rows_per_task)) for size in (*sizes, sum(sizes)))
     rating = F.col("rating")
     rated = (
-        ratings.groupBy(*PAIR_KEY, "rating", "rated_at")
-        .count()
-        .groupBy(*PAIR_KEY)
+        count_copies(ratings.select(*PAIR_KEY, "rating", "rated_at"), rating_tasks)
+        .groupBy("share", *PAIR_KEY)
         .agg(
             F.sum("count").alias("rating_rows"),
             _copies_where(rating.isNull()).alias("null_rating"),
             _copies_where(~rating.isin(RATING_SCALE)).alias("off_scale_rating"),
             F.sum(F.col("count") - 1).alias("repeated_rating_row"),
-            (F.count("*") > 1).cast("long").alias("conflicting_ratings"),
-            (F.count(rating) > 0).alias("has_value"),
         )
     )
     tagged = (
-        tags.groupBy(*PAIR_KEY, "tag", "tagged_at")
-        .count()
-        .groupBy(*PAIR_KEY)
+        count_copies(tags.select(*PAIR_KEY, "tag", "tagged_at"), tag_tasks)
+        .groupBy("share", *PAIR_KEY)
         .agg(
             F.sum("count").alias("tag_rows"),
             _copies_where(F.col("tag").isNull()).alias("null_tag"),
             F.sum(F.col("count") - 1).alias("repeated_tag_row"),
         )
     )
-    additive = [name for name in rated.columns + tagged.columns if name not in (*PAIR_KEY, "has_value")]
-    is_rater = F.count("rating_rows") > 0
+    shares = rated.unionByName(tagged, allowMissingColumns=True).drop("share")
+    sums = [F.sum(name).alias(name) for name in shares.columns if name not in PAIR_KEY]
+    rating_rows = F.col("rating_rows")
+    is_rater, has_value = F.count(rating_rows) > 0, rating_rows > F.col("null_rating")
     users = (
-        rated.join(tagged, PAIR_KEY, "full")
+        shares.repartition(pair_tasks, *PAIR_KEY)
+        .groupBy(*PAIR_KEY)
+        .agg(*sums)
         .groupBy("user_id")
         .agg(
-            *(F.sum(name).alias(name) for name in additive),
-            F.count("rating_rows").alias("rated_movies"),
+            *sums,
+            F.count_if(rating_rows - F.col("repeated_rating_row") > 1).alias("conflicting_ratings"),
+            F.count(rating_rows).alias("rated_movies"),
             is_rater.cast("long").alias("raters"),
-            (is_rater & (F.count_if("has_value") < min_movies)).cast("long").alias("few_movies"),
-            F.sum(F.when(F.col("rating_rows").isNull(), F.col("tag_rows"))).alias("tag_without_rating"),
+            (is_rater & (F.count_if(has_value) < min_movies)).cast("long").alias("few_movies"),
+            F.sum(F.when(rating_rows.isNull(), F.col("tag_rows"))).alias("tag_without_rating"),
         )
     )
     units_by_check = {

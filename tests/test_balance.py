@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from tagscope.operators import balance, lags, ranking
 from tagscope.operators.lags import lag_distribution, lag_quantiles
 from tagscope.operators.pairs import first_pairs, labelled_texts, rating_tag_pairs
+from tagscope.operators.quality import quality_report
 from tagscope.operators.report import pair_figures
-from tagscope.sources.tables import small_table
-from tests.support import assert_rows, executed_plan, settings, tuples
+from tagscope.sources.tables import TAGS, small_table
+from tests.support import assert_rows, executed_plan, settings, shuffled_bytes, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -133,3 +134,20 @@ def test_ties_share_a_place_across_ranges(spark, max_window_rows):
         placed = ranking.with_places(table, ["task"], "score", max_window_rows)
     higher = [sum(other == task and value > score for other, value in scores) for task, score in scores]
     assert_rows(placed, [(*row, ahead + 1) for row, ahead in zip(scores, higher)])
+
+
+def test_the_quality_report_takes_more_tasks_for_more_rows(spark):
+    ratings = spark.range(9_999).selectExpr("1L AS user_id", "id % 10 AS movie_id", "3D AS rating", "id AS rated_at")
+    report = quality_report(ratings, small_table(spark, [(1, 11, "dark", 0)], TAGS), rows_per_task=100)
+    found = {check: (checked, violations) for check, checked, violations in tuples(report)}
+    assert (found["conflicting_ratings"], found["tag_without_rating"]) == ((10, 10), (1, 1))
+    tasks = max(100, spark.sparkContext.defaultParallelism)
+    assert executed_plan(report).split("Initial Plan")[0].count(f", {tasks}), REPARTITION_BY_NUM") == 3
+
+
+def test_copies_are_combined_before_they_are_shuffled(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = balance.count_copies(spark.range(0, 200_000, 1, 2).selectExpr("nullif(id % 2, 0) AS key"), 4)
+        counted = counted.drop("share")
+        assert_rows(counted, [(None, 100_000), (1, 100_000)])
+    assert shuffled_bytes(counted) < 2_000
