@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagscope.functions.answers import OPEN_QA, TASKS
+from tagscope.operators.balance import shuffle_partitions
 from tagscope.operators.inference import ModelLoader, Predictor, batch_inference, infer_missing
 from tagscope.operators.items import ITEM_KEY, SMOKE_SIZE, eval_subset, of_tasks
 from tagscope.operators.samples import published_scores
 from tagscope.sources import eval_logs, storage, tables
 from tagscope.sources.incremental import IncrementalTable
-from tagscope.sources.workspace import materialize
+from tagscope.sources.workspace import materialize, release
 
 ITEMS_PER_CHUNK = 50_000
-# Each chunk scans the images once, so a very large benchmark gets larger chunks rather than more.
+# Each chunk loads the model anew, so a very large benchmark gets larger chunks rather than more.
 MAX_CHUNKS = 32
 _LAST_RUN = "_last_run.json"
 
@@ -50,7 +51,8 @@ def run(
 
     Answers are logged for each model and chunk of about ``chunk_size`` items. If the tree's last run was
     stopped and had the same models, tasks and limit, it is continued and only the rest is asked.
-    Another ``run_stamp`` starts afresh.
+    Another ``run_stamp`` starts afresh. A chunk reads only its own items and images. It runs in ``partitions``
+    tasks; by default the chunks share the session's shuffle partitions, as far as that leaves no core idle.
     """
     spark, chosen = items.sparkSession, of_tasks(items, tasks)
     settings = {"models": sorted(models), "tasks": sorted(tasks), "limit": limit}
@@ -58,8 +60,8 @@ def run(
     stamp = run_stamp or stopped or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
     runs = tables.small_table(spark, [(name, stamp) for name in models], "model_name string, run_stamp string")
 
-    def ask(questions: DataFrame, asked: Mapping[str, ModelLoader], spark_tasks: int | None) -> DataFrame:
-        answers = batch_inference(questions.drop("item_no"), images, asked, batch_size, spark_tasks)
+    def ask(questions: DataFrame, shown: DataFrame, asked: Mapping[str, ModelLoader], spark_tasks: int) -> DataFrame:
+        answers = batch_inference(questions.drop("item_no"), shown, asked, batch_size, spark_tasks)
         return answers.withColumn("run_stamp", F.lit(stamp))
 
     def record(finished: bool) -> None:
@@ -68,17 +70,29 @@ def run(
 
     if stamp != stopped:
         smoke_items = spark.createDataFrame(eval_subset(of_tasks(items, [OPEN_QA]), SMOKE_SIZE).toArrow())
-        log_runs(spark.createDataFrame(ask(smoke_items, models, 1).toArrow()), f"{log_dir.rstrip('/')}_smoke")
+        log_runs(spark.createDataFrame(ask(smoke_items, images, models, 1).toArrow()), f"{log_dir.rstrip('/')}_smoke")
         eval_logs.begin_runs(runs, log_dir)
         record(finished=False)
     questions = chosen if limit is None else materialize(eval_subset(chosen, limit))
     logged = eval_logs.read_runs(runs, log_dir) if stamp == stopped else None
     chunks = min(math.ceil(questions.count() / chunk_size), MAX_CHUNKS) or 1
+    whole = shuffle_partitions(items)
+    chunk_tasks = partitions or min(whole, max(spark.sparkContext.defaultParallelism, math.ceil(whole / chunks)))
+    chunk_no = F.pmod(F.xxhash64(F.col("image_id").cast(images.schema["image_id"].dataType)), F.lit(chunks))
+    stored = []
+
+    def in_chunks(rows: DataFrame) -> list[DataFrame]:
+        if chunks == 1:
+            return [rows]
+        stored.append(materialize(rows.withColumn("_chunk", chunk_no).hint("rebalance", "_chunk"), ["_chunk"]))
+        return [stored[-1].where(F.col("_chunk") == chunk).drop("_chunk") for chunk in range(chunks)]
+
+    image_chunks, all_chunks = in_chunks(images), None if logged else in_chunks(questions)
     for name, load in models.items():
-        rest = questions.join(logged.where(F.col("model_name") == name), ITEM_KEY, "left_anti") if logged else questions
-        for chunk in range(chunks):
-            share = rest.where(F.pmod(F.xxhash64("image_id"), F.lit(chunks)) == chunk)
-            eval_logs.add_samples(ask(share, {name: load}, partitions), log_dir)
+        rest = all_chunks or in_chunks(questions.join(logged.where(F.col("model_name") == name), ITEM_KEY, "left_anti"))
+        for share, own_images in zip(rest, image_chunks):
+            eval_logs.add_samples(ask(share, own_images, {name: load}, chunk_tasks), log_dir)
+    release(*stored)
     # One row per model and task.
     scores = spark.createDataFrame(published_scores(eval_logs.read_runs(runs, log_dir)).toArrow())
     eval_logs.write_documents(scores, log_dir)

@@ -84,8 +84,10 @@ def _with_images(items: DataFrame, images: DataFrame, partitions: int | None) ->
     wanted = images.join(copies, "image_id", "inner" if busiest.num_rows < MAX_BROADCAST_ROWS else "left")
     copied = wanted.withColumn("copy_no", F.explode(F.sequence(F.lit(0), own_copies - 1)))
     asking = items.join(copies, "image_id", "left").withColumn("copy_no", F.pmod(F.xxhash64(*ITEM_KEY), own_copies))
-    key = ["image_id", "copy_no"]
-    asking, copied = (side.drop("copies").repartition(tasks, *key) for side in (asking, copied))
+    key, task = ["image_id", "copy_no", "_task"], F.pmod(F.hash("image_id", "copy_no"), F.lit(tasks))
+    # A join of two shuffles by hash would raise their partitions to the session's number.
+    sides = (side.drop("copies").withColumn("_task", task) for side in (asking, copied))
+    asking, copied = (side.repartitionById(tasks, "_task") for side in sides)
     requests = asking.join(copied.hint("merge"), key, "left").drop(*key).withColumnRenamed("answer", "target_text")
     # Spark does not keep a join in a single partition by itself.
     return requests.coalesce(1) if tasks == 1 else requests

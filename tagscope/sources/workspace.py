@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -62,14 +62,15 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         storage.remove_own_folder(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, as a Parquet table in the shared folder, and cut their lineage.
 
     Later passes read only the columns they need, and the optimizer sees the table's true size.
+    A filter on one of the columns named as ``folders`` reads only the matching rows.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(folders) or None)
     table = spark.read.schema(rows.schema).parquet(path)
     _own_tables[table] = path
     return table

@@ -189,3 +189,24 @@ def test_a_resumed_run_asks_each_missing_item_once_and_then_nothing(spark, odd_d
         resumed = log.table.read().where(F.col("origin") == "resumed").select("prediction", "item_id")
         assert_rows(resumed, [("late", 7), *(("early", item) for item in range(3, 8))])
         assert asked.value == 6
+
+
+def test_more_chunks_do_not_read_the_images_more_often(spark, odd_dir, tmp_path):
+    (items, images), reads = _benchmark(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    watched, models = images.mapInArrow(counted, images.schema), {"only": STAND_INS["model_a"]}
+    evaluate.run(items, watched, models, f"{tmp_path}/logs", chunk_size=4)
+    # Once for the smoke run and once for all chunks.
+    assert reads.value <= 2 * images.count()
+    logged = eval_logs.read_samples(spark, f"{tmp_path}/logs").select(*ITEM_KEY, "prediction")
+    assert_rows(logged, tuples(batch_inference(items, images, models).select(*ITEM_KEY, "prediction")))
+
+
+def test_inference_keeps_to_fewer_partitions_than_the_session_has(spark, odd_dir):
+    answers = batch_inference(*_benchmark(spark, odd_dir), {"only": STAND_INS["model_a"]}, partitions=2)
+    assert answers.rdd.getNumPartitions() == 2
