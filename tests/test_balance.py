@@ -141,8 +141,8 @@ def test_the_quality_report_takes_more_tasks_for_more_rows(spark):
     report = quality_report(ratings, small_table(spark, [(1, 11, "dark", 0)], TAGS), rows_per_task=100)
     found = {check: (checked, violations) for check, checked, violations in tuples(report)}
     assert (found["conflicting_ratings"], found["tag_without_rating"]) == ((10, 10), (1, 1))
-    tasks = max(100, spark.sparkContext.defaultParallelism)
-    assert executed_plan(report).split("Initial Plan")[0].count(f", {tasks}), REPARTITION_BY_NUM") == 3
+    # The ratings and the pairs; the single tag needs no more tasks.
+    assert executed_plan(report).split("Initial Plan")[0].count(", 100), REPARTITION_BY_NUM") == 2
 
 
 def test_copies_are_combined_before_they_are_shuffled(spark):
