@@ -6,11 +6,10 @@ with the least room that holds it, found in a segment tree.
 """
 
 import math
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -19,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagscope.llm.merges import MergeTable
 from tagscope.llm.tokenizer import BytePairTokenizer, text_blocks
 from tagscope.operators.balance import shuffle_partitions
 from tagscope.sources.tables import arrow_schema
@@ -27,9 +27,10 @@ ROW_TOKENS = 2_048
 POOL_TEXT_BYTES = 16 * 2**20
 MAX_POOLS_PER_TASK = 16
 END_OF_TEXT = "<|endoftext|>"
-MAX_CACHED_PRE_TOKENS = 500_000
 ROWS_PER_BATCH = 512
 CHARS_PER_BATCH = 2**20
+BLOCKS_PER_BATCH = 2**14
+BATCHES_PER_DICTIONARY = 8
 
 SEGMENTS = "doc_id long, text_hash long, copy_no long, segment_no int, ids binary"
 PACKED = (
@@ -64,7 +65,8 @@ def pack_documents(
     text_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     pools = math.ceil(text_bytes / pool_text_bytes)
 
-    cut = partial(_segments, tokenizer=tokenizer, dtype=dtype, end=end, row_tokens=row_tokens)
+    merges = tokenizer.merge_table()
+    cut = partial(_segments, tokenizer=tokenizer, merges=merges, dtype=dtype, end=end, row_tokens=row_tokens)
     segments = _map_rows(texts.withColumn("text_hash", F.xxhash64("text")), cut, SEGMENTS)
     ticket = F.xxhash64("doc_id", "text_hash", "copy_no", "segment_no")
     dealt = segments.withColumn("pool", F.pmod(ticket, F.lit(pools)))
@@ -123,19 +125,6 @@ class OpenRows:
             largest[node] = max(largest[2 * node], largest[2 * node + 1])
 
 
-class _EncodedPreTokens(dict):
-    """The id bytes of pre-tokens, worked out when first asked for."""
-
-    def __init__(self, tokenizer: BytePairTokenizer, dtype: np.dtype):
-        self._ids, self._code = tokenizer.ids, dtype.char
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if len(self) >= MAX_CACHED_PRE_TOKENS:
-            self.clear()
-        encoded = self[pre_token] = array(self._code, self._ids(pre_token)).tobytes()
-        return encoded
-
-
 def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
     """Pass each partition through a generator of rows, in Arrow batches of a bounded number of rows."""
     fields = arrow_schema(schema)
@@ -159,31 +148,47 @@ def _block_batches(docs: Iterable[dict]) -> Iterator[list[tuple[tuple, str]]]:
         for block in text_blocks(text) if text else [""]:
             batch.append(((*key, copies[key]), block))
             size += len(block) + 1
-            if size >= CHARS_PER_BATCH:
+            if size >= CHARS_PER_BATCH or len(batch) >= BLOCKS_PER_BATCH:
                 yield batch
                 batch, size = [], 0
     if batch:
         yield batch
 
 
-def _encoded_blocks(docs: Iterable[dict], tokenizer: BytePairTokenizer, dtype: np.dtype) -> Iterator[tuple]:
-    """Each block's document and id bytes. Python sees only the distinct pre-tokens of a batch."""
-    encode = _EncodedPreTokens(tokenizer, dtype).__getitem__
-    for batch in _block_batches(docs):
-        names, blocks = zip(*batch)
-        pre_tokens = tokenizer.split_blocks(blocks)
+def _split_batches(batches: Iterable[list], tokenizer: BytePairTokenizer) -> tuple[list[tuple], pa.LargeListArray]:
+    """Each block's document and pre-tokens. Splitting takes much memory, so it is done a batch at a time."""
+    names, pre_tokens = [], []
+    for batch in batches:
+        names.extend(name for name, _ in batch)
+        pre_tokens.append(tokenizer.split_blocks([block for _, block in batch]))
+    return names, pa.concat_arrays(pre_tokens)
+
+
+def _encoded_blocks(
+    docs: Iterable[dict], tokenizer: BytePairTokenizer, merges: MergeTable, dtype: np.dtype
+) -> Iterator[tuple]:
+    """Each block's document and id bytes. The distinct pre-tokens of a few batches are encoded together."""
+    batches = _block_batches(docs)
+    for first in batches:
+        names, pre_tokens = _split_batches(islice(chain([first], batches), BATCHES_PER_DICTIONARY), tokenizer)
         distinct = pre_tokens.values.dictionary_encode()
-        ids = pa.array(list(map(encode, distinct.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        ids = _id_bytes(merges.ids(distinct.dictionary), dtype)
         per_block = pa.LargeListArray.from_arrays(pre_tokens.offsets, ids.take(distinct.indices))
         yield from zip(names, pc.binary_join(per_block, b"").to_pylist(), strict=True)
+        del pre_tokens, distinct, per_block
+
+
+def _id_bytes(ids: pa.LargeListArray, dtype: np.dtype) -> pa.BinaryArray:
+    buffers = map(pa.py_buffer, (ids.offsets.to_numpy() * dtype.itemsize, ids.values.to_numpy().astype(dtype)))
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, *buffers]).cast(pa.binary())
 
 
 def _segments(
-    docs: Iterable[dict], tokenizer: BytePairTokenizer, dtype: np.dtype, end: bytes, row_tokens: int
+    docs: Iterable[dict], tokenizer: BytePairTokenizer, merges: MergeTable, dtype: np.dtype, end: bytes, row_tokens: int
 ) -> Iterator[tuple]:
     """Encode and cut documents."""
     row_bytes = row_tokens * dtype.itemsize
-    for name, blocks in groupby(_encoded_blocks(docs, tokenizer, dtype), itemgetter(0)):
+    for name, blocks in groupby(_encoded_blocks(docs, tokenizer, merges, dtype), itemgetter(0)):
         ids = b"".join([*(part for _, part in blocks), end])
         for number, start in enumerate(range(0, len(ids), row_bytes)):
             yield *name, number, ids[start : start + row_bytes]

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tagscope.llm.merges import MergeTable
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Unicode's White_Space characters, and the blocks of emoji, which hold no letters or numbers.
@@ -142,6 +144,11 @@ class BytePairTokenizer:
         """The ids of a pre-token that is ordinary text."""
         return [piece.id for piece in self._pieces(pre_token)]
 
+    def merge_table(self) -> MergeTable:
+        """What gives the ``ids`` of many pre-tokens at once. It has the model as the library understood it."""
+        model = json.loads(Tokenizer.from_str(self._definition).to_str())["model"]
+        return MergeTable(model, self._alphabet, self.ids)
+
 
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]

@@ -1,13 +1,17 @@
+import json
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tagscope.llm import queries
+from tagscope.llm import packing, queries
+from tagscope.llm.merges import MAX_MATRIX_WIDTH
 from tagscope.llm.packing import OpenRows, as_matrix, pack_documents, write_packed
+from tagscope.llm.tokenizer import BytePairTokenizer
 from tests.llm.support import documents, odd_documents, prose
 from tests.support import assert_rows, tuples
 
@@ -84,3 +88,63 @@ def test_blocks_split_together_have_the_pre_tokens_of_the_library(tokenizer, lib
     split = library_tokenizer.pre_tokenizer.pre_tokenize_str
     expected = [[block[start:end] for _, (start, end) in split(block)] for block in blocks]
     assert tokenizer.split_blocks(blocks).to_pylist() == expected
+
+
+def test_ordinary_words_are_not_encoded_one_at_a_time(spark, encoded):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingTokenizer(BytePairTokenizer):
+        def ids(self, pre_token: str) -> list[int]:
+            calls.add(1)
+            return super().ids(pre_token)
+
+    texts = [*(prose(seed, 200) for seed in range(20)), "long" * 500]
+    packed = pack_documents(documents(spark, texts), CountingTokenizer(), 64).toArrow()
+    assert unpacked(packed, 64) == encoded(enumerate(texts))
+    assert calls.value == 1
+
+
+def test_texts_and_empty_runs_may_span_many_batches(spark, tokenizer, encoded, monkeypatch):
+    monkeypatch.setattr(packing, "CHARS_PER_BATCH", 2)
+    texts = [*[""] * 40, "one", *[None] * 5, prose(1, 40_000), "two", *[""] * 5, "three", ""]
+    packed = pack_documents(documents(spark, texts).coalesce(1), tokenizer, 64).toArrow()
+    assert unpacked(packed, 64) == encoded(enumerate(texts))
+
+
+def test_very_long_rows_hold_ids_of_four_bytes(spark, tokenizer, encoded):
+    texts = [prose(1, 300), "", "é" * 200]
+    packed = pack_documents(documents(spark, texts), tokenizer, 70_000).toArrow()
+    assert packed["id_bytes"].to_pylist() == [4] and unpacked(packed, 70_000) == encoded(enumerate(texts))
+
+
+def test_pre_tokens_merged_together_have_the_ids_of_the_library(tokenizer):
+    # Made-up jumbles. With few letters, equal pairs overlap and the first has to win.
+    draw, alphabets = random.Random(0), ["a", "ab", "-=.", "01", " \n", "etaoinshr", "éß漢字😀\x00"]
+    lengths = [*range(MAX_MATRIX_WIDTH + 5)] * 10
+    pre_tokens = ["".join(draw.choices(letters, k=length)) for letters in alphabets for length in lengths]
+    merged = tokenizer.merge_table().ids(pa.array(pre_tokens, pa.large_string()))
+    assert merged.to_pylist() == list(map(tokenizer.ids, pre_tokens))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"merges": []},
+        {"merges": ["#version: 0.2", "a b", "b c"]},
+        {"merges": [["a", "b"], ["b", "c"], ["a", "b"]]},
+        {"merges": [["ab", "a"], ["a", "b"]]},
+        {"ignore_merges": True},
+        {"end_of_word_suffix": "c"},
+        {"continuing_subword_prefix": "a", "merges": []},
+        {"vocab": {"a": 0, "b": 1, "ab": 2}},
+    ],
+)
+def test_unusual_models_have_the_ids_of_the_library(library_tokenizer, tmp_path, change):
+    settings = json.loads(library_tokenizer.to_str())
+    tokens = [*sorted(library_tokenizer.pre_tokenizer.alphabet()), "ab", "bc", "abc", "aba"]
+    settings["model"] |= {"vocab": {token: at for at, token in enumerate(tokens)}, "merges": [["a", "b"]], **change}
+    file = tmp_path / "tokenizer.json"
+    file.write_text(json.dumps(settings | {"added_tokens": []}))
+    words, library = ["abc", "abab", "a", "cab", "xbc"], Tokenizer.from_file(str(file))
+    merged = BytePairTokenizer(str(file)).merge_table().ids(pa.array(words, pa.large_string()))
+    assert merged.to_pylist() == [library.encode(word).ids for word in words]
