Store each batch once and match only tagged ratings in stream_rating_tag_lag

Symptom: stream_rating_tag_lag read about ten rows for every row that arrived.
Evidence: Over 5.9 million input rows it read 61,473,904. Each batch was written three times, and all its ratings, tagged or not, were scanned and shuffled to size and to run each of two joins.
Fix: Write a batch straight to the stored rows with its number, narrow the ratings once to those that meet a tag, and skip the busy-tag probe where every key passes it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1472 -> 1118 s, shuffle 5.24 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 3.50 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 562 -> 503 MB; at 6 GB of input CPU 5547 -> 3398 s, shuffle 31.46 -> 20.69 GB, spill 0.00 -> 0.00 GB, read 39.65 -> 21.19 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1592 -> 1177 s, shuffle 4.92 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 3.57 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -52,7 +52,8 @@ def join_pairs(
     multiply. The pairs of such a key form a grid, which is cut into nearly square tiles. A row is
     copied only along its own strip of tiles.
     """
-    if _tag_counts(tags, min_tags).isEmpty():
+    # Every key has at least one tag, so only a higher bar can rule out busy keys from the tags alone.
+    if min_tags > 1 and _tag_counts(tags, min_tags).isEmpty():
         return tags.join(ratings, PAIR_KEY)
     pairs, tasks = F.col("n_tags").cast("double") * F.col("n_ratings"), shuffle_partitions(tags)
     large = key_sizes(ratings, tags, min_tags).where(pairs >= min_pairs)

@@ -68,6 +68,10 @@ class IncrementalTable:
         """What each write holds, unmerged, for the keys of some rows. If those are few, nothing is shuffled."""
         return self._scan(self._live_folders()).join(wanted.select(*self.keys), self.keys, "left_semi")
 
+    def written(self, number: int) -> DataFrame:
+        """The rows that ``write`` has just stored under this number. Use them before the next ``compact``."""
+        return self._scan([_Folder(number, 1)])
+
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader will use."""
         live = self._live_folders()

@@ -133,7 +133,7 @@ class TagLagStream(StreamJob):
         super().__init__(spark, folder)
         schema = f"{tables.TAGS}, rating double, rated_at long, lag_seconds long"
         self.pairs = IncrementalTable(spark, f"{folder}/pairs", schema)
-        either = f"{tables.RATINGS}, is_tag boolean, tag string, tagged_at long"
+        either = f"{tables.RATINGS}, is_tag boolean, tag string, tagged_at long, batch_id long"
         self._seen = IncrementalTable(spark, f"{folder}/seen", either, keys=PAIR_KEY)
 
     def sink(self, ratings: DataFrame, tags: DataFrame) -> DataStreamWriter:
@@ -141,20 +141,27 @@ class TagLagStream(StreamJob):
         return both.writeStream.foreachBatch(self._match)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, is_new, is_tag = materialize(batch), F.col("is_new"), F.col("is_tag")
-        earlier = self._seen.rows_of(arrived).withColumn("is_new", F.lit(False))
-        rows = materialize(earlier.unionByName(arrived.withColumn("is_new", F.lit(True))))
-
-        def pairs(of_ratings: DataFrame, of_tags: DataFrame) -> DataFrame:
-            ratings = of_ratings.where(~is_tag).select(*PAIR_KEY, "rating", "rated_at")
-            tags = of_tags.where(is_tag).select(*PAIR_KEY, "tag", "tagged_at")
-            return with_lag(join_pairs(ratings, tags, min_tags=1, min_pairs=BUSY_PAIRS_IN_BATCH))
-
-        new, old = rows.where(is_new), rows.where(~is_new)
-        self.pairs.append(pairs(rows, new).union(pairs(new, old)), batch_id)
-        # The rows come last, so that a batch that is run again does not meet itself among the earlier ones.
-        self._seen.append(arrived, batch_id)
-        release(arrived, rows)
+        # Rows carry their batch, so that a batch that is run again does not take its own rows for earlier ones.
+        self._seen.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        arrived, is_new, is_tag = self._seen.written(batch_id), F.col("batch_id").eqNullSafe(batch_id), F.col("is_tag")
+        tag_columns, rating_columns = [*PAIR_KEY, "tag", "tagged_at"], [*PAIR_KEY, "rating", "rated_at"]
+
+        new_tags = arrived.where(is_tag).select(*tag_columns)
+        old_tags = self._seen.rows_of(arrived.where(~is_tag)).where(is_tag & ~is_new).select(*tag_columns)
+        # Nothing comes before the first batch.
+        old_tags = materialize(old_tags) if batch_id else old_tags.limit(0)
+        # Ratings that meet none of these tags are dropped once, before the joins size and match the rest.
+        tagged = self._seen.rows_of(new_tags.union(old_tags)).where(~is_tag)
+        # The lookup gathers a hot key's ratings, which would otherwise be stored in one file and read by one task.
+        ratings = materialize(tagged.select(*rating_columns, "batch_id").repartition(*rating_columns))
+
+        def pairs(of_ratings: DataFrame, tags: DataFrame) -> DataFrame:
+            joined = join_pairs(of_ratings.select(*rating_columns), tags, min_tags=1, min_pairs=BUSY_PAIRS_IN_BATCH)
+            return with_lag(joined)
+
+        self.pairs.append(pairs(ratings, new_tags).union(pairs(ratings.where(is_new), old_tags)), batch_id)
+        self._seen.compact()
+        release(old_tags, ratings)
 
     def result(self) -> DataFrame:
         """Per user: the pairs, those in which the tag came first, and their mean signed lag."""

@@ -96,6 +96,25 @@ def shuffled_bytes(result) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def stage_totals(spark, work) -> dict[str, int]:
+    """The rows that all Spark jobs of some work read from files and wrote to shuffles."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+
+    def stages() -> dict:
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        listed = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(jvm.double, 0), None)
+        return {stage.stageId(): stage for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)}
+
+    earlier = stages()
+    work()
+    own = [stage for number, stage in stages().items() if number not in earlier]
+    return {
+        "rows_read": sum(stage.inputRecords() for stage in own),
+        "rows_shuffled": sum(stage.shuffleWriteRecords() for stage in own),
+    }
+
+
 def part_files(folder) -> list[Path]:
     """The data files under a folder, in name order."""
     return sorted(Path(folder).rglob("part-*"))
