Shuffle most rows only once in dataset_quality_report

Symptom: dataset_quality_report shuffled 196 MB for 48 MB of input.
Evidence: Rows were dealt by all their values (109 MB), so nearly all were shuffled again by user and movie (69 MB), and every task then sent totals for almost every user (18 MB).
Fix: Deal ratings and tags together by user and roll them up on one sort. The counting pass now also finds the heavy users, who alone are still spread and merged per movie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 603 s, shuffle 2.37 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.55 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 336 -> 154 MB; at 6 GB of input CPU 2791 -> 2252 s, shuffle 15.31 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.29 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 552 -> 591 s, shuffle 2.14 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.55 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 336 -> 157 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -64,13 +64,18 @@ def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = ROWS_PER_
     return chunks.withColumn(number, F.explode(numbers)).drop("_first")
 
 
-def count_copies(rows: DataFrame, tasks: int) -> DataFrame:
+def count_copies(rows: DataFrame, tasks: int, together: Column | None = None) -> DataFrame:
     """Each distinct row with its ``count`` and its ``share``, the one of the ``tasks`` that holds it.
 
     A plain grouping keeps a whole input split in memory to combine copies before the shuffle. Combining
     them within each batch is enough to keep a much repeated row from swamping a task.
+
+    Rows with the same value of ``together`` get the same share. Where it is null, they are spread over all tasks.
     """
     names = rows.columns
+    key = F.hash(*names)
+    if together is not None:
+        key = F.when(together.isNotNull(), F.hash(together)).otherwise(key)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,8 +83,12 @@ def count_copies(rows: DataFrame, tasks: int) -> DataFrame:
             yield from counted.select([*names, "count_all"]).to_batches()
 
     combined = rows.mapInArrow(combine, StructType([*rows.schema, StructField("count_all", LongType())]))
-    dealt = combined.withColumn("share", F.pmod(F.hash(*names), F.lit(tasks))).repartitionById(tasks, "share")
-    return dealt.groupBy("share", *names).agg(F.sum("count_all").alias("count"))
+    dealt = combined.withColumn("share", F.pmod(key, F.lit(tasks))).repartitionById(tasks, "share")
+    # A sort takes less memory than a grouping. It is slow if it starts with the share, which a whole task has alike.
+    copies = Window.partitionBy(names[0], "share", *names[1:]).orderBy("count_all")
+    count = F.sum("count_all").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = dealt.select("share", *names, count.alias("count"), F.row_number().over(copies).alias("_place"))
+    return numbered.where(F.col("_place") == 1).drop("_place")
 
 
 def number_copies(rows: DataFrame, chunk: int = ROWS_PER_CHUNK) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagscope.functions.stats import total
@@ -12,12 +12,50 @@ from tagscope.operators.pairs import PAIR_KEY
 RATING_SCALE = [half_stars / 2 for half_stars in range(1, 11)]
 MIN_MOVIES_PER_USER = 20
 ROWS_PER_TASK = 500_000
+# A user is heavy above this part of a task's rows. Beyond the heaviest users, hashing spreads them well enough.
+HEAVY_PART_OF_TASK = 0.01
+MAX_HEAVY_USERS = 10_000
 
 
 def _copies_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("count")))
 
 
+def _size_and_heavy_users(rows: DataFrame, max_rows: float) -> tuple[int, list[int]]:
+    """From one pass, the number of rows and the heaviest of the users who have more than ``max_rows``."""
+    sizes = rows.rollup("user_id").count().where(F.col("user_id").isNull() | (F.col("count") > max_rows))
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_USERS + 1).collect()
+    return max((size for _, size in largest), default=0), [user for user, _ in largest if user is not None]
+
+
+def _share_totals(distinct: DataFrame, is_heavy: Column) -> DataFrame:
+    """What each share of ``count_copies`` holds of a user, or of a heavy user's movie. Nothing is shuffled."""
+    is_tag, rating, repeats = F.col("is_tag"), F.col("rating"), F.col("count") - 1
+    # The rows are already in this order, with the ratings of a user and movie before its tags.
+    same_movie = Window.partitionBy("user_id", "share", "movie_id").orderBy(is_tag)
+    so_far = same_movie.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbers = {"rating_no": F.count_if(~is_tag).over(so_far), "value_no": F.count(rating).over(so_far)}
+    rating_no, value_no = map(F.col, numbers)
+    return (
+        distinct.withColumns(numbers)
+        .groupBy("share", "user_id", F.when(is_heavy, F.col("movie_id")).alias("movie_id"))
+        .agg(
+            _copies_where(~is_tag).alias("rating_rows"),
+            _copies_where(~is_tag & rating.isNull()).alias("null_rating"),
+            _copies_where(~rating.isin(RATING_SCALE)).alias("off_scale_rating"),
+            total(F.when(~is_tag, repeats)).alias("repeated_rating_row"),
+            F.count_if(~is_tag & (rating_no == 1)).alias("rated_movies"),
+            F.count_if(~is_tag & (rating_no == 2)).alias("conflicting_ratings"),
+            F.count_if(rating.isNotNull() & (value_no == 1)).alias("movies_with_value"),
+            _copies_where(is_tag).alias("tag_rows"),
+            _copies_where(is_tag & F.col("tag").isNull()).alias("null_tag"),
+            total(F.when(is_tag, repeats)).alias("repeated_tag_row"),
+            _copies_where(rating_no == 0).alias("tag_without_rating"),
+        )
+        .drop("share")
+    )
+
+
 def quality_report(
     ratings: DataFrame, tags: DataFrame, min_movies: int = MIN_MOVIES_PER_USER, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -25,45 +63,38 @@ def quality_report(
 
     Counts roll up from distinct rows to user and movie, to the user, and to the whole dataset. Nearly
     every row is a group of its own, so the tables are counted first and a task gets about ``rows_per_task``.
+    A user's ratings and tags meet in one task and leave it as a single row. Only heavy users, and rows
+    without a user, are spread over all tasks and then brought together movie by movie.
     """
-    cores, sizes = ratings.sparkSession.sparkContext.defaultParallelism, [ratings.count(), tags.count()]
-    rating_tasks, tag_tasks, pair_tasks = (max(cores, math.ceil(size / rows_per_task)) for size in (*sizes, sum(sizes)))
-    rating = F.col("rating")
-    rated = (
-        count_copies(ratings.select(*PAIR_KEY, "rating", "rated_at"), rating_tasks)
-        .groupBy("share", *PAIR_KEY)
-        .agg(
-            F.sum("count").alias("rating_rows"),
-            _copies_where(rating.isNull()).alias("null_rating"),
-            _copies_where(~rating.isin(RATING_SCALE)).alias("off_scale_rating"),
-            F.sum(F.col("count") - 1).alias("repeated_rating_row"),
-        )
-    )
-    tagged = (
-        count_copies(tags.select(*PAIR_KEY, "tag", "tagged_at"), tag_tasks)
-        .groupBy("share", *PAIR_KEY)
-        .agg(
-            F.sum("count").alias("tag_rows"),
-            _copies_where(F.col("tag").isNull()).alias("null_tag"),
-            F.sum(F.col("count") - 1).alias("repeated_tag_row"),
-        )
-    )
-    shares = rated.unionByName(tagged, allowMissingColumns=True).drop("share")
+    rated = ratings.select(*PAIR_KEY, F.lit(False).alias("is_tag"), F.col("rated_at").alias("time"), "rating")
+    tagged = tags.select(*PAIR_KEY, F.lit(True).alias("is_tag"), F.col("tagged_at").alias("time"), "tag")
+    rows, user = rated.unionByName(tagged, allowMissingColumns=True), F.col("user_id")
+    size, heavy_users = _size_and_heavy_users(rows, HEAVY_PART_OF_TASK * rows_per_task)
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, math.ceil(size / rows_per_task))
+    is_heavy = user.isNull() | user.isin(heavy_users)
+    shares = _share_totals(count_copies(rows, tasks, together=F.when(~is_heavy, user)), is_heavy)
+
     sums = [F.sum(name).alias(name) for name in shares.columns if name not in PAIR_KEY]
     rating_rows = F.col("rating_rows")
-    is_rater, has_value = F.count(rating_rows) > 0, rating_rows > F.col("null_rating")
+    # No share has seen all rows of a heavy user's movie, so these are decided anew from its totals.
+    movie_rules = {
+        "rated_movies": rating_rows > 0,
+        "conflicting_ratings": rating_rows - F.col("repeated_rating_row") > 1,
+        "movies_with_value": rating_rows > F.col("null_rating"),
+        "tag_without_rating": F.when(rating_rows == 0, F.col("tag_rows")),
+    }
+    decided = {name: F.when(is_heavy, rule.cast("long")).otherwise(F.col(name)) for name, rule in movie_rules.items()}
+    is_rater = F.sum(rating_rows) > 0
     users = (
-        shares.repartition(pair_tasks, *PAIR_KEY)
+        shares.repartition(tasks, *PAIR_KEY)
         .groupBy(*PAIR_KEY)
         .agg(*sums)
+        .withColumns(decided)
         .groupBy("user_id")
         .agg(
             *sums,
-            F.count_if(rating_rows - F.col("repeated_rating_row") > 1).alias("conflicting_ratings"),
-            F.count(rating_rows).alias("rated_movies"),
             is_rater.cast("long").alias("raters"),
-            (is_rater & (F.count_if(has_value) < min_movies)).cast("long").alias("few_movies"),
-            F.sum(F.when(rating_rows.isNull(), F.col("tag_rows"))).alias("tag_without_rating"),
+            (is_rater & (F.sum("movies_with_value") < min_movies)).cast("long").alias("few_movies"),
         )
     )
     units_by_check = {

@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagscope.operators import balance, lags, ranking
+from tagscope.operators import balance, lags, quality, ranking
 from tagscope.operators.lags import lag_distribution, lag_quantiles
 from tagscope.operators.pairs import first_pairs, labelled_texts, rating_tag_pairs
 from tagscope.operators.quality import quality_report
 from tagscope.operators.report import pair_figures
-from tagscope.sources.tables import TAGS, small_table
-from tests.support import assert_rows, executed_plan, settings, shuffled_bytes, tuples
+from tagscope.sources.tables import RATINGS, TAGS, small_table
+from tests.support import assert_rows, executed_plan, settings, shuffled_bytes, stage_totals, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -141,10 +141,51 @@ def test_the_quality_report_takes_more_tasks_for_more_rows(spark):
     report = quality_report(ratings, small_table(spark, [(1, 11, "dark", 0)], TAGS), rows_per_task=100)
     found = {check: (checked, violations) for check, checked, violations in tuples(report)}
     assert (found["conflicting_ratings"], found["tag_without_rating"]) == ((10, 10), (1, 1))
-    # The ratings and the pairs; the single tag needs no more tasks.
+    # The rows, and then the heavy user's movies.
     assert executed_plan(report).split("Initial Plan")[0].count(", 100), REPARTITION_BY_NUM") == 2
 
 
+def test_the_quality_report_shuffles_the_rows_of_ordinary_users_once(spark):
+    keys = spark.range(0, 20_000, 1, 2).selectExpr("id % 100 AS user_id", "id AS movie_id")
+    ratings = keys.selectExpr("*", "3D AS rating", "0L AS rated_at")
+    tags = keys.where("movie_id < 2000").selectExpr("*", "'dark' AS tag", "0L AS tagged_at")
+    assert stage_totals(spark, lambda: tuples(quality_report(ratings, tags)))["rows_shuffled"] < 1.1 * 22_000
+
+
+@pytest.mark.parametrize("hot_user", ["0", "NULL"])
+def test_the_quality_report_spreads_a_hot_user_and_movie(spark, monkeypatch, hot_user):
+    ratings = _times(spark, 20_000, "id AS rated_at", user=f"if(id % 2 = 0, {hot_user}, id)")
+    counted = []
+
+    def count_and_keep(*arguments, **options):
+        counted.append(balance.count_copies(*arguments, **options))
+        return counted[-1]
+
+    monkeypatch.setattr(quality, "count_copies", count_and_keep)
+    quality_report(ratings.withColumn("rating", F.lit(3.0)), small_table(spark, [], TAGS), rows_per_task=2_000)
+    assert max(rows for _, rows in tuples(counted[0].groupBy("share").count())) < 2_400
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000, 350, 2], ids=["no heavy user", "some heavy users", "all heavy"])
+def test_the_quality_report_counts_nulls_and_copies_alike_for_any_user(spark, rows_per_task):
+    ratings = [(1, 1, 4.0, 5), (1, 1, 4.0, 5), (1, 1, None, 5), (1, 1, 3.0, 6), (1, None, 2.0, None)]
+    ratings += [(2, 1, None, None), (2, 2, 7.0, 5), (None, 1, 0.0, 5), (None, 1, -0.0, 5)]
+    tags = [(1, 1, None, 5), (1, None, "dark", 5), (1, 2, "dark", 5), (1, 2, "dark", 5), (1, 2, "Dark", 5)]
+    tags += [(2, 1, None, None), (3, 1, "", 5), (None, 1, "dark", 5), (None, None, None, 5), (None, None, None, 5)]
+    report = quality_report(small_table(spark, ratings, RATINGS), small_table(spark, tags, TAGS), 2, rows_per_task)
+    expected = [
+        ("null_rating", 9, 2),
+        ("off_scale_rating", 9, 3),
+        ("repeated_rating_row", 9, 2),
+        ("conflicting_ratings", 5, 1),
+        ("few_movies", 3, 2),
+        ("null_tag", 10, 4),
+        ("repeated_tag_row", 10, 2),
+        ("tag_without_rating", 10, 6),
+    ]
+    assert_rows(report, expected)
+
+
 def test_copies_are_combined_before_they_are_shuffled(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         counted = balance.count_copies(spark.range(0, 200_000, 1, 2).selectExpr("nullif(id % 2, 0) AS key"), 4)
